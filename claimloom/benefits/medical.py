@@ -4,13 +4,16 @@ Claims are reduced to one row per member and day before any window runs over the
 bounds every window, however many claims a member has.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.benefits.schedule import STANDARD_MEDICAL, MedicalSchedule, PreventiveService
 from claimloom.functions.claims import is_approved, is_in_network, is_service, known
+from claimloom.functions.lookup import lookup
 from claimloom.functions.money import MONEY_TOTAL, or_zero
-from claimloom.operators.code_sets import claims_in_sets, flag_code_sets
+from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.skew import join_parent
 from claimloom.schemas import MONEY
 
@@ -36,7 +39,7 @@ def visit_cost_share(
 
     A claim takes the first benefit that applies to it, and drops out if none does.
     """
-    flagged = flag_code_sets(approved_services(claims), code_sets, ["mental_health_visit", "physical_therapy"])
+    flagged = CodeSets(code_sets).flag(approved_services(claims), ["mental_health_visit", "physical_therapy"])
     benefit = (
         F.when(is_service("ER"), "emergency")
         .when(is_service("Preventive") & F.col("in_network"), "preventive")
@@ -44,21 +47,19 @@ def visit_cost_share(
         .when(F.col("physical_therapy"), "physical_therapy")
         .when(is_service("Office Visit") & F.col("is_specialist"), "specialist")
     )
-    copay = F.coalesce(*(F.when(F.col("benefit") == name, amount) for name, amount in schedule.copays.items()))
     return (
         with_provider_facts(flagged, providers, schedule)
         .select("member_id", "service_date", "provider_id", benefit.alias("benefit"), "in_network")
         .where(known("benefit"))
         .distinct()
-        .withColumn("copay", copay.cast(MONEY))
+        .withColumn("copay", lookup("benefit", schedule.copays).cast(MONEY))
     )
 
 
 def therapy_claims(claims: DataFrame, code_sets: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL) -> DataFrame:
     """The member, therapy type and day of every approved therapy claim. Equal rows are one visit."""
-    return claims_in_sets(approved_services(claims), code_sets, schedule.therapy_types).select(
-        "member_id", F.col("set_name").alias("therapy_type"), "service_date"
-    )
+    therapy = CodeSets(code_sets).per_set(approved_services(claims), schedule.therapy_types)
+    return therapy.select("member_id", F.col("set_name").alias("therapy_type"), "service_date")
 
 
 def therapy_visit_limits(
@@ -114,8 +115,8 @@ def equipment_cost_auth(claims: DataFrame, code_sets: DataFrame, schedule: Medic
     item = ("member_id", "procedure_code")
     so_far = Window.partitionBy(*item).orderBy("service_date")
     return (
-        flag_code_sets(approved_services(claims), code_sets, ["equipment"])
-        .where(F.col("equipment") & known("procedure_code"))
+        CodeSets(code_sets)
+        .matching(approved_services(claims).where(known("procedure_code")), ["equipment"])
         .distinct()
         .groupBy(*item, "service_date")
         .agg(or_zero(F.sum("allowed_amt")).alias("day_cost"))
@@ -135,7 +136,7 @@ def preventive_frequency_audit(
 ) -> DataFrame:
     """Check each day's preventive service against the age, gender, network and interval for free coverage."""
     services = schedule.preventive_services
-    preventive = claims_in_sets(approved_services(claims), code_sets, [service.set_name for service in services])
+    preventive = CodeSets(code_sets).per_set(approved_services(claims), [service.set_name for service in services])
     in_order = Window.partitionBy("member_id", "set_name").orderBy("service_date")
     days = (
         with_provider_facts(preventive, providers, schedule)
@@ -149,8 +150,8 @@ def preventive_frequency_audit(
         F.collect_set(F.struct(F.year("dob").alias("birth_year"), gender.alias("gender"))).alias("identities")
     )
 
-    def per_service(rule) -> Column:
-        return F.coalesce(*(F.when(F.col("set_name") == each.set_name, rule(each)) for each in services), F.lit(False))
+    def per_service(test: Callable[[PreventiveService], Column]) -> Column:
+        return lookup("set_name", {service.set_name: test(service) for service in services}).eqNullSafe(True)
 
     return days.join(people, "member_id", "left").select(
         "member_id",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from claimloom.benefits.schedule import STANDARD_PHARMACY, PharmacySchedule
 from claimloom.functions.claims import known
+from claimloom.functions.labs import is_hba1c, latest_result
+from claimloom.functions.lookup import lookup
 from claimloom.operators.frames import union_all
 from claimloom.operators.ranking import number_distinct_rows
 from claimloom.operators.skew import join_parent
-from claimloom.quality.cohorts import latest_result
 
 # The columns that tell one fill from another. The same id can come again at another price.
 FILL = ("rx_id", "member_id", "drug_name", "fill_date")
@@ -33,7 +34,7 @@ def member_share(schedule: PharmacySchedule = STANDARD_PHARMACY) -> Column:
     days, tier, paid = F.col("days_supply"), F.col("tier"), F.col("paid_amt")
     by_mail = F.col("maintenance") & (days == schedule.mail_order_days)
     periods = F.when(by_mail, schedule.mail_order_periods).otherwise(F.ceil(days / schedule.period_days))
-    copay = F.coalesce(*(F.when(tier == each, amount) for each, amount in schedule.tier_copays.items()))
+    copay = lookup("tier", schedule.tier_copays)
     coinsurance = F.greatest(F.round(paid * F.lit(schedule.specialty_coinsurance), 2), F.lit(0))
     capped = F.when(paid.isNotNull(), F.least(coinsurance, periods * schedule.specialty_cap))
     share = F.when(tier == schedule.specialty_tier, capped).otherwise(periods * copay)
@@ -92,7 +93,7 @@ def glp1_claims_criteria(
         .agg(F.sum("days_supply").alias("metformin_days"))
     )
     results = (
-        join_parent(lab_results.where((F.col("test_name") == "HbA1c") & known("result_value")), starts, "member_id")
+        join_parent(lab_results.where(is_hba1c()), starts, "member_id")
         .where(F.col("result_date") <= first_fill)
         .groupBy("member_id")
         .agg(latest_result()["result_value"].alias("last_hba1c"))

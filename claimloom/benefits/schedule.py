@@ -30,6 +30,9 @@ class PharmacySchedule:
     retail_fills_allowed: int = 2
     authorized_classes: tuple[str, ...] = ("glp1", "glp1_weight", "biologic", "pcsk9", "oral_oncology", "growth_hormone")
     opioid_days_allowed: int = 7
+    authorization_months: int = 12
+    glp1_initial_months: int = 3
+    glp1_min_hba1c_drop: Decimal = Decimal("0.5")
     glp1_metformin_days: int = 90
     glp1_min_hba1c: Decimal = Decimal("7.5")
     step_therapies: tuple[StepTherapy, ...] = (
@@ -63,6 +66,9 @@ class MedicalSchedule:
         }
     )
     primary_care_specialties: tuple[str, ...] = ("Family Medicine", "Internal Medicine")
+    referral_plan_types: tuple[str, ...] = ("HMO",)
+    referral_free_specialties: tuple[str, ...] = ("Gynecology", "Obstetrics/Gynecology", "Psychiatry")
+    referral_valid_days: int = 90
     admission_within_days: int = 1
     therapy_types: tuple[str, ...] = ("physical_therapy", "occupational_therapy", "speech_therapy")
     therapy_visits_without_authorization: int = 12

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.ingest.validation import ACCEPTED, ORIGIN_COLUMNS, REJECT_COLUMNS, REJECTED, check_lines
+from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines
 from claimloom.operators.frames import union_all
 from claimloom.schemas import PLAN_TABLES, TableSpec
 from claimloom.session import run_together
 from claimloom.sources.stage import Stage, numbered_lines
+from claimloom.sources.tables import ACCEPTED, REJECTED
 from claimloom.sources.warehouse import Warehouse
 
 
@@ -41,9 +42,10 @@ def load_table(warehouse: Warehouse, spec: TableSpec, lines: DataFrame, with_ori
     """
     with warehouse.versions(spec.name).publish() as folder:
         check_lines(lines, spec).write.partitionBy("outcome").parquet(folder.path)
+        accepted = (folder / f"outcome={ACCEPTED}").create()
     columns = {**ORIGIN_COLUMNS, **spec.columns} if with_origin else spec.columns
     return Load(
-        warehouse.declare_table(spec.name, columns, folder / f"outcome={ACCEPTED}"),
+        warehouse.declare_table(spec.name, columns, accepted),
         warehouse.declare_table(f"{spec.name}_rejects", REJECT_COLUMNS, folder / f"outcome={REJECTED}"),
     )
 

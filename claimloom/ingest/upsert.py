@@ -5,10 +5,11 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.ingest.validation import ACCEPTED, ORIGIN_COLUMNS, REJECT_COLUMNS, REJECTED, check_lines
+from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines
 from claimloom.schemas import TableSpec
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import Folder
+from claimloom.sources.tables import ACCEPTED, REJECTED
 
 
 class DeliveredTable:

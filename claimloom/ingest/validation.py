@@ -10,8 +10,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, VarcharType
 from claimloom.functions.delimited import field_text, split_fields, typed_value
 from claimloom.schemas import TableSpec
 from claimloom.sources.stage import file_number
-
-ACCEPTED, REJECTED = "accepted", "rejected"
+from claimloom.sources.tables import ACCEPTED, REJECTED
 
 # Where a loaded row came from. file_id is the number that a delivery's file is named after.
 ORIGIN_COLUMNS = {"file_id": LongType(), "line_no": IntegerType()}

@@ -8,42 +8,54 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import join_parent
 
 CODE_COLUMNS = ("icd10_code", "procedure_code")
 
-# Up to this many codes are written into the query as a filter. Longer lists are joined.
-MAX_INLINE_CODES = 200
+# Up to this many codes are written into the query as comparisons. A longer table is joined.
+MAX_INLINE_CODES = 500
 
 
-def flag_code_sets(claims: DataFrame, code_sets: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one column per named set, true where the claim is in it and false or null where it is not.
+class CodeSets:
+    """A table of (set_name, code, is_prefix), ready to be applied to claims in a batch or a stream."""
 
-    A short code list becomes plain comparisons, so a filter on the flags reaches the Parquet scan.
-    """
-    wanted = code_sets.where(F.col("set_name").isin(list(names)))
-    codes = wanted.take(MAX_INLINE_CODES + 1)
-    if len(codes) <= MAX_INLINE_CODES:
-        return claims.withColumns(
-            {name: _has_code([code for code in codes if code.set_name == name]) for name in names}
-        )
-    flags = {name: F.array_contains("matched_codes.set_name", name) for name in names}
-    return attach_matched_codes(claims, wanted).withColumns(flags).drop("matched_codes")
+    def __init__(self, table: DataFrame, max_inline_codes: int = MAX_INLINE_CODES):
+        self._table = table
+        codes = table.take(max_inline_codes + 1)
+        self._inline = codes if len(codes) <= max_inline_codes else None
+
+    def flag(self, claims: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add one column per named set that says whether the claim is in it."""
+        return self.matching(claims, names, or_where=F.lit(True))
 
+    def matching(self, claims: DataFrame, names: Sequence[str], or_where: Column | bool = False) -> DataFrame:
+        """``flag`` only the claims that are in one of the sets or meet ``or_where``.
 
-def any_flag(names: Sequence[str]) -> Column:
-    """Whether at least one of the flag columns is true."""
-    return reduce(or_, map(F.col, names))
+        With inline codes the filter reaches the Parquet scan. It is deliberately not built from the flags:
+        the optimizer would then derive a constraint for every subset of them.
+        """
+        if self._inline is not None:
+            flags = {name: self._in_any([name]).eqNullSafe(True) for name in names}
+            return claims.where(self._in_any(names) | or_where).withColumns(flags)
+        matched = attach_matched_codes(claims, self._table.where(F.col("set_name").isin(list(names))))
+        flags = {name: F.array_contains("matched_codes.set_name", name) for name in names}
+        return matched.where((F.size("matched_codes") > 0) | or_where).withColumns(flags).drop("matched_codes")
 
+    def per_set(self, claims: DataFrame, names: Sequence[str]) -> DataFrame:
+        """One row for each claim row and each of the named sets that it is in, with that ``set_name``."""
+        set_names = F.explode(F.array(*(F.when(F.col(name), name) for name in names))).alias("set_name")
+        return self.matching(claims, names).select(*claims.columns, set_names).dropna(subset="set_name")
 
-def claims_in_sets(claims: DataFrame, code_sets: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row for each claim row and each of the named sets that it is in, with that ``set_name``."""
-    matching = flag_code_sets(claims, code_sets, names).where(any_flag(names))
-    set_names = F.array(*(F.when(F.col(name), name) for name in names))
-    return matching.select(*claims.columns, F.explode(set_names).alias("set_name")).dropna(subset="set_name")
+    def _in_any(self, names: Sequence[str]) -> Column:
+        codes = sorted({(code.is_prefix, code.code) for code in self._inline if code.set_name in names})
+        exact = [F.lit(code) for is_prefix, code in codes if not is_prefix]
+        columns = [F.col(name) for name in CODE_COLUMNS]
+        tests = [column.isin(exact) for column in columns if exact]
+        tests += [column.startswith(code) for column in columns for is_prefix, code in codes if is_prefix]
+        return reduce(or_, tests) if tests else F.lit(False)
 
 
 def attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
@@ -54,14 +66,13 @@ def attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
     """
     # A null length stands for the whole code.
     codes = code_sets.withColumn("length", F.when(F.col("is_prefix"), F.length("code")))
-    entry = F.struct("set_name", "lookback_months")
     none = F.array().cast("array<struct<set_name:string,lookback_months:int>>")
     matched = claims.withColumn("matched_codes", none)
     for (length,) in codes.select("length").distinct().collect():
         lookup = (
             codes.where(F.col("length").eqNullSafe(length))
             .groupBy(F.col("code").alias("_code"))
-            .agg(F.collect_set(entry).alias("_entries"))
+            .agg(F.collect_set(F.struct("set_name", "lookback_months")).alias("_entries"))
         )
         for column in CODE_COLUMNS:
             code = F.col(column) if length is None else F.substring(column, 1, length)
@@ -70,11 +81,3 @@ def attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
                 *claims.columns, F.concat("matched_codes", F.coalesce("_entries", none)).alias("matched_codes")
             )
     return matched
-
-
-def _has_code(codes: Sequence[Row]) -> Column:
-    exact = [code.code for code in codes if not code.is_prefix]
-    prefixes = [code.code for code in codes if code.is_prefix]
-    tests = [F.col(column).isin(exact) for column in CODE_COLUMNS if exact]
-    tests += [F.col(column).startswith(prefix) for column in CODE_COLUMNS for prefix in prefixes]
-    return reduce(or_, tests, F.lit(False))

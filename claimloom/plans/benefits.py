@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.benefits import accumulator, medical, pharmacy
+from claimloom.benefits import accumulator, authorizations, medical, pharmacy
 from claimloom.benefits.schedule import STANDARD_MEDICAL
 from claimloom.sources.tables import PlanTables
 
@@ -72,3 +72,27 @@ def out_of_pocket_accumulator(
     """Accumulate each member's in-network cost shares, and stop charging at the yearly maximum."""
     shares = accumulator.daily_cost_shares(PlanTables.from_folder(spark, data_dir))
     return accumulator.apply_yearly_maximum(shares, maximum)
+
+
+def prior_auth_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the yearly approval periods in which restricted drugs were filled, and so which renewals were due."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return authorizations.prior_auth_renewals(tables.pharmacy_claims, tables.formulary)
+
+
+def glp1_continuation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether HbA1c had improved for members who stayed on a GLP-1 drug past the first three months."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return authorizations.glp1_continuation_check(tables.pharmacy_claims, tables.lab_results, tables.formulary)
+
+
+def formulary_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members who fill drugs that are not on the formulary, with what was paid for them."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return authorizations.formulary_exceptions(tables.pharmacy_claims, tables.formulary)
+
+
+def hmo_referral_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the specialist visits of HMO members that no recent primary care visit could have referred."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return authorizations.referral_audit(tables.members, tables.medical_claims, tables.providers)

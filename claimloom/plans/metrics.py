@@ -46,7 +46,7 @@ def metric_across_relationships(spark: SparkSession, data_dir: str, year: int =
         by=["plan_type", "specialty"],
         where={
             "claim_status": "Approved",
-            "service_date": Between(year_start(year), year_end(year)),
+            "service_date": _whole_year(year),
             "network_status": "In-Network",
         },
     )
@@ -68,11 +68,21 @@ def metric_parent_by_child(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow patients, providers, claims and payments of approved care from quarter to quarter."""
+    return _metrics(spark, data_dir).query(
+        ["member_count", "provider_count", "claim_count", "total_paid_amount"],
+        by=["service_date:quarter"],
+        where={"claim_status": "Approved"},
+        order_by=["service_date_quarter"],
+    )
+
+
 def member_claim_view(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
     """List members with their medical claims of one year under business names, keeping those without."""
     member = ["member_id", "member_name", "date_of_birth", "gender", "plan_type", "chronic_condition"]
     claim = ["claim_id", "service_date", "icd10_code", "procedure_code", "claim_status", "service_type"]
-    return _metrics(spark, data_dir).rows(member + claim, where={"service_date": Between(year_start(year), year_end(year))})
+    return _metrics(spark, data_dir).rows(member + claim, where={"service_date": _whole_year(year)})
 
 
 def member_fill_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,13 @@ def member_fill_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics(spark, data_dir).rows(member + fill, where={"enrollment_end": None})
 
 
+def provider_claim_view(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
+    """List providers with the claims they billed in one year under business names, keeping those without."""
+    provider = ["provider_id", "provider_name", "npi", "specialty", "network_status", "location"]
+    claim = ["claim_id", "service_date", "procedure_code", "claim_status", "service_type"]
+    return _metrics(spark, data_dir).rows(provider + claim, where={"service_date": _whole_year(year)})
+
+
 def metric_by_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each business term to a measure and compute it, or report that the term is ambiguous."""
     tables = PlanTables.from_folder(spark, data_dir)
@@ -98,5 +115,9 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.key_audit(_metrics(spark, data_dir))
 
 
+def _whole_year(year: int) -> Between:
+    return Between(year_start(year), year_end(year))
+
+
 def _metrics(spark: SparkSession, data_dir: str, model: Model = HEALTH_PLAN) -> Metrics:
     return Metrics(PlanTables.from_folder(spark, data_dir), model)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.metrics import Metrics
 from claimloom.search import answers, keyword, meaning, passages
-from claimloom.search.index import IndexStore, SearchIndex
+from claimloom.search.index import IndexStore, open_index
 from claimloom.sources.stage import Stage
 from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import PlanTables
@@ -30,35 +30,30 @@ def build_policy_index(spark: SparkSession, data_dir: str, destination: str | No
     documents = PlanTables.from_folder(spark, data_dir).policy_docs
     root = output_folder(spark, destination, "policies")
     stage = Stage.replace(root / "documents", passages.document_files(documents))
-    return IndexStore(root / "index").replace(passages.staged_documents(stage, documents)).entries()
+    return IndexStore(root).replace(passages.staged_documents(stage, documents)).entries()
 
 
 def policy_search(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 5) -> DataFrame:
     """Find the best policy passages for every question by the words they share."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return keyword.search(_open_index(spark, tables, index), tables.policy_questions, k).drop("text")
+    return keyword.search(open_index(spark, tables, index), tables.policy_questions, k).drop("text")
 
 
 def policy_search_by_meaning(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 5) -> DataFrame:
     """Find the policy passages closest in meaning to every question, whether or not they share words."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return meaning.search_by_meaning(_open_index(spark, tables, index), tables.policy_questions, k)
+    return meaning.search_by_meaning(open_index(spark, tables, index), tables.policy_questions, k)
 
 
 def attach_policy_context(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 3) -> DataFrame:
     """Report pharmacy spend by drug class, with the policy passages that bear on each class."""
     tables = PlanTables.from_folder(spark, data_dir)
     spend = Metrics(tables).query(["total_pharmacy_spend"], by=["drug_class"])
-    return keyword.attach_passages(spend, "drug_class", _open_index(spark, tables, index), k)
+    return keyword.attach_passages(spend, "drug_class", open_index(spark, tables, index), k)
 
 
 def answer_questions_in_batch(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 3) -> DataFrame:
     """Answer every question from the measures, the policies or both, and cite the evidence."""
     tables = PlanTables.from_folder(spark, data_dir)
-    policies = _open_index(spark, tables, index)
-    return answers.answer_questions(tables.policy_questions, Metrics(tables), tables.measure_terms, policies, k)
-
-
-def _open_index(spark: SparkSession, tables: PlanTables, stored: str | None) -> SearchIndex:
-    store = IndexStore(output_folder(spark, stored, "policies") / "index")
-    return store.read() if stored else store.replace(tables.policy_docs)
+    policies = open_index(spark, tables, index)
+    return answers.answer_questions(tables.policy_questions, Metrics(tables), policies, tables.measure_terms, k)

@@ -107,3 +107,14 @@ def gap_closure_by_cohort(
 ) -> DataFrame:
     """Track how many of the gaps open at the end of September, or on ``since``, closed by the year's end."""
     return gaps.gap_closure_by_cohort(PlanTables.from_folder(spark, data_dir), year, since or date(year, 9, 30))
+
+
+def rolling_care_gaps(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
+    """Show how each measure's open gaps stood at the end of every quarter, on the claims dated by then."""
+    quarter_ends = [date(year, 3, 31), date(year, 6, 30), date(year, 9, 30), year_end(year)]
+    return gaps.gap_trend(measures.member_outcomes(PlanTables.from_folder(spark, data_dir), year, quarter_ends))
+
+
+def statin_prescribing_gaps(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
+    """Count each provider's cardiovascular patients without a statin, for outreach to prescribers."""
+    return gaps.statin_prescribing_gaps(PlanTables.from_folder(spark, data_dir), year)

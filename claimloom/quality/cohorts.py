@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
 from claimloom.functions.dates import age_in
-from claimloom.operators.code_sets import attach_matched_codes, claims_in_sets
+from claimloom.functions.labs import is_complete_result, latest_result
+from claimloom.operators.code_sets import CodeSets, attach_matched_codes
 from claimloom.operators.enrollment import months_enrolled
 
 COHORT_SETS = ("diabetes", "hypertension", "cardiovascular_disease", "colorectal_exclusion", "mastectomy")
@@ -37,7 +38,8 @@ def code_set_cohort(
 ) -> DataFrame:
     """The known members with a claim of any status in each code set, up to ``as_of``."""
     return (
-        claims_in_sets(claims.where(F.col("service_date") <= as_of), code_sets, sets)
+        CodeSets(code_sets)
+        .per_set(claims.where(F.col("service_date") <= as_of), sets)
         .groupBy("set_name", "member_id")
         .agg(
             F.min("service_date").alias("first_date"),
@@ -64,16 +66,11 @@ def lookback_evidence(claims: DataFrame, code_sets: DataFrame, as_of: date) -> D
     )
 
 
-def latest_result() -> Column:
-    """Aggregate over lab results: the latest one as a struct. On the same day the highest id wins."""
-    return F.max(F.struct("result_date", "result_id", "result_value"))
-
-
 def latest_lab_result(lab_results: DataFrame) -> DataFrame:
     """Each member's most recent result, and number of results, of every test in every year."""
     group = ("member_id", "test_name", "result_year")
     return (
-        lab_results.where(known("member_id", "test_name", "result_date", "result_value"))
+        lab_results.where(is_complete_result())
         .withColumn("result_year", F.year("result_date"))
         .distinct()
         .groupBy(*group)

@@ -1,6 +1,6 @@
 """Plan scorecards, open care gaps and outreach lists, built on the outcomes of the quality measures."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
 from claimloom.functions.dates import age_in, year_end
+from claimloom.functions.lookup import lookup
+from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.ranking import top_per_group
 from claimloom.operators.skew import join_parent
-from claimloom.quality.measures import MEASURES, Adherence, QualityMeasure, days_for, member_facts, member_outcomes
+from claimloom.quality.measures import (
+    MEASURES,
+    STATIN_USE,
+    Adherence,
+    QualityMeasure,
+    days_for,
+    measure_members,
+    member_facts,
+    member_outcomes,
+)
 from claimloom.sources.tables import PlanTables
 
 # The percentile among plans from which each number of stars is given. There is no cut below four stars.
@@ -34,8 +45,8 @@ def measure_scorecard(
         .groupBy("measure", by)
         .agg(F.count("*").alias("denominator"), F.count_if("in_numerator").alias("numerator"))
         .withColumn("rate", numerator / denominator)
-        .withColumn("target", _of_measure(measures, lambda measure: measure.target).cast("decimal(4,3)"))
-        .withColumn("meets_target", reached != _of_measure(measures, lambda measure: measure.lower_is_better))
+        .withColumn("target", lookup("measure", {each.name: each.target for each in measures}).cast("decimal(4,3)"))
+        .withColumn("meets_target", reached != _lower_is_better(measures))
     )
 
 
@@ -45,7 +56,7 @@ def star_percentiles(
     """Rate the plans of a scorecard against each other: the share of peers that do worse, and the stars."""
     # Twenty-five decimal places tell apart any two fractions whose denominators have twelve digits.
     rate = F.col("numerator").cast("decimal(24,12)") / F.col("denominator").cast("decimal(12,0)")
-    merit = F.when(_of_measure(measures, lambda measure: measure.lower_is_better), -rate).otherwise(rate)
+    merit = F.when(_lower_is_better(measures), -rate).otherwise(rate)
     stars = F.coalesce(*(F.when(F.col("percentile") >= cut, stars) for stars, cut in STAR_CUTS.items()))
     return (
         scorecard.where(known(by))
@@ -66,6 +77,38 @@ def care_gaps(outcomes: DataFrame) -> DataFrame:
     return open_gaps(outcomes).select("member_id", F.explode("measures").alias("measure"), "open_gaps")
 
 
+def gap_trend(outcomes: DataFrame) -> DataFrame:
+    """The eligible members and open gaps of each measure, for each snapshot of ``member_outcomes``."""
+    return (
+        outcomes.select("as_of", F.inline("outcomes"))
+        .groupBy("measure", "as_of")
+        .agg(F.count("*").alias("eligible_members"), F.count_if("has_gap").alias("open_gaps"))
+        .withColumn("gap_rate", F.col("open_gaps") / F.col("eligible_members"))
+    )
+
+
+def statin_prescribing_gaps(tables: PlanTables, year: int) -> DataFrame:
+    """For each provider: their cardiovascular patients who should be on a statin, and how many are not.
+
+    This gap is the prescriber's to close. A patient is counted with the provider of their latest
+    cardiovascular claim by the year's end, or with the first by id if there are several on that day.
+    """
+    claims = tables.medical_claims.where(known("provider_id") & (F.col("service_date") <= year_end(year)))
+    treating = (
+        CodeSets(tables.code_sets)
+        .matching(claims, [STATIN_USE.requires])
+        .groupBy("member_id")
+        .agg(_first_on_latest_day("provider_id"))
+    )
+    return (
+        measure_members(tables, STATIN_USE, year)
+        .join(treating, "member_id")
+        .groupBy("provider_id")
+        .agg(F.count("*").alias("eligible_members"), F.count_if(~F.col("in_numerator")).alias("open_gaps"))
+        .withColumn("gap_rate", F.col("open_gaps") / F.col("eligible_members"))
+    )
+
+
 def outreach_priority(outcomes: DataFrame, members: DataFrame, k: int = 25) -> DataFrame:
     """For each primary care physician, the ``k`` members with the most open gaps."""
     panels = members.select("member_id", "pcp").distinct().join(open_gaps(outcomes), "member_id")
@@ -125,11 +168,10 @@ def member_cohorts(tables: PlanTables, year: int) -> DataFrame:
     """
     sites = tables.providers.where(known("location")).groupBy("provider_id").agg(F.min("location").alias("location"))
     visits = tables.medical_claims.where(known("member_id") & (F.col("service_date") <= year_end(year)))
-    latest_first = F.struct(-F.unix_date("service_date"), "location")
     locations = (
         join_parent(visits.select("member_id", "provider_id", "service_date"), sites, "provider_id")
         .groupBy("member_id")
-        .agg(F.min(latest_first)["location"].alias("location"))
+        .agg(_first_on_latest_day("location"))
     )
     people = tables.members.groupBy("member_id").agg(
         age_in(year, F.min("dob")).alias("age"), F.min("chronic_condition").alias("condition")
@@ -145,6 +187,10 @@ def member_cohorts(tables: PlanTables, year: int) -> DataFrame:
     return people.join(locations, "member_id", "left").select("member_id", as_map.alias("cohorts"))
 
 
-def _of_measure(measures: Sequence[QualityMeasure], attribute: Callable[[QualityMeasure], object]) -> Column:
-    """An attribute of the measure that the ``measure`` column names."""
-    return F.coalesce(*(F.when(F.col("measure") == measure.name, attribute(measure)) for measure in measures))
+def _first_on_latest_day(column: str) -> Column:
+    """Aggregate over claims: the column's smallest value on the latest service date."""
+    return F.min(F.struct(-F.unix_date("service_date"), column))[column].alias(column)
+
+
+def _lower_is_better(measures: Sequence[QualityMeasure]) -> Column:
+    return F.col("measure").isin([measure.name for measure in measures if measure.lower_is_better])

@@ -8,16 +8,17 @@ joined afterwards has one row per key.
 
 from collections.abc import Iterator, Sequence, Set
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
 from claimloom.functions.dates import in_year
-from claimloom.operators.code_sets import any_flag, flag_code_sets
+from claimloom.functions.labs import is_hba1c, latest_result
+from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.skew import join_parent
 from claimloom.quality.adherence import supplied_fills, supply_coverage
-from claimloom.quality.cohorts import latest_result
 from claimloom.sources.tables import PlanTables
 
 KEY = ["member_id", "as_of"]
@@ -74,16 +75,21 @@ class MemberHistory:
             return repeated
         return repeated.where((F.col(dated_by) <= self.as_of[-1]) & (F.col(dated_by) <= F.col("as_of")))
 
+    @cached_property
+    def _code_sets(self) -> CodeSets:
+        return CodeSets(self.tables.code_sets)
+
     def _latest_claims(self, facts: Sequence[str]) -> DataFrame:
         sets = [fact for fact in facts if fact != ESSENTIAL_HYPERTENSION]
-        flagged = flag_code_sets(self.tables.medical_claims, self.tables.code_sets, sets)
-        flagged = flagged.withColumn(ESSENTIAL_HYPERTENSION, F.col("icd10_code") == "I10").where(any_flag(facts))
+        hypertension = (F.col("icd10_code") == "I10") & (ESSENTIAL_HYPERTENSION in facts)
+        matching = self._code_sets.matching(self.tables.medical_claims, sets, or_where=hypertension)
+        flagged = matching.withColumn(ESSENTIAL_HYPERTENSION, hypertension)
         latest = (F.max(F.when(F.col(fact), F.col("service_date"))).alias(fact) for fact in facts)
         return self.snapshots(flagged, "service_date").groupBy(KEY).agg(*latest)
 
     def _specialist_eye_exams(self) -> DataFrame:
         claims = self.tables.medical_claims.where(in_year("service_date", self.year))
-        exams = flag_code_sets(claims, self.tables.code_sets, ["eye_exam"]).where("eye_exam")
+        exams = self._code_sets.matching(claims, ["eye_exam"])
         doctors = self.tables.providers.where(F.col("specialty").isin(*EYE_SPECIALTIES)).select("provider_id")
         by_doctors = join_parent(exams, doctors.distinct(), "provider_id", "left_semi")
         return self._latest_date(by_doctors, "service_date", SPECIALIST_EYE_EXAM)
@@ -94,7 +100,7 @@ class MemberHistory:
         return self._latest_date(join_parent(fills, statins, "drug_name", "left_semi"), "fill_date", STATIN_FILL)
 
     def _latest_hba1c(self) -> DataFrame:
-        usable = (F.col("test_name") == "HbA1c") & in_year("result_date", self.year) & known("result_value")
+        usable = is_hba1c() & in_year("result_date", self.year)
         results = self.snapshots(self.tables.lab_results.where(usable), "result_date")
         return results.groupBy(KEY).agg(latest_result().alias(LATEST_HBA1C))
 

@@ -1,50 +1,36 @@
 """Answering a table of questions from the measures, from the policies or from both.
 
-Questions are routed by joining their word sequences to the phrases that the plan knows: the names,
-synonyms and business terms of measures, "by" or "per" and a dimension, and values of a few dimensions.
-Whatever words are left are searched for in the policies. Nothing is generated: every answer is a computed
-figure or a quoted line, and its citation says exactly which.
+A question that names a measure gets its figures. Whatever words are left are searched for in the
+policies. Nothing is made up: an answer is a computed figure or a quoted line, and its citation says which.
 """
 
 from collections import defaultdict
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
+from claimloom.functions.lookup import lookup
 from claimloom.functions.text import tokens
 from claimloom.metrics import Metrics, ModelError
-from claimloom.metrics.profile import resolve_terms
 from claimloom.operators.frames import union_all
 from claimloom.operators.ranking import top_per_group
 from claimloom.search.index import SearchIndex
 from claimloom.search.keyword import search
+from claimloom.search.routing import is_in_mention, model_phrases, names_a_measure, value_phrases, with_mentions
 from claimloom.sources.storage import materialize
 
-GROUPING_WORDS = ("by", "per", "each")
-
-# Dimensions with few enough values that a question may name one of them.
-NAMED_VALUE_DIMENSIONS = (
-    "chronic_condition",
-    "plan_type",
-    "claim_status",
-    "service_type",
-    "drug_class",
-    "drug_name",
-    "specialty",
-    "network_status",
-)
-
 # Words that shape a question but say nothing of its subject.
 FILLER_WORDS = (
     "a all an and are at be can did do does for from give has have how i in is it many me much of on or "
     "our overall say show tell the there to total was we were what when where which who why with"
 ).split()
 
+_EVIDENCE = ("source", "answer", "citation", "measure_value", "doc_id", "chunk_id")
+
 
 def answer_questions(
-    questions: DataFrame, metrics: Metrics, measure_terms: DataFrame, index: SearchIndex, k: int = 3
+    questions: DataFrame, metrics: Metrics, index: SearchIndex, measure_terms: DataFrame | None = None, k: int = 3
 ) -> DataFrame:
     """One row per question and piece of evidence: up to ``k`` passages, and ``k`` groups per breakdown.
 
@@ -52,109 +38,57 @@ def answer_questions(
     A term that can mean several measures gives a figure for each of them.
     """
     worded = questions.withColumn("words", F.coalesce(tokens("text"), F.array()))
-    routed = _with_mentions(worded, _model_phrases(metrics, measure_terms))
-    asks_for_figures = F.exists("mentions", lambda mention: mention["measure"].isNotNull())
+    phrases = model_phrases(questions.sparkSession, metrics, measure_terms)
+    routed = materialize(with_mentions(worded, phrases))
     evidence = []
-    if not routed.where(asks_for_figures).isEmpty():
-        routed = _with_mentions(worded, union_all([_model_phrases(metrics, measure_terms), *_value_phrases(metrics)]))
-        evidence += _figures(routed.where(asks_for_figures), metrics, k)
+    # The claim tables are only read if some question needs them.
+    if not routed.where(names_a_measure()).isEmpty():
+        routed = materialize(with_mentions(worded, materialize(union_all([phrases, *value_phrases(metrics)]))))
+        evidence.append(_figures(routed.where(names_a_measure()), metrics, k))
 
     def is_left_over(word: Column, position: Column) -> Column:
-        used = F.exists("mentions", lambda mention: (mention["start"] <= position) & (position < mention["stop"]))
-        return ~word.isin(FILLER_WORDS) & ~(asks_for_figures & used)
+        return ~word.isin(FILLER_WORDS) & ~(names_a_measure() & is_in_mention(position))
 
     evidence.append(_quotes(routed.withColumn("words", F.filter("words", is_left_over)), index, k))
     of_question = Window.partitionBy("question_id")
-    sources = F.collect_set("source").over(of_question)
     numbered = union_all(evidence).withColumns(
         {
-            "route": F.when(F.size(sources) > 1, "both").otherwise(F.col("source")),
+            "route": F.when(F.size(F.collect_set("source").over(of_question)) > 1, "both").otherwise(F.col("source")),
             "evidence_no": F.row_number().over(of_question.orderBy("source", "rank", "citation")),
         }
     )
     return (
-        questions.select("question_id", F.col("text").alias("question"))
-        .join(numbered, "question_id", "left")
+        questions.join(numbered, "question_id", "left")
         .fillna({"route": "unanswered", "evidence_no": 0})
-        .select("question_id", "question", "route", "evidence_no", "source", "answer", "citation", "measure_value", "doc_id", "chunk_id")
+        .select("question_id", F.col("text").alias("question"), "route", "evidence_no", *_EVIDENCE)
     )
 
 
-def _model_phrases(metrics: Metrics, measure_terms: DataFrame) -> DataFrame:
-    """Rows of (phrase, measure, dimension, value) for every way to name a measure or ask for a breakdown."""
-    model = metrics.model
-    phrases = [{"phrase": name, "measure": each.name} for each in model.measures for name in (each.name, *each.synonyms)]
-    phrases += [
-        {"phrase": f"{word} {name}", "dimension": each.name}
-        for each in model.dimensions
-        for name in (each.name, *each.synonyms)
-        for word in GROUPING_WORDS
-    ]
-    schema = pa.schema(dict.fromkeys(("phrase", "measure", "dimension", "value"), pa.string()))
-    terms = resolve_terms(metrics, measure_terms).select(F.col("term").alias("phrase"), F.explode("candidates").alias("measure"))
-    return union_all([measure_terms.sparkSession.createDataFrame(pa.Table.from_pylist(phrases, schema)), terms])
-
-
-def _value_phrases(metrics: Metrics) -> list[DataFrame]:
-    return [
-        metrics.rows([each.name]).toDF("value").distinct().withColumns({"phrase": F.col("value"), "dimension": F.lit(each.name)})
-        for each in metrics.model.dimensions
-        if each.name in NAMED_VALUE_DIMENSIONS
-    ]
-
-
-def _with_mentions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Add ``mentions``: the phrases among a question's ``words``, apart from those inside a longer one."""
-    phrases = phrases.withColumn("phrase", tokens("phrase")).withColumn("word", F.get("phrase", 0))
-    start, length = F.col("start"), F.size("phrase")
-    mention = F.struct("start", (start + length).alias("stop"), "measure", "dimension", "value")
-    found = (
-        questions.select("question_id", "words", F.posexplode("words").alias("start", "word"))
-        .join(phrases, "word")
-        .where(F.slice("words", start + 1, length) == F.col("phrase"))
-        .groupBy("question_id")
-        .agg(F.collect_set(mention).alias("mentions"))
+def _figures(questions: DataFrame, metrics: Metrics, k: int) -> DataFrame:
+    """Each mentioned measure for each mentioned value, for the top groups of each breakdown, and in all."""
+    # The mention of a measure has neither dimension nor value, and so stands for the ungrouped figure.
+    cuts = F.transform("mentions", lambda mention: mention.dropFields("start", "stop", "measure"))
+    requests = (
+        questions.withColumn("measure", F.explode(F.array_distinct(F.array_compact("mentions.measure"))))
+        .select("question_id", "measure", F.inline(F.array_distinct(cuts)))
     )
-
-    def stands_alone(inner: Column) -> Column:
-        def encloses(outer: Column) -> Column:
-            around = (outer["start"] <= inner["start"]) & (inner["stop"] <= outer["stop"])
-            return around & (outer["stop"] - outer["start"] > inner["stop"] - inner["start"])
-
-        return ~F.exists("mentions", encloses)
-
-    mentions = F.coalesce(F.filter("mentions", stands_alone), F.array())
-    return materialize(questions.join(found, "question_id", "left").withColumn("mentions", mentions))
-
-
-def _figures(questions: DataFrame, metrics: Metrics, k: int) -> list[DataFrame]:
-    """Each mentioned measure in all, for each mentioned value, and for the top groups of each breakdown."""
-
-    def cut(mention: Column) -> Column:
-        return F.struct(mention["dimension"].alias("dimension"), mention["value"].alias("value"))
-
-    # The mention of a measure has no dimension, and so stands for the ungrouped figure.
-    requests = questions.select(
-        "question_id", "mentions", F.explode(F.array_distinct(F.array_compact("mentions.measure"))).alias("measure")
-    ).select("question_id", "measure", F.inline(F.array_distinct(F.transform("mentions", cut))))
     wanted = defaultdict(list)
     # However many questions there are, the model has only so many pairs of a measure and a dimension.
     for measure, dimension in requests.select("measure", "dimension").distinct().collect():
         if dimension is None or _can_group(metrics, measure, dimension):
             wanted[dimension].append(measure)
-    if not wanted:
-        return []
-    figures = materialize(union_all(_compute(metrics, measures, dimension) for dimension, measures in wanted.items()))
+    figures = materialize(union_all(_compute(metrics, measures, by) for by, measures in wanted.items()))
+
     top = top_per_group(figures, ["measure", "dimension"], [F.desc_nulls_last("measure_value"), "group"], k)
-    named = figures.where(known("group")).withColumns({"value": F.col("group"), "rank": F.lit(1)})
+    named = figures.where(known("group")).withColumns({"value": F.col("group"), "rank": F.lit(0)})
     request = F.struct("measure", "dimension", "value").alias("request")
-    subject = F.when(known("dimension"), F.concat_ws(" ", F.lit("where"), "dimension", F.lit("is"), F.coalesce("group", F.lit("missing"))))
-    table_of = {each.name: metrics.model.table_of(each) for each in metrics.model.measures}
-    table = F.map_from_arrays(F.lit(list(table_of)), F.lit(list(table_of.values())))[F.col("measure")]
+    subject = F.concat(F.lit("where "), "dimension", F.lit(" is "), F.coalesce("group", F.lit("missing")))
+    table = lookup("measure", {each.name: metrics.model.table_of(each) for each in metrics.model.measures})
     figure = F.coalesce(F.format_number("measure_value", 2), F.lit("no value"))
-    answered = requests.select("question_id", request).join(union_all([top, named]).select("*", request), "request")
-    return [
-        answered.select(
+    return (
+        requests.select("question_id", request)
+        .join(union_all([top, named]).select("*", request), "request")
+        .select(
             "question_id",
             F.lit("measures").alias("source"),
             F.when(known("dimension"), F.col("rank")).otherwise(k + 1).alias("rank"),
@@ -162,7 +96,7 @@ def _figures(questions: DataFrame, metrics: Metrics, k: int) -> list[DataFrame]:
             F.concat_ws(" ", "measure", F.lit("over all rows of"), table, subject).alias("citation"),
             "measure_value",
         )
-    ]
+    )
 
 
 def _can_group(metrics: Metrics, measure: str, dimension: str) -> bool:

@@ -3,14 +3,16 @@
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import tokens
 from claimloom.operators.skew import join_parent
+from claimloom.schemas import POLICY_DOCS
 from claimloom.search.passages import split_passages
 from claimloom.session import run_together
-from claimloom.sources.storage import Folder, Versions
+from claimloom.sources.storage import Folder, Versions, output_folder
+from claimloom.sources.tables import PlanTables
 
 PASSAGE = ["doc_id", "chunk_id"]
 
@@ -43,7 +45,7 @@ class SearchIndex:
 
 
 class IndexStore:
-    """An index kept in a folder, as one part for each lot of documents that was added to it.
+    """An index kept in ``<root>/index``, as one part for each lot of documents that was added to it.
 
     A document belongs to one part, so all statistics add up over the parts, and adding documents costs
     only as much as they do. A part counts once it is complete.
@@ -51,11 +53,11 @@ class IndexStore:
 
     def __init__(self, root: Folder):
         self.spark = root.spark
-        self.versions = Versions(root)
+        self.versions = Versions(root / "index")
 
     def replace(self, documents: DataFrame) -> SearchIndex:
         """Index the (doc_id, category, text) of ``documents`` in place of what the store held."""
-        return self._replace_passages(split_passages(documents))
+        return self._replace_passages(split_passages(documents.select(*POLICY_DOCS.columns)))
 
     def create_if_absent(self) -> None:
         """Start an empty index, unless there is one."""
@@ -67,7 +69,7 @@ class IndexStore:
         """Add new documents as the named part. Adding a part again changes nothing."""
         versions = Versions(self.versions.current() / part)
         if not versions.exists():
-            self._write_part(split_passages(documents), versions)
+            self._write_part(split_passages(documents.select(*POLICY_DOCS.columns)), versions)
 
     def compact(self) -> SearchIndex:
         """Rewrite the index as a single part, to keep reading it cheap after many additions."""
@@ -107,6 +109,12 @@ class IndexStore:
         return self.spark.read.schema(_TABLES[name]).parquet(*(f"{part}/{name}" for part in parts))
 
 
+def open_index(spark: SparkSession, tables: PlanTables, stored: str | None = None) -> SearchIndex:
+    """The index that is ``stored`` in a folder, or else a new one of the plan's policy documents."""
+    store = IndexStore(output_folder(spark, stored, "policies"))
+    return store.read() if stored else store.replace(tables.policy_docs)
+
+
 def count_terms(passages: DataFrame) -> DataFrame:
     """The term frequencies of passages, over title and text.
 

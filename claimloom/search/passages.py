@@ -26,15 +26,17 @@ def document_files(documents: DataFrame) -> DataFrame:
     return documents.select(F.concat(F.col("doc_id").cast("string"), F.lit(".txt")).alias("file_name"), "text")
 
 
-def staged_documents(stage: Stage, categories: DataFrame) -> DataFrame:
-    """The text files of a stage as documents, each with its category from (doc_id, category)."""
-    texts = stage.texts().select(file_number().alias("doc_id"), "text")
+def staged_documents(stage: Stage, categories: DataFrame | None = None) -> DataFrame:
+    """The text files of a stage as documents, each with its category from (doc_id, category), if any."""
+    texts = stage.texts().select(_doc_id(), "file_name", "text")
+    if categories is None:
+        return texts.withColumn("category", F.lit(None).cast("string"))
     return texts.join(categories.select("doc_id", "category"), "doc_id", "left")
 
 
 def document_lines(stage: Stage) -> DataFrame:
     """The lines of a stage's documents that are not blank, undivided and with their line numbers."""
-    return stage.lines().where(~is_blank("line")).select(file_number().alias("doc_id"), "line_no", "line")
+    return stage.lines().where(~is_blank("line")).select(_doc_id(), "line_no", "line")
 
 
 def split_passages(documents: DataFrame, max_lines: int = 20) -> DataFrame:
@@ -44,19 +46,23 @@ def split_passages(documents: DataFrame, max_lines: int = 20) -> DataFrame:
     the first heading. The document's other columns are kept.
     """
 
-    def parse(section: Column) -> Column:
+    def cut(section: Column) -> Column:
         heading = F.btrim(F.regexp_extract(section, _OPENING_HEADING, 1), F.lit(" \t"))
-        return F.struct(heading.alias("heading"), F.regexp_extract_all(section, F.lit(_BODY_LINE), 0).alias("lines"))
+        body = F.array_join(F.regexp_extract_all(section, F.lit(_BODY_LINE), 0), "\n")
+        texts = F.regexp_extract_all(body, F.lit(rf"{_BY_LINE}.++(?:\n.++){{0,{max_lines - 1}}}+"), 0)
+        return F.struct(heading.alias("heading"), texts.alias("texts"))
 
-    def cut(section: Column) -> Column:
-        title = F.when(section["heading"] != "", section["heading"]).alias("title")
-        return F.transform(
-            F.sequence(F.lit(1), F.size(section["lines"]), F.lit(max_lines)),
-            lambda first: F.struct(title, F.array_join(F.slice(section["lines"], first, max_lines), "\n").alias("text")),
-        )
-
-    sections = F.transform(F.split(with_plain_line_ends("text"), _BEFORE_HEADING), parse)
-    passages = F.flatten(F.transform(F.filter(sections, lambda section: F.size(section["lines"]) > 0), cut))
+    def titled(section: Column) -> Column:
+        title = F.when(section["heading"] != "", section["heading"])
+        return F.transform(section["texts"], lambda text: F.struct(title.alias("title"), text.alias("text")))
+
+    sections = F.split(with_plain_line_ends("text"), _BEFORE_HEADING)
+    passages = F.flatten(F.transform(F.transform(sections, cut), titled))
     others = [column for column in documents.columns if column != "text"]
     numbered = documents.select(*others, F.posexplode(passages).alias("index", "passage"))
     return numbered.select(*others, (F.col("index") + 1).alias("chunk_id"), "passage.*")
+
+
+def _doc_id() -> Column:
+    """The number that a file is named after, or else a hash of its name."""
+    return F.coalesce(file_number(), F.xxhash64("file_name")).alias("doc_id")

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tokenizing and validating cost far more per byte than the default assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A run of all quality measures has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

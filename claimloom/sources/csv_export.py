@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimloom.functions.delimited import NULL_TOKENS
+from claimloom.functions.lookup import lookup
 from claimloom.operators.frames import union_all
 from claimloom.schemas import PLAN_TABLES, TableSpec
 from claimloom.session import run_together
@@ -91,11 +92,10 @@ class CsvExport:
             )
             for spec in specs
         ]
-        name = F.col("file_name")
-        header = F.coalesce(*(F.when(name == export_name(spec), ",".join(spec.columns)) for spec in specs))
+        header = lookup("file_name", {export_name(spec): ",".join(spec.columns) for spec in specs})
         return (
-            union_all([*records, self.files(specs).select(name, "size_bytes")])
-            .groupBy(name)
+            union_all([*records, self.files(specs).select("file_name", "size_bytes")])
+            .groupBy("file_name")
             .agg(
                 header.alias("header"),
                 F.count("empty").alias("row_count"),

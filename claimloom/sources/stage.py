@@ -19,7 +19,7 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 class Stage:
-    """The files directly in one folder. Names that start with '_' or '.' are markers and are passed over."""
+    """The files directly in one folder, or a single file. Names that start with '_' or '.' are passed over."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -106,7 +106,8 @@ class Stage:
 
     def _listing(self) -> list[fs.FileInfo]:
         file_system, base = _arrow_location(self.folder)
-        entries = file_system.get_file_info(fs.FileSelector(base))
+        itself = file_system.get_file_info(base)
+        entries = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(base))
         return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
 
 

@@ -1,10 +1,14 @@
 """Access to the input tables, wherever they are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.schemas import TABLE_SPECS
+from claimloom.sources.storage import Folder, Versions
+
+# A load stores the lines it has checked in two partitions. The accepted one is the table.
+ACCEPTED, REJECTED = "accepted", "rejected"
 
 
 class PlanTables:
@@ -19,8 +23,12 @@ class PlanTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "PlanTables":
-        """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema."""
-        return cls(lambda name: spark.read.schema(TABLE_SPECS[name].schema).parquet(table_path(folder, name)))
+        """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema.
+
+        If a load or a generation run has stored the table in that folder, its current version is read.
+        """
+        root = Folder(spark, folder)
+        return cls(lambda name: spark.read.schema(TABLE_SPECS[name].schema).parquet(_locate(root, name)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "PlanTables":
@@ -42,7 +50,15 @@ class PlanTables:
             raise AttributeError(name)
         return self[name]
 
+    def create_views(self, names: Iterable[str]) -> None:
+        """Make the named tables available to ``spark.sql`` as temporary views."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
 
-def table_path(folder: str, name: str) -> str:
-    """Where a data folder keeps the named table."""
-    return f"{folder}/{name}.parquet"
+def _locate(root: Folder, name: str) -> str:
+    stored = Versions(root / name)
+    if not stored.exists():
+        return f"{root.path}/{name}.parquet"
+    current = stored.current()
+    return "/".join([current.path, *current.find(f"outcome={ACCEPTED}")])

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from claimloom.schemas import TABLE_SPECS
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import Folder
-from claimloom.sources.tables import table_path
 
 FILES_PER_BATCH = 10_000
 BATCHES_PER_COMPACTION = 100
@@ -33,7 +32,7 @@ def table_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     """A data folder's table as a stream of its Parquet files, including those that are added later."""
     # A stream takes a single file only if a pattern names it, hence the braces.
     reader = spark.readStream.schema(TABLE_SPECS[name].schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
 class StreamJob(ABC):

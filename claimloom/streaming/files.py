@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
-from claimloom.ingest.validation import ACCEPTED, ORIGIN_COLUMNS, REJECT_COLUMNS, REJECTED, check_lines
+from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines
 from claimloom.schemas import TableSpec
 from claimloom.search.index import IndexStore
 from claimloom.sources.stage import numbered_lines
 from claimloom.sources.storage import Folder
+from claimloom.sources.tables import ACCEPTED, REJECTED
 from claimloom.streaming.base import AppendingJob, StreamJob
 
 
@@ -43,7 +44,7 @@ class PolicyIndexing(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.store = IndexStore(folder / "index")
+        self.store = IndexStore(folder)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         self.store.create_if_absent()

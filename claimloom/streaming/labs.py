@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
+from claimloom.functions.labs import is_hba1c
 from claimloom.operators.ranking import top_per_group
 from claimloom.quality.measures import HBA1C_POOR_CONTROL_ABOVE
 from claimloom.streaming.base import UpdatingJob
@@ -26,8 +27,7 @@ class Hba1cControl(UpdatingJob):
     )
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        usable = (F.col("test_name") == "HbA1c") & known("member_id", "result_date", "result_value")
-        return feed.where(usable).select("member_id", *_RESULT)
+        return feed.where(is_hba1c()).select("member_id", *_RESULT)
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         stored = self.table.read().join(batch.select("member_id").distinct(), "member_id", "left_semi")

@@ -3,7 +3,8 @@ from pyspark.sql import SparkSession
 
 from claimloom import build_session
 from claimloom.sources.storage import Folder
-from tests.support import LARGE_SCALE_SETTINGS, settings
+from tests.odd_data import odd_plan
+from tests.support import LARGE_SCALE_SETTINGS, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,24 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    """The rows of a small plan that is full of nulls, repeats, boundary dates and hot keys."""
+    return odd_plan()
+
+
+@pytest.fixture(scope="session")
+def odd_folder(odd_rows, tmp_path_factory) -> str:
+    """``odd_rows`` as a data folder."""
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     """An empty folder for a test's output."""

@@ -28,6 +28,11 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def rows_of(columns: str, *values: Sequence) -> list[dict]:
+    """Rows from column names, separated by blanks, and a tuple of values for each row."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a declared table. Columns that are left out are null; dates and amounts may be given as text."""
     schema = TABLE_SPECS[name].schema
