@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import CLAIM_STATUSES, SERVICE_TYPES, is_approved, is_denied, known
-from claimloom.functions.money import MONEY_TOTAL, total
+from claimloom.functions.money import cents, dollars, total
 from claimloom.operators.enrollment import coverage_spans, spans_cover
 from claimloom.operators.skew import colocate, join_parent
 
@@ -63,14 +63,14 @@ def duplicate_billing(claims: DataFrame) -> DataFrame:
     service = ("member_id", "provider_id", "service_date", "procedure_code")
     approved = claims.where(is_approved() & known(*service)).select(*service, "claim_id", "paid_amt")
     return (
-        colocate(approved, "member_id")
+        colocate(approved, "member_id", "service_date")
         .groupBy(*service, "claim_id")
-        .agg(F.coalesce(F.max("paid_amt"), F.lit(0)).alias("amount"))
+        .agg(F.coalesce(cents(F.max("paid_amt")), F.lit(0)).alias("cents"))
         .groupBy(*service)
         .agg(
             F.count("*").alias("claim_count"),
             F.min("claim_id").alias("first_claim_id"),
-            (F.sum("amount") - F.min_by("amount", "claim_id")).cast(MONEY_TOTAL).alias("excess_paid"),
+            dollars(F.sum("cents") - F.min_by("cents", "claim_id")).alias("excess_paid"),
         )
         .where(F.col("claim_count") > 1)
     )

@@ -1,19 +1,19 @@
 """Cost of care: medical and pharmacy payments together, by member, plan and setting.
 
-Every report here sums the claims per member before it meets the members table. That keeps the two
-claim tables from multiplying each other and leaves no hot member for the join to deal with.
+The two claim tables are stacked, or summed per member, before they meet anything else. They are never
+joined to each other, so a member's fills cannot multiply their claims.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import is_approved, known
-from claimloom.functions.dates import in_year
-from claimloom.functions.money import MONEY_TOTAL, or_zero, total
+from claimloom.functions.dates import in_year, year_end, year_start
+from claimloom.functions.money import MONEY_TOTAL, cents, dollars, or_zero, total
+from claimloom.operators.enrollment import months_begun
 from claimloom.operators.frames import union_all
 from claimloom.operators.ranking import total_order
+from claimloom.operators.skew import colocate, join_parent
 from claimloom.schemas import MEMBERS
 
 
@@ -40,6 +40,11 @@ def pharmacy(column: str) -> Column:
     return F.when(F.col("is_pharmacy"), F.col(column))
 
 
+def by_member(rows: DataFrame) -> GroupedData:
+    """Group claims or fills by member such that a distinct count costs no second shuffle."""
+    return colocate(rows.where(known("member_id")), "member_id").groupBy("member_id")
+
+
 def member_360(members: DataFrame, claims: DataFrame, fills: DataFrame) -> DataFrame:
     """One profile per member: their latest enrollment row, medical totals and pharmacy totals.
 
@@ -47,12 +52,12 @@ def member_360(members: DataFrame, claims: DataFrame, fills: DataFrame) -> DataF
     """
     tiebreaks = [column for column in MEMBERS.columns if column not in ("member_id", "enrollment_start")]
     latest = members.groupBy("member_id").agg(F.max(F.struct("enrollment_start", *tiebreaks)).alias("row"))
-    medical_totals = claims.groupBy("member_id").agg(
+    medical_totals = by_member(claims).agg(
         F.count_distinct("claim_id").alias("claim_count"),
         total("paid_amt").alias("total_paid_amount"),
         F.max("service_date").alias("last_service_date"),
     )
-    pharmacy_totals = fills.groupBy("member_id").agg(
+    pharmacy_totals = by_member(fills).agg(
         F.count_distinct("rx_id").alias("rx_count"),
         total("paid_amt").alias("total_pharmacy_spend"),
         F.max("fill_date").alias("last_fill_date"),
@@ -75,40 +80,36 @@ def cost_per_member_month(
     A member belongs to a plan in a month if one of their rows with that plan covers its first day.
     A member of two plans counts fully in both.
     """
-
-    def month_no(day: Column | str) -> Column:
-        return (F.year(day) - first_year) * 12 + F.month(day) - 1
-
-    first = F.greatest(month_no(F.date_sub("enrollment_start", 1)) + 1, F.lit(0))
-    last = F.least(month_no("enrollment_end"), month_no(F.lit(date(last_year, 12, 1))))
-    ranges = F.collect_set(F.struct(first.alias("first"), last.alias("last")))
-    months = F.array_distinct(F.flatten(F.transform(ranges, lambda span: F.sequence(span["first"], span["last"]))))
     enrolled = (
-        members.where(known("enrollment_start") & (first <= last))
-        .groupBy("member_id", "plan_id")
-        .agg(months.alias("months"))
+        members.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
+        .groupBy("member_id", "plan_id", "year")
+        .agg(months_begun("year").alias("months"))
+    )
+    is_member = F.bit_get("months", F.col("month_no") - 1) == 1
+    # Member-months outnumber the claims, so members with the same months are counted before these are listed.
+    headcount = (
+        enrolled.groupBy("plan_id", "year", "months")
+        .agg(F.count("*").alias("members"))
+        .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(12))))
     )
     spend = (
         payments(claims, fills)
-        .where(F.col("event_date").between(date(first_year, 1, 1), date(last_year, 12, 31)))
-        .groupBy("member_id", month_no("event_date").alias("month_no"))
-        .agg(total(medical("paid_amt")).alias("medical_paid"), total(pharmacy("paid_amt")).alias("pharmacy_paid"))
+        .where(known("member_id") & F.col("event_date").between(year_start(first_year), year_end(last_year)))
+        .withColumns({"year": F.year("event_date"), "month_no": F.month("event_date")})
     )
-    # Member-months outnumber the claims, so they are counted where they are expanded and never joined.
-    headcount = enrolled.select("plan_id", F.explode("months").alias("month_no"), F.lit(1).alias("member"))
-    plan_spend = spend.join(enrolled, "member_id").where(F.array_contains("months", F.col("month_no")))
     all_paid = (F.col("medical_paid") + F.col("pharmacy_paid")).cast("double")
     return (
-        union_all([headcount, plan_spend.drop("member_id", "months")])
-        .groupBy("plan_id", "month_no")
+        union_all([headcount, join_parent(spend, enrolled, ["member_id", "year"])])
+        .where(is_member)
+        .groupBy("plan_id", "year", "month_no")
         .agg(
-            F.count("member").alias("member_count"),
-            or_zero(F.sum("medical_paid")).alias("medical_paid"),
-            or_zero(F.sum("pharmacy_paid")).alias("pharmacy_paid"),
+            F.sum("members").alias("member_count"),
+            or_zero(total(medical("paid_amt"))).alias("medical_paid"),
+            or_zero(total(pharmacy("paid_amt"))).alias("pharmacy_paid"),
         )
         .select(
             "plan_id",
-            F.add_months(F.lit(date(first_year, 1, 1)), "month_no").alias("month"),
+            F.make_date("year", "month_no", F.lit(1)).alias("month"),
             "member_count",
             "medical_paid",
             "pharmacy_paid",
@@ -123,22 +124,38 @@ def cost_of_care_cube(members: DataFrame, claims: DataFrame, fills: DataFrame) -
     ``rolled_up`` tells a subtotal from a real null: it adds 4 if the year is left out, 2 for the
     setting and 1 for the condition. A member with several conditions counts under the first by name.
     """
+
+    def count_member_once(*per: str) -> Column:
+        in_group = Window.partitionBy("member_id", *per).orderBy(*(name for name in dimensions[:2] if name not in per))
+        return (F.row_number().over(in_group) == 1).cast("int")
+
+    dimensions = ("service_year", "setting", "chronic_condition")
     conditions = members.groupBy("member_id").agg(F.min("chronic_condition").alias("chronic_condition"))
-    per_member = (
-        payments(claims, fills)
-        .where(known("event_date"))
+    # A member has one condition, so counting them in just one of their cells for each way of leaving out
+    # year and setting makes the distinct counts add up. The cube then expands cells and not claims.
+    headcounts = {
+        "per_cell": F.lit(1),
+        "per_year": count_member_once("service_year"),
+        "per_setting": count_member_once("setting"),
+        "in_all": count_member_once(),
+    }
+    cells = (
+        colocate(payments(claims, fills).where(known("member_id", "event_date")), "member_id")
         .groupBy("member_id", F.year("event_date").alias("service_year"), "setting")
-        .agg(F.count("*").alias("row_count"), total("paid_amt").alias("total_paid"))
+        .agg(F.count("*").alias("row_count"), F.sum(cents("paid_amt")).alias("cents"))
+        .join(conditions, "member_id")
+        .withColumns(headcounts)
+        .groupBy(*dimensions)
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "cents", *headcounts)))
     )
-    dimensions = ("service_year", "setting", "chronic_condition")
+    rolled_up = F.grouping_id().cast("int")
     return (
-        per_member.join(conditions, "member_id")
-        .cube(*dimensions)
+        cells.cube(*dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            rolled_up.alias("rolled_up"),
             F.sum("row_count").alias("row_count"),
-            F.count_distinct("member_id").alias("member_count"),
-            total("total_paid").alias("total_paid"),
+            F.array(*map(F.sum, headcounts))[F.shiftright(rolled_up, 1)].alias("member_count"),
+            dollars(F.sum("cents")).alias("total_paid"),
         )
         .select("rolled_up", *dimensions, "row_count", "member_count", "total_paid")
     )
@@ -150,7 +167,7 @@ def spend_concentration(members: DataFrame, claims: DataFrame, fills: DataFrame,
     costs = (
         union_all([spend, members.select("member_id", F.lit(True).alias("on_file"))])
         .groupBy("member_id")
-        .agg(or_zero(F.sum("paid_amt")).alias("total_cost"), F.bool_or("on_file").alias("on_file"))
+        .agg(or_zero(total("paid_amt")).alias("total_cost"), F.bool_or("on_file").alias("on_file"))
         .where("on_file")
         .drop("on_file")
     )

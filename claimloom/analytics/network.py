@@ -25,7 +25,9 @@ def provider_identity_clusters(providers: DataFrame) -> DataFrame:
     holders = holders.select(F.col("provider_id").alias("left"), F.to_json("value").alias("value"))
     first_holders = holders.groupBy("value").agg(F.min("left").alias("right"))
     components = connected_components(join_parent(holders, first_holders, "value").drop("value"))
-    clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = components.groupBy("component").agg(
+        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     linked = join_parent(components, clusters, "component").withColumnRenamed("node", "provider_id")
     return (
         providers.select("provider_id")
@@ -44,7 +46,8 @@ def provider_flow_rank(providers: DataFrame, claims: DataFrame) -> DataFrame:
     """
     listed = providers.select("provider_id").distinct()
     seen = claims.where(known("member_id", "service_date")).select("member_id", "service_date", "provider_id")
-    visits = colocate(join_parent(seen, listed, "provider_id", "left_semi"), "member_id").distinct()
+    seen_listed = join_parent(seen, listed, "provider_id", "left_semi")
+    visits = colocate(seen_listed, "member_id", "service_date", keys_of=seen).distinct()
 
     size = F.count("*").over(Window.partitionBy("member_id", "service_date"))
     by_date = Window.partitionBy("member_id").orderBy("service_date")

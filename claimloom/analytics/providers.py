@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import is_approved, is_denied, known
-from claimloom.functions.money import mean, mean_to_cents, total
+from claimloom.functions.money import cents, dollars, mean, mean_to_cents
 from claimloom.operators.ranking import value_ranks
 from claimloom.operators.skew import join_parent
 from claimloom.sources.storage import materialize
@@ -19,15 +19,15 @@ def provider_utilization(providers: DataFrame, claims: DataFrame, fills: DataFra
         claims.groupBy("provider_id", "claim_id")
         .agg(
             F.bool_or(is_denied()).alias("denied"),
-            F.sum("billed_amt").alias("billed"),
-            F.sum("paid_amt").alias("paid"),
+            F.sum(cents("billed_amt")).alias("billed"),
+            F.sum(cents("paid_amt")).alias("paid"),
         )
         .groupBy("provider_id")
         .agg(
             F.count("*").alias("claim_count"),
             F.count_if("denied").alias("denied_count"),
-            total("billed").alias("total_billed_amount"),
-            total("paid").alias("total_paid_amount"),
+            dollars(F.sum("billed")).alias("total_billed_amount"),
+            dollars(F.sum("paid")).alias("total_paid_amount"),
         )
     )
     patients = claims.groupBy("provider_id").agg(F.count_distinct("member_id").alias("patient_count"))
@@ -67,5 +67,5 @@ def provider_efficiency(providers: DataFrame, claims: DataFrame) -> DataFrame:
     cost_ranks = value_ranks(figures, "specialty", "avg_paid", "cost_rank")
     volume_ranks = value_ranks(figures, "specialty", "claim_count", "volume_rank", descending=True)
     ranked = join_parent(figures, cost_ranks, ["avg_paid", "specialty"], "left")
-    ranked = join_parent(ranked, volume_ranks.join(peers, "specialty"), ["claim_count", "specialty"])
+    ranked = join_parent(ranked, volume_ranks.join(peers, "specialty"), ["claim_count", "specialty"], keys_of=figures)
     return ranked.select(*figures.columns, *peers.columns[1:], "cost_rank", "volume_rank")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import is_active, is_approved, is_in_network, is_service
 from claimloom.functions.dates import month_of, one_year_before
-from claimloom.functions.money import MONEY_TOTAL, divide_to_cents, mean_to_cents, total
+from claimloom.functions.money import MONEY_TOTAL, cents, divide_to_cents, dollars, mean_to_cents, total
 from claimloom.operators.frames import union_all
 from claimloom.operators.skew import join_parent
 from claimloom.schemas import PLAN_TABLES
@@ -26,7 +26,7 @@ def top_conditions_by_cost(members: DataFrame, claims: DataFrame, k: int = 5) ->
         join_parent(approved, conditions, "member_id")
         .groupBy("chronic_condition")
         .agg(
-            total(F.col("paid_amt") * F.col("copies")).alias("total_paid_amt"),
+            dollars(F.sum(cents("paid_amt") * F.col("copies"))).alias("total_paid_amt"),
             F.count_distinct("claim_id").alias("claim_count"),
             F.count_distinct("member_id").alias("member_count"),
         )
@@ -44,9 +44,7 @@ def pharmacy_spend_by_drug_class(fills: DataFrame) -> DataFrame:
     )
 
 
-def members_without_preventive_visit(
-    members: DataFrame, claims: DataFrame, as_of: date | None = None
-) -> DataFrame:
+def members_without_preventive_visit(members: DataFrame, claims: DataFrame, as_of: date | None = None) -> DataFrame:
     """How many active members have no preventive claim, of any status, since a year before ``as_of``."""
     recent = is_service("Preventive") & (F.col("service_date") >= one_year_before(as_of))
     seen = claims.where(recent).select("member_id").distinct()
@@ -65,7 +63,7 @@ def provider_avg_cost_by_specialty_in_network(providers: DataFrame, claims: Data
         join_parent(approved, specialties, "provider_id")
         .groupBy("specialty")
         .agg(
-            divide_to_cents(total(paid * copies), priced_pairs).alias("avg_paid_per_claim"),
+            divide_to_cents(F.sum(cents(paid) * copies), priced_pairs).alias("avg_paid_per_claim"),
             F.count_distinct("claim_id").alias("claim_count"),
             F.count_distinct("provider_id").alias("provider_count"),
         )

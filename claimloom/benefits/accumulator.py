@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.benefits.medical import er_admission_waiver, visit_cost_share
+from claimloom.benefits.medical import claim_copays, emergency_events
 from claimloom.benefits.pharmacy import rx_cost_share
 from claimloom.benefits.schedule import STANDARD_MEDICAL, STANDARD_PHARMACY, MedicalSchedule, PharmacySchedule
 from claimloom.functions.claims import known
-from claimloom.functions.money import MONEY_TOTAL, or_zero
-from claimloom.operators.frames import union_all
+from claimloom.functions.money import cents, dollars
+from claimloom.operators.skew import colocate
 from claimloom.sources.tables import PlanTables
 
 
@@ -19,24 +19,27 @@ def daily_cost_shares(
 
     Every fill counts as in network. A fill that was sent at several prices counts once, at the highest.
     """
-    share_date, copay = F.col("service_date").alias("share_date"), F.col("copay")
-    emergency = F.col("benefit") == "emergency"
-    visits = visit_cost_share(tables.medical_claims, tables.providers, tables.code_sets, medical)
-    visits = visits.where(F.col("in_network") & (copay > 0)).select(
-        "member_id", share_date, F.when(~emergency, copay).alias("share"), F.when(emergency, copay).alias("waivable")
+    claims, fills = tables.medical_claims, tables.pharmacy_claims.where(known("rx_id", "member_id", "fill_date"))
+    visits = claim_copays(claims, tables.providers, tables.code_sets, medical).where("in_network AND copay > 0")
+    admissions = emergency_events(claims, medical).where(known("admission_date"))
+    priced_fills = rx_cost_share(fills, tables.formulary, pharmacy)
+    day = ("member_id", "share_date")
+    charges = (
+        visits.select("member_id", "service_date", "benefit", "provider_id", cents("copay"))
+        .union(admissions.select("member_id", "day", F.lit("admission"), F.lit(None), F.lit(0)))
+        .union(priced_fills.select("member_id", "fill_date", F.lit("pharmacy"), "rx_id", cents("member_share")))
+        .toDF(*day, "benefit", "item", "cents")
     )
-    waivers = er_admission_waiver(tables.medical_claims, medical).where("waived").select("member_id", share_date, "waived")
-    fills = (
-        rx_cost_share(tables.pharmacy_claims.where(known("rx_id", "member_id", "fill_date")), tables.formulary, pharmacy)
-        .groupBy("rx_id", "member_id", F.col("fill_date").alias("share_date"))
-        .agg(F.max("member_share").alias("share"))
-        .drop("rx_id")
-    )
-    unwaived = F.when(F.count("waived") == 0, F.sum("waivable"))
+    all_days = claims.select("member_id", "service_date").union(fills.select("member_id", "fill_date")).toDF(*day)
+    benefit = F.col("benefit")
+    emergency_copays = F.sum(F.when(benefit == "emergency", F.col("cents")).otherwise(0))
+    waived = F.when(F.bool_or(benefit == "admission"), emergency_copays).otherwise(0)
     return (
-        union_all([visits, waivers, fills])
-        .groupBy("member_id", "share_date")
-        .agg((or_zero(F.sum("share")) + or_zero(unwaived)).cast(MONEY_TOTAL).alias("day_share"))
+        colocate(charges, *day, keys_of=all_days.where(known(*day)))
+        .groupBy(*day, "benefit", "item")
+        .agg(F.max("cents").alias("cents"))
+        .groupBy(*day)
+        .agg(dollars(F.sum("cents") - waived).alias("day_share"))
         .where(F.col("day_share") > 0)
     )
 
@@ -47,15 +50,19 @@ def apply_yearly_maximum(shares: DataFrame, maximum: int, payer: str = "member_i
     ``shares`` has one row per payer and ``share_date``, so a window holds at most 366 rows. The payer is
     a member, or a family if the shares have been summed by a family key.
     """
-    share, running = F.col("day_share"), F.col("running")
+    share, running, cap = F.col("cents"), F.col("running"), F.lit(maximum * 100)
     in_year = Window.partitionBy(payer, F.year("share_date")).orderBy("share_date")
-    accumulated = F.least(running, F.lit(maximum))
-    pays = accumulated - F.least(running - share, F.lit(maximum))
-    return shares.withColumn("running", F.sum(share).over(in_year.rowsBetween(Window.unboundedPreceding, 0))).select(
-        payer,
-        "share_date",
-        share,
-        accumulated.cast(MONEY_TOTAL).alias("accumulated"),
-        pays.cast(MONEY_TOTAL).alias("member_pays"),
-        (share - pays).cast(MONEY_TOTAL).alias("plan_absorbs"),
+    accumulated = F.least(running, cap)
+    pays = accumulated - F.least(running - share, cap)
+    return (
+        shares.withColumn("cents", cents("day_share"))
+        .withColumn("running", F.sum(share).over(in_year.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(
+            payer,
+            "share_date",
+            "day_share",
+            dollars(accumulated).alias("accumulated"),
+            dollars(pays).alias("member_pays"),
+            dollars(share - pays).alias("plan_absorbs"),
+        )
     )

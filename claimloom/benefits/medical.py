@@ -32,14 +32,16 @@ def with_provider_facts(claims: DataFrame, providers: DataFrame, schedule: Medic
     return join_parent(claims, facts, "provider_id", "left").fillna(False, ["in_network", "is_specialist"])
 
 
-def visit_cost_share(
+def claim_copays(
     claims: DataFrame, providers: DataFrame, code_sets: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL
 ) -> DataFrame:
-    """The benefit and copay of each visit, before waivers and the yearly maximum.
+    """The benefit and copay of each approved claim. Equal rows are one visit.
 
     A claim takes the first benefit that applies to it, and drops out if none does.
     """
-    flagged = CodeSets(code_sets).flag(approved_services(claims), ["mental_health_visit", "physical_therapy"])
+    in_charged_setting = F.col("service_type").isin("ER", "Preventive", "Office Visit")
+    charged_sets = ["mental_health_visit", "physical_therapy"]
+    flagged = CodeSets(code_sets).matching(approved_services(claims), charged_sets, or_where=in_charged_setting)
     benefit = (
         F.when(is_service("ER"), "emergency")
         .when(is_service("Preventive") & F.col("in_network"), "preventive")
@@ -51,11 +53,17 @@ def visit_cost_share(
         with_provider_facts(flagged, providers, schedule)
         .select("member_id", "service_date", "provider_id", benefit.alias("benefit"), "in_network")
         .where(known("benefit"))
-        .distinct()
         .withColumn("copay", lookup("benefit", schedule.copays).cast(MONEY))
     )
 
 
+def visit_cost_share(
+    claims: DataFrame, providers: DataFrame, code_sets: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL
+) -> DataFrame:
+    """The benefit and copay of each visit, before waivers and the yearly maximum."""
+    return claim_copays(claims, providers, code_sets, schedule).distinct()
+
+
 def therapy_claims(claims: DataFrame, code_sets: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL) -> DataFrame:
     """The member, therapy type and day of every approved therapy claim. Equal rows are one visit."""
     therapy = CodeSets(code_sets).per_set(approved_services(claims), schedule.therapy_types)
@@ -76,41 +84,42 @@ def therapy_visit_limits(
     )
 
 
-def is_emergency_visit() -> Column:
-    """Whether a claim is for an emergency visit that carries a copay."""
-    return is_approved() & is_service("ER")
+def emergency_events(claims: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL) -> DataFrame:
+    """Approved emergency visits and inpatient claims as (member_id, day, admission_date), null for a visit.
 
-
-def days_waived_by(admission_date: str, schedule: MedicalSchedule) -> Column:
-    """The days on which an emergency visit counts as having led to this admission."""
-    return F.array(*(F.date_sub(admission_date, days) for days in range(schedule.admission_within_days + 1)))
+    An admission is repeated for each day on which a visit counts as having led to it, which turns a range
+    join between the two into one grouping by member and day.
+    """
+    admitted = is_service("Inpatient")
+    waived_days = F.array(*(F.date_sub("service_date", days) for days in range(schedule.admission_within_days + 1)))
+    return claims.where(known("member_id", "service_date") & (admitted | is_approved() & is_service("ER"))).select(
+        "member_id",
+        F.explode(F.when(admitted, waived_days).otherwise(F.array("service_date"))).alias("day"),
+        F.when(admitted, F.col("service_date")).alias("admission_date"),
+    )
 
 
 def er_admission_waiver(claims: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL) -> DataFrame:
-    """Each emergency visit with its copay, which an inpatient claim on that day or the next waives.
-
-    An admission is repeated for the days that it waives, which turns a range join into one grouping.
-    """
-    admitted = is_service("Inpatient")
-    days = F.when(admitted, days_waived_by("service_date", schedule)).otherwise(F.array("service_date"))
-    waived = known("admission_date")
+    """Each emergency visit with its copay, which an inpatient claim on that day or the next waives."""
+    admitted = known("admission_date")
     return (
-        claims.where(known("member_id", "service_date") & (is_emergency_visit() | admitted))
-        .withColumn("day", F.explode(days))
+        emergency_events(claims, schedule)
         .groupBy("member_id", "day")
-        .agg(F.bool_or(~admitted).alias("visited"), F.min(F.when(admitted, F.col("service_date"))).alias("admission_date"))
+        .agg(F.bool_or(~admitted).alias("visited"), F.min("admission_date").alias("admission_date"))
         .where("visited")
         .select(
             "member_id",
             F.col("day").alias("service_date"),
             "admission_date",
-            waived.alias("waived"),
-            F.when(waived, 0).otherwise(schedule.copays["emergency"]).cast(MONEY).alias("copay"),
+            admitted.alias("waived"),
+            F.when(admitted, 0).otherwise(schedule.copays["emergency"]).cast(MONEY).alias("copay"),
         )
     )
 
 
-def equipment_cost_auth(claims: DataFrame, code_sets: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL) -> DataFrame:
+def equipment_cost_auth(
+    claims: DataFrame, code_sets: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL
+) -> DataFrame:
     """Daily and cumulative allowed cost of each member's equipment items, flagged above the threshold."""
     item = ("member_id", "procedure_code")
     so_far = Window.partitionBy(*item).orderBy("service_date")

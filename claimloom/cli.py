@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -9,16 +10,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.ingest.loading import load_counts, load_plan_tables
-from claimloom.metrics import HEALTH_PLAN, Between, Metrics, ModelError, load_model
+from claimloom.metrics import HEALTH_PLAN, Between, Metrics, Model, ModelError, load_model
 from claimloom.plans import JOBS
-from claimloom.schemas import PLAN_TABLES, POLICY_QUESTIONS
+from claimloom.schemas import POLICY_QUESTIONS
 from claimloom.search.answers import answer_questions
 from claimloom.search.index import IndexStore, open_index
 from claimloom.search.passages import staged_documents
 from claimloom.session import build_session
 from claimloom.sources.csv_export import export_name
 from claimloom.sources.stage import Stage
-from claimloom.sources.storage import Folder
+from claimloom.sources.storage import Folder, latest
 from claimloom.sources.tables import PlanTables
 from claimloom.sources.warehouse import Warehouse
 from claimloom.synthetic.dataset import build_dataset
@@ -33,7 +34,7 @@ def generate(
 
 def load(spark: SparkSession, csv_dir: str, destination: str, namespace: str = "claimloom") -> DataFrame:
     """Load the four files or folders <csv-dir>/<table>.csv into typed tables, passing over bad lines."""
-    source, warehouse = Folder(spark, csv_dir), Warehouse(Folder(spark, destination), namespace)
+    source, warehouse = latest(Folder(spark, csv_dir)), Warehouse(Folder(spark, destination), namespace)
     return load_counts(load_plan_tables(warehouse, lambda spec: Stage(source / export_name(spec)).lines()))
 
 
@@ -55,26 +56,48 @@ def metrics(
     model: str | None = None,
 ) -> DataFrame:
     """Compute measures by dimensions. A filter is name=value, name=a|b, name=low..high, or name= for null."""
-    layer = Metrics(PlanTables.from_folder(spark, data_dir), load_model(model) if model else HEALTH_PLAN)
-    return layer.query(measures, by, dict(map(_parse_filter, where)), order_by.split(",") if order_by else (), limit)
+    filters, order = dict(map(_parse_filter, where)), order_by.split(",") if order_by else ()
+    return _metrics(spark, data_dir, model).query(measures, by, filters, order, limit)
 
 
-def ask(spark: SparkSession, data_dir: str, questions: Sequence[str], index: str | None = None) -> DataFrame:
+def fields(spark: SparkSession, model: str | None = None) -> DataFrame:
+    """List the measures, dimensions and verified queries that can be asked for, and their other names."""
+    described = _model(model)
+    kinds = {"measure": described.measures, "dimension": described.dimensions, "verified": described.verified_queries}
+    rows = [(kind, each.name, ", ".join(each.synonyms)) for kind, listed in kinds.items() for each in listed]
+    return spark.createDataFrame(rows, "kind string, name string, also_known_as string")
+
+
+def verified(
+    spark: SparkSession, data_dir: str, name: str, model: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Run one of the model's verified queries, given its name or its question."""
+    return _metrics(spark, data_dir, model, as_of).verified(name)
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str, model: str | None = None) -> DataFrame:
+    """Run a Spark SQL statement over the model's tables."""
+    return _metrics(spark, data_dir, model).sql(statement)
+
+
+def ask(
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str],
+    index: str | None = None,
+    model: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
     """Answer questions from the measures and the policy documents."""
-    tables = PlanTables.from_folder(spark, data_dir)
     rows = [(number, text, None) for number, text in enumerate(questions, start=1)]
     asked = spark.createDataFrame(rows, POLICY_QUESTIONS.schema)
-    answers = answer_questions(asked, Metrics(tables), open_index(spark, tables, index))
+    policies = open_index(spark, PlanTables.from_folder(spark, data_dir), index)
+    answers = answer_questions(asked, _metrics(spark, data_dir, model, as_of), policies)
     return answers.orderBy("question_id", "evidence_no")
 
 
-def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement over the four plan tables."""
-    PlanTables.from_folder(spark, data_dir).create_views(spec.name for spec in PLAN_TABLES)
-    return spark.sql(statement)
-
-
-COMMANDS = {**{command.__name__: command for command in (generate, load, index, metrics, ask, sql)}, **JOBS}
+_TOOLS = (generate, load, index, metrics, fields, verified, sql, ask)
+COMMANDS = {**{command.__name__: command for command in _TOOLS}, **JOBS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -86,6 +109,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_options(commands.add_parser(name, help=summary.replace("%", "%%"), description=summary), command)
     options = vars(parser.parse_args(arguments))
     command, master, output, rows = (options.pop(name) for name in ("command", "master", "output", "rows"))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("claimloom").setLevel(logging.INFO)
     try:
         result = COMMANDS[command](build_session(master), **options)
     except ModelError as error:
@@ -118,6 +143,14 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFra
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise (default: 20)")
 
 
+def _model(path: str | None) -> Model:
+    return load_model(path) if path else HEALTH_PLAN
+
+
+def _metrics(spark: SparkSession, data_dir: str, model: str | None, as_of: date | None = None) -> Metrics:
+    return Metrics(PlanTables.from_folder(spark, data_dir), _model(model), as_of)
+
+
 def _parse_filter(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:

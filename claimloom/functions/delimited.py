@@ -22,9 +22,9 @@ _VALUE_PATTERNS = {
 }
 
 
-def split_fields(line: Column, count: int) -> Column:
+def split_fields(line: Column) -> Column:
     """A line's fields, still in their quotes. A line with broken quoting has none."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields).otherwise(F.array())
 

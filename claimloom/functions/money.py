@@ -1,4 +1,8 @@
-"""Exact arithmetic on dollar amounts."""
+"""Exact arithmetic on dollar amounts.
+
+Amounts are added up as whole cents. That is as exact as a decimal sum, up to 90 quadrillion dollars, but
+Spark keeps and shuffles a plain 64-bit number for it where it would otherwise need a big decimal.
+"""
 
 from decimal import Decimal
 
@@ -11,9 +15,19 @@ from claimloom.schemas import MONEY
 MONEY_TOTAL = DecimalType(20, 2)
 
 
+def cents(amount: Column | str) -> Column:
+    """A dollar amount as a whole number of cents."""
+    return (_column(amount) * 100).cast("long")
+
+
+def dollars(whole_cents: Column | str) -> Column:
+    """A number of cents as a total in dollars."""
+    return (_column(whole_cents) * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, or null if there is none."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+    return dollars(F.sum(cents(amount)))
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -26,16 +40,20 @@ def mean(value: Column | str) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
-def divide_to_cents(amount: Column, count: Column) -> Column:
-    """``amount / count`` rounded once to cents, halves away from zero; null if ``count`` is 0.
+def divide_to_cents(whole_cents: Column, count: Column) -> Column:
+    """``whole_cents / count`` in dollars, rounded once, halves away from zero; null if ``count`` is 0.
 
     A decimal average is already rounded to six places, and rounding it again can be a cent off.
     Whole-number division of the doubled cents has no such step.
     """
-    cents = F.call_function("div", F.abs(amount) * 200 + count, F.when(count != 0, count * 2))
-    return (F.when(amount < 0, -cents).otherwise(cents) * F.lit(Decimal("0.01"))).cast(MONEY)
+    share = F.call_function("div", F.abs(whole_cents) * 2 + count, F.when(count != 0, count * 2))
+    return dollars(F.when(whole_cents < 0, -share).otherwise(share)).cast(MONEY)
 
 
 def mean_to_cents(amount: Column | str) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded once to cents."""
-    return divide_to_cents(total(amount), F.count(amount))
+    return divide_to_cents(F.sum(cents(amount)), F.count(amount))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

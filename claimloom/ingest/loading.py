@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines
+from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines, faulty_lines
 from claimloom.operators.frames import union_all
 from claimloom.schemas import PLAN_TABLES, TableSpec
 from claimloom.session import run_together
-from claimloom.sources.stage import Stage, numbered_lines
+from claimloom.sources.stage import Stage, file_number, numbered_lines
 from claimloom.sources.tables import ACCEPTED, REJECTED
 from claimloom.sources.warehouse import Warehouse
 
@@ -23,15 +23,17 @@ class Load:
     rejects: DataFrame
 
 
-def delivery_files(staged_files: DataFrame, spec: TableSpec | None = None) -> DataFrame:
-    """The deliveries for one table, or else all of them, as (file_name, text)."""
-    wanted = staged_files.where(F.col("target_table") == spec.name) if spec else staged_files
-    return wanted.select(F.concat(F.col("file_id").cast("string"), F.lit(".csv")).alias("file_name"), F.col("csv_text").alias("text"))
+def deliveries_for(staged_files: DataFrame, *specs: TableSpec) -> DataFrame:
+    """The deliveries for the given tables, or else all of them, as (target_table, file_name, text)."""
+    wanted = staged_files.where(F.col("target_table").isin([spec.name for spec in specs])) if specs else staged_files
+    file_name = F.concat(F.col("file_id").cast("string"), F.lit(".csv"))
+    return wanted.select("target_table", file_name.alias("file_name"), F.col("csv_text").alias("text"))
 
 
-def stage_deliveries(warehouse: Warehouse, staged_files: DataFrame, spec: TableSpec) -> Stage:
-    """Copy a table's deliveries to the warehouse's stage for that table, in place of what it held."""
-    return Stage.replace(warehouse.root / f"stage/{spec.name}", delivery_files(staged_files, spec))
+def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> Stage:
+    """Copy deliveries to the warehouse's stage in place of what it held, each into the folder of its table."""
+    filed = deliveries.withColumn("file_name", F.concat_ws("/", "target_table", "file_name"))
+    return Stage.replace(warehouse.root / "stage", filed)
 
 
 def load_table(warehouse: Warehouse, spec: TableSpec, lines: DataFrame, with_origin: bool = False) -> Load:
@@ -72,10 +74,5 @@ def load_counts(loads: dict[str, Load]) -> DataFrame:
 
 def rejected_lines(staged_files: DataFrame) -> DataFrame:
     """The lines of all deliveries that a load would reject, each with its table and reason."""
-    return union_all(
-        check_lines(numbered_lines(delivery_files(staged_files, spec)), spec)
-        # Unlike a filter on the reason, a generator is not pushed down, so each line is split only once.
-        .select("file_id", F.lit(spec.name).alias("target_table"), "line_no", "line", F.explode(F.array("reason")).alias("reason"))
-        .dropna(subset="reason")
-        for spec in PLAN_TABLES
-    )
+    faulty = faulty_lines(numbered_lines(deliveries_for(staged_files, *PLAN_TABLES)), PLAN_TABLES)
+    return faulty.select(file_number().alias("file_id"), "target_table", "line_no", "line", "reason")

@@ -1,13 +1,15 @@
 """Checking the lines of CSV deliveries against a table's declared columns."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, VarcharType
 
 from claimloom.functions.delimited import field_text, split_fields, typed_value
+from claimloom.functions.lookup import lookup
 from claimloom.schemas import TableSpec
 from claimloom.sources.stage import file_number
 from claimloom.sources.tables import ACCEPTED, REJECTED
@@ -23,31 +25,59 @@ def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     An accepted line has its typed values. A rejected one keeps its text and the first ``reason`` that
     applies: ``field_count`` (also for broken quoting), ``null_id``, ``too_long`` or ``bad_value``.
     """
-    names = list(spec.columns)
-    text = {name: F.col(f"text_{name}") for name in names}
-    widths = {name: kind.length for name, kind in spec.columns.items() if isinstance(kind, VarcharType)}
-    too_long = [F.length(text[name]) > width for name, width in widths.items()]
-    unreadable = [text[name].isNotNull() & F.col(name).isNull() for name in names if name not in widths]
-    reason = (
-        F.when(F.size("fields") != len(names), "field_count")
-        .when(text[spec.id_column].isNull(), "null_id")
-        .when(reduce(or_, too_long, F.lit(False)), "too_long")
-        .when(reduce(or_, unreadable, F.lit(False)), "bad_value")
-    )
     accepted = F.col("reason").isNull()
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", split_fields(F.col("line"), len(names)))
-        .withColumns({f"text_{name}": field_text(F.get("fields", index)) for index, name in enumerate(names)})
-        .withColumns({name: typed_value(text[name], kind) for name, kind in spec.columns.items()})
-        .withColumn("reason", reason)
+        _with_fields(lines, len(spec.columns))
+        .withColumns(_typed_values(spec))
+        .withColumn("reason", _reason(spec, {name: F.col(name) for name in spec.columns}))
         .select(
             "file_name",
             file_number().alias("file_id"),
             "line_no",
-            *(F.when(accepted, F.col(name)).alias(name) for name in names),
+            *(F.when(accepted, F.col(name)).alias(name) for name in spec.columns),
             F.when(~accepted, F.col("line")).alias("line"),
             "reason",
             F.when(accepted, ACCEPTED).otherwise(REJECTED).alias("outcome"),
         )
     )
+
+
+def faulty_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The lines that ``check_lines`` would reject for their ``target_table``, with the ``reason``, in one pass."""
+    reason = lookup("target_table", {spec.name: _reason(spec, _typed_values(spec)) for spec in specs})
+    return (
+        _with_fields(lines, max(len(spec.columns) for spec in specs))
+        # Unlike a filter on the reason, a generator is not pushed down, so each line is split only once.
+        .select(*lines.columns, F.explode(F.array(reason)).alias("reason"))
+        .dropna(subset="reason")
+    )
+
+
+def _with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """The lines after the header, with the array of their ``fields`` and the text of the first ``count``."""
+    return (
+        lines.where(F.col("line_no") > 1)
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumns({f"field_{index}": field_text(F.get("fields", index)) for index in range(count)})
+    )
+
+
+def _texts(spec: TableSpec) -> dict[str, Column]:
+    return {name: F.col(f"field_{index}") for index, name in enumerate(spec.columns)}
+
+
+def _typed_values(spec: TableSpec) -> dict[str, Column]:
+    return {name: typed_value(text, spec.columns[name]) for name, text in _texts(spec).items()}
+
+
+def _reason(spec: TableSpec, values: Mapping[str, Column]) -> Column:
+    texts = _texts(spec)
+    widths = {name: kind.length for name, kind in spec.columns.items() if isinstance(kind, VarcharType)}
+    too_long = [F.length(texts[name]) > width for name, width in widths.items()]
+    unreadable = [text.isNotNull() & values[name].isNull() for name, text in texts.items() if name not in widths]
+    return (
+        F.when(F.size("fields") != len(texts), "field_count")
+        .when(texts[spec.id_column].isNull(), "null_id")
+        .when(reduce(or_, too_long, F.lit(False)), "too_long")
+        .when(reduce(or_, unreadable, F.lit(False)), "bad_value")
+    )

@@ -11,6 +11,7 @@ from claimloom.metrics.model import (
     Relationship,
     Table,
     UnknownNameError,
+    VerifiedQuery,
 )
 from claimloom.metrics.model_file import load_model
 from claimloom.metrics.query import Between, Metrics
@@ -28,5 +29,6 @@ __all__ = [
     "Relationship",
     "Table",
     "UnknownNameError",
+    "VerifiedQuery",
     "load_model",
 ]

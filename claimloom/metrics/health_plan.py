@@ -1,23 +1,29 @@
-"""The built-in model of the four plan tables: thirty dimensions, thirteen measures, three relationships."""
+"""The built-in model of the four plan tables, with the six standard reports as its verified queries."""
 
-from claimloom.metrics.model import Dimension, Measure, Model, Relationship, Table
+from claimloom.analytics import standard_reports as reports
+from claimloom.metrics.model import Dimension, Measure, Model, Relationship, Table, VerifiedQuery
 
 
 def _dimension(name: str, *synonyms: str, column: str | None = None) -> Dimension:
     return Dimension(name, column or name, synonyms)
 
 
+def _category(name: str, *synonyms: str) -> Dimension:
+    return Dimension(name, name, synonyms, is_category=True)
+
+
 def _distinct(name: str, counted: str, *synonyms: str) -> Measure:
     return Measure(name, f"count(DISTINCT {counted})", synonyms, is_count=True)
 
 
-def _sum(name: str, column: str, *synonyms: str) -> Measure:
-    return Measure(name, f"sum({column})", synonyms)
+def _sum(name: str, amount: str, *synonyms: str) -> Measure:
+    # Whole cents add up as exactly as decimals, and faster.
+    return Measure(name, f"CAST(sum(bigint({amount} * 100)) * 0.01 AS decimal(20, 2))", synonyms)
 
 
-def _mean(name: str, column: str, *synonyms: str) -> Measure:
+def _mean(name: str, amount: str, *synonyms: str) -> Measure:
     # avg() of a decimal would round to six places.
-    return Measure(name, f"try_divide(double(sum({column})), count({column}))", synonyms)
+    return Measure(name, f"try_divide(sum(bigint({amount} * 100)), 100 * count({amount}))", synonyms)
 
 
 _MEMBERS = Table(
@@ -29,10 +35,10 @@ _MEMBERS = Table(
         _dimension("date_of_birth", "dob", "born on", column="dob"),
         _dimension("gender", "sex"),
         _dimension("plan_id", "plan number"),
-        _dimension("plan_name", "plan", "product name"),
-        _dimension("plan_type", "plan", "kind of plan"),
+        _category("plan_name", "plan", "product name"),
+        _category("plan_type", "plan", "kind of plan"),
         _dimension("pcp", "primary care physician", "family doctor"),
-        _dimension("chronic_condition", "condition", "diagnosis", "long-term illness"),
+        _category("chronic_condition", "condition", "diagnosis", "long-term illness"),
         _dimension("smoker_ind", "smoker", "smoking"),
         _dimension("enrollment_start", "covered from", "joined on"),
         _dimension("enrollment_end", "covered until", "left on"),
@@ -51,13 +57,14 @@ _MEMBERS = Table(
 _MEDICAL_CLAIMS = Table(
     "medical_claims",
     key="claim_id",
+    dated_by="service_date",
     dimensions=(
         _dimension("claim_id", "claim"),
         _dimension("service_date", "day of care"),
         _dimension("icd10_code", "diagnosis", "icd"),
         _dimension("procedure_code", "procedure", "cpt"),
-        _dimension("claim_status", "status", "claim decision"),
-        _dimension("service_type", "setting", "kind of service"),
+        _category("claim_status", "status", "claim decision"),
+        _category("service_type", "setting", "kind of service"),
     ),
     measures=(
         _sum("total_billed_amount", "billed_amt", "billed charges", "amount billed"),
@@ -71,18 +78,19 @@ _MEDICAL_CLAIMS = Table(
 _PHARMACY_CLAIMS = Table(
     "pharmacy_claims",
     key="rx_id",
+    dated_by="fill_date",
     dimensions=(
         _dimension("rx_id", "fill"),
-        _dimension("drug_name", "drug", "medication"),
+        _category("drug_name", "drug", "medication"),
         _dimension("ndc_code", "ndc", "package code"),
-        _dimension("drug_class", "class of drug"),
+        _category("drug_class", "class of drug"),
         _dimension("days_supply", "supply length"),
         _dimension("fill_date", "day dispensed"),
     ),
     measures=(
         _sum("total_pharmacy_spend", "paid_amt", "pharmacy spend", "drug payments"),
         _distinct("rx_count", "rx_id", "fill count", "how many fills"),
-        _mean("avg_days_supply", "days_supply", "mean supply length"),
+        Measure("avg_days_supply", "avg(days_supply)", ("mean supply length",)),
         _mean("avg_pharmacy_cost_per_fill", "paid_amt", "mean fill payment", "cost per fill"),
     ),
 )
@@ -93,10 +101,10 @@ _PROVIDERS = Table(
     dimensions=(
         _dimension("provider_id", "provider"),
         _dimension("provider_name", "doctor", "practice name", column="name"),
-        _dimension("specialty", "field of medicine"),
+        _category("specialty", "field of medicine"),
         _dimension("npi", "registry number"),
-        _dimension("network_status", "network"),
-        _dimension("location", "market", "city"),
+        _category("network_status", "network"),
+        _category("location", "market", "city"),
     ),
     measures=(
         _distinct("provider_count", "provider_id", "network size", "how many providers"),
@@ -104,6 +112,39 @@ _PROVIDERS = Table(
     ),
 )
 
+_VERIFIED_QUERIES = (
+    VerifiedQuery(
+        "top_conditions_by_cost",
+        "Which chronic conditions cost the most?",
+        lambda tables, _: reports.top_conditions_by_cost(tables.members, tables.medical_claims),
+    ),
+    VerifiedQuery(
+        "pharmacy_spend_by_drug_class",
+        "Which drug classes cost the most?",
+        lambda tables, _: reports.pharmacy_spend_by_drug_class(tables.pharmacy_claims),
+    ),
+    VerifiedQuery(
+        "members_without_preventive_visit",
+        "How many members are overdue for a preventive visit?",
+        lambda tables, as_of: reports.members_without_preventive_visit(tables.members, tables.medical_claims, as_of),
+    ),
+    VerifiedQuery(
+        "provider_avg_cost_by_specialty_in_network",
+        "Which specialties in the network cost the most per claim?",
+        lambda tables, _: reports.provider_avg_cost_by_specialty_in_network(tables.providers, tables.medical_claims),
+    ),
+    VerifiedQuery(
+        "monthly_pharmacy_trend",
+        "How has pharmacy spend moved over the last year?",
+        lambda tables, as_of: reports.monthly_pharmacy_trend(tables.pharmacy_claims, as_of),
+    ),
+    VerifiedQuery(
+        "diabetes_members_top_pharmacy_spend",
+        "Which members with diabetes cost the most in drugs?",
+        lambda tables, _: reports.members_top_pharmacy_spend(tables.members, tables.pharmacy_claims, "Diabetes"),
+    ),
+)
+
 HEALTH_PLAN = Model(
     tables=(_MEMBERS, _MEDICAL_CLAIMS, _PHARMACY_CLAIMS, _PROVIDERS),
     relationships=(
@@ -111,6 +152,7 @@ HEALTH_PLAN = Model(
         Relationship("members", "member_id", "pharmacy_claims", "member_id"),
         Relationship("providers", "provider_id", "medical_claims", "provider_id"),
     ),
+    verified_queries=_VERIFIED_QUERIES,
 )
 
 # total_paid_amount includes what is set aside for pending claims. This is the settled part of it.

@@ -1,9 +1,14 @@
-"""What a metrics model is made of: tables, their dimensions and measures, and one-to-many relationships."""
+"""What a metrics model is made of: tables with dimensions and measures, relationships and verified queries."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+
+from claimloom.sources.tables import PlanTables
+
 
 class ModelError(ValueError):
     """A model that is not well formed, or a request that it cannot answer."""
@@ -27,11 +32,15 @@ class FanOutError(ModelError):
 
 @dataclass(frozen=True)
 class Dimension:
-    """Something to group or filter by. ``expr`` is SQL over the columns of the dimension's own table."""
+    """Something to group or filter by. ``expr`` is SQL over the columns of the dimension's own table.
+
+    A question can name a value, such as "HMO", of a dimension that ``is_category``.
+    """
 
     name: str
     expr: str
     synonyms: tuple[str, ...] = ()
+    is_category: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,12 +55,18 @@ class Measure:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's fields. ``key`` is the column meant to identify a row; it is audited, not relied on."""
+    """A table's fields. ``key`` is the column meant to identify a row; it is audited, not relied on.
+
+    ``dated_by`` is the dimension that "by month" or "in 2025" refers to. ``stored_as`` has the parts of the
+    name that the model's SQL knows the table by, of which the last is the name that it is read under.
+    """
 
     name: str
     key: str
     dimensions: tuple[Dimension, ...] = ()
     measures: tuple[Measure, ...] = ()
+    dated_by: str | None = None
+    stored_as: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -74,7 +89,21 @@ class Link:
     to_parent: bool
 
 
-Field = TypeVar("Field", Dimension, Measure)
+@dataclass(frozen=True)
+class VerifiedQuery:
+    """A question with an agreed answer: a SQL statement, or a function of the tables and the as-of date."""
+
+    name: str
+    question: str
+    answer: str | Callable[[PlanTables, date | None], DataFrame]
+
+    @property
+    def synonyms(self) -> tuple[str, ...]:
+        """The query can also be asked for by its question."""
+        return (self.question,)
+
+
+Field = TypeVar("Field", Dimension, Measure, VerifiedQuery)
 
 
 @dataclass(frozen=True)
@@ -83,6 +112,7 @@ class Model:
 
     tables: tuple[Table, ...]
     relationships: tuple[Relationship, ...] = ()
+    verified_queries: tuple[VerifiedQuery, ...] = ()
 
     def __post_init__(self) -> None:
         names = [field.name.lower() for field in self.dimensions + self.measures]
@@ -115,19 +145,26 @@ class Model:
         """Find a measure by its name or else by a synonym, ignoring case and outer blanks."""
         return _resolve(term, self.measures, "measure")
 
+    def verified_query(self, term: str) -> VerifiedQuery:
+        """Find a verified query by its name or else by its question, ignoring case and outer blanks."""
+        return _resolve(term, self.verified_queries, "verified query")
+
+    def table(self, name: str) -> Table:
+        """Find a table by its name."""
+        for table in self.tables:
+            if table.name == name:
+                return table
+        raise UnknownNameError(f"The model has no table called {name!r}")
+
     def extended(self, table: str, *fields: Dimension | Measure) -> "Model":
         """A copy of the model in which one table has further dimensions or measures."""
-        if table not in (each.name for each in self.tables):
-            raise UnknownNameError(f"The model has no table called {table!r}")
-        dimensions = tuple(field for field in fields if isinstance(field, Dimension))
-        measures = tuple(field for field in fields if isinstance(field, Measure))
-        tables = tuple(
-            replace(each, dimensions=each.dimensions + dimensions, measures=each.measures + measures)
-            if each.name == table
-            else each
-            for each in self.tables
+        old = self.table(table)
+        new = replace(
+            old,
+            dimensions=old.dimensions + tuple(field for field in fields if isinstance(field, Dimension)),
+            measures=old.measures + tuple(field for field in fields if isinstance(field, Measure)),
         )
-        return replace(self, tables=tables)
+        return replace(self, tables=tuple(new if each is old else each for each in self.tables))
 
     def table_of(self, field: Dimension | Measure) -> str:
         """The name of the table that declares the field."""

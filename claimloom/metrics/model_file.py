@@ -4,13 +4,14 @@ import json
 from collections.abc import Mapping
 from pathlib import Path
 
-from claimloom.metrics.model import Dimension, Measure, Model, ModelError, Relationship, Table
+from claimloom.metrics.model import Dimension, Measure, Model, ModelError, Relationship, Table, VerifiedQuery
 
 
 def load_model(path: str | Path) -> Model:
-    """Read a model that lists ``tables`` and ``relationships``; the README shows the layout.
+    """Read a model that lists ``tables``, ``relationships`` and ``verified_queries``, as the README shows.
 
-    Descriptions, sample values and other notes for human readers are passed over.
+    A dimension with sample values is taken to be a category, unless it is the key, and a table with a single
+    date dimension to be dated by it. Descriptions and other notes for human readers are passed over.
     """
     text = Path(path).read_text(encoding="utf-8")
     if Path(path).suffix == ".json":
@@ -27,12 +28,19 @@ def model_from_dict(declared: Mapping) -> Model:
     return Model(
         tuple(_table(table) for table in declared["tables"]),
         tuple(_relationship(relationship) for relationship in declared.get("relationships", ())),
+        tuple(_verified_query(query) for query in declared.get("verified_queries", ())),
     )
 
 
 def _table(declared: Mapping) -> Table:
+    key = _only(declared["primary_key"]["columns"], f"The primary key of {declared['name']}")
     dimensions = tuple(
-        Dimension(field["name"], field.get("expr", field["name"]), tuple(field.get("synonyms", ())))
+        Dimension(
+            field["name"],
+            field.get("expr", field["name"]),
+            tuple(field.get("synonyms", ())),
+            is_category="sample_values" in field and field["name"].lower() != key.lower(),
+        )
         for field in declared.get("dimensions", ())
     )
     # The expression already aggregates. The agg tag only says what kind of figure it gives.
@@ -45,8 +53,14 @@ def _table(declared: Mapping) -> Table:
         )
         for field in declared.get("measures", ())
     )
-    key = _only(declared["primary_key"]["columns"], f"The primary key of {declared['name']}")
-    return Table(declared["name"], key, dimensions, measures)
+    dates = [field["name"] for field in declared.get("dimensions", ()) if field.get("data_type", "").upper() == "DATE"]
+    base = declared.get("base_table", {})
+    stored_as = tuple(base[part].lower() for part in ("database", "schema", "table") if part in base)
+    return Table(declared["name"], key, dimensions, measures, dates[0] if len(dates) == 1 else None, stored_as)
+
+
+def _verified_query(declared: Mapping) -> VerifiedQuery:
+    return VerifiedQuery(declared["name"], declared["question"], declared["sql"])
 
 
 def _relationship(declared: Mapping) -> Relationship:

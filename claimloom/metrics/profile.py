@@ -57,11 +57,12 @@ def dimension_values(metrics: Metrics, k: int = 10) -> DataFrame:
         for table in metrics.model.tables
         if table.dimensions
     )
-    counts = values.where(known("sample_value")).groupBy("dimension", "sample_value").agg(F.count("*").alias("row_count"))
+    by_value = values.where(known("sample_value")).groupBy("dimension", "sample_value")
+    counts = by_value.agg(F.count("*").alias("row_count"))
     top = top_per_group(counts, ["dimension"], [F.desc("row_count"), "sample_value"], k)
     # Reading row_count here too keeps both uses of the counts identical, so they share one shuffle.
     cardinality = counts.groupBy("dimension").agg(F.count_if(F.col("row_count") > 0).alias("distinct_values"))
-    return top.join(cardinality, "dimension").select("dimension", "rank", "sample_value", "row_count", "distinct_values")
+    return top.select("dimension", "rank", "sample_value", "row_count").join(cardinality, "dimension")
 
 
 def key_audit(metrics: Metrics) -> DataFrame:

@@ -5,8 +5,10 @@ dimension values that it is related to. So a provider's benchmark is not weighte
 repeated member does not double their spend, and fills never multiply medical claims.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -48,11 +50,15 @@ class Metrics:
     Fields are addressed by name or synonym. A date dimension can be coarsened, as in
     ``"fill_date:month"``, which gives the column ``fill_date_month``. In ``where``, a dimension maps to
     a value, a list of values, None, a ``Between`` or any function from a Column to a condition.
+    ``as_of`` stands in for today's date in verified queries and SQL.
     """
 
-    def __init__(self, tables: PlanTables | Mapping[str, DataFrame], model: Model = HEALTH_PLAN):
-        self.tables = tables
+    def __init__(
+        self, tables: PlanTables | Mapping[str, DataFrame], model: Model = HEALTH_PLAN, as_of: date | None = None
+    ):
+        self.tables = PlanTables(lambda name: tables[(name, *model.table(name).stored_as)[-1]])
         self.model = model
+        self.as_of = as_of
 
     def query(
         self,
@@ -97,6 +103,25 @@ class Metrics:
             raise ModelError("Name at least one dimension")
         return request.outer_rows(request.selected[0].table).select(*request.outputs)
 
+    def verified(self, term: str) -> DataFrame:
+        """Run one of the model's verified queries, given its name or its question."""
+        answer = self.model.verified_query(term).answer
+        return self.sql(answer) if isinstance(answer, str) else answer(self.tables, self.as_of)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the model's tables, which become temporary views.
+
+        The statement may also call a table by the qualified name that the model says it is stored as, so
+        one that was written for another warehouse runs as it is.
+        """
+        for table in self.model.tables:
+            self.tables[table.name].createOrReplaceTempView(table.name)
+            if table.stored_as:
+                statement = _replace_name(statement, re.escape(".".join(table.stored_as)), table.name)
+        if self.as_of:
+            statement = _replace_name(statement, r"current_date(?:\(\))?", f"DATE '{self.as_of}'")
+        return self.tables[self.model.tables[0].name].sparkSession.sql(statement)
+
 
 class _Request:
     """The dimensions and filters of one request, and the joins that bring them to a table's rows."""
@@ -122,17 +147,20 @@ class _Request:
         for field, condition in self._conditions:
             if field.table == table:
                 rows = rows.where(condition)
-        return rows.select("*", *(each.value.alias(_working_name(each)) for each in self.selected if each.table == table))
+        own = [each.value.alias(_working_name(each)) for each in self.selected if each.table == table]
+        return rows.select("*", *own)
 
     def related_rows(self, table: str, came_from: str | None = None) -> DataFrame:
         """Each row of a table once for every distinct combination of values that it is related to."""
         rows = self.own_rows(table)
         for link in self._onward_links(table, came_from):
             values = self._carried(self.related_rows(link.other, table), link).distinct()
-            rows = rows.withColumn("_key", F.col(link.column))
-            many, few = (rows, values) if link.to_parent else (values, rows)
-            rows = join_parent(many, few, "_key").drop("_key")
-        return rows
+            if link.to_parent:
+                rows = join_parent(_keyed(rows, link), values, "_key", keys_of=_keyed(self.own_rows(table), link))
+            else:
+                children = self._source[link.other].select(F.col(link.other_column).alias("_key"))
+                rows = join_parent(values, _keyed(rows, link), "_key", keys_of=children)
+        return rows.drop("_key")
 
     def outer_rows(self, table: str, came_from: str | None = None) -> DataFrame:
         """Each row of a table paired with all its related rows, and kept once if there is none."""
@@ -143,8 +171,10 @@ class _Request:
         rows = self.own_rows(table)
         for link in links:
             others = self._carried(self.outer_rows(link.other, table), link)
-            rows = rows.withColumn("_key", F.col(link.column))
-            rows = join_parent(rows, others, "_key", "left") if link.to_parent else join_children(rows, others, "_key")
+            if link.to_parent:
+                rows = join_parent(_keyed(rows, link), others, "_key", "left", _keyed(self.own_rows(table), link))
+            else:
+                rows = join_children(_keyed(rows, link), others, "_key")
         return rows.drop("_key")
 
     def _onward_links(self, table: str, came_from: str | None) -> list[Link]:
@@ -153,7 +183,8 @@ class _Request:
         return list(dict.fromkeys(self._model.path(table, other)[0] for other in sorted(ahead)))
 
     def _carried(self, rows: DataFrame, link: Link) -> DataFrame:
-        return rows.select(F.col(link.other_column).alias("_key"), *(name for name in self.names if name in rows.columns))
+        gathered = [name for name in self.names if name in rows.columns]
+        return rows.select(F.col(link.other_column).alias("_key"), *gathered)
 
     def _select(self, term: str) -> _Selected:
         name, _, grain = term.partition(":")
@@ -166,6 +197,16 @@ class _Request:
         return _Selected(f"{dimension.name}_{grain}", table, F.trunc(value, grain))
 
 
+def _keyed(rows: DataFrame, link: Link) -> DataFrame:
+    return rows.withColumn("_key", F.col(link.column))
+
+
+def _replace_name(statement: str, name: str, replacement: str) -> str:
+    """Replace what matches the ``name`` pattern, in any case, outside the statement's quoted text."""
+    quoted_or_name = rf"('(?:[^'\\]|\\.)*')|(?<![\w.]){name}(?!\w)"
+    return re.sub(quoted_or_name, lambda found: found[1] or replacement, statement, flags=re.IGNORECASE)
+
+
 def _working_name(field: _Selected) -> str:
     return f"_by_{field.name}"
 

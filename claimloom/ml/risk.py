@@ -1,16 +1,18 @@
-"""Scores for care management: the chance of a denial, of a high-cost year and of a response to outreach.
+"""Scores for care management: the chance that a claim is denied, and that a member has a high-cost year.
 
-Every model learns only from what was known before the period that it scores.
+Each model learns only from what was known before the period that it scores.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.analytics.cost import medical, payments, pharmacy
-from claimloom.functions.claims import is_approved, is_denied, is_in_network, is_service, known
-from claimloom.functions.dates import age_in, year_end, year_start
+from claimloom.functions.claims import is_approved, is_denied, is_in_network
+from claimloom.functions.dates import year_end, year_start
+from claimloom.functions.money import total
+from claimloom.ml.features import decades_past_fifty, log_amount, member_traits
 from claimloom.ml.logistic import fit_logistic
 from claimloom.operators.enrollment import coverage_spans, row_covers, spans_cover
 from claimloom.operators.frames import union_all
@@ -48,10 +50,11 @@ def claim_denial_risk(claims: DataFrame, members: DataFrame, providers: DataFram
         others = F.coalesce("decided", F.lit(int(in_record))) - int(in_record)
         their_denials = F.coalesce(F.col("denials") - (is_denied().cast("int") if in_record else 0), F.lit(0))
         rate = (their_denials + PROVIDER_PRIOR_CLAIMS * usual_rate) / (others + PROVIDER_PRIOR_CLAIMS)
-        return join_parent(join_parent(rows, records, "provider_id", "left"), spans, "member_id", "left").withColumns(
+        with_record = join_parent(rows, records, "provider_id", "left")
+        return join_parent(with_record, spans, "member_id", "left", keys_of=rows).withColumns(
             {
                 "provider_record": F.round(F.log(rate / usual_rate), 1),
-                "billed": F.round(_log_amount("billed_amt") * 2) / 2,
+                "billed": F.round(log_amount("billed_amt") * 2) / 2,
                 "covered": spans_cover(F.col("service_date")).cast("string"),
             }
         )
@@ -72,10 +75,10 @@ def member_cost_risk(
     """
     event_year, paid = F.year("event_date"), F.col("paid_amt")
     use = {
-        "medical_paid": F.sum(medical("paid_amt")),
-        "pharmacy_paid": F.sum(pharmacy("paid_amt")),
-        "late_pharmacy_paid": F.sum(F.when(F.quarter("event_date") == 4, pharmacy("paid_amt"))),
-        "inpatient_paid": F.sum(F.when(F.col("setting") == "Inpatient", paid)),
+        "medical_paid": total(medical("paid_amt")),
+        "pharmacy_paid": total(pharmacy("paid_amt")),
+        "late_pharmacy_paid": total(F.when(F.quarter("event_date") == 4, pharmacy("paid_amt"))),
+        "inpatient_paid": total(F.when(F.col("setting") == "Inpatient", paid)),
         "medical_rows": F.count_if(~F.col("is_pharmacy")),
         "pharmacy_rows": F.count_if("is_pharmacy"),
     }
@@ -83,94 +86,24 @@ def member_cost_risk(
         payments(claims, fills)
         .where(F.col("event_date").between(year_start(year - 2), year_end(year)))
         .groupBy("member_id", event_year.alias("year"))
-        .agg((F.sum(paid) >= threshold).alias("was_high_cost"), *(_log_amount(value).alias(name) for name, value in use.items()))
+        .agg(
+            (total(paid) >= threshold).alias("was_high_cost"),
+            *(log_amount(value).alias(name) for name, value in use.items()),
+        )
     )
     next_year = yearly.select("member_id", (F.col("year") - 1).alias("year"), F.col("was_high_cost").alias("high_cost"))
-    covered = union_all(members.where(row_covers(year_end(base))).withColumn("year", F.lit(base)) for base in (year - 2, year - 1))
+    covered = union_all(
+        members.where(row_covers(year_end(base))).withColumn("year", F.lit(base)) for base in (year - 2, year - 1)
+    )
     squares = {f"{name}_squared": F.col(name) ** 2 for name in ("pharmacy_paid", "medical_rows")}
     rows = (
         covered.groupBy("member_id", "year")
-        .agg(*_member_traits())
+        .agg(*member_traits())
         .join(yearly, ["member_id", "year"], "left")
         .join(next_year, ["member_id", "year"], "left")
         .fillna(False, "high_cost")
-        .withColumns({**squares, "age": _decades_past_fifty(F.col("year"))})
+        .withColumns({**squares, "age": decades_past_fifty(F.col("year"))})
     )
     numeric = [*use, *squares, "was_high_cost", "age", "smoker"]
     model = fit_logistic(rows.where(F.col("year") == year - 2), "high_cost", numeric, ["condition"])
     return rows.where(F.col("year") == year - 1).select("member_id", "high_cost", model.probability().alias("score"))
-
-
-def outreach_response_score(contacts: DataFrame, members: DataFrame, claims: DataFrame, since: date) -> DataFrame:
-    """The chance of a response to every contact dated ``since`` or later, learned from the earlier ones.
-
-    It rests on the channel and how it suits the member's age, the topic, the member's traits, their claims
-    before the contact and how they responded before ``since``.
-    """
-    contacts = contacts.where(known("contact_date")).withColumn("responded", F.when(F.col("contact_date") < since, F.col("responded")))
-    contacts = contacts.distinct()
-    age = _decades_past_fifty(F.year("contact_date"))
-    age_band = F.when(age < -1, "young").when(age < 1, "middle").when(age >= 1, "old")
-    history = _history_before_contacts(contacts, claims).join(members.groupBy("member_id").agg(*_member_traits()), "member_id", "left")
-    rows = materialize(
-        contacts.join(history, ["member_id", "contact_date"], "left").withColumns(
-            {"age": age, "channel_for_age": F.concat("channel", F.lit("/"), age_band)}
-        )
-    )
-    numeric = ["age", "smoker", "claims_last_year", "preventive_last_year", "preventive_ever", "answered", "ignored"]
-    categorical = ["channel", "channel_for_age", "topic", "plan_type", "condition"]
-    model = fit_logistic(rows.where(known("responded")), "responded", numeric, categorical)
-    return rows.where(F.col("contact_date") >= since).select("contact_id", "member_id", model.probability().alias("score"))
-
-
-def _history_before_contacts(contacts: DataFrame, claims: DataFrame) -> DataFrame:
-    """For each member and contact date: log counts of the claims and responses on earlier days.
-
-    Claims and contacts are laid on one timeline of days per member, in place of joining each to each.
-    """
-    events = [
-        claims.select("member_id", F.col("service_date").alias("day"), is_service("Preventive").eqNullSafe(True).alias("preventive")),
-        contacts.select("member_id", F.col("contact_date").alias("day"), "responded", F.lit(True).alias("contacted")),
-    ]
-    days = (
-        union_all(events)
-        .where(known("member_id", "day"))
-        .groupBy("member_id", "day")
-        .agg(
-            F.count("preventive").alias("claims"),
-            F.count_if("preventive").alias("preventive"),
-            F.count_if("responded").alias("answered"),
-            F.count_if(~F.col("responded")).alias("ignored"),
-            F.bool_or("contacted").alias("contacted"),
-        )
-        .withColumn("day_no", F.unix_date("day"))
-    )
-    timeline = Window.partitionBy("member_id").orderBy("day_no")
-    last_year, ever = timeline.rangeBetween(-365, -1), timeline.rangeBetween(Window.unboundedPreceding, -1)
-    counts = {
-        "claims_last_year": F.sum("claims").over(last_year),
-        "preventive_last_year": F.sum("preventive").over(last_year),
-        "preventive_ever": F.sum("preventive").over(ever),
-        "answered": F.sum("answered").over(ever),
-        "ignored": F.sum("ignored").over(ever),
-    }
-    history = days.withColumns({name: _log_amount(count) for name, count in counts.items()})
-    return history.where("contacted").select("member_id", F.col("day").alias("contact_date"), *counts)
-
-
-def _member_traits() -> list[Column]:
-    return [
-        F.min("dob").alias("dob"),
-        F.bool_or("smoker_ind").alias("smoker"),
-        F.min("chronic_condition").alias("condition"),
-        F.min("plan_type").alias("plan_type"),
-    ]
-
-
-def _decades_past_fifty(year: Column) -> Column:
-    """Age on a scale where 0, which stands in for an unknown age, is middle age."""
-    return (age_in(year) - 50) / 10
-
-
-def _log_amount(amount: Column | str) -> Column:
-    return F.log1p(F.greatest(amount, F.lit(0)))

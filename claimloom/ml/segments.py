@@ -5,9 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.analytics.cost import by_member
 from claimloom.functions.claims import is_approved
 from claimloom.functions.dates import in_year
-from claimloom.functions.money import MONEY_TOTAL
+from claimloom.functions.money import MONEY_TOTAL, total
 from claimloom.sources.storage import materialize
 
 USE_COLUMNS = ("medical_paid", "claim_count", "pharmacy_paid", "rx_count")
@@ -16,10 +17,12 @@ MAX_STARTS = 10
 
 def yearly_use(members: DataFrame, claims: DataFrame, fills: DataFrame, year: int) -> DataFrame:
     """Every member's approved medical and total pharmacy use in the year. Missing or negative totals are 0."""
-    medical = claims.where(is_approved() & in_year("service_date", year)).groupBy("member_id")
-    medical = medical.agg(F.sum("paid_amt").alias("medical_paid"), F.count_distinct("claim_id").alias("claim_count"))
-    pharmacy = fills.where(in_year("fill_date", year)).groupBy("member_id")
-    pharmacy = pharmacy.agg(F.sum("paid_amt").alias("pharmacy_paid"), F.count_distinct("rx_id").alias("rx_count"))
+    medical = by_member(claims.where(is_approved() & in_year("service_date", year))).agg(
+        total("paid_amt").alias("medical_paid"), F.count_distinct("claim_id").alias("claim_count")
+    )
+    pharmacy = by_member(fills.where(in_year("fill_date", year))).agg(
+        total("paid_amt").alias("pharmacy_paid"), F.count_distinct("rx_id").alias("rx_count")
+    )
     return (
         members.select("member_id")
         .distinct()

@@ -4,13 +4,15 @@ A claim is in a set if its diagnosis or its procedure equals one of the set's co
 a code that is marked as a prefix.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from claimloom.functions.claims import known
 from claimloom.operators.skew import join_parent
 
 CODE_COLUMNS = ("icd10_code", "procedure_code")
@@ -18,6 +20,8 @@ CODE_COLUMNS = ("icd10_code", "procedure_code")
 # Up to this many codes are written into the query as comparisons. A longer table is joined.
 MAX_INLINE_CODES = 500
 
+_MATCHES = "array<struct<set_name:string,lookback_months:int>>"
+
 
 class CodeSets:
     """A table of (set_name, code, is_prefix), ready to be applied to claims in a batch or a stream."""
@@ -27,12 +31,8 @@ class CodeSets:
         codes = table.take(max_inline_codes + 1)
         self._inline = codes if len(codes) <= max_inline_codes else None
 
-    def flag(self, claims: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add one column per named set that says whether the claim is in it."""
-        return self.matching(claims, names, or_where=F.lit(True))
-
     def matching(self, claims: DataFrame, names: Sequence[str], or_where: Column | bool = False) -> DataFrame:
-        """``flag`` only the claims that are in one of the sets or meet ``or_where``.
+        """The claims that are in one of the named sets or meet ``or_where``, with a flag column for each set.
 
         With inline codes the filter reaches the Parquet scan. It is deliberately not built from the flags:
         the optimizer would then derive a constraint for every subset of them.
@@ -40,7 +40,7 @@ class CodeSets:
         if self._inline is not None:
             flags = {name: self._in_any([name]).eqNullSafe(True) for name in names}
             return claims.where(self._in_any(names) | or_where).withColumns(flags)
-        matched = attach_matched_codes(claims, self._table.where(F.col("set_name").isin(list(names))))
+        matched = _attach_matched_codes(claims, self._table.where(F.col("set_name").isin(list(names))))
         flags = {name: F.array_contains("matched_codes.set_name", name) for name in names}
         return matched.where((F.size("matched_codes") > 0) | or_where).withColumns(flags).drop("matched_codes")
 
@@ -49,16 +49,37 @@ class CodeSets:
         set_names = F.explode(F.array(*(F.when(F.col(name), name) for name in names))).alias("set_name")
         return self.matching(claims, names).select(*claims.columns, set_names).dropna(subset="set_name")
 
+    def per_lookback(self, claims: DataFrame) -> DataFrame:
+        """A row for each claim row and each (set_name, lookback_months) of the codes with a lookback that it has."""
+        if self._inline is None:
+            matched = _attach_matched_codes(claims, self._table.where(known("lookback_months")))
+            return matched.select(*claims.columns, F.inline("matched_codes"))
+        periods = defaultdict(list)
+        for code in self._inline:
+            periods[code.set_name, code.lookback_months].append(code)
+        entries = [
+            F.when(_has_any(codes), F.struct(F.lit(name).alias("set_name"), F.lit(months).alias("lookback_months")))
+            for (name, months), codes in periods.items()
+            if months is not None
+        ]
+        evidence = claims.where(_has_any(code for code in self._inline if code.lookback_months is not None))
+        return evidence.select("*", F.inline(F.array(*entries).cast(_MATCHES))).where(known("set_name"))
+
     def _in_any(self, names: Sequence[str]) -> Column:
-        codes = sorted({(code.is_prefix, code.code) for code in self._inline if code.set_name in names})
-        exact = [F.lit(code) for is_prefix, code in codes if not is_prefix]
-        columns = [F.col(name) for name in CODE_COLUMNS]
-        tests = [column.isin(exact) for column in columns if exact]
-        tests += [column.startswith(code) for column in columns for is_prefix, code in codes if is_prefix]
-        return reduce(or_, tests) if tests else F.lit(False)
+        return _has_any(code for code in self._inline if code.set_name in names)
+
+
+def _has_any(codes: Iterable[Row]) -> Column:
+    """Whether a claim matches one of these rows of the code table."""
+    distinct = sorted({(code.is_prefix, code.code) for code in codes})
+    exact = [F.lit(code) for is_prefix, code in distinct if not is_prefix]
+    columns = [F.col(name) for name in CODE_COLUMNS]
+    tests = [column.isin(exact) for column in columns if exact]
+    tests += [column.startswith(code) for column in columns for is_prefix, code in distinct if is_prefix]
+    return reduce(or_, tests) if tests else F.lit(False)
 
 
-def attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
+def _attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
     """Add ``matched_codes``: the (set_name, lookback_months) of each code that the claim matches.
 
     Prefixes are looked up by equality, once for each prefix length in use, so a claim is never
@@ -66,7 +87,7 @@ def attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
     """
     # A null length stands for the whole code.
     codes = code_sets.withColumn("length", F.when(F.col("is_prefix"), F.length("code")))
-    none = F.array().cast("array<struct<set_name:string,lookback_months:int>>")
+    none = F.array().cast(_MATCHES)
     matched = claims.withColumn("matched_codes", none)
     for (length,) in codes.select("length").distinct().collect():
         lookup = (

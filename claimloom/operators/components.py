@@ -33,15 +33,18 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(ticket("left"), ticket("right")).alias("first"))
+    first = F.least(ticket("left"), ticket("right"))
+    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), first.alias("first"))
     return ends.groupBy("node").agg(F.min("first")["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = edges
     for end in ("left", "right"):
-        edges = join_parent(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-    between_leaders = edges.where(F.col("left") != F.col("right"))
-    return between_leaders.select(F.least("left", "right"), F.greatest("left", "right")).toDF("left", "right").distinct()
+        led = join_parent(led, leaders.toDF(end, "leader"), end, keys_of=edges)
+        led = led.drop(end).withColumnRenamed("leader", end)
+    in_order = led.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+    return in_order.where(F.col("left") != F.col("right")).distinct()
 
 
 def _finish(edges: DataFrame) -> DataFrame:

@@ -22,12 +22,20 @@ def months_enrolled(year: int) -> Column:
         first_day, length = f"DATE '{date(year, month, 1)}'", calendar.monthrange(year, month)[1]
         start = f"greatest(datediff(enrollment_start, {first_day}), 0)"
         stop = f"least(datediff(enrollment_end, {first_day}) + 1, {length})"
-        covers = f"enrollment_start IS NOT NULL AND {start} < {stop}"
-        days = f"if({covers}, shiftleft(1L, {stop}) - shiftleft(1L, {start}), 0L)"
-        full_months.append(f"int(bit_or({days}) = {2**length - 1})")
+        full_months.append(f"int({_covered_bits(start, stop)} = {2**length - 1})")
     return F.expr(" + ".join(full_months))
 
 
+def months_begun(year: str) -> Column:
+    """Aggregate over members rows: a bit for each month of the ``year`` column whose first day they cover."""
+
+    def months_through(day: str) -> str:
+        return f"(year({day}) - {year}) * 12 + month({day})"
+
+    start = f"greatest({months_through('date_sub(enrollment_start, 1)')}, 0)"
+    return F.expr(_covered_bits(start, f"least({months_through('enrollment_end')}, 12)"))
+
+
 def coverage_spans(members: DataFrame) -> DataFrame:
     """One row per member with ``spans``: their coverage as disjoint (first_day, last_day) ranges.
 
@@ -59,3 +67,9 @@ def row_covers(day: date) -> Column:
     """Whether a single members row includes the day."""
     end = F.col("enrollment_end")
     return (F.col("enrollment_start") <= day) & (end.isNull() | (end >= day))
+
+
+def _covered_bits(start: str, stop: str) -> str:
+    """SQL for the aggregate that sets the bits from ``start`` up to, but without, ``stop`` of every row."""
+    covers = f"enrollment_start IS NOT NULL AND {start} < {stop}"
+    return f"bit_or(if({covers}, shiftleft(1L, {stop}) - shiftleft(1L, {start}), 0L))"

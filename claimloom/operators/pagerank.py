@@ -1,6 +1,8 @@
 """Weighted PageRank (Page, Brin, Motwani and Winograd, 1999) with a guaranteed error."""
 
-from pyspark.sql import DataFrame, Observation
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.operators.frames import union_all
@@ -19,45 +21,55 @@ def pagerank(
     sender sends one unit to every other node that receives. Those pairs are never formed; the senders pay
     into one pot, from which each receiver draws. A node that sends nothing spreads its score over all.
 
-    If a step moves no score by more than ``tolerance`` times the floor (1 - damping) / N, then every score
-    is within a relative ``tolerance`` of the fixed point, because the error is to that movement as the
-    fixed point is to the floor.
+    Every score ends up within a relative ``tolerance`` of the fixed point.
     """
     flow = _Flow(edges, crowds)
     state = materialize(flow.totals(nodes))
-    size, silent = state.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
-    if size == 0:
-        return state.select("node", "inflow", F.lit(0.0).alias("score"))
-    state, idle_score = state.withColumn("score", F.lit(1 / size)), silent / size
+    is_idle, inflow, score = F.col("outflow") == 0, F.col("inflow"), F.col("score")
+    size, units, idle, idle_units = state.agg(
+        F.count("*"), F.sum(inflow), F.count_if(is_idle), F.sum(F.when(is_idle, inflow).otherwise(0))
+    ).first()
+    if not units:
+        return state.select("node", "inflow", F.lit(1 / max(size, 1)).alias("score"))
+    # A node's share of all units is close to what it will be passed, so starting there saves steps.
     floor = (1 - damping) / size
+    state = state.withColumn("score", floor + damping * inflow / units)
+    idle_score = floor * idle + damping * idle_units / units
+    unsettled = F.abs(score - F.col("previous")) > _harmless_movement(score, floor, damping, tolerance)
+    received = F.coalesce(F.sum("passed"), F.lit(0.0))
+    carried = [F.max("inflow").alias("inflow"), F.max("outflow").alias("outflow"), F.max(score).alias("previous")]
+    watched = [F.count_if(unsettled).alias("unsettled"), F.sum(F.when(is_idle, score).otherwise(0.0)).alias("idle")]
+    flow.links.persist()
     try:
         for _ in range(MAX_STEPS):
-            shares = state.where(F.col("outflow") > 0).select("node", (F.col("score") / F.col("outflow")).alias("share"))
-            received = F.coalesce(F.sum("passed"), F.lit(0.0))
+            shares = state.where(~is_idle).select("node", (score / F.col("outflow")).alias("share"))
             progress = Observation()
             state = checkpoint(
                 union_all([state, *flow.passed_on(shares, size)])
                 .groupBy("node")
-                .agg(
-                    F.max("inflow").alias("inflow"),
-                    F.max("outflow").alias("outflow"),
-                    F.max("score").alias("previous"),
-                    (floor + damping * (idle_score / size + received)).alias("score"),
-                )
-                .observe(
-                    progress,
-                    F.max(F.abs(F.col("score") - F.col("previous"))).alias("movement"),
-                    F.sum(F.when(F.col("outflow") == 0, F.col("score")).otherwise(0.0)).alias("idle_score"),
-                )
+                .agg(*carried, (floor + damping * (idle_score / size + received)).alias("score"))
+                .observe(progress, *watched)
             )
-            idle_score = progress.get["idle_score"]
-            if progress.get["movement"] <= tolerance * floor:
+            idle_score = progress.get["idle"]
+            if not progress.get["unsettled"]:
                 return state.select("node", "inflow", "score")
     finally:
         flow.links.unpersist()
     raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
 
 
+def _harmless_movement(score: Column, floor: float, damping: float, tolerance: float) -> Column:
+    """How far each score may have moved in the last step for all of them to be within ``tolerance``.
+
+    The error that is left is that movement, passed on again and again. Passing on the ``floor`` gives the
+    fixed point itself, so a movement of some part of the floor leaves that part of each score as error.
+    Passing on the scores never gives a node more than its score, nor all nodes together more than
+    damping ** n in the nth pass, which sums to ``reach`` scores. Each kind gets half of the tolerance.
+    """
+    reach = math.log(floor, damping) + 1 / (1 - damping)
+    return tolerance / 2 * (floor + score / (reach * (1 + tolerance)))
+
+
 class _Flow:
     """The fixed part of the graph, laid out once so that a step only has to move the scores."""
 
@@ -68,7 +80,7 @@ class _Flow:
         self.rows_per_task = rows_per_task(edges.sparkSession)
         partitions = min(self.edges.count() // self.rows_per_task + 1, self.hot.salts)
         by_source = self.hot.scatter(self.edges).repartition(partitions, "source", SALT)
-        self.links = by_source.sortWithinPartitions("source", SALT).persist()
+        self.links = by_source.sortWithinPartitions("source", SALT)
 
     def totals(self, nodes: DataFrame) -> DataFrame:
         """Each node with the units that it sends and receives."""
@@ -80,9 +92,13 @@ class _Flow:
         if self.crowds is not None:
             sends, receives = F.col("sends").cast("long"), F.col("receives").cast("long")
             sizes = self.crowds.groupBy("crowd").agg(F.sum(sends).alias("senders"), F.sum(receives).alias("receivers"))
-            units = {"outflow": sends * (F.col("receivers") - receives), "inflow": receives * (F.col("senders") - sends)}
+            units = {
+                "outflow": sends * (F.col("receivers") - receives),
+                "inflow": receives * (F.col("senders") - sends),
+            }
             parts.append(join_parent(self.crowds, sizes, "crowd").withColumns(units).select("node", *units))
-        return union_all(parts).groupBy("node").agg(*(F.sum(name).alias(name) for name in ("inflow", "outflow"))).fillna(0)
+        sums = (F.sum(name).alias(name) for name in ("inflow", "outflow"))
+        return union_all(parts).groupBy("node").agg(*sums).fillna(0)
 
     def passed_on(self, shares: DataFrame, size: int) -> list[DataFrame]:
         """Rows of (node, passed), given the ``share`` of its score that each of ``size`` nodes sends per unit."""

@@ -46,15 +46,11 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Estimate the hot keys from a sample of the key column. Small input has none."""
-        spark = rows.sparkSession
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if rows.isStreaming or is_small(rows):
             return cls(key, (), salts)
-        limit = rows_per_task(spark)
-        fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-        sightings = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-        heaviest = sightings.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-        return cls(key, tuple(row[key] for row in heaviest.take(MAX_HOT_KEYS)), salts)
+        heaviest = _oversized_groups(rows, F.col(key)).orderBy(F.desc("count"))
+        return cls(key, tuple(row["key"] for row in heaviest.take(MAX_HOT_KEYS)), salts)
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -78,15 +74,19 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.when(self.matches(), every_salt).otherwise(F.lit([0]))))
 
 
-def join_parent(facts: DataFrame, parent: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_parent(
+    facts: DataFrame, parent: DataFrame, on: str | Sequence[str], how: str = "inner", keys_of: DataFrame | None = None
+) -> DataFrame:
     """Join many ``facts`` rows to a ``parent`` that has few rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. The first column of ``on`` is the one that may be hot.
+    If ``facts`` come out of an earlier join, give their source as ``keys_of``: hot keys are then looked
+    for there, and that join does not run twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(parent):
         return facts.join(F.broadcast(parent), keys, how)
-    hot = HotKeys.find(facts, keys[0])
+    hot = HotKeys.find(facts if keys_of is None else keys_of, keys[0])
     if not hot:
         return facts.join(parent, keys, how)
     return hot.scatter(facts).join(hot.replicate(parent), [*keys, SALT], how).drop(SALT)
@@ -103,10 +103,26 @@ def join_children(parent: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return pairs.where(F.col("_found").isNotNull() | ~hot.matches()).drop(SALT, "_found")
 
 
-def colocate(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle once by ``key``, so that the groupings and windows which follow and include it need not.
+def colocate(rows: DataFrame, *keys: str, keys_of: DataFrame | None = None) -> DataFrame:
+    """Shuffle once, so that the groupings and windows which follow and include the key need not.
 
-    If some key is hot the rows stay where they are. Each later step then shuffles by its own finer
-    keys, after aggregating on the map side, and the hot key never meets in one task.
+    The key is the first column, with as many of the next as it takes to leave no hot group. If all of
+    them do not suffice, the rows stay where they are: each later step then aggregates on the map side
+    before it shuffles, and the hot group never meets in one task. ``keys_of`` is as in ``join_parent``.
     """
-    return rows if HotKeys.find(rows, key) else rows.repartition(key)
+    sampled, hot_columns = rows if keys_of is None else keys_of, 0
+    if not is_small(sampled):
+        groups = [
+            F.struct(F.lit(count).alias("columns"), F.xxhash64(*keys[:count]).alias("values"))
+            for count in range(1, len(keys) + 1)
+        ]
+        hot_columns = _oversized_groups(sampled, F.explode(F.array(*groups))).agg(F.max("key.columns")).first()[0] or 0
+    return rows if hot_columns == len(keys) else rows.repartition(*keys[: hot_columns + 1])
+
+
+def _oversized_groups(rows: DataFrame, key: Column) -> DataFrame:
+    """Each ``key`` that, going by its ``count`` in a sample, has too many rows for one task."""
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.sample(fraction, seed=0).select(key.alias("key")).groupBy("key").count()
+    return sightings.where(F.col("count") > limit * fraction)

@@ -13,7 +13,7 @@ from claimloom.ingest import loading, monthly
 from claimloom.ingest.upsert import DeliveredTable
 from claimloom.operators.frames import union_all
 from claimloom.plans.periods import AS_OF
-from claimloom.schemas import MEDICAL_CLAIMS, MEMBERS, PHARMACY_CLAIMS, PROVIDERS, TableSpec
+from claimloom.schemas import MEDICAL_CLAIMS, MEMBERS, PHARMACY_CLAIMS, PLAN_TABLES, PROVIDERS, TableSpec
 from claimloom.search.passages import document_files
 from claimloom.session import run_together
 from claimloom.sources.csv_export import CsvExport
@@ -32,8 +32,8 @@ def setup_and_load_tables(
     """
     staged_files = PlanTables.from_folder(spark, data_dir).staged_files
     warehouse = Warehouse(output_folder(spark, destination, "setup"), namespace)
-    loads = loading.load_plan_tables(warehouse, lambda spec: loading.stage_deliveries(warehouse, staged_files, spec).lines())
-    return loading.load_counts(loads)
+    stage = loading.stage_deliveries(warehouse, loading.deliveries_for(staged_files, *PLAN_TABLES))
+    return loading.load_counts(loading.load_plan_tables(warehouse, lambda spec: (stage / spec.name).lines()))
 
 
 def load_rejects(
@@ -81,7 +81,7 @@ def upsert_claim_deliveries(spark: SparkSession, data_dir: str, destination: str
     tables = PlanTables.from_folder(spark, data_dir)
     stored = DeliveredTable(output_folder(spark, destination, "upsert"), MEDICAL_CLAIMS)
     stored.start_from(tables.medical_claims)
-    stored.apply(numbered_lines(loading.delivery_files(tables.staged_files, MEDICAL_CLAIMS)))
+    stored.apply(numbered_lines(loading.deliveries_for(tables.staged_files, MEDICAL_CLAIMS)))
     return stored.rows()
 
 
@@ -107,23 +107,21 @@ def export_tables_csv(
     spark: SparkSession, data_dir: str, destination: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export the four plan tables as CSV over any earlier export, and describe the files as read back."""
-    export = CsvExport(output_folder(spark, destination, "export"))
-    export.write_all(PlanTables.from_folder(spark, data_dir), single_file)
-    return export.summary()
+    root = output_folder(spark, destination, "export")
+    return CsvExport.overwrite(root, PlanTables.from_folder(spark, data_dir), single_file=single_file).summary()
 
 
 def providers_csv_round_trip(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the provider directory and load it again, to show what a hand-over preserves."""
-    export = CsvExport(output_folder(spark, destination, "export"))
-    export.write(PROVIDERS, PlanTables.from_folder(spark, data_dir).providers)
-    return export.load(PROVIDERS)
+    root = output_folder(spark, destination, "export")
+    return CsvExport.overwrite(root, PlanTables.from_folder(spark, data_dir), [PROVIDERS]).load(PROVIDERS)
 
 
 def stage_file_inventory(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Replace the data and document stages, and list their files with size and checksum."""
     tables = PlanTables.from_folder(spark, data_dir)
     root = output_folder(spark, destination, "stages")
-    contents = {"data": loading.delivery_files(tables.staged_files), "documents": document_files(tables.policy_docs)}
+    contents = {"data": loading.deliveries_for(tables.staged_files), "documents": document_files(tables.policy_docs)}
 
     def fill_and_list(name: str) -> DataFrame:
         return Stage.replace(root / name, contents[name]).inventory().select(F.lit(name).alias("stage"), "*")
@@ -133,5 +131,6 @@ def stage_file_inventory(spark: SparkSession, data_dir: str, destination: str |
 
 def _load(spark: SparkSession, data_dir: str, spec: TableSpec, destination: str | None, namespace: str) -> DataFrame:
     warehouse = Warehouse(output_folder(spark, destination, "load"), namespace)
-    stage = loading.stage_deliveries(warehouse, PlanTables.from_folder(spark, data_dir).staged_files, spec)
+    deliveries = loading.deliveries_for(PlanTables.from_folder(spark, data_dir).staged_files, spec)
+    stage = loading.stage_deliveries(warehouse, deliveries) / spec.name
     return loading.load_table(warehouse, spec, stage.lines(), with_origin=True).rows

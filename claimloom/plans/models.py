@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.ml import risk, segments
+from claimloom.functions.dates import year_start
+from claimloom.ml import outreach, risk, segments
 from claimloom.plans.periods import MEASUREMENT_YEAR, SCORING_START
+from claimloom.quality.gaps import care_gaps
+from claimloom.quality.measures import member_outcomes
 from claimloom.sources.tables import PlanTables
 
 
@@ -26,7 +29,15 @@ def member_cost_risk(
 def outreach_response_score(spark: SparkSession, data_dir: str, since: date = SCORING_START) -> DataFrame:
     """Learn from past outreach how likely each recent contact is to get a response."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return risk.outreach_response_score(tables.outreach_contacts, tables.members, tables.medical_claims, since)
+    scored = outreach.response_scores(tables.outreach_contacts, tables.members, tables.medical_claims, since)
+    return scored.select("contact_id", "member_id", "score")
+
+
+def outreach_contact_plan(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
+    """Choose the most promising channel and topic for each member who ends the year with open care gaps."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    gaps, day = care_gaps(member_outcomes(tables, year)), year_start(year + 1)
+    return outreach.contact_plan(gaps, tables.outreach_contacts, tables.members, tables.medical_claims, day)
 
 
 def member_segments(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR, k: int = 5) -> DataFrame:

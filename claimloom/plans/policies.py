@@ -4,9 +4,12 @@ The searches take ``index``, a destination that ``build_policy_index`` has fille
 index the documents themselves.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.metrics import Metrics
+from claimloom.plans.periods import AS_OF
 from claimloom.search import answers, keyword, meaning, passages
 from claimloom.search.index import IndexStore, open_index
 from claimloom.sources.stage import Stage
@@ -52,8 +55,10 @@ def attach_policy_context(spark: SparkSession, data_dir: str, index: str | None
     return keyword.attach_passages(spend, "drug_class", open_index(spark, tables, index), k)
 
 
-def answer_questions_in_batch(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 3) -> DataFrame:
+def answer_questions_in_batch(
+    spark: SparkSession, data_dir: str, index: str | None = None, k: int = 3, as_of: date | None = AS_OF
+) -> DataFrame:
     """Answer every question from the measures, the policies or both, and cite the evidence."""
     tables = PlanTables.from_folder(spark, data_dir)
-    policies = open_index(spark, tables, index)
-    return answers.answer_questions(tables.policy_questions, Metrics(tables), policies, tables.measure_terms, k)
+    metrics, policies = Metrics(tables, as_of=as_of), open_index(spark, tables, index)
+    return answers.answer_questions(tables.policy_questions, metrics, policies, tables.measure_terms, k)

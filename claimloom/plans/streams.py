@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.ingest.loading import delivery_files
+from claimloom.ingest.loading import deliveries_for
 from claimloom.plans.periods import AS_OF
 from claimloom.schemas import PHARMACY_CLAIMS
 from claimloom.sources.stage import Stage
@@ -22,7 +22,7 @@ def stream_pharmacy_file_load(spark: SparkSession, data_dir: str, destination: s
     """Load the pharmacy deliveries as they land in a stage, each file exactly once."""
     folder = output_folder(spark, destination, "pharmacy-load")
     stage = Stage(folder / "stage")
-    stage.add(delivery_files(PlanTables.from_folder(spark, data_dir).staged_files, PHARMACY_CLAIMS))
+    stage.add(deliveries_for(PlanTables.from_folder(spark, data_dir).staged_files, PHARMACY_CLAIMS))
     return files.DeliveryLoad(folder, PHARMACY_CLAIMS).catch_up(stage.arriving_texts(FILES_PER_BATCH))
 
 

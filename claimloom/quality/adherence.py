@@ -15,7 +15,7 @@ def supplied_fills(fills: DataFrame, drugs: DataFrame, year: int) -> DataFrame:
     dispensed = fills.where(known("member_id") & (F.col("days_supply") > 0) & (F.col("fill_date") <= year_end(year)))
     dispensed = dispensed.select("rx_id", "member_id", "drug_name", "fill_date", "days_supply")
     listed = join_parent(dispensed, drugs.select("drug_name"), "drug_name", "left_semi")
-    return join_parent(colocate(listed, "member_id").distinct(), drugs, "drug_name")
+    return join_parent(colocate(listed, "member_id", "fill_date").distinct(), drugs, "drug_name", keys_of=dispensed)
 
 
 def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFrame:
@@ -27,8 +27,10 @@ def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFr
     first, so the calendar bounds the window however many fills a member has.
     """
     day, supply = F.col("day"), F.col("supply")
-    fill_days = fills.groupBy(*group, F.datediff("fill_date", F.lit(year_start(year))).cast("long").alias("day")).agg(
-        F.count("*").alias("fills"), F.sum("days_supply").alias("supply"), F.max("days_supply").alias("longest")
+    fill_days = (
+        fills.groupBy(*group, "fill_date")
+        .agg(F.count("*").alias("fills"), F.sum("days_supply").alias("supply"), F.max("days_supply").alias("longest"))
+        .withColumn("day", F.datediff("fill_date", F.lit(year_start(year))).cast("long"))
     )
     in_order = Window.partitionBy(*group).orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.claims import known
 from claimloom.functions.dates import age_in
 from claimloom.functions.labs import is_complete_result, latest_result
-from claimloom.operators.code_sets import CodeSets, attach_matched_codes
+from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.enrollment import months_enrolled
 
 COHORT_SETS = ("diabetes", "hypertension", "cardiovascular_disease", "colorectal_exclusion", "mastectomy")
@@ -58,8 +58,8 @@ def lookback_evidence(claims: DataFrame, code_sets: DataFrame, as_of: date) -> D
     """
     dated = claims.where(known("member_id") & (F.col("service_date") <= as_of))
     return (
-        attach_matched_codes(dated, code_sets.where(known("lookback_months")))
-        .select("member_id", "service_date", F.inline("matched_codes"))
+        CodeSets(code_sets)
+        .per_lookback(dated)
         .where(F.col("service_date") > F.last_day(F.add_months(F.lit(as_of), -F.col("lookback_months"))))
         .groupBy("member_id", "set_name")
         .agg(F.max("service_date").alias("last_service_date"), F.count_distinct("service_date").alias("service_days"))

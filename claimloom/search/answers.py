@@ -1,55 +1,58 @@
 """Answering a table of questions from the measures, from the policies or from both.
 
-A question that names a measure gets its figures. Whatever words are left are searched for in the
-policies. Nothing is made up: an answer is a computed figure or a quoted line, and its citation says which.
+A question that is worded like a verified one gets that query's rows. Any other gets the figures of the
+measures that it names, and whatever words are left are searched for in the policies. Nothing is made up:
+an answer is a computed figure or a quoted line, and its citation says which.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
-from claimloom.functions.lookup import lookup
 from claimloom.functions.text import tokens
-from claimloom.metrics import Metrics, ModelError
+from claimloom.metrics import Metrics
 from claimloom.operators.frames import union_all
-from claimloom.operators.ranking import top_per_group
+from claimloom.search import routing
+from claimloom.search.figures import measure_figures, verified_figures
 from claimloom.search.index import SearchIndex
 from claimloom.search.keyword import search
-from claimloom.search.routing import is_in_mention, model_phrases, names_a_measure, value_phrases, with_mentions
 from claimloom.sources.storage import materialize
 
-# Words that shape a question but say nothing of its subject.
-FILLER_WORDS = (
-    "a all an and are at be can did do does for from give has have how i in is it many me much of on or "
-    "our overall say show tell the there to total was we were what when where which who why with"
-).split()
-
 _EVIDENCE = ("source", "answer", "citation", "measure_value", "doc_id", "chunk_id")
 
 
 def answer_questions(
-    questions: DataFrame, metrics: Metrics, index: SearchIndex, measure_terms: DataFrame | None = None, k: int = 3
+    questions: DataFrame,
+    metrics: Metrics,
+    index: SearchIndex,
+    measure_terms: DataFrame | None = None,
+    k: int = 3,
+    max_groups: int = 25,
 ) -> DataFrame:
-    """One row per question and piece of evidence: up to ``k`` passages, and ``k`` groups per breakdown.
+    """One row per question and piece of evidence: the best ``k`` passages, and the top groups of each figure.
 
     ``route`` is 'measures', 'policy' or 'both'. A question without evidence keeps one row, 'unanswered'.
     A term that can mean several measures gives a figure for each of them.
     """
     worded = questions.withColumn("words", F.coalesce(tokens("text"), F.array()))
-    phrases = model_phrases(questions.sparkSession, metrics, measure_terms)
-    routed = materialize(with_mentions(worded, phrases))
-    evidence = []
-    # The claim tables are only read if some question needs them.
-    if not routed.where(names_a_measure()).isEmpty():
-        routed = materialize(with_mentions(worded, materialize(union_all([phrases, *value_phrases(metrics)]))))
-        evidence.append(_figures(routed.where(names_a_measure()), metrics, k))
+    worded = worded.withColumn("verified", routing.verified_query_asked(metrics.model))
+    phrases = routing.model_phrases(questions.sparkSession, metrics, measure_terms)
+    routed = materialize(routing.with_mentions(worded, phrases))
+    needs_measures = routing.names_a_measure() & ~known("verified")
+    verified, any_measure = routed.agg(F.collect_set("verified"), F.bool_or(needs_measures)).first()
+
+    # The plan tables are only read if some question needs them.
+    figures = [verified_figures(routed, metrics, name, max_groups) for name in sorted(verified)]
+    if any_measure:
+        phrases = materialize(union_all([phrases, *routing.value_phrases(metrics)]))
+        routed = materialize(routing.with_mentions(worded, phrases))
+        figures.append(measure_figures(routed.where(needs_measures), metrics, max_groups))
 
     def is_left_over(word: Column, position: Column) -> Column:
-        return ~word.isin(FILLER_WORDS) & ~(names_a_measure() & is_in_mention(position))
+        return ~word.isin(routing.FILLER_WORDS) & ~(needs_measures & routing.is_in_mention(position))
 
-    evidence.append(_quotes(routed.withColumn("words", F.filter("words", is_left_over)), index, k))
+    left_over = routed.where(~known("verified")).withColumn("words", F.filter("words", is_left_over))
+    evidence = [_quotes(left_over, index, k), *(rows.withColumn("source", F.lit("measures")) for rows in figures)]
     of_question = Window.partitionBy("question_id")
     numbered = union_all(evidence).withColumns(
         {
@@ -64,64 +67,6 @@ def answer_questions(
     )
 
 
-def _figures(questions: DataFrame, metrics: Metrics, k: int) -> DataFrame:
-    """Each mentioned measure for each mentioned value, for the top groups of each breakdown, and in all."""
-    # The mention of a measure has neither dimension nor value, and so stands for the ungrouped figure.
-    cuts = F.transform("mentions", lambda mention: mention.dropFields("start", "stop", "measure"))
-    requests = (
-        questions.withColumn("measure", F.explode(F.array_distinct(F.array_compact("mentions.measure"))))
-        .select("question_id", "measure", F.inline(F.array_distinct(cuts)))
-    )
-    wanted = defaultdict(list)
-    # However many questions there are, the model has only so many pairs of a measure and a dimension.
-    for measure, dimension in requests.select("measure", "dimension").distinct().collect():
-        if dimension is None or _can_group(metrics, measure, dimension):
-            wanted[dimension].append(measure)
-    figures = materialize(union_all(_compute(metrics, measures, by) for by, measures in wanted.items()))
-
-    top = top_per_group(figures, ["measure", "dimension"], [F.desc_nulls_last("measure_value"), "group"], k)
-    named = figures.where(known("group")).withColumns({"value": F.col("group"), "rank": F.lit(0)})
-    request = F.struct("measure", "dimension", "value").alias("request")
-    subject = F.concat(F.lit("where "), "dimension", F.lit(" is "), F.coalesce("group", F.lit("missing")))
-    table = lookup("measure", {each.name: metrics.model.table_of(each) for each in metrics.model.measures})
-    figure = F.coalesce(F.format_number("measure_value", 2), F.lit("no value"))
-    return (
-        requests.select("question_id", request)
-        .join(union_all([top, named]).select("*", request), "request")
-        .select(
-            "question_id",
-            F.lit("measures").alias("source"),
-            F.when(known("dimension"), F.col("rank")).otherwise(k + 1).alias("rank"),
-            F.concat_ws(" ", "measure", subject, F.lit("="), figure).alias("answer"),
-            F.concat_ws(" ", "measure", F.lit("over all rows of"), table, subject).alias("citation"),
-            "measure_value",
-        )
-    )
-
-
-def _can_group(metrics: Metrics, measure: str, dimension: str) -> bool:
-    model = metrics.model
-    try:
-        model.path(model.table_of(model.measure(measure)), model.table_of(model.dimension(dimension)))
-    except ModelError:
-        return False
-    return True
-
-
-def _compute(metrics: Metrics, measures: list[str], dimension: str | None) -> DataFrame:
-    """Rows of (dimension, group, measure, measure_value)."""
-    group = F.col(dimension) if dimension else F.lit(None)
-    return (
-        metrics.query(measures, by=[dimension] if dimension else [])
-        .select(
-            F.lit(dimension).cast("string").alias("dimension"),
-            group.cast("string").alias("group"),
-            *(F.col(measure).cast("double") for measure in measures),
-        )
-        .unpivot(["dimension", "group"], measures, "measure", "measure_value")
-    )
-
-
 def _quotes(questions: DataFrame, index: SearchIndex, k: int) -> DataFrame:
     """The best passages for each question's ``words``, each cut down to its line with the most of them."""
     found = search(index, questions.select("question_id", "category", F.array_join("words", " ").alias("text")), k)

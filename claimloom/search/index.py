@@ -11,7 +11,7 @@ from claimloom.operators.skew import join_parent
 from claimloom.schemas import POLICY_DOCS
 from claimloom.search.passages import split_passages
 from claimloom.session import run_together
-from claimloom.sources.storage import Folder, Versions, output_folder
+from claimloom.sources.storage import Folder, Versions, materialize
 from claimloom.sources.tables import PlanTables
 
 PASSAGE = ["doc_id", "chunk_id"]
@@ -38,6 +38,13 @@ class SearchIndex:
     document_frequencies: DataFrame
     lengths: DataFrame
 
+    @classmethod
+    def of(cls, documents: DataFrame) -> "SearchIndex":
+        """An index for this run only. Its statistics are worked out as far as a search reads them."""
+        passages = materialize(split_passages(documents.select(*POLICY_DOCS.columns)))
+        counts = materialize(count_terms(passages))
+        return cls(passages, counts, term_statistics(counts), passage_lengths(counts))
+
     def entries(self) -> DataFrame:
         """One row per passage and term with all that ranking uses."""
         entries = join_parent(self.term_frequencies, self.document_frequencies.select("term", "df"), "term")
@@ -99,10 +106,7 @@ class IndexStore:
                 return self._read_table(name, folder.path)
 
             counts = store("term_frequencies", count_terms(store("passages", passages)))
-            summaries = {
-                "document_frequencies": term_statistics(counts),
-                "lengths": counts.select(*PASSAGE, "chunk_length").distinct(),
-            }
+            summaries = {"document_frequencies": term_statistics(counts), "lengths": passage_lengths(counts)}
             run_together(self.spark, lambda summary: store(*summary), summaries.items())
 
     def _read_table(self, name: str, *parts: str) -> DataFrame:
@@ -111,8 +115,7 @@ class IndexStore:
 
 def open_index(spark: SparkSession, tables: PlanTables, stored: str | None = None) -> SearchIndex:
     """The index that is ``stored`` in a folder, or else a new one of the plan's policy documents."""
-    store = IndexStore(output_folder(spark, stored, "policies"))
-    return store.read() if stored else store.replace(tables.policy_docs)
+    return IndexStore(Folder(spark, stored)).read() if stored else SearchIndex.of(tables.policy_docs)
 
 
 def count_terms(passages: DataFrame) -> DataFrame:
@@ -136,3 +139,8 @@ def term_statistics(term_frequencies: DataFrame) -> DataFrame:
     return term_frequencies.groupBy("term").agg(
         F.sum("tf").alias("total_tf"), F.count("*").alias("df"), F.count_distinct("doc_id").alias("doc_count")
     )
+
+
+def passage_lengths(term_frequencies: DataFrame) -> DataFrame:
+    """The number of tokens of each passage that has any."""
+    return term_frequencies.select(*PASSAGE, "chunk_length").distinct()

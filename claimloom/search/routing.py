@@ -3,29 +3,26 @@
 A phrase names a ``measure``, asks for a breakdown by a ``dimension``, or names one ``value`` of a dimension.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import tokens
-from claimloom.metrics import Metrics
+from claimloom.metrics import Metrics, Model
 from claimloom.metrics.profile import resolve_terms
+from claimloom.metrics.query import DATE_GRAINS
 from claimloom.operators.frames import union_all
 from claimloom.operators.skew import join_parent
 
 GROUPING_WORDS = ("by", "per", "each")
 
-# Dimensions with few enough values that a question may name one of them.
-NAMED_VALUE_DIMENSIONS = (
-    "chronic_condition",
-    "plan_type",
-    "claim_status",
-    "service_type",
-    "drug_class",
-    "drug_name",
-    "specialty",
-    "network_status",
-)
+# Words that shape a question but say nothing of its subject.
+FILLER_WORDS = (
+    "a all an and are at be can did do does for from give has have how i in is it many me much of on or "
+    "our overall say show tell the there to total was we were what when where which who why with"
+).split()
 
 _PHRASES = pa.schema(dict.fromkeys(("phrase", "measure", "dimension", "value"), pa.string()))
 
@@ -37,10 +34,12 @@ def model_phrases(spark: SparkSession, metrics: Metrics, measure_terms: DataFram
         for measure in metrics.model.measures
         for name in (measure.name, *measure.synonyms)
     ]
+    breakdowns = [(name, each.name) for each in metrics.model.dimensions for name in (each.name, *each.synonyms)]
+    dates = [table.dated_by for table in metrics.model.tables if table.dated_by]
+    breakdowns += [(grain, f"{name}:{grain}") for name in dates for grain in DATE_GRAINS]
     rows += [
-        {"phrase": f"{word} {name}", "dimension": dimension.name}
-        for dimension in metrics.model.dimensions
-        for name in (dimension.name, *dimension.synonyms)
+        {"phrase": f"{word} {name}", "dimension": dimension}
+        for name, dimension in breakdowns
         for word in GROUPING_WORDS
     ]
     declared = spark.createDataFrame(pa.Table.from_pylist(rows, _PHRASES))
@@ -50,16 +49,38 @@ def model_phrases(spark: SparkSession, metrics: Metrics, measure_terms: DataFram
     return union_all([declared, terms])
 
 
-def value_phrases(metrics: Metrics) -> list[DataFrame]:
-    """The values that the tables hold in ``NAMED_VALUE_DIMENSIONS``, from one scan of each table."""
-    return [
-        metrics.rows(names)
-        .unpivot([], names, "dimension", "value")
-        .distinct()
-        .withColumn("phrase", F.col("value"))
-        for table in metrics.model.tables
-        if (names := [each.name for each in table.dimensions if each.name in NAMED_VALUE_DIMENSIONS])
-    ]
+def value_phrases(metrics: Metrics) -> Iterator[DataFrame]:
+    """The categories and years that the tables hold, from one scan of each.
+
+    Values that differ only in case or punctuation read as the same phrase, which then means the commonest.
+    """
+    for table in metrics.model.tables:
+        values = {each.name: F.expr(each.expr) for each in table.dimensions if each.is_category}
+        if table.dated_by:
+            values[f"{table.dated_by}:year"] = F.trunc(F.expr(metrics.model.dimension(table.dated_by).expr), "year")
+        if not values:
+            continue
+        spoken = F.when(F.col("dimension").endswith(":year"), F.substring("value", 1, 4)).otherwise(F.col("value"))
+        yield (
+            metrics.tables[table.name]
+            .select(*(value.cast("string").alias(name) for name, value in values.items()))
+            .unpivot([], None, "dimension", "value")
+            .groupBy("dimension", "value")
+            .count()
+            .groupBy("dimension", F.array_join(tokens(spoken), " ").alias("phrase"))
+            .agg(F.max(F.struct("count", "value"))["value"].alias("value"))
+        )
+
+
+def verified_query_asked(model: Model) -> Column:
+    """The name of the verified query whose question has the same ``words``, fillers aside; else null."""
+
+    def gist(words: Column) -> Column:
+        return F.array_except(words, F.split(F.lit(" ".join(FILLER_WORDS)), " "))
+
+    asked = gist(F.col("words"))
+    matches = [F.when(asked == gist(tokens(F.lit(query.question))), query.name) for query in model.verified_queries]
+    return F.coalesce(*matches, F.lit(None).cast("string"))
 
 
 def with_mentions(questions: DataFrame, phrases: DataFrame) -> DataFrame:

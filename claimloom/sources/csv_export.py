@@ -15,7 +15,7 @@ from claimloom.functions.lookup import lookup
 from claimloom.operators.frames import union_all
 from claimloom.schemas import PLAN_TABLES, TableSpec
 from claimloom.session import run_together
-from claimloom.sources.storage import Folder
+from claimloom.sources.storage import Folder, Versions
 from claimloom.sources.tables import PlanTables
 
 _FORMAT = {
@@ -31,33 +31,31 @@ ROWS_PER_FILE = 2_000_000
 
 
 class CsvExport:
-    """A folder with one export per table. The export ``<table>.csv`` is a folder of CSV files."""
+    """A folder with one export per table. The export ``<table>.csv`` is a folder of CSV files, or one file."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
 
-    def write(self, spec: TableSpec, rows: DataFrame, single_file: bool = False) -> None:
-        """Export a table in place of its earlier export. A folder with anything else in it is refused.
+    @classmethod
+    def overwrite(
+        cls, root: Folder, tables: PlanTables, specs: Sequence[TableSpec] = PLAN_TABLES, single_file: bool = False
+    ) -> "CsvExport":
+        """Export tables in place of the earlier export at ``root``.
 
-        With ``single_file`` the export is the one file ``<table>.csv/<table>.csv``. One task writes it,
-        so ask for that only where the receiver needs it and the table is modest.
+        All of them are written to one new version, which takes over once it is complete. A receiver so never
+        gets half an export or a leftover file of an earlier one. With ``single_file`` one task writes each
+        table, so ask for that only where the receiver needs it and the tables are modest.
         """
-        target = self.folder / export_name(spec)
-        foreign = [name for name in target.find() if not name.startswith(("part-", "_", ".", export_name(spec)))]
-        if foreign:
-            raise FileExistsError(f"{target.path} holds {foreign[0]}, which is not part of an export")
-        rows = rows.select(*spec.columns)
-        writer = rows.repartition(1).write if single_file else rows.write
-        writer.options(**_FORMAT, emptyValue="", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE)
-        writer.mode("overwrite").csv(target.path)
-        if single_file:
-            (part,) = target.find("part-*")
-            target.rename(part, export_name(spec))
+        with Versions(root).publish() as folder:
+            export = cls(folder)
+            run_together(root.spark, lambda spec: export._write(spec, tables[spec.name], single_file), specs)
+        return export
 
-    def write_all(self, tables: PlanTables, single_file: bool = False) -> None:
-        """Export the four plan tables."""
-        run_together(self.spark, lambda spec: self.write(spec, tables[spec.name], single_file), PLAN_TABLES)
+    @classmethod
+    def current(cls, root: Folder) -> "CsvExport":
+        """The export that ``overwrite`` last left at ``root``."""
+        return cls(Versions(root).current())
 
     def records(self, spec: TableSpec) -> DataFrame:
         """An export's records as text, with empty fields as null. Every file's header is checked."""
@@ -104,6 +102,15 @@ class CsvExport:
             )
         )
 
+    def _write(self, spec: TableSpec, rows: DataFrame, single_file: bool) -> None:
+        rows, options = rows.select(*spec.columns), {**_FORMAT, "emptyValue": ""}
+        if single_file:
+            rows.repartition(1).write.csv((self.folder / f"_{spec.name}").path, **options)
+            (part,) = self.folder.find(f"_{spec.name}/part-*")
+            self.folder.rename(part, export_name(spec))
+        else:
+            rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv((self.folder / export_name(spec)).path, **options)
+
     def _read(self, spec: TableSpec, schema: StructType) -> DataFrame:
         reader = self.spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         return reader.schema(schema).csv((self.folder / export_name(spec)).path)

@@ -17,6 +17,13 @@ from claimloom.sources.storage import Folder, Versions
 # Files up to this size are read as one value. Larger ones are split among tasks like any text input.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# Spark takes opening a file to cost 4 MB, which gives a task a few dozen deliveries and every output table
+# a tiny file for each task. Small files are packed by these figures instead.
+BYTES_PER_TASK = 64 * 1024 * 1024
+OPEN_COST_BYTES = 64 * 1024
+
+_HIDDEN = ("_", ".")
+
 
 class Stage:
     """The files directly in one folder, or a single file. Names that start with '_' or '.' are passed over."""
@@ -37,23 +44,33 @@ class Stage:
         """The stage that ``replace`` last left at ``root``."""
         return cls(Versions(root).current())
 
+    def __truediv__(self, name: str) -> "Stage":
+        return Stage((self.folder / name).create())
+
     def add(self, files: DataFrame) -> None:
         """Write each row of (file_name, text) as a UTF-8 file, byte for byte, from the executors.
 
-        A file appears under its name only once it is complete, so a repeated or lost task does no
-        harm and a stream that watches the stage never reads half a file.
+        The name ``a/b`` puts ``b`` into ``stage / "a"``. A file appears under its name only once it is
+        complete and is then left as it is, so a repeated or lost task does no harm and a stream that
+        watches the stage never reads half a file.
         """
         file_system, base = _arrow_location(self.folder.create())
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
             for batch in batches:
-                for name, text in zip(batch["file_name"].to_pylist(), batch["text"]):
-                    if not name or "/" in name or name.startswith(("_", ".")):
+                names = batch["file_name"].to_pylist()
+                for name in names:
+                    if any(not part or part.startswith(_HIDDEN) for part in (name or "").split("/")):
                         raise ValueError(f"{name!r} cannot be the name of a staged file")
-                    with file_system.open_output_stream(unfinished, compression=None) as file:
-                        file.write(text.as_buffer())
-                    file_system.move(unfinished, f"{base}/{name}")
+                paths = [f"{base}/{name}" for name in names]
+                for parent in set(map(posixpath.dirname, paths)):
+                    file_system.create_dir(parent)
+                for target, text in zip(file_system.get_file_info(paths), batch["text"]):
+                    if not target.is_file:
+                        with file_system.open_output_stream(unfinished, compression=None) as file:
+                            file.write(text.as_buffer())
+                        file_system.move(unfinished, target.path)
                 yield batch.select(["file_name"])
 
         written = files.select("file_name", "text").mapInArrow(write_files, "file_name string")
@@ -61,12 +78,13 @@ class Stage:
 
     def texts(self) -> DataFrame:
         """One row of (file_name, text) for each file that is not empty."""
-        return self.spark.read.text(self.folder.path, wholetext=True).select(_file_name(), F.col("value").alias("text"))
+        return _packed(_named_texts(self.spark.read.text(self.folder.path, wholetext=True)), self._listing())
 
     def arriving_texts(self, files_per_batch: int) -> DataFrame:
         """``texts`` as a stream, which takes up every new file once."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return reader.text(self.folder.path, wholetext=True).select(_file_name(), F.col("value").alias("text"))
+        texts = _named_texts(reader.text(self.folder.path, wholetext=True))
+        return texts.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def lines(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """One row of (file_name, line_no, line) for each line that is not empty. Empty lines are counted.
@@ -74,10 +92,12 @@ class Stage:
         Small files need no shuffle. The blocks of a large file are numbered separately and then shifted
         by the number of lines in the blocks before them, so no task has to hold the file.
         """
-        if all(file.size <= whole_file_bytes for file in self._listing()):
-            return numbered_lines(self.texts())
+        listing = self._listing()
         small = F.col("_metadata.file_size") <= whole_file_bytes
-        texts = self.spark.read.text(self.folder.path, wholetext=True).where(small)
+        small_texts = _named_texts(self.spark.read.text(self.folder.path, wholetext=True).where(small))
+        small_lines = numbered_lines(_packed(small_texts, listing))
+        if all(file.size <= whole_file_bytes for file in listing):
+            return small_lines
         block_lines = (
             self.spark.read.text(self.folder.path, lineSep="\n")
             .where(~small)
@@ -92,13 +112,15 @@ class Stage:
             .select("file_name", line_no.cast("int").alias("line_no"), with_plain_line_ends("value").alias("line"))
             .where(F.col("line") != "")
         )
-        return numbered_lines(texts.select(_file_name(), F.col("value").alias("text"))).union(large_lines)
+        return small_lines.union(large_lines)
 
     def inventory(self) -> DataFrame:
         """Every file's name, size and MD5 digest, as found in the folder."""
-        files = self.spark.read.format("binaryFile").load(self.folder.path).select(_file_name(), "content")
+        listing = self._listing()
+        scan = self.spark.read.format("binaryFile").load(self.folder.path)
+        files = _packed(scan.select(_file_name(), "content"), listing)
         # Spark's readers pass over empty files, so those are taken from the listing.
-        empty = [posixpath.basename(file.path) for file in self._listing() if file.size == 0]
+        empty = [file.base_name for file in listing if file.size == 0]
         if empty:
             files = files.union(self.spark.createDataFrame(pa.table({"name": empty, "content": [b""] * len(empty)})))
         size = F.length("content").cast("long")
@@ -108,7 +130,7 @@ class Stage:
         file_system, base = _arrow_location(self.folder)
         itself = file_system.get_file_info(base)
         entries = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(base))
-        return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
+        return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_HIDDEN)]
 
 
 def numbered_lines(texts: DataFrame) -> DataFrame:
@@ -126,6 +148,16 @@ def file_number(file_name: Column | str = "file_name") -> Column:
     return F.substring_index(file_name, ".", 1).try_cast("long")
 
 
+def _packed(scan: DataFrame, listing: list[fs.FileInfo]) -> DataFrame:
+    """The scan of the listed files in as many tasks as their size calls for, and one per core at least."""
+    tasks = sum(file.size + OPEN_COST_BYTES for file in listing) // BYTES_PER_TASK
+    return scan.coalesce(max(tasks, scan.sparkSession.sparkContext.defaultParallelism))
+
+
+def _named_texts(scan: DataFrame) -> DataFrame:
+    return scan.select(_file_name(), F.col("value").alias("text"))
+
+
 def _file_name() -> Column:
     """The scanned file's name. Spark gives it as part of a URI, where '+' stands for itself."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -4,6 +4,7 @@ Nothing here deletes. Content is replaced by publishing a new version next to th
 reader never sees half of a write and a job that stops midway leaves the last good version in place.
 """
 
+import logging
 import posixpath
 import re
 import tempfile
@@ -13,6 +14,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A path on any file system that Spark can write to. ``path`` is its fully qualified form."""
@@ -67,6 +70,7 @@ class Versions:
         folder = self.root / f"version-{number:08d}-{uuid.uuid4().hex[:8]}"
         yield folder
         folder.touch(self.MARKER)
+        _log.info("Published %s", folder.path)
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -87,6 +91,12 @@ class Versions:
         return [posixpath.dirname(marker) for marker in self.root.find(f"version-*/{self.MARKER}")]
 
 
+def latest(folder: Folder) -> Folder:
+    """The current version of what has been published in a folder, or else the folder itself."""
+    versions = Versions(folder)
+    return versions.current() if versions.exists() else folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 

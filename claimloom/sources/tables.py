@@ -1,6 +1,6 @@
 """Access to the input tables, wherever they are kept."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +23,17 @@ class PlanTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "PlanTables":
-        """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema.
+        """Read ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema if it has one.
 
         If a load or a generation run has stored the table in that folder, its current version is read.
         """
         root = Folder(spark, folder)
-        return cls(lambda name: spark.read.schema(TABLE_SPECS[name].schema).parquet(_locate(root, name)))
+
+        def open_table(name: str) -> DataFrame:
+            reader = spark.read.schema(TABLE_SPECS[name].schema) if name in TABLE_SPECS else spark.read
+            return reader.parquet(_locate(root, name))
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "PlanTables":
@@ -50,11 +55,6 @@ class PlanTables:
             raise AttributeError(name)
         return self[name]
 
-    def create_views(self, names: Iterable[str]) -> None:
-        """Make the named tables available to ``spark.sql`` as temporary views."""
-        for name in names:
-            self[name].createOrReplaceTempView(name)
-
 
 def _locate(root: Folder, name: str) -> str:
     stored = Versions(root / name)

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for progress reports costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,6 +38,20 @@ def table_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
+def thin_copies(feed: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close together, without a shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing on the map side, so a row that is re-sent very often would
+    flood one task. After this step, each Arrow batch sends on one copy at most.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return feed.mapInArrow(distinct_rows, feed.schema)
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its result in ``folder``, and resumes from there when restarted."""
 

@@ -1,18 +1,20 @@
 """Jobs on the feed of medical claims."""
 
+import uuid
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from claimloom.benefits.medical import days_waived_by, is_emergency_visit, therapy_claims
+from claimloom.benefits.medical import emergency_events, therapy_claims
 from claimloom.benefits.schedule import STANDARD_MEDICAL, MedicalSchedule
 from claimloom.functions.claims import is_active, is_service, known
 from claimloom.functions.dates import month_of, one_year_before
 from claimloom.functions.money import total
 from claimloom.schemas import MEDICAL_CLAIMS
 from claimloom.sources.storage import Folder
-from claimloom.streaming.base import AppendingJob, UpdatingJob
+from claimloom.streaming.base import AppendingJob, StreamJob, UpdatingJob, thin_copies
 
 
 class DistinctClaims(AppendingJob):
@@ -23,27 +25,40 @@ class DistinctClaims(AppendingJob):
     def new_rows(self, feed: DataFrame) -> DataFrame:
         # Every row ever seen has to be remembered, so the state holds a 32-byte digest in its place.
         digest = F.unhex(F.sha2(F.to_json(F.struct(*MEDICAL_CLAIMS.columns)), 256))
-        return feed.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+        return thin_copies(feed).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
 
-class EmergencyAdmissions(AppendingJob):
-    """Each pair of an emergency visit and an admission that waives its copay, whichever arrives first."""
+class EmergencyAdmissions(StreamJob):
+    """Each pair of an emergency visit and an admission that waives its copay, whichever arrives first.
+
+    The state of a member's day is whether it had a visit, and which admissions follow it closely enough.
+    Only matches that the table lacks are appended, so neither a re-sent claim nor a repeated batch adds any.
+    """
 
     columns = "member_id string, er_date date, admission_date date"
 
     def __init__(self, folder: Folder, schedule: MedicalSchedule = STANDARD_MEDICAL):
         super().__init__(folder)
+        self.table = (folder / "table").create()
         self.schedule = schedule
 
-    def new_rows(self, feed: DataFrame) -> DataFrame:
-        def days_with(condition: Column, name: str) -> DataFrame:
-            matching = feed.where(known("member_id", "service_date") & condition)
-            return matching.select("member_id", F.col("service_date").alias(name)).dropDuplicates()
-
-        # With one row per day on each side and the day in the join key, a key never has more than a few rows.
-        admissions = days_with(is_service("Inpatient"), "admission_date")
-        waivers = admissions.withColumn("er_date", F.explode(days_waived_by("admission_date", self.schedule)))
-        return days_with(is_emergency_visit(), "er_date").join(waivers, ["member_id", "er_date"])
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        matches = (
+            emergency_events(feed, self.schedule)
+            .groupBy("member_id", F.col("day").alias("er_date"))
+            .agg(F.bool_or(~known("admission_date")).alias("visited"), F.collect_set("admission_date").alias("dates"))
+            .where("visited")
+            .select("member_id", "er_date", F.explode("dates").alias("admission_date"))
+        )
+        return matches.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._append_new(batch))
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(self.table.path, recursiveFileLookup=True)
+
+    def _append_new(self, matches: DataFrame) -> None:
+        # In a shared folder, a write would also commit the files that a killed one had left unfinished.
+        attempt = self.table / uuid.uuid4().hex
+        matches.join(self.result(), matches.columns, "left_anti").write.parquet(attempt.path)
 
 
 class MonthlyMedicalCost(UpdatingJob):

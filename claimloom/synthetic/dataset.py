@@ -31,13 +31,9 @@ def build_dataset(
     """
     generated = Generator(destination.spark, Sizes.for_members(members), seed, mixed).tables()
     warehouse = Warehouse(destination / "tables", namespace)
-    export = CsvExport(destination / "export")
-
-    def store_and_export(spec: TableSpec) -> None:
-        export.write(spec, warehouse.replace_table(spec.name, generated[spec.name]), single_file)
-
-    run_together(destination.spark, store_and_export, PLAN_TABLES)
+    run_together(destination.spark, lambda spec: warehouse.replace_table(spec.name, generated[spec.name]), PLAN_TABLES)
     stored = warehouse.tables
+    export = CsvExport.overwrite(destination / "export", stored, single_file=single_file)
     return union_all(verify_table(stored, export, spec) for spec in PLAN_TABLES)
 
 
@@ -47,7 +43,7 @@ def verify_table(stored: PlanTables, export: CsvExport, spec: TableSpec) -> Data
     for column, parent in _PARENTS.items():
         if column in spec.columns and parent is not spec:
             ids = stored[parent.name].select(F.col(parent.id_column).alias(column), F.lit(True).alias("found"))
-            rows = join_parent(rows, ids.distinct(), column, "left")
+            rows = join_parent(rows, ids.distinct(), column, "left", keys_of=stored[spec.name])
             rows = rows.withColumn("orphan", F.col("orphan") | F.col("found").isNull()).drop("found")
     evidence = [
         rows.select(F.col(spec.id_column).alias("id"), "orphan"),
@@ -60,5 +56,5 @@ def verify_table(stored: PlanTables, export: CsvExport, spec: TableSpec) -> Data
         F.count_distinct("id").alias("distinct_ids"),
         F.count("exported").alias("exported_rows"),
         F.count_if("orphan").alias("orphan_rows"),
-        F.any_value("file_name", True).alias("file_name"),
+        F.when(F.count("file_name") > 0, export_name(spec)).alias("file_name"),
     )

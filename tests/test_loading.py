@@ -4,11 +4,12 @@ import csv
 import hashlib
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from claimloom import PlanTables
-from claimloom.ingest.loading import delivery_files
+from claimloom.ingest.loading import deliveries_for
 from claimloom.ingest.upsert import DeliveredTable
 from claimloom.ingest.validation import check_lines
 from claimloom.plans import loading, sql_definition
@@ -73,7 +74,7 @@ def test_deliveries_can_be_applied_twice_in_any_order_and_in_separate_runs(spark
     for files in ("file_id > 15", "file_id <= 15", "file_id < 25"):
         stored = DeliveredTable(folder, MEDICAL_CLAIMS)
         stored.start_from(tables.medical_claims)
-        stored.apply(numbered_lines(delivery_files(tables.staged_files.where(files), MEDICAL_CLAIMS)))
+        stored.apply(numbered_lines(deliveries_for(tables.staged_files.where(files), MEDICAL_CLAIMS)))
     assert_matches_sql(stored.rows(), odd_folder, sql_definition("upsert_claim_deliveries"))
     rejected = run_sql(odd_folder, f"FROM ({sql_definition('load_rejects')}) WHERE target_table = 'medical_claims'")
     assert stored.rejects().count() == rejected.num_rows > 0
@@ -88,12 +89,13 @@ def test_publishing_twice_stores_every_row_once_and_reads_only_recent_months(spa
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_an_export_is_standard_csv_and_leaves_nothing_of_an_earlier_one(spark, odd_rows, odd_folder, tmp_path, single_file):
-    loading.export_tables_csv(spark, sample_folder("sf0.001"), str(tmp_path), not single_file)
-    summary = loading.export_tables_csv(spark, odd_folder, str(tmp_path), single_file)
+def test_an_export_is_standard_csv_and_holds_nothing_of_an_earlier_one(spark, odd_rows, odd_folder, folder, single_file):
+    loading.export_tables_csv(spark, sample_folder("sf0.001"), folder.path, not single_file)
+    summary = loading.export_tables_csv(spark, odd_folder, folder.path, single_file)
     expected = []
     for spec in PLAN_TABLES:
-        files = sorted((tmp_path / f"{spec.name}.csv").glob("[!._]*"))
+        exported = Path(CsvExport.current(folder).folder.path.removeprefix("file:")) / f"{spec.name}.csv"
+        files = [exported] if single_file else sorted(exported.glob("[!._]*"))
         records = []
         for path in files:
             with path.open(newline="", encoding="utf-8") as file:
@@ -101,7 +103,6 @@ def test_an_export_is_standard_csv_and_leaves_nothing_of_an_earlier_one(spark, o
             assert header == list(spec.columns)
             records += rest
         assert sorted(records) == sorted([as_field(value) for value in row.values()] for row in odd_rows[spec.name])
-        assert not single_file or [path.name for path in files] == [f"{spec.name}.csv"]
         empty, size = sum(record.count("") for record in records), sum(path.stat().st_size for path in files)
         expected.append((f"{spec.name}.csv", ",".join(spec.columns), len(records), empty, size))
     assert_rows(summary, expected)
@@ -113,11 +114,10 @@ def as_field(value) -> str:
     return "" if value is None else str(value)
 
 
-def test_an_export_does_not_overwrite_a_folder_with_other_content(spark, tmp_path, odd_folder):
+def test_an_export_leaves_other_content_of_its_destination_alone(spark, tmp_path, odd_folder):
     (tmp_path / "providers.csv").mkdir()
     (tmp_path / "providers.csv" / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
-        loading.providers_csv_round_trip(spark, odd_folder, str(tmp_path))
+    loading.providers_csv_round_trip(spark, odd_folder, str(tmp_path))
     assert (tmp_path / "providers.csv" / "notes.txt").read_text() == "keep"
 
 
@@ -125,8 +125,8 @@ def test_any_text_survives_being_exported_and_loaded(spark, folder):
     pieces = ["", "a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "𝔘", "﻿"]
     texts = sorted({a + b + c for a in pieces for b in pieces for c in pieces} - {""})
     rows = [{"provider_id": text, "name": text, "location": text, "avg_cost_per_visit": "-0.10"} for text in texts]
-    providers, export = frame(spark, "providers", rows), CsvExport(folder)
-    export.write(PROVIDERS, providers)
+    providers = frame(spark, "providers", rows)
+    export = CsvExport.overwrite(folder, PlanTables.from_frames(providers=providers), [PROVIDERS])
     assert_rows(export.load(PROVIDERS), tuples(providers))
 
 

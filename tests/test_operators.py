@@ -82,5 +82,6 @@ def test_a_long_code_table_is_joined_with_the_same_result(spark, odd_rows):
     claims = frame(spark, "medical_claims", odd_rows["medical_claims"])
     table = frame(spark, "code_sets", odd_rows["code_sets"])
     inline, joined, names = CodeSets(table), CodeSets(table, max_inline_codes=3), [*CODES, "unlisted"]
-    assert_rows(joined.flag(claims, names), tuples(inline.flag(claims, names)))
+    assert_rows(joined.matching(claims, names, or_where=True), tuples(inline.matching(claims, names, or_where=True)))
+    assert_rows(joined.per_lookback(claims).distinct(), tuples(inline.per_lookback(claims).distinct()))
     assert_rows(joined.per_set(claims, names), tuples(inline.per_set(claims, names)))

@@ -129,6 +129,6 @@ def test_verification_notices_repeated_ids_orphans_and_a_short_export(spark, fol
         providers=[{"provider_id": "P1"}],
         medical_claims=[dict(zip(("claim_id", "member_id", "provider_id"), claim)) for claim in claims],
     )
-    export = CsvExport(folder)
-    export.write(MEDICAL_CLAIMS, tables.medical_claims.limit(1))
+    cut_short = PlanTables.from_frames(medical_claims=tables.medical_claims.limit(1))
+    export = CsvExport.overwrite(folder, cut_short, [MEDICAL_CLAIMS])
     assert_rows(verify_table(tables, export, MEDICAL_CLAIMS), [("MEDICAL_CLAIMS", 3, 2, 1, 2, "medical_claims.csv")])
