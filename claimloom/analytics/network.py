@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.claims import known
 from claimloom.operators.components import connected_components
 from claimloom.operators.pagerank import pagerank
+from claimloom.operators.ranking import top_per_group
 from claimloom.operators.skew import colocate, join_parent
 from claimloom.sources.storage import materialize
 
@@ -49,12 +50,13 @@ def provider_flow_rank(providers: DataFrame, claims: DataFrame) -> DataFrame:
     seen_listed = join_parent(seen, listed, "provider_id", "left_semi")
     visits = colocate(seen_listed, "member_id", "service_date", keys_of=seen).distinct()
 
-    size = F.count("*").over(Window.partitionBy("member_id", "service_date"))
+    # One provider more than can be listed shows that a day is crowded. All of them then enter its crowd.
+    first_few = top_per_group(visits, ["member_id", "service_date"], ["provider_id"], LISTED_PROVIDERS_PER_DAY + 1)
+    senders = F.when(F.count("*") <= LISTED_PROVIDERS_PER_DAY, F.collect_list("provider_id")).otherwise(F.array())
     by_date = Window.partitionBy("member_id").orderBy("service_date")
     steps = materialize(
-        visits.withColumn("few", size <= LISTED_PROVIDERS_PER_DAY)
-        .groupBy("member_id", "service_date")
-        .agg(F.collect_list(F.when(F.col("few"), F.col("provider_id"))).alias("senders"))
+        first_few.groupBy("member_id", "service_date")
+        .agg(senders.alias("senders"))
         .withColumns({"next_date": F.lead("service_date").over(by_date), "receivers": F.lead("senders").over(by_date)})
         .where(known("next_date"))
         .withColumn("crowded", F.least(F.size("senders"), F.size("receivers")) == 0)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.claims import is_active, is_approved, is_in_network, is_service
+from claimloom.functions.claims import is_active, is_approved, is_in_network, is_service, known
 from claimloom.functions.dates import month_of, one_year_before
 from claimloom.functions.money import MONEY_TOTAL, cents, divide_to_cents, dollars, mean_to_cents, total
 from claimloom.operators.frames import union_all
@@ -26,7 +26,7 @@ def top_conditions_by_cost(members: DataFrame, claims: DataFrame, k: int = 5) ->
         join_parent(approved, conditions, "member_id")
         .groupBy("chronic_condition")
         .agg(
-            dollars(F.sum(cents("paid_amt") * F.col("copies"))).alias("total_paid_amt"),
+            _paid_over_pairs().alias("total_paid_amt"),
             F.count_distinct("claim_id").alias("claim_count"),
             F.count_distinct("member_id").alias("member_count"),
         )
@@ -57,13 +57,12 @@ def provider_avg_cost_by_specialty_in_network(providers: DataFrame, claims: Data
     """Mean paid per approved claim of each specialty's in-network providers, highest first."""
     specialties = _count_copies(providers.where(is_in_network()), "provider_id", "specialty")
     approved = claims.where(is_approved()).select("provider_id", "claim_id", "paid_amt")
-    paid, copies = F.col("paid_amt"), F.col("copies")
-    priced_pairs = F.sum(F.when(paid.isNotNull(), copies))
+    priced_pairs = F.sum(F.when(known("paid_amt"), F.col("copies")))
     return (
         join_parent(approved, specialties, "provider_id")
         .groupBy("specialty")
         .agg(
-            divide_to_cents(F.sum(cents(paid) * copies), priced_pairs).alias("avg_paid_per_claim"),
+            divide_to_cents(_paid_over_pairs(), priced_pairs).alias("avg_paid_per_claim"),
             F.count_distinct("claim_id").alias("claim_count"),
             F.count_distinct("provider_id").alias("provider_count"),
         )
@@ -112,6 +111,10 @@ def _count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def _paid_over_pairs() -> Column:
+    return dollars(F.sum(cents("paid_amt") * F.col("copies")))
+
+
 def _spend_and_fills() -> list[Column]:
     return [total("paid_amt").alias("total_pharmacy_spend"), F.count_distinct("rx_id").alias("fill_count")]
 

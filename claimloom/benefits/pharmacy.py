@@ -47,7 +47,9 @@ def rx_cost_share(fills: DataFrame, formulary: DataFrame, schedule: PharmacySche
     return priced.select(*FILL, "days_supply", "tier", member_share(schedule).alias("member_share"))
 
 
-def prior_auth_flags(fills: DataFrame, formulary: DataFrame, schedule: PharmacySchedule = STANDARD_PHARMACY) -> DataFrame:
+def prior_auth_flags(
+    fills: DataFrame, formulary: DataFrame, schedule: PharmacySchedule = STANDARD_PHARMACY
+) -> DataFrame:
     """The fills that need prior authorization, each with the first reason that applies."""
     tier = F.col("tier")
     has_generic = F.bool_or(tier.isin(*schedule.generic_tiers)).over(Window.partitionBy("therapy_class"))
@@ -85,8 +87,9 @@ def glp1_claims_criteria(
         .groupBy("member_id")
         .agg(F.min("service_date").alias("diagnosed_on"))
     )
+    metformin = fills_of(dated.where(F.col("days_supply") > 0), formulary, in_class("metformin"))
     trials = (
-        join_parent(fills_of(dated.where(F.col("days_supply") > 0), formulary, in_class("metformin")), starts, "member_id")
+        join_parent(metformin, starts, "member_id")
         .where(F.col("fill_date") < first_fill)
         .distinct()
         .groupBy("member_id")
@@ -137,7 +140,9 @@ def step_therapy_audit(
     )
 
 
-def mail_order_audit(fills: DataFrame, formulary: DataFrame, schedule: PharmacySchedule = STANDARD_PHARMACY) -> DataFrame:
+def mail_order_audit(
+    fills: DataFrame, formulary: DataFrame, schedule: PharmacySchedule = STANDARD_PHARMACY
+) -> DataFrame:
     """Number each member's retail fills of a maintenance drug, and flag those that had to go by mail.
 
     Fills do not name their pharmacy, so a supply of at most one period stands for retail.

@@ -28,7 +28,14 @@ class PharmacySchedule:
     mail_order_days: int = 90
     mail_order_periods: int = 2
     retail_fills_allowed: int = 2
-    authorized_classes: tuple[str, ...] = ("glp1", "glp1_weight", "biologic", "pcsk9", "oral_oncology", "growth_hormone")
+    authorized_classes: tuple[str, ...] = (
+        "glp1",
+        "glp1_weight",
+        "biologic",
+        "pcsk9",
+        "oral_oncology",
+        "growth_hormone",
+    )
     opioid_days_allowed: int = 7
     authorization_months: int = 12
     glp1_initial_months: int = 3

@@ -140,7 +140,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFra
         )
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise (default: 20)")
+    parser.add_argument("--rows", type=int, default=100, help="how many rows to show otherwise (default: 100)")
 
 
 def _model(path: str | None) -> Model:

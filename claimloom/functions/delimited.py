@@ -23,17 +23,20 @@ _VALUE_PATTERNS = {
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields, still in their quotes. A line with broken quoting has none."""
+    """A line's fields without their quotes. Blanks are kept. A line with broken quoting has none."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields).otherwise(F.array())
+    fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields).otherwise(F.array())
 
 
 def field_text(field: Column) -> Column:
-    """A field without its quotes, or null for a null token. Blanks are kept."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_null = field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
-    return F.when(is_null, None).when(field.startswith('"'), unquoted).otherwise(field)
+    """A field's text, or null for a null token."""
+    return F.when(~field.isin(*NULL_TOKENS), field)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:

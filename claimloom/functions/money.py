@@ -40,19 +40,19 @@ def mean(value: Column | str) -> Column:
     return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
-def divide_to_cents(whole_cents: Column, count: Column) -> Column:
-    """``whole_cents / count`` in dollars, rounded once, halves away from zero; null if ``count`` is 0.
+def divide_to_cents(amount: Column, count: Column) -> Column:
+    """``amount / count`` rounded once to cents, halves away from zero; null if ``count`` is 0.
 
     A decimal average is already rounded to six places, and rounding it again can be a cent off.
     Whole-number division of the doubled cents has no such step.
     """
-    share = F.call_function("div", F.abs(whole_cents) * 2 + count, F.when(count != 0, count * 2))
-    return dollars(F.when(whole_cents < 0, -share).otherwise(share)).cast(MONEY)
+    share = F.call_function("div", F.abs(amount) * 200 + count, F.when(count != 0, count * 2))
+    return dollars(F.when(amount < 0, -share).otherwise(share)).cast(MONEY)
 
 
 def mean_to_cents(amount: Column | str) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded once to cents."""
-    return divide_to_cents(F.sum(cents(amount)), F.count(amount))
+    return divide_to_cents(total(amount), F.count(amount))
 
 
 def _column(value: Column | str) -> Column:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines, faulty_lines
+from claimloom.functions.claims import known
+from claimloom.ingest.validation import ORIGIN_COLUMNS, REJECT_COLUMNS, check_lines, with_reasons
 from claimloom.operators.frames import union_all
 from claimloom.schemas import PLAN_TABLES, TableSpec
 from claimloom.session import run_together
@@ -74,5 +75,31 @@ def load_counts(loads: dict[str, Load]) -> DataFrame:
 
 def rejected_lines(staged_files: DataFrame) -> DataFrame:
     """The lines of all deliveries that a load would reject, each with its table and reason."""
-    faulty = faulty_lines(numbered_lines(deliveries_for(staged_files, *PLAN_TABLES)), PLAN_TABLES)
+    checked = with_reasons(numbered_lines(deliveries_for(staged_files, *PLAN_TABLES)), PLAN_TABLES)
+    faulty = checked.where(known("reason"))
     return faulty.select(file_number().alias("file_id"), "target_table", "line_no", "line", "reason")
+
+
+def delivery_receipts(staged_files: DataFrame) -> DataFrame:
+    """What a load makes of each delivery, for its sender: a status, the line counts and the first fault."""
+    accepted, rejected = F.col("accepted_lines"), F.col("rejected_lines")
+    first_fault = F.min(F.when(known("reason"), F.struct("line_no", "reason")))
+    outcomes = (
+        with_reasons(numbered_lines(deliveries_for(staged_files, *PLAN_TABLES)), PLAN_TABLES)
+        .groupBy(file_number().alias("file_id"))
+        .agg(
+            F.count_if(~known("reason")).alias("accepted_lines"),
+            F.count("reason").alias("rejected_lines"),
+            first_fault["line_no"].alias("first_rejected_line"),
+            first_fault["reason"].alias("first_reason"),
+        )
+    )
+    status = (
+        F.when(~F.col("target_table").isin([spec.name for spec in PLAN_TABLES]), "unknown_table")
+        .when(accepted + rejected == 0, "empty")
+        .when(rejected == 0, "loaded")
+        .when(accepted == 0, "rejected")
+        .otherwise("partly_loaded")
+    )
+    receipts = staged_files.select("file_id", "target_table").join(outcomes, "file_id", "left")
+    return receipts.fillna(0, ["accepted_lines", "rejected_lines"]).withColumn("status", status)

@@ -42,15 +42,12 @@ def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def faulty_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The lines that ``check_lines`` would reject for their ``target_table``, with the ``reason``, in one pass."""
+def with_reasons(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Check lines for several tables in one pass: add the ``reason`` for which their ``target_table`` rejects them."""
     reason = lookup("target_table", {spec.name: _reason(spec, _typed_values(spec)) for spec in specs})
-    return (
-        _with_fields(lines, max(len(spec.columns) for spec in specs))
-        # Unlike a filter on the reason, a generator is not pushed down, so each line is split only once.
-        .select(*lines.columns, F.explode(F.array(reason)).alias("reason"))
-        .dropna(subset="reason")
-    )
+    fields = _with_fields(lines, max(len(spec.columns) for spec in specs))
+    # A filter on the reason cannot be pushed below a generator, where it would split each line many times.
+    return fields.select(*lines.columns, F.explode(F.array(reason)).alias("reason"))
 
 
 def _with_fields(lines: DataFrame, count: int) -> DataFrame:

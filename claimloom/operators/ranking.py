@@ -31,13 +31,13 @@ def total_order(rows: DataFrame, order: Sequence[Column | str], summed: Column |
     # Range bounds are sampled, so they have to be fixed before the rows are read a second time.
     ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     subtotals = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum(summed).alias("_sum"))
-    parts = sorted(subtotals.collect())
+    found = {part["_range"]: part for part in subtotals.collect()}
+    parts = [found.get(number, {"_rows": 0, "_sum": 0}) for number in range(max(found, default=0) + 1)]
     rows_before = list(accumulate((part["_rows"] for part in parts), initial=0))
     sum_before = list(accumulate((part["_sum"] for part in parts), initial=0))
-    range_no = F.array_position(F.lit([part["_range"] for part in parts]).cast("array<int>"), F.col("_range"))
 
     def offset(before: list) -> Column:
-        return F.element_at(F.lit(before), range_no.cast("int"))
+        return F.lit(before)[F.col("_range")]
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     numbered = ranges.withColumns(

@@ -22,7 +22,9 @@ def prior_auth_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def glp1_claims_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each member's first GLP-1 fill for diabetes against the coverage criteria."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return pharmacy.glp1_claims_criteria(tables.pharmacy_claims, tables.medical_claims, tables.lab_results, tables.formulary)
+    return pharmacy.glp1_claims_criteria(
+        tables.pharmacy_claims, tables.medical_claims, tables.lab_results, tables.formulary
+    )
 
 
 def step_therapy_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def load_rejects(
     return warehouse.replace_table("quarantine", loading.rejected_lines(staged_files))
 
 
+def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the sender of each delivery how many of its lines load, and what is wrong with the first that does not."""
+    return loading.delivery_receipts(PlanTables.from_folder(spark, data_dir).staged_files)
+
+
 def load_members(
     spark: SparkSession, data_dir: str, destination: str | None = None, namespace: str = "claimloom_deliveries"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.metrics import Metrics
 from claimloom.plans.periods import AS_OF
-from claimloom.search import answers, keyword, meaning, passages
+from claimloom.search import answers, hybrid, keyword, meaning, passages
 from claimloom.search.index import IndexStore, open_index
 from claimloom.sources.stage import Stage
 from claimloom.sources.storage import output_folder
@@ -48,6 +48,12 @@ def policy_search_by_meaning(spark: SparkSession, data_dir: str, index: str | No
     return meaning.search_by_meaning(open_index(spark, tables, index), tables.policy_questions, k)
 
 
+def policy_search_hybrid(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 5) -> DataFrame:
+    """Find the policy passages that rank best for every question by shared words and by meaning together."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return hybrid.hybrid_search(open_index(spark, tables, index), tables.policy_questions, k)
+
+
 def attach_policy_context(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 3) -> DataFrame:
     """Report pharmacy spend by drug class, with the policy passages that bear on each class."""
     tables = PlanTables.from_folder(spark, data_dir)

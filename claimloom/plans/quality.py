@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.dates import year_end
 from claimloom.plans.periods import FIRST_YEAR, MEASUREMENT_YEAR
-from claimloom.quality import adherence, cohorts, gaps, measures
+from claimloom.quality import adherence, cohorts, gaps, measures, publishing
+from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import PlanTables
+from claimloom.sources.warehouse import Warehouse
 
 
 def measure_eligibility(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = MEASUREMENT_YEAR
 ) -> DataFrame:
     """Give each member's age and continuous enrollment per year, the base of every denominator."""
-    return cohorts.measure_eligibility(PlanTables.from_folder(spark, data_dir).members, range(first_year, last_year + 1))
+    members = PlanTables.from_folder(spark, data_dir).members
+    return cohorts.measure_eligibility(members, range(first_year, last_year + 1))
 
 
 def code_set_cohort(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
@@ -118,3 +121,15 @@ def rolling_care_gaps(spark: SparkSession, data_dir: str, year: int = MEASUREMEN
 def statin_prescribing_gaps(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
     """Count each provider's cardiovascular patients without a statin, for outreach to prescribers."""
     return gaps.statin_prescribing_gaps(PlanTables.from_folder(spark, data_dir), year)
+
+
+def publish_quality_tables(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    namespace: str = "claimloom_quality",
+    year: int = MEASUREMENT_YEAR,
+) -> DataFrame:
+    """Run the measures once, store the scorecard, ratings, gaps and call lists as tables, and count their rows."""
+    warehouse = Warehouse(output_folder(spark, destination, "quality"), namespace)
+    return publishing.publish_quality_tables(warehouse, PlanTables.from_folder(spark, data_dir), year)

@@ -54,7 +54,9 @@ def cost_per_member_month(
 ) -> DataFrame:
     """Track each plan's cost of care per enrolled member and month."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return cost.cost_per_member_month(tables.members, tables.medical_claims, tables.pharmacy_claims, first_year, last_year)
+    return cost.cost_per_member_month(
+        tables.members, tables.medical_claims, tables.pharmacy_claims, first_year, last_year
+    )
 
 
 def cost_of_care_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,9 +112,9 @@ def statin_prescribing_gaps(tables: PlanTables, year: int) -> DataFrame:
 def outreach_priority(outcomes: DataFrame, members: DataFrame, k: int = 25) -> DataFrame:
     """For each primary care physician, the ``k`` members with the most open gaps."""
     panels = members.select("member_id", "pcp").distinct().join(open_gaps(outcomes), "member_id")
-    return top_per_group(panels, ["pcp"], [F.desc("open_gaps"), "member_id"], k).select(
-        "pcp", F.col("rank").alias("priority"), "member_id", "open_gaps", F.array_join("measures", ",").alias("measures")
-    )
+    call_lists = top_per_group(panels, ["pcp"], [F.desc("open_gaps"), "member_id"], k)
+    measures = F.array_join("measures", ",").alias("measures")
+    return call_lists.select("pcp", F.col("rank").alias("priority"), "member_id", "open_gaps", measures)
 
 
 def adherence_outreach(tables: PlanTables, year: int, from_percent: int = 60) -> DataFrame:

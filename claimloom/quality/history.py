@@ -118,8 +118,8 @@ class MemberHistory:
         for each in facts:
             index = F.min(F.when(fact == each, F.struct("first_fill_day", "pool", "covered_days")))
             fill_count = F.sum(F.when(fact == each, F.col("fill_count"))).alias("fill_count")
-            summary = F.struct(fill_count, index["pool"].alias("index_class"), index["covered_days"].alias("covered_days"))
-            summaries.append(summary.alias(each))
+            index_class, covered_days = index["pool"].alias("index_class"), index["covered_days"].alias("covered_days")
+            summaries.append(F.struct(fill_count, index_class, covered_days).alias(each))
         return coverage.groupBy(KEY).agg(*summaries)
 
     def _latest_date(self, rows: DataFrame, column: str, fact: str) -> DataFrame:

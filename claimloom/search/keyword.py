@@ -28,9 +28,8 @@ def search(index: SearchIndex, questions: DataFrame, k: int = 5) -> DataFrame:
     corpus_size, mean_length = index.lengths.agg(F.count("*"), F.avg("chunk_length")).first()
     df, tf = F.col("df"), F.col("tf")
     idf = F.log1p((corpus_size - df + 0.5) / (df + 0.5))
-    weighted_terms = materialize(
-        question_terms(questions).join(index.document_frequencies, "term").select("question_id", "scope", "term", idf.alias("idf"))
-    )
+    known_terms = join_parent(question_terms(questions), index.document_frequencies.select("term", "df"), "term")
+    weighted_terms = materialize(known_terms.select("question_id", "scope", "term", idf.alias("idf")))
     asked_for = join_parent(index.term_frequencies, weighted_terms.select("term").distinct(), "term", "left_semi")
     saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("chunk_length") / F.lit(mean_length)))
     # With a passage's terms brought together first, its scores for all questions are summed in place.

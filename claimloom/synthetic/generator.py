@@ -21,6 +21,9 @@ POPULATION_DATE = date(2025, 1, 1)
 FIRST_ACTIVITY_DATE = date(2023, 1, 1)
 ACTIVITY_DAYS = 1095
 
+# Keeps a lost task cheap to repeat, and its file at about a hundred megabytes.
+ROWS_PER_TASK = 4_000_000
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -81,10 +84,11 @@ class Generator:
 
         plan = self._slot("plan", len(vocabulary.PLAN_TYPES))
         plan_type = F.lit(list(vocabulary.PLAN_TYPES))[plan]
+        names = self._pick("given", vocabulary.GIVEN_NAMES), self._pick("family", vocabulary.FAMILY_NAMES)
         return self._table(
             self.sizes.members,
             member_id=self._member_id(F.col("id")),
-            name=F.concat_ws(" ", self._pick("given", vocabulary.GIVEN_NAMES), self._pick("family", vocabulary.FAMILY_NAMES)),
+            name=F.concat_ws(" ", *names),
             dob=days_ago("birth", 8000, 29200),
             gender=self._pick("gender", vocabulary.GENDER_SHARES),
             plan_id=_numbered("PLN", plan, len(vocabulary.PLAN_TYPES), min_digits=3),
@@ -140,7 +144,8 @@ class Generator:
         )
 
     def _table(self, size: int, **columns: Column) -> DataFrame:
-        rows = self.spark.range(0, size, numPartitions=self.partitions)
+        tasks = self.partitions or max(self.spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
+        rows = self.spark.range(0, size, numPartitions=tasks)
         return rows.select(*(value.alias(name) for name, value in columns.items()))
 
     def _draw(self, purpose: str, low: Column | int, high: Column | int) -> Column:

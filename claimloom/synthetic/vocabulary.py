@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 # Twelve and five have no common divisor, so cycling through both gives sixty different names.
-GIVEN_NAMES = ("Ansel", "Brisa", "Corwin", "Dalia", "Emeric", "Fenna", "Galen", "Hollis", "Isaura", "Joren", "Kestrel", "Liora")
+GIVEN_NAMES = tuple("Ansel Brisa Corwin Dalia Emeric Fenna Galen Hollis Isaura Joren Kestrel Liora".split())
 FAMILY_NAMES = ("Thistlewood", "Marrowby", "Quillfeather", "D'Orvane", "Velasquin")
 
 # Five by five doctors. The first fifteen also serve as primary care physicians.

@@ -14,7 +14,9 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Hundreds of short queries gain nothing from the optimizing compiler or from a large young heap.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn400m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -238,7 +238,8 @@ class _OddPlan:
 
     def delivery_field(self, kind) -> str:
         if isinstance(kind, VarcharType):
-            valid, invalid = [*TEXT_FIELDS, "𝔘" * kind.length, '"' + '""' * kind.length + '"'], ["x" * (kind.length + 1)]
+            valid = [*TEXT_FIELDS, "𝔘" * kind.length, '"' + '""' * kind.length + '"']
+            invalid = ["x" * (kind.length + 1)]
         else:
             valid, invalid = VALID_FIELDS[kind.typeName()], INVALID_FIELDS[kind.typeName()]
         (choices,) = self.rng.choices([valid, NULL_FIELDS, invalid, BROKEN_FIELDS], [85, 10, 4, 1])

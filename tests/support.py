@@ -67,7 +67,7 @@ def write_folder(folder: Path, **rows: Iterable[Mapping]) -> str:
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in TABLE_SPECS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
@@ -106,7 +106,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], orde
 def assert_matches_sql(result: DataFrame, folder: str, statement: str, ordered: bool = False) -> int:
     """Assert that a result has the names, types and rows of a SQL statement. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, tuples(expected), ordered)
     return actual.num_rows
 

@@ -15,7 +15,10 @@ FORMULARY = rows_of(
     ("Rare", "biologic", 5, False),
 )
 CODE_SETS = rows_of(
-    "set_name code is_prefix", ("physical_therapy", "PT", False), ("speech_therapy", "ST", False), ("equipment", "D", True)
+    "set_name code is_prefix",
+    ("physical_therapy", "PT", False),
+    ("speech_therapy", "ST", False),
+    ("equipment", "D", True),
 )
 
 
@@ -49,7 +52,10 @@ def test_therapy_needs_authorization_from_visit_13_and_is_over_the_limit_at_31(s
     tables = plan_tables(spark, medical_claims=claims, code_sets=CODE_SETS)
     visits = medical.therapy_visit_limits(tables.medical_claims, tables.code_sets).drop("member_id")
     expected = [("physical_therapy", day, n, n >= 13, n == 31) for n, day in enumerate(days[:31], start=1)]
-    fresh_starts = [("physical_therapy", date(2026, 1, 1), 1, False, False), ("speech_therapy", days[20], 1, False, False)]
+    fresh_starts = [
+        ("physical_therapy", date(2026, 1, 1), 1, False, False),
+        ("speech_therapy", days[20], 1, False, False),
+    ]
     assert_rows(visits, expected + fresh_starts)
 
 

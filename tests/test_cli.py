@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimloom.cli import COMMANDS, main
+from tests.support import tuples
 
 
 def run(command: str, *more) -> None:
@@ -14,8 +15,8 @@ def test_generate_export_load_and_query(spark, tmp_path, capsys):
     run("generate --members 100 --single-file --destination", tmp_path / "made")
     run("load --namespace test_cli --csv-dir", tmp_path / "made/export", "--destination", tmp_path / "plan")
     run("table_row_counts --data-dir", tmp_path / "plan", "--output", tmp_path / "counts")
-    counts = pq.read_table(tmp_path / "counts").to_pydict()
-    assert dict(zip(*counts.values())) == {"MEMBERS": 100, "MEDICAL_CLAIMS": 800, "PHARMACY_CLAIMS": 350, "PROVIDERS": 20}
+    counts = dict(tuples(pq.read_table(tmp_path / "counts")))
+    assert counts == {"MEMBERS": 100, "MEDICAL_CLAIMS": 800, "PHARMACY_CLAIMS": 350, "PROVIDERS": 20}
 
     capsys.readouterr()
     request = "--measures claim_count --by status --where plan_type=HMO|PPO dob=1900-01-01.. --order-by=-claim_count"
@@ -46,6 +47,14 @@ def test_an_unknown_measure_is_a_usage_error(spark, odd_folder, capsys):
     assert "no measure called 'profit'" in capsys.readouterr().err
 
 
+def test_fields_and_verified_queries_are_listed_and_run(spark, odd_folder, capsys):
+    run("fields")
+    assert "Which drug classes cost the most?" in capsys.readouterr().out
+    run("verified --name monthly_pharmacy_trend --as-of 2027-06-01 --data-dir", odd_folder)
+    shown = capsys.readouterr().out
+    assert "2026-12-01" in shown and "2026-01-01" not in shown
+
+
 def test_every_command_has_help(capsys):
     for command in ["", *COMMANDS]:
         with pytest.raises(SystemExit) as finished:

@@ -1,11 +1,13 @@
 """Every job against its SQL definition, and the shape of the plans that the jobs run."""
 
 import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from claimloom.plans import JOBS, jobs_with_sql, sql_definition
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import LARGE_SCALE_SETTINGS, assert_matches_sql, sample_folder, settings
 
 ORDERED = {
     "top_conditions_by_cost",
@@ -18,12 +20,13 @@ ORDERED = {
 
 # The jobs that choose their joins or windows by the size and the skew of their input.
 ADAPTIVE = """
-    attach_policy_context build_policy_index claims_outside_enrollment days_covered diabetes_members_top_pharmacy_spend
-    duplicate_billing formulary_exceptions gap_closure_by_cohort glp1_claims_criteria glp1_continuation_check
-    hmo_referral_audit lookback_evidence mail_order_audit member_claim_view metric_across_relationships
-    metric_multi_fact metric_parent_by_child out_of_pocket_accumulator policy_search preventive_frequency_audit
-    prior_auth_flags provider_avg_cost_by_specialty_in_network provider_claim_view provider_efficiency
-    provider_identity_clusters step_therapy_audit top_conditions_by_cost upsert_claim_deliveries
+    attach_policy_context build_policy_index claims_outside_enrollment cost_of_care_cube cost_per_member_month
+    days_covered diabetes_members_top_pharmacy_spend duplicate_billing formulary_exceptions gap_closure_by_cohort
+    glp1_claims_criteria glp1_continuation_check hmo_referral_audit lookback_evidence mail_order_audit member_360
+    member_claim_view metric_across_relationships metric_multi_fact metric_parent_by_child out_of_pocket_accumulator
+    policy_search preventive_frequency_audit prior_auth_flags provider_avg_cost_by_specialty_in_network
+    provider_claim_view provider_efficiency provider_identity_clusters step_therapy_audit top_conditions_by_cost
+    upsert_claim_deliveries
 """.split()
 
 # The jobs that write, iterate, stream or read a figure early, where an empty table could trip them up.
@@ -33,7 +36,7 @@ EAGER = """
     member_cost_risk member_segments outreach_response_score policy_search_by_meaning provider_efficiency
     provider_flow_rank provider_identity_clusters publish_claims_by_month setup_and_load_tables spend_concentration
     stage_file_inventory stream_er_admissions stream_hba1c_control stream_pharmacy_file_load stream_policy_index
-    stream_preventive_gaps upsert_claim_deliveries
+    stream_preventive_gaps upsert_claim_deliveries outreach_contact_plan policy_search_hybrid stream_claim_dedup
 """.split()
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -46,27 +49,62 @@ def check(spark, name: str, folder: str) -> int:
     return rows
 
 
-@pytest.mark.parametrize("name", jobs_with_sql())
-def test_job_matches_sql_on_sample(spark, name):
-    check(spark, name, sample_folder("sf0.001"))
+def run_selected(request, run: Callable[[str], object]) -> dict[str, Future]:
+    """Run a test class's selected jobs a few at a time, as planning one small job keeps only one core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", jobs_with_sql())
-def test_job_matches_sql_on_odd_rows(spark, odd_folder, name):
-    assert check(spark, name, odd_folder) > 0
+@pytest.fixture(scope="class")
+def on_sample(request, spark):
+    return run_selected(request, lambda name: check(spark, name, sample_folder("sf0.001")))
 
 
-@pytest.mark.parametrize("name", ADAPTIVE)
-def test_job_matches_sql_on_the_routes_for_large_tables(spark, large_scale, odd_folder, name):
-    check(spark, name, odd_folder)
+@pytest.fixture(scope="class")
+def on_odd_rows(request, spark, odd_folder):
+    return run_selected(request, lambda name: check(spark, name, odd_folder))
 
 
-@pytest.mark.parametrize("name", EAGER)
-def test_job_runs_on_empty_tables(spark, empty_folder, name):
-    if name in jobs_with_sql():
-        check(spark, name, empty_folder)
-    else:
-        assert all(row.row_count == 0 for row in JOBS[name](spark, empty_folder).collect())
+@pytest.fixture(scope="class")
+def on_large_routes(request, spark, odd_folder):
+    with settings(spark, LARGE_SCALE_SETTINGS):
+        return run_selected(request, lambda name: check(spark, name, odd_folder))
+
+
+@pytest.fixture(scope="class")
+def on_empty_tables(request, spark, empty_folder):
+    def run(name: str) -> None:
+        if name in jobs_with_sql():
+            check(spark, name, empty_folder)
+        else:
+            assert all(row.row_count == 0 for row in JOBS[name](spark, empty_folder).collect())
+
+    return run_selected(request, run)
+
+
+class TestSample:
+    @pytest.mark.parametrize("name", jobs_with_sql())
+    def test_job_matches_sql(self, on_sample, name):
+        on_sample[name].result()
+
+
+class TestOddRows:
+    @pytest.mark.parametrize("name", jobs_with_sql())
+    def test_job_matches_sql(self, on_odd_rows, name):
+        assert on_odd_rows[name].result() > 0
+
+
+class TestRoutesForLargeTables:
+    @pytest.mark.parametrize("name", ADAPTIVE)
+    def test_job_matches_sql(self, on_large_routes, name):
+        on_large_routes[name].result()
+
+
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", EAGER)
+    def test_job_runs(self, on_empty_tables, name):
+        on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize(

@@ -80,7 +80,7 @@ def test_deliveries_can_be_applied_twice_in_any_order_and_in_separate_runs(spark
     assert stored.rejects().count() == rejected.num_rows > 0
 
 
-def test_publishing_twice_stores_every_row_once_and_reads_only_recent_months(spark, odd_rows, odd_folder, tmp_path, capsys):
+def test_publishing_twice_stores_each_row_once_and_skips_old_months(spark, odd_rows, odd_folder, tmp_path, capsys):
     for _ in range(2):
         totals = loading.publish_claims_by_month(spark, odd_folder, str(tmp_path), "test_publish")
     assert spark.table("test_publish.medical_claims_by_month").count() == len(odd_rows["medical_claims"])
@@ -89,7 +89,7 @@ def test_publishing_twice_stores_every_row_once_and_reads_only_recent_months(spa
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_an_export_is_standard_csv_and_holds_nothing_of_an_earlier_one(spark, odd_rows, odd_folder, folder, single_file):
+def test_an_export_is_standard_csv_with_nothing_of_an_earlier_one(spark, odd_rows, odd_folder, folder, single_file):
     loading.export_tables_csv(spark, sample_folder("sf0.001"), folder.path, not single_file)
     summary = loading.export_tables_csv(spark, odd_folder, folder.path, single_file)
     expected = []

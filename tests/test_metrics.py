@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from claimloom import PlanTables
 from claimloom.metrics import (
     HEALTH_PLAN,
     AmbiguousNameError,
@@ -19,7 +20,10 @@ from claimloom.metrics import (
     UnknownNameError,
     load_model,
 )
-from tests.support import assert_rows, plan_tables, rows_of
+from claimloom.metrics.model_file import model_from_dict
+from claimloom.plans import JOBS
+from claimloom.plans.periods import AS_OF
+from tests.support import assert_rows, plan_tables, rows_of, tuples
 
 MODEL_FILE = {
     "tables": [
@@ -30,8 +34,14 @@ MODEL_FILE = {
             "dimensions": [{"name": "kind", "expr": "LOWER(PLAN_TYPE)", "synonyms": ["Plan Kind"]}],
         },
         {
-            "name": "medical_claims",
+            "name": "bills",
+            "base_table": {"database": "SHOP", "schema": "PLAN", "table": "MEDICAL_CLAIMS"},
             "primary_key": {"columns": ["claim_id"]},
+            "dimensions": [
+                {"name": "claim_id", "sample_values": ["C1"]},
+                {"name": "claim_status", "sample_values": ["Denied"]},
+                {"name": "service_date", "data_type": "DATE"},
+            ],
             "measures": [
                 {"name": "bills", "expr": "COUNT(DISTINCT CLAIM_ID)", "agg": "COUNT_DISTINCT"},
                 {"name": "outlay", "expr": "SUM(PAID_AMT)", "agg": "SUM"},
@@ -41,11 +51,21 @@ MODEL_FILE = {
     "relationships": [
         {
             "left_table": "members",
-            "right_table": "medical_claims",
+            "right_table": "bills",
             "relationship_columns": [{"left_column": "member_id", "right_column": "member_id"}],
             "relationship_type": "ONE_TO_MANY",
         }
     ],
+    "verified_queries": [
+        {
+            "name": "recent_bills",
+            "question": "Which bills are recent?",
+            "sql": """
+                SELECT b.claim_id, 'shop.plan.medical_claims' AS origin FROM Shop.Plan.MEDICAL_CLAIMS b
+                WHERE b.service_date >= DATEADD(YEAR, -1, CURRENT_DATE()) ORDER BY 1 DESC
+            """,
+        }
+    ],
 }
 
 
@@ -55,7 +75,9 @@ def metrics(spark) -> Metrics:
         spark,
         members=rows_of("member_id name plan_type", ("M1", "Ann", "HMO"), ("M1", "Ann", "HMO"), ("M2", "Bo", None)),
         providers=rows_of(
-            "provider_id name specialty avg_cost_per_visit", ("P1", "Dr. A", "Eyes", "100"), ("P2", "Dr. B", "Eyes", "300")
+            "provider_id name specialty avg_cost_per_visit",
+            ("P1", "Dr. A", "Eyes", "100"),
+            ("P2", "Dr. B", "Eyes", "300"),
         ),
         medical_claims=rows_of(
             "claim_id member_id provider_id service_date claim_status paid_amt",
@@ -83,7 +105,8 @@ def test_a_parent_measure_is_not_weighted_by_its_children(metrics):
 
 
 def test_a_filter_on_claims_narrows_the_members_but_keeps_their_groups(metrics):
-    result = metrics.query(["member_count", "avg_paid_per_claim"], ["plan_type"], {"claim_status": ["Pending", "Denied"]})
+    unapproved = {"claim_status": ["Pending", "Denied"]}
+    result = metrics.query(["member_count", "avg_paid_per_claim"], ["plan_type"], unapproved)
     assert_rows(result, [("HMO", 1, 25.0), (None, 0, None)])
 
 
@@ -158,3 +181,23 @@ def test_a_model_can_be_read_from_a_file(metrics, tmp_path, suffix):
     (tmp_path / f"model.{suffix}").write_text(dump(MODEL_FILE))
     from_file = Metrics(metrics.tables, load_model(tmp_path / f"model.{suffix}"))
     assert_rows(from_file.query(["bills", "outlay"], by=["plan kind"]), [("hmo", 3, 150), (None, 0, None)])
+
+
+def test_a_model_file_says_which_dimensions_are_categories_and_dates():
+    bills = model_from_dict(MODEL_FILE).table("bills")
+    assert [each.name for each in bills.dimensions if each.is_category] == ["claim_status"]
+    assert bills.dated_by == "service_date"
+
+
+def test_the_verified_sql_of_a_model_file_runs_as_it_is_written(metrics):
+    from_file = Metrics(metrics.tables, model_from_dict(MODEL_FILE), as_of=date(2026, 4, 1))
+    expected = [("C4", "shop.plan.medical_claims"), ("C3", "shop.plan.medical_claims")]
+    assert_rows(from_file.verified("which bills are recent?"), expected, ordered=True)
+    with pytest.raises(UnknownNameError):
+        from_file.verified("top_conditions_by_cost")
+
+
+@pytest.mark.parametrize("name", [query.name for query in HEALTH_PLAN.verified_queries])
+def test_a_built_in_verified_query_is_the_job_of_its_name(spark, odd_folder, name):
+    verified = Metrics(PlanTables.from_folder(spark, odd_folder), as_of=AS_OF).verified(name)
+    assert_rows(verified, tuples(JOBS[name](spark, odd_folder)), ordered=True)

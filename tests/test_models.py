@@ -1,14 +1,16 @@
 """The models: accuracy on the period that they did not learn from, and that nothing of it leaks in."""
 
+from datetime import date
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from claimloom.ml.outreach import CHANNELS, contact_plan
 from claimloom.ml.segments import USE_COLUMNS, member_segments
 from claimloom.plans import models
-from tests.support import in_order, run_sql, sample_folder, tuples, write_folder
+from tests.support import in_order, plan_tables, rows_of, run_sql, sample_folder, tuples, write_folder
 
 DENIALS = """
     SELECT claim_id, bool_or(claim_status = 'Denied') FILTER (claim_status IN ('Approved', 'Denied')) AS outcome
@@ -91,6 +93,27 @@ def test_later_responses_do_not_change_a_response_score(spark, odd_rows, odd_fol
     assert in_order(tuples(scores)) == in_order(tuples(models.outreach_response_score(spark, changed)))
 
 
+def test_the_contact_plan_picks_the_channel_that_people_of_that_age_answer(spark):
+    liked = {"1995-01-01": "text message", "1950-01-01": "letter"}
+    members = [{"member_id": f"{dob}/{number}", "dob": dob} for dob in liked for number in range(60)]
+    contacts = rows_of(
+        "contact_id member_id contact_date channel responded",
+        *(
+            (number, member["member_id"], "2025-06-01", channel, channel == liked[member["dob"]])
+            for number, (member, channel) in enumerate(product(members, CHANNELS))
+        ),
+    )
+    young, old = members[0]["member_id"], members[-1]["member_id"]
+    open_gaps = [(young, "statin_use", 2), (young, "breast_screening", 2), (old, "statin_use", 1), ("unknown", "x", 1)]
+    gaps = spark.createDataFrame(open_gaps, "member_id string, measure string, open_gaps int")
+    tables = plan_tables(spark, members=members, outreach_contacts=contacts)
+    plan = contact_plan(gaps, tables.outreach_contacts, tables.members, tables.medical_claims, date(2026, 1, 1))
+    rows = {row.member_id: row for row in plan.collect()}
+    assert rows.keys() == {young, old, "unknown"}
+    assert (rows[young].channel, rows[old].channel, rows[old].topic) == ("text message", "letter", "statin_use")
+    assert rows[young].expected_gaps_reached == 2 * rows[young].score > 1
+
+
 def test_segments_are_compact_and_members_are_nearest_to_their_own(spark):
     rows = models.member_segments(spark, sample_folder("sf0.01")).toPandas()
     logs = np.log1p(rows[list(USE_COLUMNS)].astype(float))

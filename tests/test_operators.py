@@ -50,6 +50,13 @@ def test_colocate_never_brings_a_hot_key_into_one_partition(large_scale, facts):
     assert partitions.select("partition").distinct().count() == 8
 
 
+def test_colocate_adds_columns_to_the_key_until_no_group_is_hot(spark, large_scale):
+    rows = spark.range(0, 600, numPartitions=8).selectExpr("'hot' AS key", "id % 100 AS day", "id AS item")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = tuples(colocate(rows, "key", "day", "item").select("day", F.spark_partition_id()))
+    assert len(set(placed)) == 100 and len({partition for _, partition in placed}) == 8
+
+
 def test_total_order_carries_positions_and_sums_across_ranges(spark):
     rng = random.Random(1)
     rows = [(rng.choice([0, 0, rng.randrange(-50, 50)]), f"id{n}") for n in range(500)]

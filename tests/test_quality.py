@@ -72,9 +72,15 @@ def test_colorectal_screening_age_lookback_exclusion_and_snapshot(spark):
     services += [("excluded", "2001-01-01", "C18.2"), ("in time", "2026-01-01", "C18.2")]
     tables = plan_tables(
         spark,
-        members=[*map(member, ["in time", "too long ago", "excluded"]), member("45", "1980-12-31"), member("44", "1981-01-01")],
+        members=[
+            *map(member, ["in time", "too long ago", "excluded"]),
+            member("45", "1980-12-31"),
+            member("44", "1981-01-01"),
+        ],
         medical_claims=rows_of("member_id service_date procedure_code", *services),
-        code_sets=rows_of("set_name code is_prefix", ("colonoscopy", "COL", False), ("colorectal_exclusion", "C18", True)),
+        code_sets=rows_of(
+            "set_name code is_prefix", ("colonoscopy", "COL", False), ("colorectal_exclusion", "C18", True)
+        ),
     )
     for as_of, screened in ((None, True), (date(2025, 9, 30), False)):
         result = measures.measure_members(tables, measures.COLORECTAL_SCREENING, 2025, as_of)
@@ -84,13 +90,16 @@ def test_colorectal_screening_age_lookback_exclusion_and_snapshot(spark):
 
 def test_only_the_latest_hba1c_counts_and_nine_is_not_poor(spark):
     results = [(1, "better", "2025-03-01", "9.5"), (2, "better", "2025-03-01", "9.0")]
-    results += [(4, "worse", "2025-01-01", "6.0"), (3, "worse", "2025-12-31", "9.1"), (5, "untested", "2024-12-31", "12")]
+    results += [(4, "worse", "2025-01-01", "6.0"), (3, "worse", "2025-12-31", "9.1")]
+    results += [(5, "untested", "2024-12-31", "12")]
     people = ["better", "worse", "untested"]
     tables = plan_tables(
         spark,
         members=list(map(member, people)),
         medical_claims=rows_of("member_id service_date icd10_code", *((name, "2020-01-01", "E11") for name in people)),
-        lab_results=rows_of("result_id member_id result_date result_value test_name", *((*row, "HbA1c") for row in results)),
+        lab_results=rows_of(
+            "result_id member_id result_date result_value test_name", *((*row, "HbA1c") for row in results)
+        ),
         code_sets=rows_of("set_name code is_prefix", ("diabetes", "E11", True)),
     )
     result = measures.measure_members(tables, measures.HBA1C_POOR_CONTROL, 2025)

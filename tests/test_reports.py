@@ -39,7 +39,12 @@ def test_without_a_date_the_trend_counts_back_from_today(spark):
 
 
 def test_a_one_day_gap_in_coverage_is_found_but_touching_spans_leave_none(spark):
-    spans = [("2025-01-01", "2025-03-31"), ("2025-02-01", "2025-02-10"), ("2025-04-01", "2025-06-29"), ("2025-07-01", None)]
+    spans = [
+        ("2025-01-01", "2025-03-31"),
+        ("2025-02-01", "2025-02-10"),
+        ("2025-04-01", "2025-06-29"),
+        ("2025-07-01", None),
+    ]
     tables = plan_tables(
         spark,
         members=rows_of("member_id enrollment_start enrollment_end", *(("M", *span) for span in spans)),

@@ -1,7 +1,9 @@
 """Passages, the stored index, search by meaning and question answering. The policy texts are made up."""
 
+import json
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -9,6 +11,7 @@ from claimloom.metrics import Metrics
 from claimloom.plans import policies, sql_definition
 from claimloom.search import meaning
 from claimloom.search.answers import answer_questions
+from claimloom.search.hybrid import fuse_rankings, hybrid_search
 from claimloom.search.index import IndexStore
 from claimloom.search.keyword import search
 from claimloom.search.passages import split_passages
@@ -83,7 +86,8 @@ def test_meaning_finds_passages_that_share_no_word_with_the_question(spark, topi
 
 def test_meaning_finds_the_sections_named_in_the_sample_questions(spark):
     folder = sample_folder("sf0.01")
-    titles = {title.lower() for (title,) in tuples(run_sql(folder, f"SELECT title FROM ({sql_definition('policy_chunks')})")) if title}
+    passages = tuples(run_sql(folder, sql_definition("policy_chunks")))
+    titles = {title.lower() for _, _, title, _ in passages if title}
     asked = dict(tuples(run_sql(folder, "SELECT question_id, lower(text) FROM policy_questions")))
     hits = [
         any(title in f"{row.title} {row.text}".lower() for title in named)
@@ -98,7 +102,9 @@ def test_questions_are_routed_to_measures_policies_or_both(spark, topic_index):
         spark,
         members=rows_of("member_id chronic_condition", ("M1", "Heart Disease"), ("M2", "COPD")),
         medical_claims=rows_of("claim_id member_id paid_amt", ("C1", "M1", "1200"), ("C2", "M2", "30")),
-        pharmacy_claims=rows_of("rx_id member_id drug_class paid_amt", ("R1", "M1", "Lung", "5"), ("R2", "M2", None, "2")),
+        pharmacy_claims=rows_of(
+            "rx_id member_id drug_class paid_amt", ("R1", "M1", "Lung", "5"), ("R2", "M2", None, "2")
+        ),
         measure_terms=rows_of("term measure_name", ("Throughput ", "claim_count"), ("throughput", "rx_count")),
     )
     asked = questions(
@@ -128,6 +134,58 @@ def test_questions_are_routed_to_measures_policies_or_both(spark, topic_index):
     assert said[5][0] == "total_pharmacy_spend = 7.00" and "refill" in said[5][1]
 
 
+def test_a_question_combines_its_values_year_and_breakdown(spark, any_scale, topic_index):
+    tables = plan_tables(
+        spark,
+        members=rows_of(
+            "member_id plan_type chronic_condition", ("M1", "HMO", "Diabetes"), ("M2", "PPO", None), ("M3", "EPO", None)
+        ),
+        medical_claims=rows_of(
+            "claim_id member_id service_date service_type claim_status paid_amt",
+            ("C1", "M1", "2025-03-01", "ER", "Approved", "100"),
+            ("C2", "M1", "2025-04-01", "Inpatient", "Approved", "200"),
+            ("C3", "M1", "2024-12-31", "ER", "Denied", "400"),
+            ("C4", "M2", "2025-03-01", "ER", "Approved", "800"),
+            ("C5", "M3", None, "ER", "Denied", "1"),
+        ),
+        pharmacy_claims=rows_of(
+            "rx_id member_id drug_class paid_amt", ("R1", "M1", "Lung", "5"), ("R2", "M2", "Diabetes", "2")
+        ),
+    )
+    asked = questions(
+        spark,
+        "Medical spend for HMO in 2025 by setting",
+        "Medical spend for hmo or ppo",
+        "Pharmacy spend on diabetes",
+        "WHICH chronic conditions cost most",
+    )
+    rows = answer_questions(asked, Metrics(tables), topic_index).orderBy("question_id", "evidence_no").collect()
+    said = [[row.answer for row in rows if row.question_id == number] for number in range(4)]
+    narrowed = "total_paid_amount where plan_type is HMO and service_date:year is 2025-01-01 and service_type is"
+    overall = "total_paid_amount = 1,501.00"
+    assert said[0] == [f"{narrowed} Inpatient = 200.00", f"{narrowed} ER = 100.00", overall]
+    by_type = "total_paid_amount where plan_type is"
+    assert said[1] == [f"{by_type} PPO = 800.00", f"{by_type} HMO = 700.00", overall]
+    assert said[2][0] == "total_pharmacy_spend where drug_class is Diabetes = 2.00"
+    assert [list(json.loads(row).values()) for row in said[3]] == [[None, 800, 1, 1], ["Diabetes", 300, 2, 1]]
+    assert {row.citation for row in rows if row.question_id == 3} == {"verified query top_conditions_by_cost"}
+
+
+def test_hybrid_search_puts_first_what_both_searches_find_and_falls_back_on_meaning(spark, topic_index):
+    asked = rows_of("question_id text category", (0, "pills", None), (1, "pills", "new"))
+    found = hybrid_search(topic_index, frame(spark, "policy_questions", asked), concepts=4).collect()
+    assert Counter((row.question_id, row.text.split()[3]) for row in found) == {(0, "pills"): 5, (1, "tablets"): 5}
+
+
+def test_rankings_are_fused_by_reciprocal_rank(spark):
+    def ranking(*doc_ids: int):
+        rows = [(1, doc_id, 1, rank) for rank, doc_id in enumerate(doc_ids, start=1)]
+        return spark.createDataFrame(rows, "question_id long, doc_id long, chunk_id int, rank int")
+
+    fused = fuse_rankings(ranking(7, 8), ranking(9, 8))
+    assert_rows(fused, [(1, 7, 1, 1 / 61), (1, 8, 1, 2 / 62), (1, 9, 1, 1 / 61)])
+
+
 def test_every_answer_is_a_line_of_the_passage_that_it_cites(spark, odd_rows, odd_folder):
     passages = {row[:2]: row[3] for row in tuples(run_sql(odd_folder, sql_definition("policy_chunks")))}
     answers = policies.answer_questions_in_batch(spark, odd_folder).collect()

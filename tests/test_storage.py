@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.sources.keyed_table import KeyedTable
@@ -46,6 +47,21 @@ def test_a_stage_holds_exactly_the_given_bytes(spark, tmp_path):
     assert_rows(Stage.current(root).inventory(), expected)
 
 
+def test_a_stage_keeps_the_files_it_has_and_files_others_in_subfolders(spark, folder):
+    stage = Stage(folder)
+    stage.add(spark.createDataFrame([("1.csv", "first"), ("members/2.csv", "inner")], FILES))
+    stage.add(spark.createDataFrame([("1.csv", "second")], FILES))
+    assert_rows(stage.texts(), [("1.csv", "first")])
+    assert_rows((stage / "members").texts(), [("2.csv", "inner")])
+
+
+def test_many_small_files_share_few_tasks(spark, folder):
+    stage = Stage(folder)
+    stage.add(spark.range(1000).selectExpr("id || '.txt' AS file_name", "'text' AS text"))
+    tasks = tuples(stage.texts().select(F.spark_partition_id()))
+    assert len(tasks) == 1000 and len(set(tasks)) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_file_name_cannot_lead_out_of_the_stage(spark, folder):
     with pytest.raises(PythonException, match="cannot be the name"):
         Stage(folder).add(spark.createDataFrame([("../escape.csv", "x")], FILES))

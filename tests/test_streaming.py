@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from claimloom.sources.storage import Folder
 from claimloom.streaming import base
 from claimloom.streaming.claims import MonthlyMedicalCost
 from claimloom.streaming.files import DeliveryLoad
-from tests.support import arrow_table, assert_matches_sql
+from tests.support import arrow_table, assert_matches_sql, tuples
 
 FEEDS = {
     "stream_claim_dedup": "medical_claims",
@@ -75,7 +76,7 @@ def test_a_batch_that_fails_is_run_again(spark, odd_rows, odd_folder, tmp_path,
     assert_matches_sql(result, odd_folder, sql_definition("stream_monthly_medical_cost"))
 
 
-def test_a_running_job_takes_up_new_files_and_leaves_the_session_as_it_was(spark, odd_rows, odd_folder, tmp_path, folder):
+def test_a_running_job_takes_up_new_files_and_changes_no_setting(spark, odd_rows, odd_folder, tmp_path, folder):
     before, lots = spark.conf.getAll, arrivals(tmp_path / "data", odd_rows, "medical_claims", lots=2)
     next(lots)
     job = MonthlyMedicalCost(folder)
@@ -90,6 +91,12 @@ def test_a_running_job_takes_up_new_files_and_leaves_the_session_as_it_was(spark
     assert spark.conf.getAll == before
 
 
+def test_copies_of_one_row_are_thinned_out_before_any_shuffle(spark):
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS value", "'same' AS text")
+    thinned = Counter(value for value, _ in tuples(base.thin_copies(rows)))
+    assert thinned.pop(None) == 3 and thinned == Counter(number for number in range(9000) if number % 3)
+
+
 def test_a_streamed_load_quarantines_what_a_batch_load_rejects(spark, odd_folder, tmp_path):
     JOBS["stream_pharmacy_file_load"](spark, odd_folder, str(tmp_path))
     rejects = DeliveryLoad(Folder(spark, str(tmp_path)), PHARMACY_CLAIMS).rejects().drop("file_name")
