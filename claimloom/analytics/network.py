@@ -69,19 +69,20 @@ def provider_flow_rank(providers: DataFrame, claims: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("units"))
     )
     crowded = steps.where("crowded")
-    crowds = None if crowded.isEmpty() else _crowds(crowded, visits)
+    crowds = None if crowded.isEmpty() else _crowds(crowded, seen, listed)
     return pagerank(listed.toDF("node"), edges, crowds).withColumnRenamed("node", "provider_id")
 
 
-def _crowds(steps: DataFrame, visits: DataFrame) -> DataFrame:
-    """One row for each provider on either day of each step."""
+def _crowds(steps: DataFrame, seen: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row for each ``listed`` provider who was ``seen`` on either day of each step."""
     days = steps.select(
         "member_id",
         F.concat_ws(" ", "service_date", "member_id").alias("crowd"),
         F.posexplode(F.array("service_date", "next_date")).alias("side", "service_date"),
     )
+    on_those_days = join_parent(seen, days, ["member_id", "service_date"])
     return (
-        join_parent(visits, days, ["member_id", "service_date"])
+        join_parent(on_those_days, listed, "provider_id", "left_semi", keys_of=seen)
         .groupBy("crowd", F.col("provider_id").alias("node"))
         .agg(F.bool_or(F.col("side") == 0).alias("sends"), F.bool_or(F.col("side") == 1).alias("receives"))
     )

@@ -7,7 +7,7 @@ from claimloom.benefits.medical import claim_copays, emergency_events
 from claimloom.benefits.pharmacy import rx_cost_share
 from claimloom.benefits.schedule import STANDARD_MEDICAL, STANDARD_PHARMACY, MedicalSchedule, PharmacySchedule
 from claimloom.functions.claims import known
-from claimloom.functions.money import cents, dollars
+from claimloom.functions.money import cents, dollars, total
 from claimloom.operators.skew import colocate
 from claimloom.sources.tables import PlanTables
 
@@ -47,8 +47,7 @@ def daily_cost_shares(
 def apply_yearly_maximum(shares: DataFrame, maximum: int, payer: str = "member_id") -> DataFrame:
     """Split each day's share into what the payer owes and what the plan absorbs past the year's maximum.
 
-    ``shares`` has one row per payer and ``share_date``, so a window holds at most 366 rows. The payer is
-    a member, or a family if the shares have been summed by a family key.
+    ``shares`` has one row per payer and ``share_date``, so a window holds at most 366 rows.
     """
     share, running, cap = F.col("cents"), F.col("running"), F.lit(maximum * 100)
     in_year = Window.partitionBy(payer, F.year("share_date")).orderBy("share_date")
@@ -66,3 +65,16 @@ def apply_yearly_maximum(shares: DataFrame, maximum: int, payer: str = "member_i
             dollars(share - pays).alias("plan_absorbs"),
         )
     )
+
+
+def apply_family_maximum(
+    shares: DataFrame, families: DataFrame, schedule: MedicalSchedule = STANDARD_MEDICAL
+) -> DataFrame:
+    """What each family pays per day once both its members' own maximums and the family's apply.
+
+    ``families`` has one (member_id, family_id) for each member to include. A family's ``day_share`` is what
+    its members still owe that day under their own maximums.
+    """
+    owed = apply_yearly_maximum(shares, schedule.out_of_pocket_maximum).join(families, "member_id")
+    by_family = owed.groupBy("family_id", "share_date").agg(total("member_pays").alias("day_share"))
+    return apply_yearly_maximum(by_family, schedule.family_out_of_pocket_maximum, payer="family_id")

@@ -82,6 +82,7 @@ class MedicalSchedule:
     therapy_visit_limit: int = 30
     equipment_authorization_above: int = 500
     out_of_pocket_maximum: int = 4_000
+    family_out_of_pocket_maximum: int = 8_000
     preventive_services: tuple[PreventiveService, ...] = (
         PreventiveService("wellness_visit"),
         PreventiveService("colonoscopy", every_years=10, min_age=45, max_age=75),

@@ -1,5 +1,6 @@
 """Merging new and corrected rows from deliveries into a stored table."""
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.storage import Folder
 from claimloom.sources.tables import ACCEPTED, REJECTED
 
+# Marks the folder of a run whose merge is complete.
+_APPLIED = "_APPLIED"
+
 
 class DeliveredTable:
     """A plan table that deliveries correct by id.
@@ -30,13 +34,22 @@ class DeliveredTable:
         if not self.table.exists():
             self.table.create(rows)
 
+    def pending(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries, going by ``file_name``, that no finished run has applied yet."""
+        finished = [f"{self.runs.path}/{posixpath.dirname(marker)}" for marker in self.runs.find(f"*/{_APPLIED}")]
+        if not finished:
+            return deliveries
+        applied = self.runs.spark.read.schema("file_name string").parquet(*finished, recursiveFileLookup=True)
+        return deliveries.join(applied.distinct(), "file_name", "left_anti")
+
     def apply(self, lines: DataFrame) -> None:
-        """Check the (file_name, line_no, line) of some deliveries, quarantine the bad and merge the good."""
+        """Check the (file_name, line_no, line) of whole deliveries, quarantine the bad and merge the good."""
         run = self.runs / uuid.uuid4().hex
         checked = check_lines(lines, self.spec)
         checked.write.partitionBy("outcome").parquet(run.path)
         written = run.spark.read.schema(checked.schema).parquet(run.path)
         self.table.merge(written.where(F.col("outcome") == ACCEPTED))
+        run.touch(_APPLIED)
 
     def rows(self) -> DataFrame:
         """The current rows, with the ``source_file_id`` of those that a delivery wrote."""

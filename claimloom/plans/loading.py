@@ -81,12 +81,12 @@ def load_providers(
 def upsert_claim_deliveries(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Merge delivered claims into a stored copy of the claims table, and return that table.
 
-    The copy is made on the first run for a destination. Later runs write only what was delivered.
+    The copy is made on the first run for a destination. Later runs check and write only the new deliveries.
     """
     tables = PlanTables.from_folder(spark, data_dir)
     stored = DeliveredTable(output_folder(spark, destination, "upsert"), MEDICAL_CLAIMS)
     stored.start_from(tables.medical_claims)
-    stored.apply(numbered_lines(loading.deliveries_for(tables.staged_files, MEDICAL_CLAIMS)))
+    stored.apply(numbered_lines(stored.pending(loading.deliveries_for(tables.staged_files, MEDICAL_CLAIMS))))
     return stored.rows()
 
 

@@ -92,3 +92,12 @@ def test_an_approval_that_starts_on_a_leap_day_runs_out_on_27_february(spark):
     periods = authorizations.prior_auth_renewals(tables.pharmacy_claims, tables.formulary)
     expected = [(0, date(2025, 2, 27), 2), (1, date(2026, 2, 27), 1), (3, date(2028, 2, 28), 1)]
     assert_rows(periods.select("renewal_no", "valid_until", "fill_count"), expected)
+
+
+def test_a_family_stops_paying_at_its_maximum_and_each_member_at_their_own(spark):
+    owed = [("A", 1, 5000), ("B", 1, 3900), ("A", 2, 10), ("C", 3, 250), ("other", 3, 7), ("B", 4, 40)]
+    rows = [(member, date(2025, 1, day), Decimal(amount)) for member, day, amount in owed]
+    shares = spark.createDataFrame(rows, "member_id string, share_date date, day_share decimal(20,2)")
+    families = spark.createDataFrame([(member, "F") for member in "ABC"], "member_id string, family_id string")
+    paid = accumulator.apply_family_maximum(shares, families).orderBy("share_date")
+    assert_rows(paid.select("day_share", "member_pays"), [(7900, 7900), (0, 0), (250, 100), (40, 0)], ordered=True)

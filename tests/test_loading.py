@@ -5,6 +5,7 @@ import hashlib
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -80,6 +81,21 @@ def test_deliveries_can_be_applied_twice_in_any_order_and_in_separate_runs(spark
     assert stored.rejects().count() == rejected.num_rows > 0
 
 
+def test_a_delivery_stays_pending_until_its_merge_has_finished(spark, folder, monkeypatch):
+    files = [(f"{number}.csv", f"header\nC{number},,,,,,,,,,\nbroken on purpose") for number in (1, 2)]
+    deliveries = spark.createDataFrame(files, "file_name string, text string")
+    stored = DeliveredTable(folder, MEDICAL_CLAIMS)
+    stored.start_from(frame(spark, "medical_claims", []))
+    stored.apply(numbered_lines(deliveries.where("file_name = '1.csv'")))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(stored.table, "merge", Mock(side_effect=OSError("storage is away")))
+        stored.apply(numbered_lines(stored.pending(deliveries)))
+    assert_rows(stored.pending(deliveries), files[1:])
+    stored.apply(numbered_lines(stored.pending(deliveries)))
+    assert stored.pending(deliveries).isEmpty()
+    assert_rows(stored.rows().select("claim_id", "source_file_id"), [("C1", 1), ("C2", 2)])
+
+
 def test_publishing_twice_stores_each_row_once_and_skips_old_months(spark, odd_rows, odd_folder, tmp_path, capsys):
     for _ in range(2):
         totals = loading.publish_claims_by_month(spark, odd_folder, str(tmp_path), "test_publish")
