@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegerType
 
+from claimloom.functions.literals import sql_list, sql_literal
+
 NULL_TOKENS = ("NULL", "null", "")
 
 # A field is wholly quoted, with inner quotes doubled, or does not begin with a quote.
@@ -34,15 +36,17 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields).otherwise(F.array())
 
 
-def field_text(field: Column) -> Column:
-    """A field's text, or null for a null token."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+def field_text_sql(field: str) -> str:
+    """SQL for a field's text, which is null for a null token."""
+    return f"if({field} IN {sql_list(NULL_TOKENS)}, NULL, {field})"
 
 
-def typed_value(text: Column, kind: DataType) -> Column:
-    """The text as a value of its column's type, or null if it is not a valid one.
+def typed_value_sql(text: str, kind: DataType) -> str:
+    """SQL for a text as a value of its column's type, which is null if it is not a valid one.
 
     Amounts are rounded to the type's scale, halves away from zero, and must then fit its precision.
     """
-    pattern = _VALUE_PATTERNS.get(type(kind))
-    return text if pattern is None else F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
+    if type(kind) not in _VALUE_PATTERNS:
+        return text
+    whole_text = rf"\A{_VALUE_PATTERNS[type(kind)]}\z"
+    return f"if({text} RLIKE {sql_literal(whole_text)}, try_cast({text} AS {kind.simpleString()}), NULL)"

@@ -17,7 +17,7 @@ MONEY_TOTAL = DecimalType(20, 2)
 
 def cents(amount: Column | str) -> Column:
     """A dollar amount as a whole number of cents."""
-    return (_column(amount) * 100).cast("long")
+    return (_column(amount).cast(MONEY_TOTAL) * 100).cast("long")
 
 
 def dollars(whole_cents: Column | str) -> Column:

@@ -55,6 +55,10 @@ class DeliveredTable:
         """The current rows, with the ``source_file_id`` of those that a delivery wrote."""
         return self.table.read().select(*self.spec.columns, F.col("file_id").alias("source_file_id"))
 
+    def compact(self) -> None:
+        """Rewrite the table without its replaced rows. Do so now and then, as reading has to pass over them."""
+        self.table.compact()
+
     def rejects(self) -> DataFrame:
         """The lines quarantined by all runs so far, each once."""
         folders = [f"{self.runs.path}/{name}" for name in self.runs.find(f"*/outcome={REJECTED}")]

@@ -1,14 +1,12 @@
 """Checking the lines of CSV deliveries against a table's declared columns."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, VarcharType
 
-from claimloom.functions.delimited import field_text, split_fields, typed_value
+from claimloom.functions.delimited import field_text_sql, split_fields, typed_value_sql
 from claimloom.functions.lookup import lookup
 from claimloom.schemas import TableSpec
 from claimloom.sources.stage import file_number
@@ -25,26 +23,25 @@ def check_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     An accepted line has its typed values. A rejected one keeps its text and the first ``reason`` that
     applies: ``field_count`` (also for broken quoting), ``null_id``, ``too_long`` or ``bad_value``.
     """
-    accepted = F.col("reason").isNull()
+    values = {name: typed_value_sql(text, spec.columns[name]) for name, text in _texts(spec).items()}
     return (
         _with_fields(lines, len(spec.columns))
-        .withColumns(_typed_values(spec))
-        .withColumn("reason", _reason(spec, {name: F.col(name) for name in spec.columns}))
-        .select(
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
+        .withColumns({"file_id": file_number(), "reason": _reason(spec, has_values=True)})
+        .selectExpr(
             "file_name",
-            file_number().alias("file_id"),
-            "line_no",
-            *(F.when(accepted, F.col(name)).alias(name) for name in spec.columns),
-            F.when(~accepted, F.col("line")).alias("line"),
+            *ORIGIN_COLUMNS,
+            *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in spec.columns),
+            "if(reason IS NULL, NULL, line) AS line",
             "reason",
-            F.when(accepted, ACCEPTED).otherwise(REJECTED).alias("outcome"),
+            f"if(reason IS NULL, '{ACCEPTED}', '{REJECTED}') AS outcome",
         )
     )
 
 
 def with_reasons(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Check lines for several tables in one pass: add the ``reason`` for which their ``target_table`` rejects them."""
-    reason = lookup("target_table", {spec.name: _reason(spec, _typed_values(spec)) for spec in specs})
+    reason = lookup("target_table", {spec.name: _reason(spec) for spec in specs})
     fields = _with_fields(lines, max(len(spec.columns) for spec in specs))
     # A filter on the reason cannot be pushed below a generator, where it would split each line many times.
     return fields.select(*lines.columns, F.explode(F.array(reason)).alias("reason"))
@@ -55,26 +52,27 @@ def _with_fields(lines: DataFrame, count: int) -> DataFrame:
     return (
         lines.where(F.col("line_no") > 1)
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumns({f"field_{index}": field_text(F.get("fields", index)) for index in range(count)})
+        .selectExpr("*", *(f"{field_text_sql(f'get(fields, {index})')} AS field_{index}" for index in range(count)))
     )
 
 
-def _texts(spec: TableSpec) -> dict[str, Column]:
-    return {name: F.col(f"field_{index}") for index, name in enumerate(spec.columns)}
-
-
-def _typed_values(spec: TableSpec) -> dict[str, Column]:
-    return {name: typed_value(text, spec.columns[name]) for name, text in _texts(spec).items()}
-
-
-def _reason(spec: TableSpec, values: Mapping[str, Column]) -> Column:
-    texts = _texts(spec)
-    widths = {name: kind.length for name, kind in spec.columns.items() if isinstance(kind, VarcharType)}
-    too_long = [F.length(texts[name]) > width for name, width in widths.items()]
-    unreadable = [text.isNotNull() & values[name].isNull() for name, text in texts.items() if name not in widths]
-    return (
-        F.when(F.size("fields") != len(texts), "field_count")
-        .when(texts[spec.id_column].isNull(), "null_id")
-        .when(reduce(or_, too_long, F.lit(False)), "too_long")
-        .when(reduce(or_, unreadable, F.lit(False)), "bad_value")
-    )
+def _texts(spec: TableSpec) -> dict[str, str]:
+    return {name: f"field_{index}" for index, name in enumerate(spec.columns)}
+
+
+def _reason(spec: TableSpec, has_values: bool = False) -> Column:
+    """Why a line is rejected, or null. If the rows already have their typed values, those are not read again."""
+    texts, too_long, unreadable = _texts(spec), [], []
+    for name, kind in spec.columns.items():
+        if isinstance(kind, VarcharType):
+            too_long.append(f"length({texts[name]}) > {kind.length}")
+        else:
+            value = name if has_values else typed_value_sql(texts[name], kind)
+            unreadable.append(f"{texts[name]} IS NOT NULL AND {value} IS NULL")
+    return F.expr(f"""
+        CASE WHEN size(fields) != {len(texts)} THEN 'field_count'
+             WHEN {texts[spec.id_column]} IS NULL THEN 'null_id'
+             WHEN {" OR ".join(too_long) or "false"} THEN 'too_long'
+             WHEN {" OR ".join(unreadable) or "false"} THEN 'bad_value'
+        END
+    """)

@@ -16,14 +16,18 @@ def _distinct(name: str, counted: str, *synonyms: str) -> Measure:
     return Measure(name, f"count(DISTINCT {counted})", synonyms, is_count=True)
 
 
+def _cents(amount: str) -> str:
+    """The sum in whole cents, which add up as exactly as decimals do, and faster."""
+    return f"sum(bigint(CAST({amount} AS decimal(20, 2)) * 100))"
+
+
 def _sum(name: str, amount: str, *synonyms: str) -> Measure:
-    # Whole cents add up as exactly as decimals, and faster.
-    return Measure(name, f"CAST(sum(bigint({amount} * 100)) * 0.01 AS decimal(20, 2))", synonyms)
+    return Measure(name, f"CAST({_cents(amount)} * 0.01 AS decimal(20, 2))", synonyms)
 
 
 def _mean(name: str, amount: str, *synonyms: str) -> Measure:
     # avg() of a decimal would round to six places.
-    return Measure(name, f"try_divide(sum(bigint({amount} * 100)), 100 * count({amount}))", synonyms)
+    return Measure(name, f"try_divide({_cents(amount)}, 100 * count({amount}))", synonyms)
 
 
 _MEMBERS = Table(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
+from claimloom.functions.literals import sql_literal
 from claimloom.operators.ranking import top_per_group
 from claimloom.sources.storage import materialize
 
@@ -28,9 +29,11 @@ class Term:
     column: str
     level: str | None = None
 
-    def value(self) -> Column:
-        value = F.col(self.column) if self.level is None else F.col(self.column) == self.level
-        return F.coalesce(value.cast("double"), F.lit(0.0))
+    @property
+    def sql(self) -> str:
+        """The term's value as a SQL expression."""
+        value = f"`{self.column}`" if self.level is None else f"`{self.column}` = {sql_literal(self.level)}"
+        return f"coalesce(double({value}), 0D)"
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The estimated chance for a row that has the model's columns; never null."""
-        log_odds = sum((term.value() * weight for term, weight in self.weights.items()), F.lit(self.intercept))
+        products = (f"{term.sql} * {sql_literal(weight)}" for term, weight in self.weights.items())
+        log_odds = F.expr(" + ".join([sql_literal(self.intercept), *products]))
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -67,7 +71,7 @@ def fit_logistic(examples: DataFrame, label: str, numeric: Sequence[str], catego
         return LogisticModel(math.log((positives + 0.5) / (negatives + 0.5)), {})
 
     terms = [*map(Term, numeric), *(term for term, count in seen.items() if count >= MIN_EXAMPLES_PER_LEVEL)]
-    features = array_to_vector(F.array(*(term.value() for term in terms)))
+    features = array_to_vector(F.expr(f"array({', '.join(term.sql for term in terms)})"))
     training = cells.select(features.alias("features"), F.col(label).cast("double").alias("label"), "examples")
     fitted = LogisticRegression(weightCol="examples", regParam=PRIOR_STRENGTH / (positives + negatives)).fit(training)
     # Rounding removes the noise that the order of partial sums leaves, so a rerun gives the same scores.

@@ -32,17 +32,18 @@ def response_scores(contacts: DataFrame, members: DataFrame, claims: DataFrame,
             {"age": age, "channel_for_age": F.concat("channel", F.lit("/"), age_band)}
         )
     )
-    numeric = ["age", "smoker", "claims_last_year", "preventive_last_year", "preventive_ever", "answered", "ignored"]
+    numeric = ["age", "smoker", "claims_last_year", "preventive_last_year", "answered", "ignored"]
     categorical = ["channel", "channel_for_age", "topic", "plan_type", "condition"]
     model = fit_logistic(rows.where(known("responded")), "responded", numeric, categorical)
     return rows.where(F.col("contact_date") >= since).select(*contacts.columns, model.probability().alias("score"))
 
 
 def contact_plan(gaps: DataFrame, contacts: DataFrame, members: DataFrame, claims: DataFrame, day: date) -> DataFrame:
-    """For each member with care ``gaps``: the channel and topic most likely to get a response on ``day``.
+    """For each member with care ``gaps`` and each channel: the best topic and the chance of a response on ``day``.
 
+    ``preference`` 1 is the member's most promising channel; the others are for when it has no capacity left.
     One conversation can take up all of a member's gaps, so ``expected_gaps_reached`` is their number times
-    that chance. Working the list in its order reaches the most gaps for a given number of contacts.
+    that chance. Working a channel's list in that order reaches the most gaps for a given number of contacts.
     """
     options = materialize(gaps).select(
         "member_id",
@@ -51,11 +52,12 @@ def contact_plan(gaps: DataFrame, contacts: DataFrame, members: DataFrame, claim
         F.col("measure").alias("topic"),
         F.explode(F.lit(list(CHANNELS))).alias("channel"),
     )
+    by_promise = Window.partitionBy("member_id").orderBy(F.desc("score"), "channel")
     return (
         response_scores(union_all([contacts.where(F.col("contact_date") < day), options]), members, claims, day)
-        .groupBy("member_id", "open_gaps")
-        .agg(F.max(F.struct("score", "channel", "topic")).alias("best"))
-        .select("member_id", "open_gaps", "best.channel", "best.topic", "best.score")
+        .groupBy("member_id", "channel", "open_gaps")
+        .agg(F.max(F.struct("score", "topic"))["topic"].alias("topic"), F.max("score").alias("score"))
+        .withColumn("preference", F.row_number().over(by_promise))
         .withColumn("expected_gaps_reached", F.col("open_gaps") * F.col("score"))
     )
 
@@ -64,6 +66,7 @@ def _history_before_contacts(contacts: DataFrame, claims: DataFrame) -> DataFram
     """For each member and contact date: log counts of the claims and responses on earlier days.
 
     Claims and contacts are laid on one timeline of days per member, in place of joining each to each.
+    Claims count for a year only: a count of all of them grows with time, and would inflate later scores.
     """
     preventive = is_service("Preventive").eqNullSafe(True)
     events = [
@@ -87,7 +90,6 @@ def _history_before_contacts(contacts: DataFrame, claims: DataFrame) -> DataFram
     counts = {
         "claims_last_year": F.sum("claims").over(last_year),
         "preventive_last_year": F.sum("preventive").over(last_year),
-        "preventive_ever": F.sum("preventive").over(ever),
         "answered": F.sum("answered").over(ever),
         "ignored": F.sum("ignored").over(ever),
     }

@@ -6,13 +6,12 @@ a code that is marked as a prefix.
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
+from claimloom.functions.literals import sql_list, sql_literal
 from claimloom.operators.skew import join_parent
 
 CODE_COLUMNS = ("icd10_code", "procedure_code")
@@ -72,11 +71,11 @@ class CodeSets:
 def _has_any(codes: Iterable[Row]) -> Column:
     """Whether a claim matches one of these rows of the code table."""
     distinct = sorted({(code.is_prefix, code.code) for code in codes})
-    exact = [F.lit(code) for is_prefix, code in distinct if not is_prefix]
-    columns = [F.col(name) for name in CODE_COLUMNS]
-    tests = [column.isin(exact) for column in columns if exact]
-    tests += [column.startswith(code) for column in columns for is_prefix, code in distinct if is_prefix]
-    return reduce(or_, tests) if tests else F.lit(False)
+    exact = [code for is_prefix, code in distinct if not is_prefix]
+    prefixes = [code for is_prefix, code in distinct if is_prefix]
+    tests = [f"{column} IN {sql_list(exact)}" for column in CODE_COLUMNS if exact]
+    tests += [f"startswith({column}, {sql_literal(prefix)})" for column in CODE_COLUMNS for prefix in prefixes]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def _attach_matched_codes(claims: DataFrame, code_sets: DataFrame) -> DataFrame:

@@ -36,18 +36,19 @@ def pagerank(
     state = state.withColumn("score", floor + damping * inflow / units)
     idle_score = floor * idle + damping * idle_units / units
     unsettled = F.abs(score - F.col("previous")) > _harmless_movement(score, floor, damping, tolerance)
-    received = F.coalesce(F.sum("passed"), F.lit(0.0))
+    is_sending, share = ~is_idle, (score / F.col("outflow")).alias("share")
+    before_idle_share = floor + damping * F.coalesce(F.sum("passed"), F.lit(0.0))
     carried = [F.max("inflow").alias("inflow"), F.max("outflow").alias("outflow"), F.max(score).alias("previous")]
     watched = [F.count_if(unsettled).alias("unsettled"), F.sum(F.when(is_idle, score).otherwise(0.0)).alias("idle")]
     flow.links.persist()
     try:
         for _ in range(MAX_STEPS):
-            shares = state.where(~is_idle).select("node", (score / F.col("outflow")).alias("share"))
+            shares = state.where(is_sending).select("node", share)
             progress = Observation()
             state = checkpoint(
                 union_all([state, *flow.passed_on(shares, size)])
                 .groupBy("node")
-                .agg(*carried, (floor + damping * (idle_score / size + received)).alias("score"))
+                .agg(*carried, (before_idle_share + damping * idle_score / size).alias("score"))
                 .observe(progress, *watched)
             )
             idle_score = progress.get["idle"]
@@ -79,8 +80,9 @@ class _Flow:
         self.hot = HotKeys.find(self.edges, "source")
         self.rows_per_task = rows_per_task(edges.sparkSession)
         partitions = min(self.edges.count() // self.rows_per_task + 1, self.hot.salts)
-        by_source = self.hot.scatter(self.edges).repartition(partitions, "source", SALT)
-        self.links = by_source.sortWithinPartitions("source", SALT)
+        self.key = ["source", SALT] if self.hot else ["source"]
+        links = self.hot.scatter(self.edges) if self.hot else self.edges
+        self.links = links.repartition(partitions, *self.key).sortWithinPartitions(self.key)
 
     def totals(self, nodes: DataFrame) -> DataFrame:
         """Each node with the units that it sends and receives."""
@@ -102,14 +104,15 @@ class _Flow:
 
     def passed_on(self, shares: DataFrame, size: int) -> list[DataFrame]:
         """Rows of (node, passed), given the ``share`` of its score that each of ``size`` nodes sends per unit."""
-        sending = self.hot.replicate(shares.toDF("source", "share"))
+        sending = shares.toDF("source", "share")
+        if self.hot:
+            sending = self.hot.replicate(sending)
         if size + len(self.hot.values) * self.hot.salts <= self.rows_per_task:
             sending = F.broadcast(sending)
-        along_edges = self.links.join(sending, ["source", SALT])
-        parts = [along_edges.select(F.col("target").alias("node"), (F.col("units") * F.col("share")).alias("passed"))]
+        parts = [self.links.join(sending, self.key).selectExpr("target AS node", "units * share AS passed")]
         if self.crowds is not None:
             paying = join_parent(self.crowds.where("sends"), shares, "node")
             pots = materialize(paying.groupBy("crowd").agg(F.sum("share").alias("passed")))
             parts.append(join_parent(self.crowds.where("receives"), pots, "crowd").select("node", "passed"))
-            parts.append(paying.where("receives").select("node", (-F.col("share")).alias("passed")))
+            parts.append(paying.where("receives").selectExpr("node", "-share AS passed"))
         return parts

@@ -34,7 +34,7 @@ def outreach_response_score(spark: SparkSession, data_dir: str, since: date = SC
 
 
 def outreach_contact_plan(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
-    """Choose the most promising channel and topic for each member who ends the year with open care gaps."""
+    """Rank the channels, each with its best topic, for every member who ends the year with open care gaps."""
     tables = PlanTables.from_folder(spark, data_dir)
     gaps, day = care_gaps(member_outcomes(tables, year)), year_start(year + 1)
     return outreach.contact_plan(gaps, tables.outreach_contacts, tables.members, tables.medical_claims, day)

@@ -2,7 +2,7 @@
 
 A question that is worded like a verified one gets that query's rows. Any other gets the figures of the
 measures that it names, and whatever words are left are searched for in the policies. Nothing is made up:
-an answer is a computed figure or a quoted line, and its citation says which.
+an answer is a computed figure or a quoted sentence, and its citation says which.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,12 +12,14 @@ from claimloom.functions.claims import known
 from claimloom.functions.text import tokens
 from claimloom.metrics import Metrics
 from claimloom.operators.frames import union_all
+from claimloom.operators.ranking import top_per_group
 from claimloom.search import routing
 from claimloom.search.figures import measure_figures, verified_figures
-from claimloom.search.index import SearchIndex
+from claimloom.search.index import PASSAGE, SearchIndex
 from claimloom.search.keyword import search
 from claimloom.sources.storage import materialize
 
+_BETWEEN_SENTENCES = r"\n|(?<=[.!?]) +(?=\p{Lu})"
 _EVIDENCE = ("source", "answer", "citation", "measure_value", "doc_id", "chunk_id")
 
 
@@ -27,9 +29,10 @@ def answer_questions(
     index: SearchIndex,
     measure_terms: DataFrame | None = None,
     k: int = 3,
+    passages: int = 50,
     max_groups: int = 25,
 ) -> DataFrame:
-    """One row per question and piece of evidence: the best ``k`` passages, and the top groups of each figure.
+    """One row per question and piece of evidence: ``k`` quotes from the best ``passages`` and the top figures.
 
     ``route`` is 'measures', 'policy' or 'both'. A question without evidence keeps one row, 'unanswered'.
     A term that can mean several measures gives a figure for each of them.
@@ -52,7 +55,8 @@ def answer_questions(
         return ~word.isin(routing.FILLER_WORDS) & ~(needs_measures & routing.is_in_mention(position))
 
     left_over = routed.where(~known("verified")).withColumn("words", F.filter("words", is_left_over))
-    evidence = [_quotes(left_over, index, k), *(rows.withColumn("source", F.lit("measures")) for rows in figures)]
+    evidence = [_quotes(left_over, index, k, passages)]
+    evidence += [rows.withColumn("source", F.lit("measures")) for rows in figures]
     of_question = Window.partitionBy("question_id")
     numbered = union_all(evidence).withColumns(
         {
@@ -67,22 +71,34 @@ def answer_questions(
     )
 
 
-def _quotes(questions: DataFrame, index: SearchIndex, k: int) -> DataFrame:
-    """The best passages for each question's ``words``, each cut down to its line with the most of them."""
-    found = search(index, questions.select("question_id", "category", F.array_join("words", " ").alias("text")), k)
+def _quotes(questions: DataFrame, index: SearchIndex, k: int, passages: int) -> DataFrame:
+    """Of each question's best passages, the ``k`` different sentences that have most of its ``words``.
 
-    def rated(line: Column, position: Column) -> Column:
-        shared_words = F.size(F.array_intersect(tokens(line), "words"))
-        return F.struct(shared_words.alias("shared"), (-position).alias("earliness"), line.alias("line"))
+    A word in the passage's title counts too, but less than one in the sentence itself.
+    """
+    searched = questions.select("question_id", "category", F.array_join("words", " ").alias("text"))
+    found = search(index, searched, max(k, passages)).join(questions.select("question_id", "words"), "question_id")
+
+    def words_missing_from(text: Column) -> Column:
+        return F.size(F.array_except("words", tokens(text)))
 
-    place = F.format_string("policy document %d, passage %d", "doc_id", "chunk_id")
-    return found.join(questions.select("question_id", "words"), "question_id").select(
+    sentence = F.col("sentence")
+    missing = words_missing_from(F.concat_ws(" ", "title", sentence))
+    standing = F.struct(missing, words_missing_from(sentence), "rank", "position", *PASSAGE, "title")
+    sentences = (
+        found.select("*", F.posexplode(F.split("text", _BETWEEN_SENTENCES)).alias("position", "sentence"))
+        .where(missing < F.size(F.array_distinct("words")))
+        .groupBy("question_id", F.btrim(sentence, F.lit(" \t")).alias("answer"))
+        .agg(F.min(standing).alias("standing"))
+    )
+    place = F.format_string("policy document %d, passage %d", "standing.doc_id", "standing.chunk_id")
+    return top_per_group(sentences, ["question_id"], ["standing"], k).select(
         "question_id",
         F.lit("policy").alias("source"),
         "rank",
-        F.trim(F.array_max(F.transform(F.split("text", "\n"), rated))["line"]).alias("answer"),
-        F.concat_ws(": ", place, "title").alias("citation"),
+        "answer",
+        F.concat_ws(": ", place, "standing.title").alias("citation"),
         F.lit(None).cast("double").alias("measure_value"),
-        "doc_id",
-        "chunk_id",
+        "standing.doc_id",
+        "standing.chunk_id",
     )

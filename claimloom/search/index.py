@@ -41,7 +41,7 @@ class SearchIndex:
     @classmethod
     def of(cls, documents: DataFrame) -> "SearchIndex":
         """An index for this run only. Its statistics are worked out as far as a search reads them."""
-        passages = materialize(split_passages(documents.select(*POLICY_DOCS.columns)))
+        passages = materialize(_passages_of(documents))
         counts = materialize(count_terms(passages))
         return cls(passages, counts, term_statistics(counts), passage_lengths(counts))
 
@@ -64,7 +64,7 @@ class IndexStore:
 
     def replace(self, documents: DataFrame) -> SearchIndex:
         """Index the (doc_id, category, text) of ``documents`` in place of what the store held."""
-        return self._replace_passages(split_passages(documents.select(*POLICY_DOCS.columns)))
+        return self._replace_passages(_passages_of(documents))
 
     def create_if_absent(self) -> None:
         """Start an empty index, unless there is one."""
@@ -72,11 +72,14 @@ class IndexStore:
             with self.versions.publish() as folder:
                 folder.create()
 
+    def has(self, part: str) -> bool:
+        """Whether the named part has been added since the index was last replaced or compacted."""
+        return Versions(self.versions.current() / part).exists()
+
     def add(self, documents: DataFrame, part: str) -> None:
         """Add new documents as the named part. Adding a part again changes nothing."""
-        versions = Versions(self.versions.current() / part)
-        if not versions.exists():
-            self._write_part(split_passages(documents.select(*POLICY_DOCS.columns)), versions)
+        if not self.has(part):
+            self._write_part(_passages_of(documents), Versions(self.versions.current() / part))
 
     def compact(self) -> SearchIndex:
         """Rewrite the index as a single part, to keep reading it cheap after many additions."""
@@ -144,3 +147,7 @@ def term_statistics(term_frequencies: DataFrame) -> DataFrame:
 def passage_lengths(term_frequencies: DataFrame) -> DataFrame:
     """The number of tokens of each passage that has any."""
     return term_frequencies.select(*PASSAGE, "chunk_length").distinct()
+
+
+def _passages_of(documents: DataFrame) -> DataFrame:
+    return split_passages(documents.select(*POLICY_DOCS.columns))

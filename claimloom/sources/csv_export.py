@@ -86,7 +86,7 @@ class CsvExport:
         records = [
             self.records(spec).select(
                 F.lit(export_name(spec)).alias("file_name"),
-                sum((F.col(name).isNull() | (F.col(name) == "")).cast("int") for name in spec.columns).alias("empty"),
+                F.expr(" + ".join(f"int(coalesce({name}, '') = '')" for name in spec.columns)).alias("empty"),
             )
             for spec in specs
         ]

@@ -1,9 +1,10 @@
 """Folders on the cluster's shared file system.
 
-Nothing here deletes. Content is replaced by publishing a new version next to the old one, so a
+Stored content is never deleted. It is replaced by publishing a new version next to the old one, so a
 reader never sees half of a write and a job that stops midway leaves the last good version in place.
 """
 
+import atexit
 import logging
 import posixpath
 import re
@@ -100,7 +101,8 @@ def latest(folder: Folder) -> Folder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors all share one machine, may go without that setting.
+    Only a local session, whose executors all share one machine, may go without that setting. It gets a
+    temporary folder of its own, which lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -108,7 +110,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimloom-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="claimloom-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
+from claimloom.functions.literals import sql_literal
 from claimloom.sources.storage import Folder, Versions
 from claimloom.sources.tables import PlanTables
 
@@ -21,7 +22,7 @@ class Warehouse:
         self.root = root
         self.spark = root.spark
         self.namespace = _identifier(namespace)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_sql_string(root.path)}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {sql_literal(root.path)}")
 
     @property
     def tables(self) -> PlanTables:
@@ -52,7 +53,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {table}")
         definition = ", ".join(f"`{_identifier(column)}` {kind.simpleString()}" for column, kind in columns.items())
         partitions = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-        location = _sql_string(folder.create().path)
+        location = sql_literal(folder.create().path)
         self.spark.sql(f"CREATE TABLE {table} ({definition}) USING parquet {partitions} LOCATION {location}")
         if partition_by:
             catalog.recoverPartitions(table)
@@ -63,7 +64,3 @@ def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain SQL name")
     return name
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -38,6 +38,11 @@ def table_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
+def is_compaction_due(batch_id: int) -> bool:
+    """Whether this batch also merges the small files that the batches before it have left."""
+    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
+
+
 def thin_copies(feed: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie close together, without a shuffle.
 
@@ -132,7 +137,7 @@ class UpdatingJob(StreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(self.changed_rows(batch).withColumn("batch_id", F.lit(batch_id)))
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        if is_compaction_due(batch_id):
             self.table.compact()
 
 

@@ -1,11 +1,9 @@
 """Jobs on the feed of medical claims."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.benefits.medical import emergency_events, therapy_claims
 from claimloom.benefits.schedule import STANDARD_MEDICAL, MedicalSchedule
@@ -14,7 +12,7 @@ from claimloom.functions.dates import month_of, one_year_before
 from claimloom.functions.money import total
 from claimloom.schemas import MEDICAL_CLAIMS
 from claimloom.sources.storage import Folder
-from claimloom.streaming.base import AppendingJob, StreamJob, UpdatingJob, thin_copies
+from claimloom.streaming.base import AppendingJob, UpdatingJob, thin_copies
 
 
 class DistinctClaims(AppendingJob):
@@ -28,37 +26,31 @@ class DistinctClaims(AppendingJob):
         return thin_copies(feed).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
 
-class EmergencyAdmissions(StreamJob):
+class EmergencyAdmissions(UpdatingJob):
     """Each pair of an emergency visit and an admission that waives its copay, whichever arrives first.
 
     The state of a member's day is whether it had a visit, and which admissions follow it closely enough.
     Only matches that the table lacks are appended, so neither a re-sent claim nor a repeated batch adds any.
     """
 
+    key = ("member_id", "er_date", "admission_date")
     columns = "member_id string, er_date date, admission_date date"
 
     def __init__(self, folder: Folder, schedule: MedicalSchedule = STANDARD_MEDICAL):
         super().__init__(folder)
-        self.table = (folder / "table").create()
         self.schedule = schedule
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        matches = (
+    def updates(self, feed: DataFrame) -> DataFrame:
+        return (
             emergency_events(feed, self.schedule)
             .groupBy("member_id", F.col("day").alias("er_date"))
             .agg(F.bool_or(~known("admission_date")).alias("visited"), F.collect_set("admission_date").alias("dates"))
             .where("visited")
             .select("member_id", "er_date", F.explode("dates").alias("admission_date"))
         )
-        return matches.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._append_new(batch))
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self.table.path, recursiveFileLookup=True)
-
-    def _append_new(self, matches: DataFrame) -> None:
-        # In a shared folder, a write would also commit the files that a killed one had left unfinished.
-        attempt = self.table / uuid.uuid4().hex
-        matches.join(self.result(), matches.columns, "left_anti").write.parquet(attempt.path)
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return batch.join(self.result(), list(self.key), "left_anti")
 
 
 class MonthlyMedicalCost(UpdatingJob):

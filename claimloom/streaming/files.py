@@ -11,7 +11,7 @@ from claimloom.search.index import IndexStore
 from claimloom.sources.stage import numbered_lines
 from claimloom.sources.storage import Folder
 from claimloom.sources.tables import ACCEPTED, REJECTED
-from claimloom.streaming.base import AppendingJob, StreamJob
+from claimloom.streaming.base import AppendingJob, StreamJob, is_compaction_due
 
 
 class DeliveryLoad(AppendingJob):
@@ -48,7 +48,14 @@ class PolicyIndexing(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         self.store.create_if_absent()
-        return feed.writeStream.foreachBatch(lambda documents, batch_id: self.store.add(documents, f"batch-{batch_id}"))
+        return feed.writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:
         return self.store.read().document_frequencies
+
+    def _add(self, documents: DataFrame, batch_id: int) -> None:
+        part = f"batch-{batch_id}"
+        # Compacting forgets the names of the parts, so it must not take in a batch that may yet be repeated.
+        if is_compaction_due(batch_id) and not self.store.has(part):
+            self.store.compact()
+        self.store.add(documents, part)

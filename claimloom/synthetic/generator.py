@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.literals import sql_list
 from claimloom.schemas import MONEY
 from claimloom.sources.tables import PlanTables
 from claimloom.synthetic import vocabulary
@@ -83,7 +84,7 @@ class Generator:
             return F.date_sub(F.lit(POPULATION_DATE), self._draw(purpose, fewest, most).cast("int"))
 
         plan = self._slot("plan", len(vocabulary.PLAN_TYPES))
-        plan_type = F.lit(list(vocabulary.PLAN_TYPES))[plan]
+        plan_type = _element(vocabulary.PLAN_TYPES, plan)
         names = self._pick("given", vocabulary.GIVEN_NAMES), self._pick("family", vocabulary.FAMILY_NAMES)
         return self._table(
             self.sizes.members,
@@ -92,7 +93,7 @@ class Generator:
             dob=days_ago("birth", 8000, 29200),
             gender=self._pick("gender", vocabulary.GENDER_SHARES),
             plan_id=_numbered("PLN", plan, len(vocabulary.PLAN_TYPES), min_digits=3),
-            plan_name=F.concat_ws(" ", F.lit(list(vocabulary.PLAN_BRANDS))[plan], plan_type),
+            plan_name=F.concat_ws(" ", _element(vocabulary.PLAN_BRANDS, plan), plan_type),
             plan_type=plan_type,
             pcp=self._pick("pcp", vocabulary.DOCTORS[:15]),
             chronic_condition=self._pick("condition", vocabulary.CONDITION_SHARES),
@@ -129,7 +130,7 @@ class Generator:
     def pharmacy_claims(self) -> DataFrame:
         """Fills dealt to the members in turn. A fill's drug sets its package code, class and price range."""
         slot = self._slot("drug", len(vocabulary.DRUGS))
-        drug = vocabulary.Drug(*(F.lit(list(values))[slot] for values in zip(*vocabulary.DRUGS)))
+        drug = vocabulary.Drug(*(_element(values, slot) for values in zip(*vocabulary.DRUGS)))
         return self._table(
             self.sizes.pharmacy_claims,
             rx_id=_numbered("RX", F.col("id"), self.sizes.pharmacy_claims, min_digits=7),
@@ -161,7 +162,7 @@ class Generator:
     def _pick(self, purpose: str, choices: Sequence | Mapping) -> Column:
         """One of the choices. Those of a mapping take as many slots as their share."""
         slots = list(Counter(choices).elements()) if isinstance(choices, Mapping) else list(choices)
-        return F.lit(slots)[self._slot(purpose, len(slots))]
+        return _element(slots, self._slot(purpose, len(slots)))
 
     def _activity_date(self, purpose: str) -> Column:
         return F.date_add(F.lit(FIRST_ACTIVITY_DATE), self._draw(purpose, 0, ACTIVITY_DAYS - 1).cast("int"))
@@ -173,6 +174,10 @@ class Generator:
         return _numbered("PRV", row, self.sizes.providers, min_digits=6)
 
 
+def _element(values: Sequence, index: Column) -> Column:
+    return F.get(F.expr(f"array{sql_list(values)}"), index)
+
+
 def _numbered(prefix: str, row: Column, rows: int, min_digits: int) -> Column:
     """The id of a row, counted from 1. Ids widen with the table, because padding cuts off what is longer."""
     return F.concat(F.lit(prefix), F.lpad((row + 1).cast("string"), max(min_digits, len(str(rows))), "0"))

@@ -76,6 +76,8 @@ def test_deliveries_can_be_applied_twice_in_any_order_and_in_separate_runs(spark
         stored = DeliveredTable(folder, MEDICAL_CLAIMS)
         stored.start_from(tables.medical_claims)
         stored.apply(numbered_lines(deliveries_for(tables.staged_files.where(files), MEDICAL_CLAIMS)))
+        if files == "file_id > 15":
+            stored.compact()
     assert_matches_sql(stored.rows(), odd_folder, sql_definition("upsert_claim_deliveries"))
     rejected = run_sql(odd_folder, f"FROM ({sql_definition('load_rejects')}) WHERE target_table = 'medical_claims'")
     assert stored.rejects().count() == rejected.num_rows > 0

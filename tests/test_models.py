@@ -108,8 +108,9 @@ def test_the_contact_plan_picks_the_channel_that_people_of_that_age_answer(spark
     gaps = spark.createDataFrame(open_gaps, "member_id string, measure string, open_gaps int")
     tables = plan_tables(spark, members=members, outreach_contacts=contacts)
     plan = contact_plan(gaps, tables.outreach_contacts, tables.members, tables.medical_claims, date(2026, 1, 1))
-    rows = {row.member_id: row for row in plan.collect()}
-    assert rows.keys() == {young, old, "unknown"}
+    options = plan.collect()
+    rows = {row.member_id: row for row in options if row.preference == 1}
+    assert rows.keys() == {young, old, "unknown"} and len(options) == 3 * len(CHANNELS)
     assert (rows[young].channel, rows[old].channel, rows[old].topic) == ("text message", "letter", "statin_use")
     assert rows[young].expected_gaps_reached == 2 * rows[young].score > 1
 

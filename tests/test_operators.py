@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from claimloom.functions.literals import sql_list
 from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.ranking import number_distinct_rows, total_order, value_ranks
 from claimloom.operators.skew import SALT, HotKeys, colocate, join_children, join_parent
@@ -92,3 +93,11 @@ def test_a_long_code_table_is_joined_with_the_same_result(spark, odd_rows):
     assert_rows(joined.matching(claims, names, or_where=True), tuples(inline.matching(claims, names, or_where=True)))
     assert_rows(joined.per_lookback(claims).distinct(), tuples(inline.per_lookback(claims).distinct()))
     assert_rows(joined.per_set(claims, names), tuples(inline.per_set(claims, names)))
+
+
+def test_any_value_survives_being_written_as_sql(spark):
+    pieces = ["", "a", "'", "\\", '"', "\n", "%", "_", "${spark.app.name}", "--", "u0041", "é𝔘", ":x", "?"]
+    texts = sorted({first + second for first in pieces for second in pieces})
+    numbers = [1e-07, -0.25, 3e22]
+    row = spark.range(1).selectExpr(f"array{sql_list(texts)}", f"array{sql_list(numbers)}").first()
+    assert tuple(row) == (texts, numbers)
