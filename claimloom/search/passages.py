@@ -64,5 +64,6 @@ def split_passages(documents: DataFrame, max_lines: int = 20) -> DataFrame:
 
 
 def _doc_id() -> Column:
-    """The number that a file is named after, or else a hash of its name."""
-    return F.coalesce(file_number(), F.xxhash64("file_name")).alias("doc_id")
+    """The number in a name such as ``17.txt``, or else a hash of the whole name."""
+    is_numbered = F.col("file_name") == F.concat(file_number().cast("string"), F.lit(".txt"))
+    return F.when(is_numbered, file_number()).otherwise(F.xxhash64("file_name")).alias("doc_id")

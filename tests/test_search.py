@@ -14,7 +14,8 @@ from claimloom.search.answers import answer_questions
 from claimloom.search.hybrid import fuse_rankings, hybrid_search
 from claimloom.search.index import IndexStore
 from claimloom.search.keyword import search
-from claimloom.search.passages import split_passages
+from claimloom.search.passages import split_passages, staged_documents
+from claimloom.sources.stage import Stage
 from claimloom.sources.storage import Folder
 from tests.support import assert_matches_sql, assert_rows, frame, plan_tables, rows_of, run_sql, sample_folder, tuples
 
@@ -42,6 +43,13 @@ def test_passages_follow_headings_and_the_line_limit(spark):
     assert_rows(split_passages(documents(spark, text, ""), max_lines=2).select("chunk_id", "title", "text"), expected)
 
 
+def test_files_whose_names_begin_with_the_same_number_are_different_documents(spark, folder):
+    names = ["7.txt", "07.txt", "7.md", "7.dental.txt"]
+    stage = Stage.replace(folder, spark.createDataFrame([(name, "text") for name in names], ["file_name", "text"]))
+    ids = dict(tuples(staged_documents(stage).select("file_name", "doc_id")))
+    assert ids["7.txt"] == 7 and len(set(ids.values())) == len(names)
+
+
 def test_a_very_long_document_is_cut_whole(spark):
     lines = [f"rule {number}" for number in range(200_000)] + ["word " * 100_000, " " * 100_000 + "end"]
     passages = split_passages(documents(spark, "\n".join(lines))).orderBy("chunk_id")
