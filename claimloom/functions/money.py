@@ -16,8 +16,11 @@ MONEY_TOTAL = DecimalType(20, 2)
 
 
 def cents(amount: Column | str) -> Column:
-    """A dollar amount as a whole number of cents."""
-    return (_column(amount).cast(MONEY_TOTAL) * 100).cast("long")
+    """One amount in dollars as a whole number of cents.
+
+    Up to ten trillion dollars a double is off by far less than half a cent, so rounding it is exact.
+    """
+    return F.rint(_column(amount).cast("double") * 100).cast("long")
 
 
 def dollars(whole_cents: Column | str) -> Column:

@@ -18,7 +18,7 @@ def _distinct(name: str, counted: str, *synonyms: str) -> Measure:
 
 def _cents(amount: str) -> str:
     """The sum in whole cents, which add up as exactly as decimals do, and faster."""
-    return f"sum(bigint(CAST({amount} AS decimal(20, 2)) * 100))"
+    return f"sum(bigint(rint(double({amount}) * 100)))"
 
 
 def _sum(name: str, amount: str, *synonyms: str) -> Measure:

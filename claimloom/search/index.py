@@ -1,11 +1,12 @@
 """The search index: passages and the counts of their terms, stored as Parquet tables."""
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.literals import sql_list
 from claimloom.functions.text import tokens
 from claimloom.operators.skew import join_parent
 from claimloom.schemas import POLICY_DOCS
@@ -16,6 +17,9 @@ from claimloom.sources.tables import PlanTables
 
 PASSAGE = ["doc_id", "chunk_id"]
 
+# Up to this many searched terms are written into the query. More are joined.
+MAX_INLINE_TERMS = 1_000
+
 _TABLES = {
     "passages": "doc_id long, chunk_id int, category string, title string, text string",
     "term_frequencies": "term string, doc_id long, chunk_id int, category string, chunk_length long, tf long",
@@ -45,6 +49,23 @@ class SearchIndex:
         counts = materialize(count_terms(passages))
         return cls(passages, counts, term_statistics(counts), passage_lengths(counts))
 
+    def narrowed_to(self, terms: DataFrame) -> "SearchIndex":
+        """The index with only the frequencies of each ``term`` in ``terms``.
+
+        A short list becomes a filter on the scans, which then skip most pages of a stored index.
+        """
+        terms = terms.select("term").distinct()
+        listed = [term for (term,) in terms.take(MAX_INLINE_TERMS + 1)]
+
+        def narrow(counts: DataFrame) -> DataFrame:
+            if len(listed) > MAX_INLINE_TERMS:
+                return join_parent(counts, terms, "term", "left_semi")
+            return counts.where(f"term IN {sql_list(listed)}" if listed else "false")
+
+        return replace(
+            self, term_frequencies=narrow(self.term_frequencies), document_frequencies=narrow(self.document_frequencies)
+        )
+
     def entries(self) -> DataFrame:
         """One row per passage and term with all that ranking uses."""
         entries = join_parent(self.term_frequencies, self.document_frequencies.select("term", "df"), "term")
@@ -55,7 +76,8 @@ class IndexStore:
     """An index kept in ``<root>/index``, as one part for each lot of documents that was added to it.
 
     A document belongs to one part, so all statistics add up over the parts, and adding documents costs
-    only as much as they do. A part counts once it is complete.
+    only as much as they do. A part counts once it is complete. Each file is sorted by term, so that a
+    search can skip to its terms, yet even the commonest term stays spread over all files.
     """
 
     def __init__(self, root: Folder):
@@ -105,7 +127,8 @@ class IndexStore:
         with versions.publish() as folder:
 
             def store(name: str, rows: DataFrame) -> DataFrame:
-                rows.write.parquet(f"{folder.path}/{name}")
+                arranged = rows.sortWithinPartitions("term") if "term" in rows.columns else rows
+                arranged.write.parquet(f"{folder.path}/{name}")
                 return self._read_table(name, folder.path)
 
             counts = store("term_frequencies", count_terms(store("passages", passages)))

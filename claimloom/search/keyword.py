@@ -25,15 +25,16 @@ def search(index: SearchIndex, questions: DataFrame, k: int = 5) -> DataFrame:
     A question with a category only finds passages of that category, but term weights always come from
     the whole corpus. Every passage that shares a term with a question is scored.
     """
+    asked = question_terms(questions)
+    index = index.narrowed_to(asked)
     corpus_size, mean_length = index.lengths.agg(F.count("*"), F.avg("chunk_length")).first()
     df, tf = F.col("df"), F.col("tf")
     idf = F.log1p((corpus_size - df + 0.5) / (df + 0.5))
-    known_terms = join_parent(question_terms(questions), index.document_frequencies.select("term", "df"), "term")
+    known_terms = join_parent(asked, index.document_frequencies.select("term", "df"), "term")
     weighted_terms = materialize(known_terms.select("question_id", "scope", "term", idf.alias("idf")))
-    asked_for = join_parent(index.term_frequencies, weighted_terms.select("term").distinct(), "term", "left_semi")
     saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("chunk_length") / F.lit(mean_length)))
     # With a passage's terms brought together first, its scores for all questions are summed in place.
-    by_passage = asked_for.repartition(*PASSAGE).withColumn("saturation", saturation)
+    by_passage = index.term_frequencies.repartition(*PASSAGE).withColumn("saturation", saturation)
     scores = (
         join_parent(by_passage, weighted_terms, "term")
         .where(F.col("scope").isNull() | (F.col("scope") == F.col("category")))

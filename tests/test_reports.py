@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.analytics import audits, cost, sketches, standard_reports
-from claimloom.functions.money import divide_to_cents
+from claimloom.functions.money import cents, divide_to_cents, dollars
 from claimloom.plans import reports
 from claimloom.synthetic.generator import Generator, Sizes
 from tests.support import assert_rows, frame, plan_tables, rows_of, run_sql, sample_folder, tuples
@@ -107,3 +107,9 @@ def test_a_value_at_exactly_the_threshold_is_found_in_a_long_tail(spark):
     planted = F.when(F.col("claim_id").endswith("00"), "busy").otherwise(F.col("provider_id"))
     found = sketches.frequent_values(claims.withColumn("provider_id", planted), ["provider_id"])
     assert_rows(found, [("provider_id", "busy", 800)])
+
+
+def test_every_amount_turns_into_exactly_its_cents_and_back(spark):
+    scattered = "pmod(xxhash64(id), bigint(pow(10, 1 + id % 15))) * if(id % 2 = 0, 1, -1)"
+    amounts = spark.range(1_000_000).selectExpr(f"{scattered} AS exact").withColumn("amount", dollars("exact"))
+    assert amounts.where((cents("amount") != F.col("exact")) | (F.col("amount") * 100 != F.col("exact"))).isEmpty()
