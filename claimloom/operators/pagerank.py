@@ -105,13 +105,17 @@ class _Flow:
     def passed_on(self, shares: DataFrame, size: int) -> list[DataFrame]:
         """Rows of (node, passed), given the ``share`` of its score that each of ``size`` nodes sends per unit."""
         sending = shares.toDF("source", "share")
-        if self.hot:
-            sending = self.hot.replicate(sending)
-        if size + len(self.hot.values) * self.hot.salts <= self.rows_per_task:
-            sending = F.broadcast(sending)
-        parts = [self.links.join(sending, self.key).selectExpr("target AS node", "units * share AS passed")]
+        if size <= self.rows_per_task:
+            along_edges = self.links.join(F.broadcast(sending), "source")
+        else:
+            along_edges = self.links.join(self.hot.replicate(sending) if self.hot else sending, self.key)
+        parts = [along_edges.selectExpr("target AS node", "units * share AS passed")]
         if self.crowds is not None:
-            paying = join_parent(self.crowds.where("sends"), shares, "node")
+            senders = self.crowds.where("sends")
+            if size <= self.rows_per_task:
+                paying = senders.join(F.broadcast(shares), "node")
+            else:
+                paying = join_parent(senders, shares, "node")
             pots = materialize(paying.groupBy("crowd").agg(F.sum("share").alias("passed")))
             parts.append(join_parent(self.crowds.where("receives"), pots, "crowd").select("node", "passed"))
             parts.append(paying.where("receives").selectExpr("node", "-share AS passed"))

@@ -13,7 +13,7 @@ from claimloom.sources.tables import PlanTables
 
 
 def claim_denial_risk(spark: SparkSession, data_dir: str, since: date = SCORING_START) -> DataFrame:
-    """Estimate each recent claim's chance of denial, to judge how much pending cost will stand."""
+    """Estimate each recent claim's chance of denial, to gauge how much pending cost will stand."""
     tables = PlanTables.from_folder(spark, data_dir)
     return risk.claim_denial_risk(tables.medical_claims, tables.members, tables.providers, since)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import split_lines, with_plain_line_ends
-from claimloom.sources.storage import Folder, Versions
+from claimloom.sources.storage import Folder, Versions, materialize
 
 # Files up to this size are read as one value. Larger ones are split among tasks like any text input.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -87,32 +87,14 @@ class Stage:
         return texts.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def lines(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-        """One row of (file_name, line_no, line) for each line that is not empty. Empty lines are counted.
-
-        Small files need no shuffle. The blocks of a large file are numbered separately and then shifted
-        by the number of lines in the blocks before them, so no task has to hold the file.
-        """
+        """One row of (file_name, line_no, line) for each line that is not empty. Empty lines are counted."""
         listing = self._listing()
         small = F.col("_metadata.file_size") <= whole_file_bytes
         small_texts = _named_texts(self.spark.read.text(self.folder.path, wholetext=True).where(small))
         small_lines = numbered_lines(_packed(small_texts, listing))
         if all(file.size <= whole_file_bytes for file in listing):
             return small_lines
-        block_lines = (
-            self.spark.read.text(self.folder.path, lineSep="\n")
-            .where(~small)
-            .select(_file_name(), F.col("_metadata.file_block_start").alias("block"), "value")
-        )
-        so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
-        offsets = block_lines.groupBy("file_name", "block").count().withColumn("before", so_far - F.col("count"))
-        line_no = F.col("before") + F.row_number().over(Window.partitionBy("file_name", "block").orderBy("read_no"))
-        large_lines = (
-            block_lines.withColumn("read_no", F.monotonically_increasing_id())
-            .join(offsets, ["file_name", "block"])
-            .select("file_name", line_no.cast("int").alias("line_no"), with_plain_line_ends("value").alias("line"))
-            .where(F.col("line") != "")
-        )
-        return small_lines.union(large_lines)
+        return small_lines.union(_numbered_by_block(self.spark.read.text(self.folder.path, lineSep="\n").where(~small)))
 
     def inventory(self) -> DataFrame:
         """Every file's name, size and MD5 digest, as found in the folder."""
@@ -148,6 +130,28 @@ def file_number(file_name: Column | str = "file_name") -> Column:
     return F.substring_index(file_name, ".", 1).try_cast("long")
 
 
+def _numbered_by_block(scan: DataFrame) -> DataFrame:
+    """Number the lines of files that are split among tasks, without sorting or shuffling them.
+
+    Each block counts its own lines, and is shifted by the number of lines in the blocks before it.
+    """
+    block, read_no = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id()
+    # Where blocks begin can depend on how many executors are up, so the files are scanned only once.
+    lines = materialize(scan.select(_file_name(), block, read_no.alias("read_no"), "value"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
+        .select("file_name", "block", (lines_so_far - F.col("last_read_no")).alias("shift"))
+    )
+    line_no = (F.col("read_no") + F.col("shift")).cast("int")
+    return (
+        lines.join(materialize(shifts), ["file_name", "block"])
+        .select("file_name", line_no.alias("line_no"), with_plain_line_ends("value").alias("line"))
+        .where(F.col("line") != "")
+    )
+
+
 def _packed(scan: DataFrame, listing: list[fs.FileInfo]) -> DataFrame:
     """The scan of the listed files in as many tasks as their size calls for, and one per core at least."""
     tasks = sum(file.size + OPEN_COST_BYTES for file in listing) // BYTES_PER_TASK

@@ -122,3 +122,23 @@ def test_filters_and_column_choice_reach_the_scan(spark, odd_folder, capsys, nam
     plan = capsys.readouterr().out
     assert any(pushed in line for line in plan.splitlines() if line.startswith("PushedFilters"))
     assert not any(unread in line for line in plan.splitlines() if line.startswith("ReadSchema"))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("generate_medical_claims", 0),
+        ("policy_chunks", 0),
+        ("rx_cost_share", 0),
+        ("days_covered", 1),
+        ("duplicate_billing", 1),
+        ("er_admission_waiver", 1),
+        ("mail_order_audit", 1),
+        ("measure_eligibility", 1),
+        ("out_of_pocket_accumulator", 2),
+        ("member_360", 3),
+    ],
+)
+def test_a_job_without_hot_keys_shuffles_no_table_twice(spark, odd_folder, capsys, name, shuffles):
+    JOBS[name](spark, odd_folder).explain()
+    assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == shuffles

@@ -2,15 +2,17 @@
 
 import hashlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.sources.keyed_table import KeyedTable
 from claimloom.sources.stage import Stage
-from claimloom.sources.storage import Folder, Versions, output_folder
+from claimloom.sources.storage import Folder, Versions, output_folder, shared_folder
 from claimloom.sources.warehouse import Warehouse
 from tests.support import assert_rows, settings, tuples
 
@@ -25,6 +27,14 @@ def test_output_goes_below_the_folder_that_the_session_names(spark, tmp_path):
     assert output_folder(spark, str(tmp_path), "job").path == f"file:{tmp_path}"
 
 
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_write_that_stops_midway_leaves_the_last_version_current(folder):
     versions = Versions(folder)
     with versions.publish() as first:
@@ -62,6 +72,19 @@ def test_many_small_files_share_few_tasks(spark, folder):
     assert len(tasks) == 1000 and len(set(tasks)) <= spark.sparkContext.defaultParallelism
 
 
+def test_tasks_that_are_lost_midway_leave_every_file_once(spark, folder):
+    def lost_at_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 5 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    files = spark.range(0, 200, numPartitions=2).selectExpr("id || '.txt' AS file_name", "string(id) AS text")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        stage = Stage.replace(folder, files.mapInArrow(lost_at_first_attempt, files.schema))
+    assert_rows(stage.texts(), tuples(files))
+
+
 def test_a_file_name_cannot_lead_out_of_the_stage(spark, folder):
     with pytest.raises(PythonException, match="cannot be the name"):
         Stage(folder).add(spark.createDataFrame([("../escape.csv", "x")], FILES))
