@@ -95,6 +95,10 @@ def join_parent(
 def join_children(parent: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Pair each ``parent`` row with all of its ``facts``, and keep it once if it has none."""
     facts = facts.where(F.col(key).isNotNull())
+    if is_small(parent) and not is_small(facts):
+        # The kept side of an outer join cannot be broadcast, so the parents without facts are added apart.
+        childless = parent.join(facts.select(key).distinct(), key, "left_anti")
+        return F.broadcast(parent).join(facts, key).unionByName(childless, allowMissingColumns=True)
     hot = HotKeys.find(facts, key)
     if not hot:
         return parent.join(facts, key, "left")

@@ -123,13 +123,9 @@ class UpdatingJob(StreamJob):
         """The new rows of the table for one batch of updates."""
         return batch
 
-    def initial_rows(self) -> DataFrame | None:
-        """The rows that the table holds before anything has arrived."""
-        return None
-
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         if not self.table.exists():
-            self.table.create(self.initial_rows())
+            self.table.create()
         return self.updates(feed).writeStream.outputMode("update").foreachBatch(self._merge)
 
     def result(self) -> DataFrame:

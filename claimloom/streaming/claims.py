@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from claimloom.benefits.medical import emergency_events, therapy_claims
 from claimloom.benefits.schedule import STANDARD_MEDICAL, MedicalSchedule
@@ -73,7 +74,7 @@ class MonthlyMedicalCost(UpdatingJob):
 class PreventiveGaps(UpdatingJob):
     """Every active member's last preventive visit, and whether it is over a year before ``as_of``.
 
-    The list is that of the members who were active when the job first ran.
+    Visits are stored for everyone, so a member who is only listed at a later start keeps their earlier ones.
     """
 
     key = ("member_id",)
@@ -84,20 +85,22 @@ class PreventiveGaps(UpdatingJob):
         self.active = members.where(is_active()).select("member_id").distinct()
         self.as_of = as_of
 
-    def initial_rows(self) -> DataFrame:
-        return self.active
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        writer = super().writer(feed)
+        # Active members get a row even if no claim ever arrives. That of any batch replaces it.
+        newcomers = self.active.join(self.table.read(), "member_id", "left_anti")
+        self.table.merge(newcomers.withColumn("batch_id", F.lit(-1)))
+        return writer
 
     def updates(self, feed: DataFrame) -> DataFrame:
         visits = feed.where(is_service("Preventive") & known("member_id", "service_date"))
         return visits.groupBy("member_id").agg(F.max("service_date").alias("last_preventive_date"))
 
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
-        return batch.join(self.active, "member_id", "left_semi")
-
     def result(self) -> DataFrame:
         # A gap opens as time passes, with no claim arriving, so it is worked out when the table is read.
         recent = F.col("last_preventive_date") >= one_year_before(self.as_of)
-        return super().result().withColumn("has_gap", ~recent.eqNullSafe(True))
+        listed = super().result().join(self.active, "member_id", "left_semi")
+        return listed.withColumn("has_gap", ~recent.eqNullSafe(True))
 
 
 class TherapyAlerts(UpdatingJob):

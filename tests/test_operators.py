@@ -46,6 +46,14 @@ def test_join_children_equals_the_plain_left_join(any_scale, facts, parent):
     assert_rows(join_children(parent, facts.coalesce(2), "key"), tuples(parent.join(facts, "key", "left")))
 
 
+def test_join_children_broadcasts_a_small_parent_of_large_facts(spark, facts, parent, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        pairs = join_children(spark.createDataFrame(parent.toArrow()), facts, "key")
+        pairs.explain()
+        assert_rows(pairs, tuples(parent.join(facts, "key", "left")))
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_colocate_never_brings_a_hot_key_into_one_partition(large_scale, facts):
     partitions = colocate(facts, "key").withColumn("partition", F.spark_partition_id()).where("key = 'hot'")
     assert partitions.select("partition").distinct().count() == 8

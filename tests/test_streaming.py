@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from claimloom.sources.storage import Folder
 from claimloom.streaming import base
 from claimloom.streaming.claims import MonthlyMedicalCost
 from claimloom.streaming.files import DeliveryLoad
-from tests.support import arrow_table, assert_matches_sql, tuples
+from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, tuples, write_folder
 
 FEEDS = {
     "stream_claim_dedup": "medical_claims",
@@ -91,6 +92,16 @@ def test_a_running_job_takes_up_new_files_and_changes_no_setting(spark, odd_rows
     assert spark.conf.getAll == before
 
 
+def test_the_gap_list_follows_members_who_join_and_leave_between_runs(spark, tmp_path):
+    visit = {"claim_id": "C1", "member_id": "joins", "service_type": "Preventive", "service_date": "2026-01-05"}
+    data = write_folder(tmp_path / "data", members=[{"member_id": "leaves"}], medical_claims=[visit])
+    assert_rows(JOBS["stream_preventive_gaps"](spark, data, str(tmp_path / "job")), [("leaves", None, True)])
+    members = rows_of("member_id enrollment_end", ("leaves", "2026-01-31"), ("joins", None), ("unseen", None))
+    pq.write_table(arrow_table("members", members), f"{data}/members.parquet")
+    gaps = JOBS["stream_preventive_gaps"](spark, data, str(tmp_path / "job"))
+    assert_rows(gaps, [("joins", date(2026, 1, 5), False), ("unseen", None, True)])
+
+
 def test_copies_of_one_row_are_thinned_out_before_any_shuffle(spark):
     rows = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS value", "'same' AS text")
     thinned = Counter(value for value, _ in tuples(base.thin_copies(rows)))
