@@ -35,6 +35,14 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_the_setting_makes_one_folder_of_its_own():
+    made = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: made[-1], setCheckpointDir=made.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir()
+    assert made == [None, shared_folder(session)]
+
+
 def test_a_write_that_stops_midway_leaves_the_last_version_current(folder):
     versions = Versions(folder)
     with versions.publish() as first:
