@@ -1,10 +1,8 @@
 """Stages: folders of named files, such as CSV deliveries or policy documents."""
 
-import os
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -54,7 +52,7 @@ class Stage:
         complete and is then left as it is, so a repeated or lost task does no harm and a stream that
         watches the stage never reads half a file.
         """
-        file_system, base = _arrow_location(self.folder.create())
+        file_system, base = self.folder.create().for_tasks()
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
@@ -109,7 +107,7 @@ class Stage:
         return files.select("file_name", size.alias("size_bytes"), F.md5("content").alias("md5"))
 
     def _listing(self) -> list[fs.FileInfo]:
-        file_system, base = _arrow_location(self.folder)
+        file_system, base = self.folder.for_tasks()
         itself = file_system.get_file_info(base)
         entries = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(base))
         return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_HIDDEN)]
@@ -165,11 +163,3 @@ def _named_texts(scan: DataFrame) -> DataFrame:
 def _file_name() -> Column:
     """The scanned file's name. Spark gives it as part of a URI, where '+' stands for itself."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _arrow_location(folder: Folder) -> tuple[fs.FileSystem, str]:
-    """The folder as Arrow addresses it, for tasks, which have no access to Hadoop's file systems."""
-    scheme, _, rest = folder.path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(rest)
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -6,13 +6,16 @@ reader never sees half of a write and a job that stops midway leaves the last go
 
 import atexit
 import logging
+import os
 import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _log = logging.getLogger(__name__)
@@ -49,6 +52,22 @@ class Folder:
         """Create an empty marker file."""
         self._file_system.createNewFile(self._to_hadoop_path(self.path, name))
 
+    def write(self, name: str, content: bytes) -> str:
+        """Create a small file that must not exist yet, and return its path."""
+        stream = self._file_system.create(self._to_hadoop_path(self.path, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{name}"
+
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """The folder as Arrow addresses it, for tasks, which have no access to Hadoop's file systems."""
+        scheme, _, rest = self.path.partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), os.path.normpath(rest)
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
     def rename(self, name: str, new_name: str) -> None:
         """Give one of the folder's entries another name."""
         source, target = self._to_hadoop_path(self.path, name), self._to_hadoop_path(self.path, new_name)
@@ -108,7 +127,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     own_folder = tempfile.TemporaryDirectory(prefix="claimloom-", ignore_cleanup_errors=True)
     atexit.register(own_folder.cleanup)
@@ -129,8 +148,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: later joins know its size and read only their columns."""
     folder = output_folder(rows.sparkSession, None, "intermediate")
-    rows.write.parquet(folder.path)
+    rows.write.options(**parquet_options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
