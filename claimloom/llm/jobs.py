@@ -4,18 +4,24 @@ Each takes a session and a folder with the tables ``documents``, ``labels``, ``p
 reports what its operator did with every row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.llm.exact_dedup import find_exact_copies
+from claimloom.llm.licences import LicenceModel
 from claimloom.llm.mixing import Mix, mix_sources
 from claimloom.llm.packing import Capacity, cut_into_pieces, pack
+from claimloom.llm.personal_data import KINDS, find_personal_data
+from claimloom.llm.pivot_search import PivotIndex, quantize
 from claimloom.llm.simhash import NearCopies, find_near_copies
+from claimloom.llm.site_templates import extract_main_text
 from claimloom.llm.token_files import TokenFiles
 from claimloom.llm.tokens import Vocabulary, tokenize
+from claimloom.llm.toxicity import ToxicityModel
 from claimloom.sources.storage import output_folder
 
 SEQUENCE = Capacity(tokens=1024, documents=256)
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,6 +50,35 @@ def standard_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept back for evaluation. A null one is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def standard_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that the labels which are not held out teach."""
+    return ToxicityModel.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~is_held_out()))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vec_id, the five other embeddings with the highest inner product, at a scale of 256."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    return PivotIndex.build(vectors).neighbours(F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each web page, its main text and that text's length."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the chance that it is toxic and the number of its clauses that speak for that."""
+    scores = standard_toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, F.size("clauses").alias("n_clauses"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its source's target in words and the words that the mix takes from the document."""
     decisions = standard_mix(read_table(spark, folder, "documents")).decisions
@@ -76,3 +111,28 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     decisions = standard_near_copies(read_table(spark, folder, "documents")).decisions
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return decisions.select("doc_id", fingerprint, "component_id", "kept")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the licence families that it names and the paragraphs in which it does."""
+    documents = read_table(spark, folder, "documents")
+    return LicenceModel.fit(documents).scan(documents)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, counts and a digest of its base spans, and all its spans as kind:start:end.
+
+    The kind of a span that only its context gave away starts with "likely_".
+    """
+    found = find_personal_data(read_table(spark, folder, "documents")).spans("doc_id")
+    base = F.filter("spans", lambda span: ~span["discovered"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def described(span: Column) -> Column:
+        kind = F.concat(F.when(span["discovered"], "likely_").otherwise(""), span["kind"])
+        return F.concat_ws(":", kind, span["start"], span["end"])
+
+    base_list, whole_list = (F.array_join(F.transform(spans, described), ",") for spans in (base, F.col("spans")))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(base_list, 256).alias("base_sha256"), whole_list.alias("spans"))
