@@ -1,6 +1,6 @@
 """The yearly out-of-pocket maximum, over a member's medical and pharmacy cost shares together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.benefits.medical import claim_copays, emergency_events
@@ -19,28 +19,42 @@ def daily_cost_shares(
 
     Every fill counts as in network. A fill that was sent at several prices counts once, at the highest.
     """
-    claims, fills = tables.medical_claims, tables.pharmacy_claims.where(known("rx_id", "member_id", "fill_date"))
-    visits = claim_copays(claims, tables.providers, tables.code_sets, medical).where("in_network AND copay > 0")
-    admissions = emergency_events(claims, medical).where(known("admission_date"))
-    priced_fills = rx_cost_share(fills, tables.formulary, pharmacy)
-    day = ("member_id", "share_date")
-    charges = (
-        visits.select("member_id", "service_date", "benefit", "provider_id", cents("copay"))
-        .union(admissions.select("member_id", "day", F.lit("admission"), F.lit(None), F.lit(0)))
-        .union(priced_fills.select("member_id", "fill_date", F.lit("pharmacy"), "rx_id", cents("member_share")))
-        .toDF(*day, "benefit", "item", "cents")
-    )
-    all_days = claims.select("member_id", "service_date").union(fills.select("member_id", "fill_date")).toDF(*day)
-    benefit = F.col("benefit")
-    emergency_copays = F.sum(F.when(benefit == "emergency", F.col("cents")).otherwise(0))
-    waived = F.when(F.bool_or(benefit == "admission"), emergency_copays).otherwise(0)
+    owed = _daily_cents(tables, medical, pharmacy, F.col("in_network")).where(F.col("inside") > 0)
+    return owed.select("member_id", "share_date", dollars("inside").alias("day_share"))
+
+
+def benefit_year_statement(
+    tables: PlanTables, medical: MedicalSchedule = STANDARD_MEDICAL, pharmacy: PharmacySchedule = STANDARD_PHARMACY
+) -> DataFrame:
+    """Each member's cost shares of each year, in and out of network, each against its own maximum.
+
+    ``reached_date`` is the day on which they came to the maximum, if they did. A provider who is not known to be
+    in network is out of it, and members need not be on file.
+    """
+    in_year = Window.partitionBy("member_id", "benefit_year").orderBy("share_date")
+
+    def account(column: str, maximum: int) -> Column:
+        fields = F.lit(column == "inside"), F.lit(maximum * 100), F.col(column), F.col(f"{column}_so_far")
+        return F.struct(*fields).cast("struct<in_network: boolean, maximum: long, cents: long, so_far: long>")
+
+    owed, maximum = F.sum("cents"), F.col("maximum")
+    pays = F.least(owed, maximum)
+    accounts = account("inside", medical.out_of_pocket_maximum), account("outside", medical.out_of_network_maximum)
     return (
-        colocate(charges, *day, keys_of=all_days.where(known(*day)))
-        .groupBy(*day, "benefit", "item")
-        .agg(F.max("cents").alias("cents"))
-        .groupBy(*day)
-        .agg(dollars(F.sum("cents") - waived).alias("day_share"))
-        .where(F.col("day_share") > 0)
+        _daily_cents(tables, medical, pharmacy, F.lit(True))
+        .withColumn("benefit_year", F.year("share_date"))
+        .withColumns({f"{column}_so_far": F.sum(column).over(in_year) for column in ("inside", "outside")})
+        .select("member_id", "benefit_year", "share_date", F.inline(F.array(*accounts)))
+        .where(F.col("cents") > 0)
+        .groupBy("member_id", "benefit_year", "in_network", "maximum")
+        .agg(
+            dollars(owed).alias("cost_share"),
+            dollars(pays).alias("member_pays"),
+            dollars(owed - pays).alias("plan_absorbs"),
+            dollars(maximum - pays).alias("remaining"),
+            F.min(F.when(F.col("so_far") >= maximum, F.col("share_date"))).alias("reached_date"),
+        )
+        .drop("maximum")
     )
 
 
@@ -72,9 +86,40 @@ def apply_family_maximum(
 ) -> DataFrame:
     """What each family pays per day once both its members' own maximums and the family's apply.
 
-    ``families`` has one (member_id, family_id) for each member to include. A family's ``day_share`` is what
-    its members still owe that day under their own maximums.
+    ``families`` has one (member_id, family_id) for each member of a family. Anyone else is a family of one, under
+    their own id. A family's ``day_share`` is what its members still owe that day under their own maximums.
     """
-    owed = apply_yearly_maximum(shares, schedule.out_of_pocket_maximum).join(families, "member_id")
-    by_family = owed.groupBy("family_id", "share_date").agg(total("member_pays").alias("day_share"))
-    return apply_yearly_maximum(by_family, schedule.family_out_of_pocket_maximum, payer="family_id")
+    owed = apply_yearly_maximum(shares, schedule.out_of_pocket_maximum).join(families, "member_id", "left")
+    by_family = owed.groupBy(F.coalesce("family_id", "member_id").alias("family_id"), "share_date")
+    family_shares = by_family.agg(total("member_pays").alias("day_share"))
+    return apply_yearly_maximum(family_shares, schedule.family_out_of_pocket_maximum, payer="family_id")
+
+
+def _daily_cents(tables: PlanTables, medical: MedicalSchedule, pharmacy: PharmacySchedule, wanted: Column) -> DataFrame:
+    """What each member owes on each day ``inside`` and ``outside`` the network, for fills and ``wanted`` visits."""
+    claims, fills = tables.medical_claims, tables.pharmacy_claims.where(known("rx_id", "member_id", "fill_date"))
+    visits = claim_copays(claims, tables.providers, tables.code_sets, medical).where(wanted & (F.col("copay") > 0))
+    admissions = emergency_events(claims, medical).where(known("admission_date"))
+    priced_fills = rx_cost_share(fills, tables.formulary, pharmacy)
+    day, always = ("member_id", "share_date"), F.lit(True)
+    charges = (
+        visits.select("member_id", "service_date", "benefit", "provider_id", "in_network", cents("copay"))
+        .union(admissions.select("member_id", "day", F.lit("admission"), F.lit(None), always, F.lit(0)))
+        .union(priced_fills.select("member_id", "fill_date", F.lit("pharmacy"), "rx_id", always, cents("member_share")))
+        .toDF(*day, "benefit", "item", "in_network", "cents")
+    )
+    all_days = claims.select("member_id", "service_date").union(fills.select("member_id", "fill_date")).toDF(*day)
+    benefit = F.col("benefit")
+
+    def owed(network: Column) -> Column:
+        charged = F.sum(F.when(network, F.col("cents")).otherwise(0))
+        emergency_copays = F.sum(F.when(network & (benefit == "emergency"), F.col("cents")).otherwise(0))
+        return charged - F.when(F.bool_or(benefit == "admission"), emergency_copays).otherwise(0)
+
+    return (
+        colocate(charges, *day, keys_of=all_days.where(known(*day)))
+        .groupBy(*day, "benefit", "item", "in_network")
+        .agg(F.max("cents").alias("cents"))
+        .groupBy(*day)
+        .agg(owed(F.col("in_network")).alias("inside"), owed(~F.col("in_network")).alias("outside"))
+    )

@@ -3,17 +3,22 @@
 The tables hold no record of approvals. These jobs show from the claims where one must be on file.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.benefits.courses import fill_days
 from claimloom.benefits.medical import approved_services
-from claimloom.benefits.pharmacy import fills_of, in_class, prior_auth_flags
+from claimloom.benefits.pharmacy import in_class, prior_auth_flags
 from claimloom.benefits.schedule import STANDARD_MEDICAL, STANDARD_PHARMACY, MedicalSchedule, PharmacySchedule
 from claimloom.functions.claims import is_service, known
 from claimloom.functions.labs import is_hba1c, latest_result
 from claimloom.functions.money import total
 from claimloom.operators.enrollment import coverage_spans, spans_cover
 from claimloom.operators.skew import join_parent
+from claimloom.quality.adherence import supplied_fills
+from claimloom.sources.storage import materialize
 
 
 def prior_auth_renewals(
@@ -47,32 +52,32 @@ def prior_auth_renewals(
 def glp1_continuation_check(
     fills: DataFrame, lab_results: DataFrame, formulary: DataFrame, schedule: PharmacySchedule = STANDARD_PHARMACY
 ) -> DataFrame:
-    """The members who went on with a GLP-1 drug for diabetes after the initial months, and whether it helped.
+    """The courses of a GLP-1 drug for diabetes that went on after the initial months, and whether it had helped.
 
-    The latest HbA1c up to the first fill is compared with the latest between then and ``continued_on``.
+    A member who is without supply for longer than the schedule allows starts a new course, with initial months of
+    its own. The latest HbA1c up to a course's first fill is compared with the latest between then and
+    ``continued_on``. The ``outcome`` is 'improved', 'not_improved', or 'not_tested' if either result is missing.
     """
     first, continued, tested = F.col("first_fill_date"), F.col("continued_on"), F.col("result_date")
-    past_initial = F.col("fill_date") >= F.add_months(first, schedule.glp1_initial_months)
-    continuing = (
-        fills_of(fills.where(known("member_id", "fill_date")), formulary, in_class("glp1"))
-        .select("member_id", "fill_date")
-        .distinct()
-        .withColumn("first_fill_date", F.min("fill_date").over(Window.partitionBy("member_id")))
-        .where(past_initial)
+    supplied = supplied_fills(fills, formulary.where(in_class("glp1")).select("drug_name"), date.max)
+    continuing = materialize(
+        fill_days(supplied, ["member_id"], schedule.glp1_max_gap_days)
+        .withColumn("first_fill_date", F.min("fill_date").over(Window.partitionBy("member_id", "course_no")))
+        .where(F.col("fill_date") >= F.add_months(first, schedule.glp1_initial_months))
         .groupBy("member_id", first)
         .agg(F.min("fill_date").alias("continued_on"))
     )
     results = (
         join_parent(lab_results.where(is_hba1c()), continuing, "member_id")
-        .groupBy("member_id")
+        .groupBy("member_id", first)
         .agg(
             latest_result(tested <= first)["result_value"].alias("baseline_hba1c"),
             latest_result((tested > first) & (tested <= continued))["result_value"].alias("follow_up_hba1c"),
         )
     )
-    drop = F.col("baseline_hba1c") - F.col("follow_up_hba1c")
-    improved = (drop >= schedule.glp1_min_hba1c_drop).eqNullSafe(True)
-    return continuing.join(results, "member_id", "left").withColumn("improved", improved)
+    improved = F.col("baseline_hba1c") - F.col("follow_up_hba1c") >= schedule.glp1_min_hba1c_drop
+    outcome = F.when(improved, "improved").when(~improved, "not_improved").otherwise("not_tested")
+    return continuing.join(results, ["member_id", "first_fill_date"], "left").withColumn("outcome", outcome)
 
 
 def formulary_exceptions(fills: DataFrame, formulary: DataFrame) -> DataFrame:
@@ -91,25 +96,33 @@ def referral_audit(
     """The days on which a member of a plan that requires referrals had an office visit with a specialist.
 
     A referral comes from a primary care visit, so a day without a recent one is ``likely_unreferred``.
-    A provider who is listed under primary care or an exempt specialty on any row needs no referral.
+    A provider who is listed under primary care or an exempt specialty on any row needs no referral. In mental
+    health, only the day of a member's first office visit is exempt.
     """
     specialty = F.col("specialty")
     exempt = schedule.primary_care_specialties + schedule.referral_free_specialties
     roles = providers.groupBy("provider_id").agg(
         F.bool_or(specialty.isin(*schedule.primary_care_specialties)).alias("primary_care"),
         F.bool_and(~specialty.isin(*exempt)).alias("needs_referral"),
+        F.bool_or(specialty.isin(*schedule.first_visit_free_specialties)).alias("first_is_free"),
     )
+    specialist, first_is_free = F.col("needs_referral"), F.col("first_is_free")
     coverage = coverage_spans(members.where(F.col("plan_type").isin(*schedule.referral_plan_types)))
     day, last_primary = F.col("service_date"), F.col("last_primary_care_date")
     so_far = Window.partitionBy("member_id").orderBy(day)
     referred = F.datediff(day, last_primary) <= schedule.referral_valid_days
     return (
         join_parent(approved_services(claims), roles, "provider_id")
-        .where(F.col("primary_care") | (F.col("needs_referral") & is_service("Office Visit")))
+        .where(F.col("primary_care") | (specialist & is_service("Office Visit")))
         .groupBy("member_id", day)
-        .agg(F.bool_or("primary_care").alias("primary_care"), F.bool_or("needs_referral").alias("needs_referral"))
+        .agg(
+            F.bool_or("primary_care").alias("primary_care"),
+            F.bool_or(specialist & first_is_free).alias("mental_health"),
+            F.bool_or(specialist & ~first_is_free).alias("other_specialist"),
+        )
         .withColumn("last_primary_care_date", F.max(F.when(F.col("primary_care"), day)).over(so_far))
-        .where("needs_referral")
+        .withColumn("mental_health_visits", F.count_if("mental_health").over(so_far))
+        .where(F.col("other_specialist") | (F.col("mental_health") & (F.col("mental_health_visits") > 1)))
         .join(coverage, "member_id")
         .where(spans_cover(day))
         .select("member_id", day, last_primary, (~referred.eqNullSafe(True)).alias("likely_unreferred"))

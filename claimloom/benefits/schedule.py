@@ -38,7 +38,10 @@ class PharmacySchedule:
     )
     opioid_days_allowed: int = 7
     authorization_months: int = 12
+    glp1_classes: tuple[str, ...] = ("glp1", "glp1_weight")
     glp1_initial_months: int = 3
+    glp1_initial_days: int = 90
+    glp1_max_gap_days: int = 60
     glp1_min_hba1c_drop: Decimal = Decimal("0.5")
     glp1_metformin_days: int = 90
     glp1_min_hba1c: Decimal = Decimal("7.5")
@@ -46,6 +49,8 @@ class PharmacySchedule:
         StepTherapy("diabetes", first_step="metformin", restricted=("insulin", "glp1")),
         StepTherapy("lipid", first_step="statin_generic", restricted=("statin_brand", "pcsk9")),
     )
+    second_step: tuple[str, ...] = ("sulfonylurea", "dpp4")
+    after_second_step: tuple[str, ...] = ("insulin", "glp1")
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,8 @@ class MedicalSchedule:
     )
     primary_care_specialties: tuple[str, ...] = ("Family Medicine", "Internal Medicine")
     referral_plan_types: tuple[str, ...] = ("HMO",)
-    referral_free_specialties: tuple[str, ...] = ("Gynecology", "Obstetrics/Gynecology", "Psychiatry")
+    referral_free_specialties: tuple[str, ...] = ("Gynecology", "Obstetrics/Gynecology")
+    first_visit_free_specialties: tuple[str, ...] = ("Psychiatry",)
     referral_valid_days: int = 90
     admission_within_days: int = 1
     therapy_types: tuple[str, ...] = ("physical_therapy", "occupational_therapy", "speech_therapy")
@@ -82,6 +88,7 @@ class MedicalSchedule:
     therapy_visit_limit: int = 30
     equipment_authorization_above: int = 500
     out_of_pocket_maximum: int = 4_000
+    out_of_network_maximum: int = 5_000
     family_out_of_pocket_maximum: int = 8_000
     preventive_services: tuple[PreventiveService, ...] = (
         PreventiveService("wellness_visit"),

@@ -1,9 +1,13 @@
 """Audits of all claims against the formulary and the medical benefit schedule."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.benefits import accumulator, authorizations, medical, pharmacy
+from claimloom.benefits import accumulator, authorizations, courses, medical, payment_review, pharmacy
 from claimloom.benefits.schedule import STANDARD_MEDICAL
+from claimloom.plans.periods import AS_OF
 from claimloom.sources.tables import PlanTables
 
 
@@ -83,7 +87,7 @@ def prior_auth_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glp1_continuation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether HbA1c had improved for members who stayed on a GLP-1 drug past the first three months."""
+    """Check whether HbA1c was tested and had improved where a GLP-1 course went on past its first three months."""
     tables = PlanTables.from_folder(spark, data_dir)
     return authorizations.glp1_continuation_check(tables.pharmacy_claims, tables.lab_results, tables.formulary)
 
@@ -98,3 +102,26 @@ def hmo_referral_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the specialist visits of HMO members that no recent primary care visit could have referred."""
     tables = PlanTables.from_folder(spark, data_dir)
     return authorizations.referral_audit(tables.members, tables.medical_claims, tables.providers)
+
+
+def benefit_year_statement(
+    spark: SparkSession,
+    data_dir: str,
+    maximum: int = STANDARD_MEDICAL.out_of_pocket_maximum,
+    out_of_network_maximum: int = STANDARD_MEDICAL.out_of_network_maximum,
+) -> DataFrame:
+    """State what each member paid each year toward the in-network and the out-of-network maximum."""
+    schedule = replace(STANDARD_MEDICAL, out_of_pocket_maximum=maximum, out_of_network_maximum=out_of_network_maximum)
+    return accumulator.benefit_year_statement(PlanTables.from_folder(spark, data_dir), schedule)
+
+
+def pharmacy_payment_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review every fill against the mail-order, step therapy and initial supply rules, with the money at stake."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return payment_review.payment_review(tables.pharmacy_claims, tables.formulary)
+
+
+def medication_episodes(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+    """Chain fills into unbroken courses of treatment, to show lapses and long runs of opioids."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return courses.medication_episodes(tables.pharmacy_claims, tables.formulary, as_of or date.today())

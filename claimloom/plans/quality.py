@@ -81,7 +81,7 @@ def statin_use(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR)
 def measure_scorecard(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
     """Run all seven measures and report each plan's rates against the four-star targets."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return gaps.measure_scorecard(measures.member_outcomes(tables, year), tables.members)
+    return gaps.measure_scorecard(measures.member_outcomes(tables, year))
 
 
 def star_percentiles(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:

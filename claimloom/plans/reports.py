@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.analytics import audits, cost, network, providers, sketches, standard_reports
+from claimloom.analytics import attribution, audits, cost, network, providers, sketches, standard_reports, trend
+from claimloom.functions.dates import year_end, year_start
 from claimloom.plans.periods import AS_OF, FIRST_YEAR, MEASUREMENT_YEAR
 from claimloom.sources.tables import PlanTables
 
@@ -71,6 +72,20 @@ def spend_concentration(spark: SparkSession, data_dir: str, year: int = MEASUREM
     return cost.spend_concentration(tables.members, tables.medical_claims, tables.pharmacy_claims, year)
 
 
+def cost_trend_drivers(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
+    """Split the year's change in cost per member into use, price and mix, for each setting and drug class."""
+    tables = PlanTables.from_folder(spark, data_dir)
+    return trend.cost_trend_drivers(tables.members, tables.medical_claims, tables.pharmacy_claims, year)
+
+
+def pcp_attribution(
+    spark: SparkSession, data_dir: str, first_year: int = MEASUREMENT_YEAR - 1, last_year: int = MEASUREMENT_YEAR
+) -> DataFrame:
+    """Attribute every member to the primary care provider whom they visit most."""
+    tables, period = PlanTables.from_folder(spark, data_dir), (year_start(first_year), year_end(last_year))
+    return attribution.pcp_attribution(tables.members, tables.medical_claims, tables.providers, *period)
+
+
 def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every provider's claims, denials, patients, payments and prescriptions."""
     tables = PlanTables.from_folder(spark, data_dir)

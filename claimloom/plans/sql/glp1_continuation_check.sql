@@ -1,7 +1,7 @@
 WITH fills AS (
-    SELECT member_id, fill_date, min(fill_date) OVER (PARTITION BY member_id) AS first_fill_date
-    FROM pharmacy_claims JOIN formulary USING (drug_name)
-    WHERE therapy_class = 'glp1' AND member_id IS NOT NULL
+    SELECT member_id, fill_date,
+           max(fill_date) FILTER (coalesce(gap > 60, true)) OVER (PARTITION BY member_id ORDER BY fill_date) AS first_fill_date
+    FROM {{supply_by_fill_day}} WHERE therapy_class = 'glp1'
 ), continuing AS (
     SELECT member_id, first_fill_date, min(fill_date) AS continued_on
     FROM fills WHERE fill_date >= first_fill_date + INTERVAL 3 MONTH
@@ -18,4 +18,6 @@ WITH fills AS (
             ORDER BY result_date DESC, result_id DESC LIMIT 1) AS follow_up_hba1c
     FROM continuing
 )
-SELECT *, coalesce(baseline_hba1c - follow_up_hba1c >= 0.5, false) AS improved FROM compared
+SELECT *, CASE WHEN baseline_hba1c IS NULL OR follow_up_hba1c IS NULL THEN 'not_tested'
+               WHEN baseline_hba1c - follow_up_hba1c >= 0.5 THEN 'improved' ELSE 'not_improved' END AS outcome
+FROM compared

@@ -2,12 +2,17 @@ WITH primary_care AS (SELECT provider_id FROM providers WHERE specialty IN ('Fam
 specialists AS (
     SELECT provider_id FROM providers WHERE specialty IS NOT NULL
     EXCEPT FROM primary_care
-    EXCEPT SELECT provider_id FROM providers WHERE specialty IN ('Gynecology', 'Obstetrics/Gynecology', 'Psychiatry')
+    EXCEPT SELECT provider_id FROM providers WHERE specialty IN ('Gynecology', 'Obstetrics/Gynecology')
 ), approved AS (FROM medical_claims WHERE claim_status = 'Approved'),
-visits AS (
+office AS (
+    SELECT member_id, service_date,
+           provider_id IN (SELECT provider_id FROM providers WHERE specialty = 'Psychiatry') AS mental_health
+    FROM approved JOIN specialists USING (provider_id) WHERE service_type = 'Office Visit'
+    QUALIFY NOT mental_health OR service_date > min(service_date) OVER (PARTITION BY member_id, mental_health)
+), visits AS (
     SELECT DISTINCT member_id, service_date
-    FROM approved JOIN specialists USING (provider_id) JOIN members USING (member_id)
-    WHERE service_type = 'Office Visit' AND plan_type = 'HMO'
+    FROM office JOIN members USING (member_id)
+    WHERE plan_type = 'HMO'
       AND service_date BETWEEN enrollment_start AND coalesce(enrollment_end, service_date)
 )
 SELECT visits.member_id, visits.service_date, max(earlier.service_date) AS last_primary_care_date,

@@ -1,6 +1,7 @@
 """Proportion of days covered (PDC): on how many days of a year a member had a drug on hand."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from claimloom.functions.dates import days_in_year, year_end, year_start
 from claimloom.operators.skew import colocate, join_parent
 
 
-def supplied_fills(fills: DataFrame, drugs: DataFrame, year: int) -> DataFrame:
-    """The distinct fills of the listed ``drugs`` that give supply by the year's end, with the drug's columns."""
-    dispensed = fills.where(known("member_id") & (F.col("days_supply") > 0) & (F.col("fill_date") <= year_end(year)))
+def supplied_fills(fills: DataFrame, drugs: DataFrame, until: date) -> DataFrame:
+    """The distinct fills of the listed ``drugs`` that give supply and are dated by a day, with the drug's columns."""
+    dispensed = fills.where(known("member_id") & (F.col("days_supply") > 0) & (F.col("fill_date") <= until))
     dispensed = dispensed.select("rx_id", "member_id", "drug_name", "fill_date", "days_supply")
     listed = join_parent(dispensed, drugs.select("drug_name"), "drug_name", "left_semi")
     return join_parent(colocate(listed, "member_id", "fill_date").distinct(), drugs, "drug_name", keys_of=dispensed)
@@ -50,6 +51,7 @@ def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFr
         .agg(
             F.sum(F.when(day >= 0, F.col("fills"))).alias("fill_count"),
             F.min(F.when(day >= 0, day)).alias("first_fill_day"),
+            F.max("fill_date").alias("last_fill_date"),
             days_within_year(F.col("runs_out") - supply, F.col("runs_out")).alias("covered_days"),
             days_within_year(F.greatest(day, "earlier_end"), day + F.col("longest")).alias("covered_days_no_carry"),
         )
@@ -59,10 +61,10 @@ def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFr
 
 def days_covered(fills: DataFrame, formulary: DataFrame, year: int) -> DataFrame:
     """PDC of every member and therapy class with a fill in the year, with and without carrying refills."""
-    supplied = supplied_fills(fills, formulary.select("drug_name", "therapy_class"), year)
+    supplied = supplied_fills(fills, formulary.select("drug_name", "therapy_class"), year_end(year))
     return (
         supply_coverage(supplied, ["member_id", "therapy_class"], year)
-        .drop("first_fill_day")
+        .drop("first_fill_day", "last_fill_date")
         .withColumn("pdc", F.col("covered_days") / days_in_year(year))
         .withColumn("pdc_no_carry", F.col("covered_days_no_carry") / days_in_year(year))
     )

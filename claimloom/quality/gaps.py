@@ -28,19 +28,16 @@ from claimloom.sources.tables import PlanTables
 STAR_CUTS = {5: 0.90, 4: 0.75}
 
 
-def measure_scorecard(
-    outcomes: DataFrame, members: DataFrame, by: str = "plan_id", measures: Sequence[QualityMeasure] = MEASURES
-) -> DataFrame:
-    """Each measure's rate against its target for every value of a members column.
+def measure_scorecard(outcomes: DataFrame, measures: Sequence[QualityMeasure] = MEASURES) -> DataFrame:
+    """Each measure's rate against its target for every plan, or whatever else the outcomes are grouped by.
 
     ``outcomes`` is one snapshot of ``member_outcomes``. A member counts once under each of their values.
     """
     numerator, denominator = F.col("numerator"), F.col("denominator")
     reached = numerator >= F.col("target") * denominator
+    (by,) = outcomes.schema["groups"].dataType.elementType.names
     return (
-        members.select("member_id", by)
-        .distinct()
-        .join(outcomes, "member_id")
+        outcomes.select(F.inline("groups"), "outcomes")
         .select(by, F.inline("outcomes"))
         .groupBy("measure", by)
         .agg(F.count("*").alias("denominator"), F.count_if("in_numerator").alias("numerator"))

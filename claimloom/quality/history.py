@@ -10,11 +10,11 @@ from collections.abc import Iterator, Sequence, Set
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
-from claimloom.functions.dates import in_year
+from claimloom.functions.dates import in_year, year_end
 from claimloom.functions.labs import is_hba1c, latest_result
 from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.skew import join_parent
@@ -36,8 +36,8 @@ RAS_ANTAGONIST_SUPPLY = "ras_antagonist_supply"
 LATEST_HBA1C = "latest_hba1c"
 
 EYE_SPECIALTIES = ("Ophthalmology", "Optometry")
-STATIN_CLASSES = ("statin_generic", "statin_potent", "statin_brand")
-SUPPLY_CLASSES = {
+FILL_CLASSES = {
+    STATIN_FILL: ("statin_generic", "statin_potent", "statin_brand"),
     ORAL_DIABETES_SUPPLY: ("metformin", "sulfonylurea", "dpp4", "sglt2", "thiazolidinedione"),
     RAS_ANTAGONIST_SUPPLY: ("ace_inhibitor", "arb"),
 }
@@ -56,17 +56,13 @@ class MemberHistory:
 
     def frames(self, facts: Set[str]) -> Iterator[DataFrame]:
         """Frames with one row per ``KEY`` that between them have a column for each fact."""
-        supplies = sorted(facts & SUPPLY_CLASSES.keys())
-        others = {
-            SPECIALIST_EYE_EXAM: self._specialist_eye_exams,
-            STATIN_FILL: self._statin_fills,
-            LATEST_HBA1C: self._latest_hba1c,
-        }
-        if services := sorted(facts - set(supplies) - others.keys()):
+        of_fills = sorted(facts & FILL_CLASSES.keys())
+        if services := sorted(facts - {*of_fills, LATEST_HBA1C}):
             yield self._latest_claims(services)
-        if supplies:
-            yield self._supply(supplies)
-        yield from (gather() for fact, gather in others.items() if fact in facts)
+        if of_fills:
+            yield self._fills(of_fills)
+        if LATEST_HBA1C in facts:
+            yield self._latest_hba1c()
 
     def snapshots(self, rows: DataFrame, dated_by: str | None = None) -> DataFrame:
         """Repeat each row for the ``as_of`` dates by which it had happened."""
@@ -80,47 +76,49 @@ class MemberHistory:
         return CodeSets(self.tables.code_sets)
 
     def _latest_claims(self, facts: Sequence[str]) -> DataFrame:
-        sets = [fact for fact in facts if fact != ESSENTIAL_HYPERTENSION]
+        sets = ["eye_exam" if fact == SPECIALIST_EYE_EXAM else fact for fact in facts if fact != ESSENTIAL_HYPERTENSION]
         hypertension = (F.col("icd10_code") == "I10") & (ESSENTIAL_HYPERTENSION in facts)
         matching = self._code_sets.matching(self.tables.medical_claims, sets, or_where=hypertension)
         flagged = matching.withColumn(ESSENTIAL_HYPERTENSION, hypertension)
+        if SPECIALIST_EYE_EXAM in facts:
+            doctors = self.tables.providers.where(F.col("specialty").isin(*EYE_SPECIALTIES))
+            doctors = doctors.select("provider_id", F.lit(True).alias("by_eye_doctor")).distinct()
+            is_exam = F.col("eye_exam") & F.col("by_eye_doctor") & in_year("service_date", self.year)
+            flagged = join_parent(flagged, doctors, "provider_id", "left").withColumn(SPECIALIST_EYE_EXAM, is_exam)
         latest = (F.max(F.when(F.col(fact), F.col("service_date"))).alias(fact) for fact in facts)
         return self.snapshots(flagged, "service_date").groupBy(KEY).agg(*latest)
 
-    def _specialist_eye_exams(self) -> DataFrame:
-        claims = self.tables.medical_claims.where(in_year("service_date", self.year))
-        exams = self._code_sets.matching(claims, ["eye_exam"])
-        doctors = self.tables.providers.where(F.col("specialty").isin(*EYE_SPECIALTIES)).select("provider_id")
-        by_doctors = join_parent(exams, doctors.distinct(), "provider_id", "left_semi")
-        return self._latest_date(by_doctors, "service_date", SPECIALIST_EYE_EXAM)
-
-    def _statin_fills(self) -> DataFrame:
-        statins = self.tables.formulary.where(F.col("therapy_class").isin(*STATIN_CLASSES)).select("drug_name")
-        fills = self.tables.pharmacy_claims.where(in_year("fill_date", self.year))
-        return self._latest_date(join_parent(fills, statins, "drug_name", "left_semi"), "fill_date", STATIN_FILL)
-
     def _latest_hba1c(self) -> DataFrame:
         usable = is_hba1c() & in_year("result_date", self.year)
         results = self.snapshots(self.tables.lab_results.where(usable), "result_date")
         return results.groupBy(KEY).agg(latest_result().alias(LATEST_HBA1C))
 
-    def _supply(self, facts: Sequence[str]) -> DataFrame:
+    def _fills(self, facts: Sequence[str]) -> DataFrame:
         fact, therapy_class = F.col("fact"), F.col("therapy_class")
-        fact_of_class = F.coalesce(*(F.when(therapy_class.isin(*SUPPLY_CLASSES[each]), each) for each in facts))
+        fact_of_class = F.coalesce(*(F.when(therapy_class.isin(*FILL_CLASSES[each]), each) for each in facts))
         drugs = (
             self.tables.formulary.withColumn("fact", fact_of_class)
             .where(known("fact"))
             .select("drug_name", "fact", F.when(fact.isin(*POOLED_SUPPLY), fact).otherwise(therapy_class).alias("pool"))
         )
-        fills = self.snapshots(supplied_fills(self.tables.pharmacy_claims, drugs, self.year), "fill_date")
+        # A statin fill counts whatever its supply, but only in the year itself.
+        is_statin = fact == STATIN_FILL
+        relevant = (
+            join_parent(self.tables.pharmacy_claims, drugs.select("drug_name", "fact"), "drug_name")
+            .where(~is_statin | in_year("fill_date", self.year))
+            .withColumn("days_supply", F.when(is_statin, 1).otherwise(F.col("days_supply")))
+        )
+        if facts == [STATIN_FILL]:
+            fills = self.snapshots(relevant.where(in_year("fill_date", self.year)), "fill_date")
+            return fills.groupBy(KEY).agg(F.max("fill_date").alias(STATIN_FILL))
+        fills = self.snapshots(supplied_fills(relevant, drugs, year_end(self.year)), "fill_date")
+
+        def summary(name: str) -> Column:
+            if name == STATIN_FILL:
+                return F.max(F.when(is_statin, F.col("last_fill_date")))
+            index = F.min(F.when(fact == name, F.struct("first_fill_day", "pool", "covered_days")))
+            fill_count = F.sum(F.when(fact == name, F.col("fill_count"))).alias("fill_count")
+            return F.struct(fill_count, index["pool"].alias("index_class"), index["covered_days"].alias("covered_days"))
+
         coverage = supply_coverage(fills, [*KEY, "fact", "pool"], self.year)
-        summaries = []
-        for each in facts:
-            index = F.min(F.when(fact == each, F.struct("first_fill_day", "pool", "covered_days")))
-            fill_count = F.sum(F.when(fact == each, F.col("fill_count"))).alias("fill_count")
-            index_class, covered_days = index["pool"].alias("index_class"), index["covered_days"].alias("covered_days")
-            summaries.append(F.struct(fill_count, index_class, covered_days).alias(each))
-        return coverage.groupBy(KEY).agg(*summaries)
-
-    def _latest_date(self, rows: DataFrame, column: str, fact: str) -> DataFrame:
-        return self.snapshots(rows, column).groupBy(KEY).agg(F.max(column).alias(fact))
+        return coverage.groupBy(KEY).agg(*(summary(name).alias(name) for name in facts))

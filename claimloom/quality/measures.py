@@ -202,12 +202,16 @@ def days_for(percent: int, year: int) -> int:
 
 
 def member_facts(
-    tables: PlanTables, measures: Sequence[QualityMeasure], year: int, as_of: Sequence[date] = ()
+    tables: PlanTables, measures: Sequence[QualityMeasure], year: int, as_of: Sequence[date] = (), by: str = "plan_id"
 ) -> DataFrame:
-    """One row per member and ``as_of`` date (by default the year's end) with all that the measures read."""
+    """One row per member and ``as_of`` date (by default the year's end) with all that the measures read.
+
+    ``groups`` has the member's different values of the column ``by``, each as a struct so that null is one too.
+    """
     known_by = history.MemberHistory(tables, year, as_of or [year_end(year)])
     population = tables.members.groupBy("member_id").agg(
         months_enrolled(year).alias("months_enrolled"),
+        F.collect_set(F.struct(by)).alias("groups"),
         *(F.bool_or(measure.fits(year)).alias(f"fits_{measure.name}") for measure in measures),
     )
     rows = known_by.snapshots(population)
@@ -232,12 +236,16 @@ def measure_members(tables: PlanTables, measure: QualityMeasure, year: int, as_o
 
 
 def member_outcomes(
-    tables: PlanTables, year: int, as_of: Sequence[date] = (), measures: Sequence[QualityMeasure] = MEASURES
+    tables: PlanTables,
+    year: int,
+    as_of: Sequence[date] = (),
+    measures: Sequence[QualityMeasure] = MEASURES,
+    by: str = "plan_id",
 ) -> DataFrame:
     """One row per member and ``as_of`` date with ``outcomes``, for the measures they are eligible for.
 
     Each outcome is a struct of (measure, in_numerator, has_gap). A gap is open if the member is not in
-    the numerator, or is in it where lower is better.
+    the numerator, or is in it where lower is better. ``groups`` is as in ``member_facts``.
     """
 
     def outcome(measure: QualityMeasure) -> Column:
@@ -250,4 +258,4 @@ def member_outcomes(
         return F.when(finding.applies, fields)
 
     outcomes = F.array_compact(F.array(*map(outcome, measures)))
-    return member_facts(tables, measures, year, as_of).select(*history.KEY, outcomes.alias("outcomes"))
+    return member_facts(tables, measures, year, as_of, by).select(*history.KEY, "groups", outcomes.alias("outcomes"))

@@ -14,7 +14,7 @@ from claimloom.sources.warehouse import Warehouse
 def publish_quality_tables(warehouse: Warehouse, tables: PlanTables, year: int) -> DataFrame:
     """Replace the year's outcomes, scorecard, star ratings, care gaps and call lists, and count their rows."""
     outcomes = warehouse.replace_table("member_outcomes", member_outcomes(tables, year))
-    scorecard = warehouse.replace_table("measure_scorecard", gaps.measure_scorecard(outcomes, tables.members))
+    scorecard = warehouse.replace_table("measure_scorecard", gaps.measure_scorecard(outcomes))
     reports = {
         "star_percentiles": gaps.star_percentiles(scorecard),
         "care_gaps": gaps.care_gaps(outcomes),
