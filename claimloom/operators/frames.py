@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -14,8 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def constant_array(rows: Iterable[Sequence], columns: str) -> Column:
+    """A few given rows as one array of structs."""
+    schema = StructType.fromDDL(columns)
+    return F.from_json(F.lit(json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])), ArrayType(schema))
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few given rows as part of the plan, so that reading them starts no Python on the executors."""
-    schema = StructType.fromDDL(columns)
-    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, columns)))

@@ -56,11 +56,12 @@ def number_distinct_rows(rows: DataFrame, group: Sequence[str], order: Sequence[
     total order instead, and count from the position at which each of them begins.
     """
     hot = HotKeys.find(rows, group[0])
-    ordinary = (rows.where(~hot.matches()) if hot else rows).repartition(*group).distinct()
-    numbered = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    crowded, ordinary = hot.split(rows) if hot else (None, rows)
+    in_group = Window.partitionBy(*group).orderBy(*order)
+    numbered = ordinary.repartition(*group).distinct().withColumn(name, F.row_number().over(in_group))
     if not hot:
         return numbered
-    placed = total_order(rows.where(hot.matches()).distinct(), [*group, *order]).rows
+    placed = total_order(crowded.distinct(), [*group, *order]).rows
     starts = placed.groupBy(*group).agg(F.min("position").alias("_start"))
     number = (F.col("position") - F.col("_start") + 1).cast("int")
     return numbered.unionByName(join_parent(placed, starts, group).select(*rows.columns, number.alias(name)))

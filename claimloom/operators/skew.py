@@ -8,20 +8,27 @@ join whose other side was just aggregated on the same key. The route taken never
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.sources.storage import materialize
+
 ROWS_PER_TASK_SETTING = "spark.claimloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1_000
+# The heaviest keys are written into the query. Further hot keys are a table, which is broadcast as 64-bit hashes;
+# no more than this many keys can each hold so large a share of the rows.
+MAX_LISTED_KEYS = 1_000
+MAX_HOT_KEYS = 2_000_000
 
 # How often a key at the limit is expected in the sample that looks for hot keys.
 _SIGHTINGS_AT_LIMIT = 50
 
-SALT = "_salt"
+SALT, _WAYS = "_salt", "_ways"
+
+_found: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys"]] = WeakKeyDictionary()
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -37,28 +44,38 @@ def is_small(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of column ``key`` that hold too many rows for one task. Null can be one of them."""
+    """The values of column ``key`` that hold too many rows for one task. Null can be one of them.
+
+    The heaviest ``values`` are each split ``salts`` ways. If there are more, ``others`` has as many ways for each
+    of them as its rows call for.
+    """
 
     key: str
     values: tuple
     salts: int
+    others: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Estimate the hot keys from a sample of the key column. Small input has none."""
+        """Estimate the hot keys from a sample of the key column, once for each frame. Small input has none."""
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if rows.isStreaming or is_small(rows):
             return cls(key, (), salts)
-        heaviest = _oversized_groups(rows, F.col(key)).orderBy(F.desc("count"))
-        return cls(key, tuple(row["key"] for row in heaviest.take(MAX_HOT_KEYS)), salts)
+        found, request = _found.setdefault(rows, {}), (key, salts, rows_per_task(rows.sparkSession))
+        if request not in found:
+            oversized = _oversized_groups(rows, F.col(key))
+            values = tuple(row["key"] for row in oversized.orderBy(F.desc("tasks")).take(MAX_LISTED_KEYS + 1))
+            others = _ways_by_hash(oversized, salts) if len(values) > MAX_LISTED_KEYS else None
+            found[request] = cls(key, values[:MAX_LISTED_KEYS], salts, others)
+        return found[request]
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
-    def matches(self) -> Column:
-        """Whether a row has a hot key; never null."""
-        listed = F.col(self.key).isin([value for value in self.values if value is not None])
-        return F.when(F.col(self.key).isNull(), None in self.values).otherwise(listed)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with hot keys, and the others."""
+        marked = self._with_ways(rows)
+        return marked.where(F.col(_WAYS) > 0).drop(_WAYS), marked.where(F.col(_WAYS) == 0).drop(_WAYS)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that spreads the hot rows.
@@ -66,12 +83,21 @@ class HotKeys:
         The salt comes from the input partition. Unlike a hash of the row it also separates exact
         copies, and unlike a random number it is the same when a lost task is run again.
         """
-        return rows.withColumn(SALT, F.when(self.matches(), F.spark_partition_id() % self.salts).otherwise(0))
+        return self._with_ways(rows).withColumn(SALT, F.spark_partition_id() % F.greatest(_WAYS, F.lit(1))).drop(_WAYS)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the other side's rows for hot keys once per salt."""
-        every_salt = F.sequence(F.lit(0), F.lit(self.salts - 1))
-        return rows.withColumn(SALT, F.explode(F.when(self.matches(), every_salt).otherwise(F.lit([0]))))
+        every_salt = F.sequence(F.lit(0), F.greatest(_WAYS, F.lit(1)) - 1)
+        return self._with_ways(rows).withColumn(SALT, F.explode(every_salt)).drop(_WAYS)
+
+    def _with_ways(self, rows: DataFrame) -> DataFrame:
+        """Add how many ways each row's key is split, or 0 if it is not hot."""
+        key = F.col(self.key)
+        is_listed = F.when(key.isNull(), None in self.values).otherwise(key.isin(list(set(self.values) - {None})))
+        if self.others is None:
+            return rows.withColumn(_WAYS, F.when(is_listed, self.salts).otherwise(0))
+        marked = rows.join(F.broadcast(self.others), _hash(key) == F.col("_hash"), "left").drop("_hash")
+        return marked.withColumn(_WAYS, F.when(is_listed, self.salts).otherwise(F.coalesce(_WAYS, F.lit(0))))
 
 
 def join_parent(
@@ -95,16 +121,11 @@ def join_parent(
 def join_children(parent: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Pair each ``parent`` row with all of its ``facts``, and keep it once if it has none."""
     facts = facts.where(F.col(key).isNotNull())
-    if is_small(parent) and not is_small(facts):
-        # The kept side of an outer join cannot be broadcast, so the parents without facts are added apart.
-        childless = parent.join(facts.select(key).distinct(), key, "left_anti")
-        return F.broadcast(parent).join(facts, key).unionByName(childless, allowMissingColumns=True)
-    hot = HotKeys.find(facts, key)
-    if not hot:
+    if is_small(facts) or not (is_small(parent) or HotKeys.find(facts, key)):
         return parent.join(facts, key, "left")
-    pairs = hot.replicate(parent).join(hot.scatter(facts).withColumn("_found", F.lit(True)), [key, SALT], "left")
-    # A hot key is known to have facts, so a copy of its parent that met none is only a spare copy.
-    return pairs.where(F.col("_found").isNotNull() | ~hot.matches()).drop(SALT, "_found")
+    # The kept side of an outer join can be neither broadcast nor repeated, so the parents without facts come apart.
+    childless = parent.join(facts.select(key).distinct(), key, "left_anti")
+    return childless.unionByName(join_parent(facts, parent, key), allowMissingColumns=True)
 
 
 def colocate(rows: DataFrame, *keys: str, keys_of: DataFrame | None = None) -> DataFrame:
@@ -125,8 +146,20 @@ def colocate(rows: DataFrame, *keys: str, keys_of: DataFrame | None = None) -> D
 
 
 def _oversized_groups(rows: DataFrame, key: Column) -> DataFrame:
-    """Each ``key`` that, going by its ``count`` in a sample, has too many rows for one task."""
+    """Each ``key`` that, going by a sample, has too many rows for one task, with the ``tasks`` that it needs."""
     limit = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.sample(fraction, seed=0).select(key.alias("key")).groupBy("key").count()
-    return sightings.where(F.col("count") > limit * fraction)
+    return sightings.select("key", F.ceil(F.col("count") / (limit * fraction)).alias("tasks")).where(F.col("tasks") > 1)
+
+
+def _ways_by_hash(oversized: DataFrame, salts: int) -> DataFrame:
+    stored = materialize(oversized)
+    heavy = stored.where(F.col("tasks") * MAX_HOT_KEYS >= stored.agg(F.sum("tasks")).first()[0])
+    ways = F.least(F.max("tasks"), F.lit(salts)).cast("int").alias(_WAYS)
+    return materialize(heavy.groupBy(_hash(F.col("key")).alias("_hash")).agg(ways))
+
+
+def _hash(key: Column) -> Column:
+    """The same for both sides of a join, also if their keys are integers of different widths."""
+    return F.xxhash64(key.cast("string"))

@@ -1,15 +1,20 @@
 """Stages: folders of named files, such as CSV deliveries or policy documents."""
 
+import codecs
+import hashlib
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimloom.functions.text import split_lines, with_plain_line_ends
+from claimloom.operators.frames import constant_rows
 from claimloom.sources.storage import Folder, Versions, materialize
 
 # Files up to this size are read as one value. Larger ones are split among tasks like any text input.
@@ -21,10 +26,15 @@ BYTES_PER_TASK = 64 * 1024 * 1024
 OPEN_COST_BYTES = 64 * 1024
 
 _HIDDEN = ("_", ".")
+_SHARD = "stage-shard-"
+_READ_BYTES = 2**20
 
 
 class Stage:
-    """The files directly in one folder, or a single file. Names that start with '_' or '.' are passed over."""
+    """The files directly in one folder or in its shards, or a single file.
+
+    Names that start with '_' or '.' are passed over.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -34,7 +44,7 @@ class Stage:
     def replace(cls, root: Folder, files: DataFrame) -> "Stage":
         """Make ``files`` the whole content of the stage kept at ``root``; see ``add``."""
         with Versions(root).publish() as folder:
-            cls(folder).add(files)
+            cls(folder).add(files, shards=root.spark.sparkContext.defaultParallelism)
         return cls(folder)
 
     @classmethod
@@ -45,15 +55,20 @@ class Stage:
     def __truediv__(self, name: str) -> "Stage":
         return Stage((self.folder / name).create())
 
-    def add(self, files: DataFrame) -> None:
+    def add(self, files: DataFrame, shards: int = 0) -> None:
         """Write each row of (file_name, text) as a UTF-8 file, byte for byte, from the executors.
 
         The name ``a/b`` puts ``b`` into ``stage / "a"``. A file appears under its name only once it is
         complete and is then left as it is, so a repeated or lost task does no harm and a stream that
-        watches the stage never reads half a file.
+        watches the stage never reads half a file. With ``shards``, the files are dealt by name into so many
+        subfolders, which tasks can then list side by side.
         """
         file_system, base = self.folder.create().for_tasks()
 
+        def path_of(name: str) -> str:
+            shard = f"{_SHARD}{zlib.crc32(name.encode()) % shards}" if shards else ""
+            return posixpath.join(base, posixpath.dirname(name), shard, posixpath.basename(name))
+
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unfinished = f"{base}/_writing-{uuid.uuid4().hex}"
             for batch in batches:
@@ -61,7 +76,7 @@ class Stage:
                 for name in names:
                     if any(not part or part.startswith(_HIDDEN) for part in (name or "").split("/")):
                         raise ValueError(f"{name!r} cannot be the name of a staged file")
-                paths = [f"{base}/{name}" for name in names]
+                paths = list(map(path_of, names))
                 for parent in set(map(posixpath.dirname, paths)):
                     file_system.create_dir(parent)
                 for target, text in zip(file_system.get_file_info(paths), batch["text"]):
@@ -76,7 +91,7 @@ class Stage:
 
     def texts(self) -> DataFrame:
         """One row of (file_name, text) for each file that is not empty."""
-        return _packed(_named_texts(self.spark.read.text(self.folder.path, wholetext=True)), self._listing())
+        return self._packed(_named_texts(self.spark.read.text(self._paths(), wholetext=True)))
 
     def arriving_texts(self, files_per_batch: int) -> DataFrame:
         """``texts`` as a stream, which takes up every new file once."""
@@ -86,31 +101,69 @@ class Stage:
 
     def lines(self, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """One row of (file_name, line_no, line) for each line that is not empty. Empty lines are counted."""
-        listing = self._listing()
-        small = F.col("_metadata.file_size") <= whole_file_bytes
-        small_texts = _named_texts(self.spark.read.text(self.folder.path, wholetext=True).where(small))
-        small_lines = numbered_lines(_packed(small_texts, listing))
-        if all(file.size <= whole_file_bytes for file in listing):
+        paths, small = self._paths(), F.col("_metadata.file_size") <= whole_file_bytes
+        whole_files = self.spark.read.text(paths, wholetext=True)
+        small_lines = numbered_lines(self._packed(_named_texts(whole_files.where(small))))
+        if self.folder.size()[1] <= whole_file_bytes:
+            return small_lines
+        large = materialize(self._describe(self._listing().where(F.col("size_bytes") > whole_file_bytes), digest=False))
+        if large.isEmpty():
             return small_lines
-        return small_lines.union(_numbered_by_block(self.spark.read.text(self.folder.path, lineSep="\n").where(~small)))
+        return small_lines.union(_numbered_by_block(self.spark.read.text(paths, lineSep="\n").where(~small), large))
 
     def inventory(self) -> DataFrame:
-        """Every file's name, size and MD5 digest, as found in the folder."""
-        listing = self._listing()
-        scan = self.spark.read.format("binaryFile").load(self.folder.path)
-        files = _packed(scan.select(_file_name(), "content"), listing)
-        # Spark's readers pass over empty files, so those are taken from the listing.
-        empty = [file.base_name for file in listing if file.size == 0]
-        if empty:
-            files = files.union(self.spark.createDataFrame(pa.table({"name": empty, "content": [b""] * len(empty)})))
-        size = F.length("content").cast("long")
-        return files.select("file_name", size.alias("size_bytes"), F.md5("content").alias("md5"))
-
-    def _listing(self) -> list[fs.FileInfo]:
-        file_system, base = self.folder.for_tasks()
-        itself = file_system.get_file_info(base)
-        entries = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(base))
-        return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_HIDDEN)]
+        """Every file's name, size and MD5 digest, as tasks find them in the folder. Empty files are included."""
+        return self._describe(self._listing(), digest=True).select("file_name", "size_bytes", "md5")
+
+    def _shards(self) -> list[str]:
+        return [f"/{name}" for name in self.folder.find(f"{_SHARD}*")] or [""]
+
+    def _paths(self) -> list[str]:
+        return [self.folder.path + shard for shard in self._shards()]
+
+    def _tasks(self) -> int:
+        """As many tasks as the files' size calls for, and one per core at least."""
+        files, size = self.folder.size()
+        return max((size + files * OPEN_COST_BYTES) // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+
+    def _packed(self, scan: DataFrame) -> DataFrame:
+        return scan.coalesce(self._tasks())
+
+    def _listing(self) -> DataFrame:
+        """Rows of (path, file_name, size_bytes). Each shard is listed by a task."""
+        (file_system, base), shards = self.folder.for_tasks(), self._shards()
+        schema = pa.schema({"path": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64()})
+
+        def list_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in file_system.get_file_info(batch["path"].to_pylist()):
+                    entries = [shard] if shard.is_file else file_system.get_file_info(fs.FileSelector(shard.path))
+                    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(_HIDDEN)]
+                    rows = [{"path": file.path, "file_name": file.base_name, "size_bytes": file.size} for file in files]
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+        folders = constant_rows(self.spark, enumerate(base + shard for shard in shards), "number int, path string")
+        listed = folders.repartitionById(len(shards), "number").mapInArrow(list_shards, from_arrow_schema(schema))
+        return listed if len(shards) >= (tasks := self._tasks()) else listed.repartition(tasks, "path")
+
+    def _describe(self, listing: DataFrame, digest: bool) -> DataFrame:
+        """Add whether each file begins with a byte order ``mark`` and, on request, its ``md5``."""
+        file_system, _ = self.folder.for_tasks()
+
+        def read(path: str) -> tuple[bool, str | None]:
+            with file_system.open_input_stream(path, compression=None) as file:
+                start = file.read(len(codecs.BOM_UTF8))
+                md5 = hashlib.md5(start, usedforsecurity=False)
+                while digest and (chunk := file.read(_READ_BYTES)):
+                    md5.update(chunk)
+            return start == codecs.BOM_UTF8, md5.hexdigest() if digest else None
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                marks, digests = zip(*map(read, batch["path"].to_pylist()))
+                yield batch.append_column("mark", pa.array(marks)).append_column("md5", pa.array(digests, pa.string()))
+
+        return listing.mapInArrow(describe, f"{listing.schema.toDDL()}, mark boolean, md5 string")
 
 
 def numbered_lines(texts: DataFrame) -> DataFrame:
@@ -128,10 +181,11 @@ def file_number(file_name: Column | str = "file_name") -> Column:
     return F.substring_index(file_name, ".", 1).try_cast("long")
 
 
-def _numbered_by_block(scan: DataFrame) -> DataFrame:
+def _numbered_by_block(scan: DataFrame, files: DataFrame) -> DataFrame:
     """Number the lines of files that are split among tasks, without sorting or shuffling them.
 
-    Each block counts its own lines, and is shifted by the number of lines in the blocks before it.
+    Each block counts its own lines, and is shifted by the number of lines in the blocks before it. The line
+    reader drops a byte order mark, so that is put back for the ``files`` that have one.
     """
     block, read_no = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id()
     # Where blocks begin can depend on how many executors are up, so the files are scanned only once.
@@ -141,21 +195,17 @@ def _numbered_by_block(scan: DataFrame) -> DataFrame:
         lines.groupBy("file_name", "block")
         .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
         .select("file_name", "block", (lines_so_far - F.col("last_read_no")).alias("shift"))
+        .join(files.select("file_name", "mark"), "file_name")
     )
     line_no = (F.col("read_no") + F.col("shift")).cast("int")
+    mark = F.when(F.col("mark") & (line_no == 1), codecs.BOM_UTF8.decode()).otherwise("")
     return (
         lines.join(materialize(shifts), ["file_name", "block"])
-        .select("file_name", line_no.alias("line_no"), with_plain_line_ends("value").alias("line"))
+        .select("file_name", line_no.alias("line_no"), F.concat(mark, with_plain_line_ends("value")).alias("line"))
         .where(F.col("line") != "")
     )
 
 
-def _packed(scan: DataFrame, listing: list[fs.FileInfo]) -> DataFrame:
-    """The scan of the listed files in as many tasks as their size calls for, and one per core at least."""
-    tasks = sum(file.size + OPEN_COST_BYTES for file in listing) // BYTES_PER_TASK
-    return scan.coalesce(max(tasks, scan.sparkSession.sparkContext.defaultParallelism))
-
-
 def _named_texts(scan: DataFrame) -> DataFrame:
     return scan.select(_file_name(), F.col("value").alias("text"))
 

@@ -48,6 +48,11 @@ class Folder:
         matches = self._file_system.globStatus(self._to_hadoop_path(f"{literal_path}/{pattern}")) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in matches)
 
+    def size(self) -> tuple[int, int]:
+        """The number of files at and below the path, and their bytes, as the file system sums them up."""
+        summary = self._file_system.getContentSummary(self._to_hadoop_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
         self._file_system.createNewFile(self._to_hadoop_path(self.path, name))

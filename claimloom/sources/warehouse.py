@@ -46,14 +46,18 @@ class Warehouse:
     ) -> DataFrame:
         """Create or replace a typed table over the Parquet files in ``folder``, of which there may be none."""
         table = f"{self.namespace}.{_identifier(name)}"
-        catalog = self.spark.catalog
+        catalog, location = self.spark.catalog, sql_literal(folder.create().path)
         if catalog.tableExists(table):
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table, and replacing it would delete its data")
+            layout = [(column.name, column.dataType, column.isPartition) for column in catalog.listColumns(table)]
+            if not partition_by and layout == [(column, kind.simpleString(), False) for column, kind in columns.items()]:
+                # In one step, so that the name never fails to resolve.
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+                return self.spark.table(table)
             self.spark.sql(f"DROP TABLE {table}")
         definition = ", ".join(f"`{_identifier(column)}` {kind.simpleString()}" for column, kind in columns.items())
         partitions = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-        location = sql_literal(folder.create().path)
         self.spark.sql(f"CREATE TABLE {table} ({definition}) USING parquet {partitions} LOCATION {location}")
         if partition_by:
             catalog.recoverPartitions(table)
