@@ -14,7 +14,7 @@ from claimloom.metrics.model import (
     VerifiedQuery,
 )
 from claimloom.metrics.model_file import load_model
-from claimloom.metrics.query import Between, Metrics
+from claimloom.metrics.query import Between, Has, HasNo, Metrics
 
 __all__ = [
     "HEALTH_PLAN",
@@ -22,6 +22,8 @@ __all__ = [
     "Between",
     "Dimension",
     "FanOutError",
+    "Has",
+    "HasNo",
     "Measure",
     "Metrics",
     "Model",

@@ -30,6 +30,14 @@ def _mean(name: str, amount: str, *synonyms: str) -> Measure:
     return Measure(name, f"try_divide({_cents(amount)}, 100 * count({amount}))", synonyms)
 
 
+def _spend_on(*subjects: str) -> list[str]:
+    return [f"{subject} {word}" for subject in subjects for word in ("spend", "spending", "cost", "payments")]
+
+
+def _mean_cost_of(unit: str) -> list[str]:
+    return [f"{mean}{word} per {unit}" for mean in ("", "average ") for word in ("cost", "paid", "paid amount")]
+
+
 _MEMBERS = Table(
     "members",
     key="member_id",
@@ -48,12 +56,14 @@ _MEMBERS = Table(
         _dimension("enrollment_end", "covered until", "left on"),
     ),
     measures=(
-        _distinct("member_count", "member_id", "membership", "covered lives", "how many members"),
+        _distinct("member_count", "member_id", "membership", "covered lives", "how many members", "number of members"),
         _distinct(
             "active_member_count",
             "if(enrollment_end IS NULL, member_id, NULL)",
             "active members",
             "current membership",
+            "how many active members",
+            "number of active members",
         ),
     ),
 )
@@ -71,11 +81,11 @@ _MEDICAL_CLAIMS = Table(
         _category("service_type", "setting", "kind of service"),
     ),
     measures=(
-        _sum("total_billed_amount", "billed_amt", "billed charges", "amount billed"),
-        _sum("total_allowed_amount", "allowed_amt", "allowed charges", "amount allowed"),
-        _sum("total_paid_amount", "paid_amt", "medical spend", "medical payments"),
-        _distinct("claim_count", "claim_id", "medical claim volume", "how many claims"),
-        _mean("avg_paid_per_claim", "paid_amt", "mean claim payment", "visit cost"),
+        _sum("total_billed_amount", "billed_amt", "billed charges", "amount billed", "billed amount"),
+        _sum("total_allowed_amount", "allowed_amt", "allowed charges", "amount allowed", "allowed amount"),
+        _sum("total_paid_amount", "paid_amt", "amount paid", "paid amount", *_spend_on("medical")),
+        _distinct("claim_count", "claim_id", "medical claim volume", "how many claims", "number of claims"),
+        _mean("avg_paid_per_claim", "paid_amt", "mean claim payment", "visit cost", *_mean_cost_of("claim")),
     ),
 )
 
@@ -92,10 +102,10 @@ _PHARMACY_CLAIMS = Table(
         _dimension("fill_date", "day dispensed"),
     ),
     measures=(
-        _sum("total_pharmacy_spend", "paid_amt", "pharmacy spend", "drug payments"),
-        _distinct("rx_count", "rx_id", "fill count", "how many fills"),
-        Measure("avg_days_supply", "avg(days_supply)", ("mean supply length",)),
-        _mean("avg_pharmacy_cost_per_fill", "paid_amt", "mean fill payment", "cost per fill"),
+        _sum("total_pharmacy_spend", "paid_amt", *_spend_on("pharmacy", "drug", "medication")),
+        _distinct("rx_count", "rx_id", "fill count", "how many fills", "number of fills"),
+        Measure("avg_days_supply", "avg(days_supply)", ("mean supply length", "average days supply")),
+        _mean("avg_pharmacy_cost_per_fill", "paid_amt", "mean fill payment", *_mean_cost_of("fill")),
     ),
 )
 
@@ -105,13 +115,13 @@ _PROVIDERS = Table(
     dimensions=(
         _dimension("provider_id", "provider"),
         _dimension("provider_name", "doctor", "practice name", column="name"),
-        _category("specialty", "field of medicine"),
+        _category("specialty", "field of medicine", "provider specialty"),
         _dimension("npi", "registry number"),
         _category("network_status", "network"),
         _category("location", "market", "city"),
     ),
     measures=(
-        _distinct("provider_count", "provider_id", "network size", "how many providers"),
+        _distinct("provider_count", "provider_id", "network size", "how many providers", "number of providers"),
         _mean("avg_cost_benchmark", "avg_cost_per_visit", "benchmark price", "visit cost"),
     ),
 )
@@ -121,34 +131,57 @@ _VERIFIED_QUERIES = (
         "top_conditions_by_cost",
         "Which chronic conditions cost the most?",
         lambda tables, _: reports.top_conditions_by_cost(tables.members, tables.medical_claims),
+        paraphrases=(
+            "Which five chronic conditions cost most in approved medical claims?",
+            "Top five conditions by paid amount",
+        ),
     ),
     VerifiedQuery(
         "pharmacy_spend_by_drug_class",
         "Which drug classes cost the most?",
         lambda tables, _: reports.pharmacy_spend_by_drug_class(tables.pharmacy_claims),
+        paraphrases=("Rank the drug classes by spend", "Pharmacy spend by drug class, highest to lowest"),
     ),
     VerifiedQuery(
         "members_without_preventive_visit",
         "How many members are overdue for a preventive visit?",
         lambda tables, as_of: reports.members_without_preventive_visit(tables.members, tables.medical_claims, as_of),
+        paraphrases=(
+            "How many active members had no preventive visit in the last twelve months?",
+            "Members with no preventive visit in twelve months",
+        ),
     ),
     VerifiedQuery(
         "provider_avg_cost_by_specialty_in_network",
         "Which specialties in the network cost the most per claim?",
         lambda tables, _: reports.provider_avg_cost_by_specialty_in_network(tables.providers, tables.medical_claims),
+        paraphrases=(
+            "Average paid by specialty, in network",
+            "Mean claim payment by specialty, for the approved claims of in-network providers",
+        ),
     ),
     VerifiedQuery(
         "monthly_pharmacy_trend",
         "How has pharmacy spend moved over the last year?",
         lambda tables, as_of: reports.monthly_pharmacy_trend(tables.pharmacy_claims, as_of),
+        paraphrases=("Monthly pharmacy trend", "Spend on drugs by month, over the last twelve months"),
     ),
     VerifiedQuery(
         "diabetes_members_top_pharmacy_spend",
         "Which members with diabetes cost the most in drugs?",
         lambda tables, _: reports.members_top_pharmacy_spend(tables.members, tables.pharmacy_claims, "Diabetes"),
+        paraphrases=("Top ten members with the condition diabetes by pharmacy spend", "Diabetic members with top spend"),
     ),
 )
 
+_GLOSSARY = (
+    ("cost", "spend", "spending", "paid", "payment", "amount", "expense", "expensive", "costly"),
+    ("drug", "pharmacy", "prescription"),
+    ("visit", "care", "checkup"),
+    ("diabetes", "diabetic"),
+    ("in network", "in the network", "contracted"),
+)
+
 HEALTH_PLAN = Model(
     tables=(_MEMBERS, _MEDICAL_CLAIMS, _PHARMACY_CLAIMS, _PROVIDERS),
     relationships=(
@@ -157,6 +190,7 @@ HEALTH_PLAN = Model(
         Relationship("providers", "provider_id", "medical_claims", "provider_id"),
     ),
     verified_queries=_VERIFIED_QUERIES,
+    glossary=_GLOSSARY,
 )
 
 # total_paid_amount includes what is set aside for pending claims. This is the settled part of it.

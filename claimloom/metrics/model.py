@@ -91,16 +91,20 @@ class Link:
 
 @dataclass(frozen=True)
 class VerifiedQuery:
-    """A question with an agreed answer: a SQL statement, or a function of the tables and the as-of date."""
+    """A question with an agreed answer: a SQL statement, or a function of the tables and the as-of date.
+
+    ``paraphrases`` are other ways to ask it. Between them, the wordings should name all that the answer applies.
+    """
 
     name: str
     question: str
     answer: str | Callable[[PlanTables, date | None], DataFrame]
+    paraphrases: tuple[str, ...] = ()
 
     @property
     def synonyms(self) -> tuple[str, ...]:
         """The query can also be asked for by its question."""
-        return (self.question,)
+        return (self.question, *self.paraphrases)
 
 
 Field = TypeVar("Field", Dimension, Measure, VerifiedQuery)
@@ -108,11 +112,15 @@ Field = TypeVar("Field", Dimension, Measure, VerifiedQuery)
 
 @dataclass(frozen=True)
 class Model:
-    """Tables whose relationships form no cycle, so that there is one way from any table to another."""
+    """Tables whose relationships form no cycle, so that there is one way from any table to another.
+
+    Each entry of the ``glossary`` lists phrases that mean the same in a question, though they name no field.
+    """
 
     tables: tuple[Table, ...]
     relationships: tuple[Relationship, ...] = ()
     verified_queries: tuple[VerifiedQuery, ...] = ()
+    glossary: tuple[tuple[str, ...], ...] = ()
 
     def __post_init__(self) -> None:
         names = [field.name.lower() for field in self.dimensions + self.measures]
@@ -178,6 +186,13 @@ class Model:
             elif each.parent == table:
                 yield Link(each.parent_column, each.child, each.child_column, to_parent=False)
 
+    def link(self, table: str, other: str) -> Link:
+        """The way from a table to one that it is directly related to."""
+        for link in self.links(table):
+            if link.other == other:
+                return link
+        raise ModelError(f"No relationship is declared between {table} and {other}")
+
     def reachable(self, table: str, avoiding: str | None = None) -> set[str]:
         """A table and all that it is connected to, apart from those beyond the neighbour ``avoiding``."""
         onward = (self.reachable(link.other, table) for link in self.links(table) if link.other != avoiding)
@@ -203,7 +218,7 @@ class Model:
 
 def _resolve(term: str, fields: Sequence[Field], kind: str) -> Field:
     wanted = term.strip().lower()
-    named = [field for field in fields if field.name.lower() == wanted]
+    named = [field for field in fields if field.name.lower() == wanted.replace(" ", "_")]
     matches = named or [field for field in fields if wanted in map(str.lower, field.synonyms)]
     if not matches:
         raise UnknownNameError(f"The model has no {kind} called {term!r}")

@@ -2,9 +2,16 @@
 
 import json
 from collections.abc import Mapping
+from importlib.resources import files
 from pathlib import Path
 
 from claimloom.metrics.model import Dimension, Measure, Model, ModelError, Relationship, Table, VerifiedQuery
+from claimloom.operators.frames import constant_rows
+from claimloom.sources.stage import Stage
+from claimloom.sources.storage import Folder
+
+# The plan tables and their standard reports, as a model file.
+HEALTH_PLAN_FILE = files(__package__) / "health_plan.yaml"
 
 
 def load_model(path: str | Path) -> Model:
@@ -13,8 +20,22 @@ def load_model(path: str | Path) -> Model:
     A dimension with sample values is taken to be a category, unless it is the key, and a table with a single
     date dimension to be dated by it. Descriptions and other notes for human readers are passed over.
     """
-    text = Path(path).read_text(encoding="utf-8")
-    if Path(path).suffix == ".json":
+    return parse_model(Path(path).name, Path(path).read_text(encoding="utf-8"))
+
+
+def stage_model(root: Folder, file_name: str, text: str) -> None:
+    """Make a model file the one that is in service at ``root``, where every job and machine can read it."""
+    Stage.replace(root, constant_rows(root.spark, [(file_name, text)], "file_name string, text string"))
+
+
+def staged_model(root: Folder) -> Model:
+    """The model that ``stage_model`` last left at ``root``."""
+    return parse_model(*Stage.current(root).texts().first())
+
+
+def parse_model(file_name: str, text: str) -> Model:
+    """The model in the text of a file, whose name says whether that is JSON or YAML."""
+    if file_name.endswith(".json"):
         return model_from_dict(json.loads(text))
     try:
         import yaml
@@ -29,6 +50,7 @@ def model_from_dict(declared: Mapping) -> Model:
         tuple(_table(table) for table in declared["tables"]),
         tuple(_relationship(relationship) for relationship in declared.get("relationships", ())),
         tuple(_verified_query(query) for query in declared.get("verified_queries", ())),
+        tuple(map(tuple, declared.get("glossary", ()))),
     )
 
 
@@ -60,7 +82,8 @@ def _table(declared: Mapping) -> Table:
 
 
 def _verified_query(declared: Mapping) -> VerifiedQuery:
-    return VerifiedQuery(declared["name"], declared["question"], declared["sql"])
+    paraphrases = tuple(declared.get("paraphrases", ()))
+    return VerifiedQuery(declared["name"], declared["question"], declared["sql"], paraphrases)
 
 
 def _relationship(declared: Mapping) -> Relationship:

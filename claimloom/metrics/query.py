@@ -9,15 +9,17 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.metrics.health_plan import HEALTH_PLAN
 from claimloom.metrics.model import FanOutError, Link, Measure, Model, ModelError
 from claimloom.operators.frames import union_all
 from claimloom.operators.skew import join_children, join_parent
+from claimloom.sources.storage import materialize
 from claimloom.sources.tables import PlanTables
 
 DATE_GRAINS = ("week", "month", "quarter", "year")
@@ -35,6 +37,25 @@ class Between:
         return above if self.high is None else above & (value <= self.high)
 
 
+@dataclass(frozen=True)
+class Has:
+    """Keeps the rows of ``table`` that have a row of the ``related`` table which passes the filters in ``where``.
+
+    It only chooses among the rows of ``table``. It multiplies none, and does not narrow ``related`` itself.
+    """
+
+    table: str
+    related: str
+    where: Mapping[str, Any] | None = None
+    join_type: ClassVar[str] = "left_semi"
+
+
+class HasNo(Has):
+    """Keeps the rows that ``Has`` would drop."""
+
+    join_type = "left_anti"
+
+
 @dataclass(frozen=True)
 class _Selected:
     """A requested dimension: its output column and the table on which it is evaluated."""
@@ -60,6 +81,27 @@ class Metrics:
         self.model = model
         self.as_of = as_of
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session of the tables."""
+        return self.tables[self.model.tables[0].name].sparkSession
+
+    def validate(self) -> "Metrics":
+        """Refuse a model that names a table or a column which does not exist. No rows are read."""
+        try:
+            for table in self.model.tables:
+                subject = f"Table {table.name}"
+                rows, keys = self.tables[table.name], [table.key, *(link.column for link in self.model.links(table.name))]
+                rows.select(*keys, *(F.expr(dimension.expr) for dimension in table.dimensions))
+                rows.agg(F.count("*"), *(F.expr(measure.expr) for measure in table.measures))
+            for query in self.model.verified_queries:
+                subject = f"Verified query {query.name}"
+                if isinstance(query.answer, str):
+                    self.sql(query.answer)
+        except (AnalysisException, KeyError) as error:
+            raise ModelError(f"{subject} does not fit the data: {str(error).splitlines()[0]}") from error
+        return self
+
     def query(
         self,
         measures: Sequence[str],
@@ -67,17 +109,19 @@ class Metrics:
         where: Mapping[str, Any] | None = None,
         order_by: Sequence[str] = (),
         limit: int | None = None,
+        having: Sequence[Has] = (),
     ) -> DataFrame:
         """Compute ``measures`` for each combination of the ``by`` dimensions.
 
         If all dimensions belong to one table, each of its combinations is listed, with counts of 0
         where nothing is related to it. Dimensions of several tables give the combinations that occur.
         ``order_by`` names output columns, with a leading '-' for descending order; nulls come last.
+        ``having`` chooses a cohort, such as the members with some fill and without some claim.
         """
         wanted = list(dict.fromkeys(self.model.measure(term) for term in measures))
         if not wanted:
             raise ModelError("Name at least one measure")
-        request = _Request(self, by, where or {})
+        request = _Request(self, by, where or {}, having)
         homes: dict[str, list[Measure]] = {}
         for measure in wanted:
             homes.setdefault(self.model.table_of(measure), []).append(measure)
@@ -126,7 +170,9 @@ class Metrics:
 class _Request:
     """The dimensions and filters of one request, and the joins that bring them to a table's rows."""
 
-    def __init__(self, metrics: Metrics, dimensions: Sequence[str], where: Mapping[str, Any]):
+    def __init__(
+        self, metrics: Metrics, dimensions: Sequence[str], where: Mapping[str, Any], having: Sequence[Has] = ()
+    ):
         self._source, self._model = metrics.tables, metrics.model
         self.selected = list({each.name: each for each in map(self._select, dimensions)}.values())
         self._conditions = [(each := self._select(term), _condition(each.value, test)) for term, test in where.items()]
@@ -134,6 +180,12 @@ class _Request:
         # Working names keep a dimension apart from a column of the same name on another table.
         self.names = [_working_name(each) for each in self.selected]
         self.outputs = [F.col(_working_name(each)).alias(each.name) for each in self.selected]
+        # A cohort is stored, as the measures of every table join it.
+        cohorts = {each.table: self._filtered(each.table) for each in having}
+        for each in having:
+            cohorts[each.table] = _chosen_by(each, cohorts[each.table], metrics)
+        self._cohorts = {table: materialize(rows) for table, rows in cohorts.items()}
+        self.tables |= cohorts.keys()
 
     @property
     def sole_dimension_table(self) -> str | None:
@@ -143,10 +195,7 @@ class _Request:
 
     def own_rows(self, table: str) -> DataFrame:
         """A table after its own filters, with its own selected dimensions added."""
-        rows = self._source[table]
-        for field, condition in self._conditions:
-            if field.table == table:
-                rows = rows.where(condition)
+        rows = self._cohorts[table] if table in self._cohorts else self._filtered(table)
         own = [each.value.alias(_working_name(each)) for each in self.selected if each.table == table]
         return rows.select("*", *own)
 
@@ -177,6 +226,13 @@ class _Request:
                 rows = join_children(_keyed(rows, link), others, "_key")
         return rows.drop("_key")
 
+    def _filtered(self, table: str) -> DataFrame:
+        rows = self._source[table]
+        for field, condition in self._conditions:
+            if field.table == table:
+                rows = rows.where(condition)
+        return rows
+
     def _onward_links(self, table: str, came_from: str | None) -> list[Link]:
         """The first step from ``table`` towards each table of the request that does not lie behind it."""
         ahead = self.tables & self._model.reachable(table, avoiding=came_from) - {table}
@@ -197,6 +253,15 @@ class _Request:
         return _Selected(f"{dimension.name}_{grain}", table, F.trunc(value, grain))
 
 
+def _chosen_by(has: Has, rows: DataFrame, metrics: Metrics) -> DataFrame:
+    link, evidence = metrics.model.link(has.table, has.related), _Request(metrics, (), has.where or {})
+    if foreign := evidence.tables - metrics.model.reachable(has.related, avoiding=has.table):
+        raise ModelError(f"A filter on {', '.join(sorted(foreign))} says nothing about the rows of {has.related}")
+    keys = evidence.related_rows(has.related, has.table).select(F.col(link.other_column).alias("_key")).distinct()
+    all_rows = _keyed(metrics.tables[has.table], link)
+    return join_parent(_keyed(rows, link), keys, "_key", has.join_type, keys_of=all_rows).drop("_key")
+
+
 def _keyed(rows: DataFrame, link: Link) -> DataFrame:
     return rows.withColumn("_key", F.col(link.column))
 

@@ -1,11 +1,15 @@
 """Standing requests to the metrics model, and the checks that run over all of it."""
 
+from datetime import date
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.dates import year_end, year_start
-from claimloom.metrics import HEALTH_PLAN, Between, Metrics, Model, profile
+from claimloom.functions.dates import one_year_before, year_end, year_start
+from claimloom.metrics import HEALTH_PLAN, Between, Has, HasNo, Metrics, Model, model_file, profile, verified
 from claimloom.metrics.health_plan import APPROVED_PAID_AMOUNT
-from claimloom.plans.periods import MEASUREMENT_YEAR
+from claimloom.plans.periods import AS_OF, MEASUREMENT_YEAR
+from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import PlanTables
 
 
@@ -78,6 +82,38 @@ def metric_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_cohort_request(spark: SparkSession, data_dir: str, as_of: date | None = AS_OF) -> DataFrame:
+    """Give, by plan type, the whole cost of active members on diabetes drugs who lack recent preventive care."""
+    preventive = {"service_type": "Preventive", "service_date": Between(one_year_before(as_of))}
+    return _metrics(spark, data_dir).query(
+        ["number of members", "paid amount", "billed amount", "drug spend"],
+        by=["plan_type"],
+        where={"enrollment_end": None},
+        having=[
+            Has("members", "pharmacy_claims", {"drug_class": "Diabetes"}),
+            HasNo("members", "medical_claims", preventive),
+        ],
+    )
+
+
+def run_model_file(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    destination: str | None = None,
+    as_of: date | None = AS_OF,
+) -> DataFrame:
+    """Check a model file against the tables, stage it, and list every cell of all its verified queries.
+
+    A model that does not fit the tables is refused, and the one that was staged before stays in service.
+    """
+    file, tables = Path(model) if model else model_file.HEALTH_PLAN_FILE, PlanTables.from_folder(spark, data_dir)
+    text, root = file.read_text(encoding="utf-8"), output_folder(spark, destination, "models")
+    Metrics(tables, model_file.parse_model(file.name, text), as_of).validate()
+    model_file.stage_model(root, file.name, text)
+    return verified.report_cells(Metrics(tables, model_file.staged_model(root), as_of))
+
+
 def member_claim_view(spark: SparkSession, data_dir: str, year: int = MEASUREMENT_YEAR) -> DataFrame:
     """List members with their medical claims of one year under business names, keeping those without."""
     member = ["member_id", "member_name", "date_of_birth", "gender", "plan_type", "chronic_condition"]
