@@ -1,79 +1,92 @@
-"""Logistic regression that is fitted with Spark ML and applied as a plain column expression."""
+"""Logistic regression that is fitted with Spark ML and applied with plain column expressions and lookups."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.claims import known
 from claimloom.functions.literals import sql_literal
-from claimloom.operators.ranking import top_per_group
 from claimloom.sources.storage import materialize
 
-# A category's value gets a weight of its own if it is this common. Rarer values share the baseline.
-MAX_LEVELS = 50
-MIN_EXAMPLES_PER_LEVEL = 20
+# Every value of a category is hashed to one of this many slots, which bounds the model whatever the data.
+SLOTS_PER_CATEGORY = 2**18
 
-# A Gaussian prior on the standardized weights, which matters less the more examples there are.
-PRIOR_STRENGTH = 10.0
-
-
-@dataclass(frozen=True)
-class Term:
-    """A numeric column, with null taken as 0, or the indicator of one ``level`` of a text column."""
-
-    column: str
-    level: str | None = None
-
-    @property
-    def sql(self) -> str:
-        """The term's value as a SQL expression."""
-        value = f"`{self.column}`" if self.level is None else f"`{self.column}` = {sql_literal(self.level)}"
-        return f"coalesce(double({value}), 0D)"
+# The precisions of Gaussian priors, which matter less the more examples there are: on the weight of a number per
+# standard deviation, and on that of a category's value. The latter holds back the rare values most.
+NUMBER_PRIOR, VALUE_PRIOR = 10.0, 2.0
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Log-odds as an intercept plus a weight for each term."""
+    """Log-odds as an intercept, a weight for each numeric column, and one for each slot of each category."""
 
     intercept: float
-    weights: dict[Term, float]
+    numbers: dict[str, float] = field(default_factory=dict)
+    categories: dict[str, dict[int, float]] = field(default_factory=dict)
 
-    def probability(self) -> Column:
-        """The estimated chance for a row that has the model's columns; never null."""
-        products = (f"{term.sql} * {sql_literal(weight)}" for term, weight in self.weights.items())
-        log_odds = F.expr(" + ".join([sql_literal(self.intercept), *products]))
-        return 1 / (1 + F.exp(-log_odds))
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the estimated chance as ``score``. A null, or a value that was never seen, adds nothing to it."""
+        products = (f"{_number(column)} * {sql_literal(weight)}" for column, weight in self.numbers.items())
+        scored = rows.withColumn("score", F.expr(" + ".join([sql_literal(self.intercept), *products])))
+        for column, weights in self.categories.items():
+            table = rows.sparkSession.createDataFrame(pa.table({"_slot": list(weights), "_weight": [*weights.values()]}))
+            scored = scored.join(F.broadcast(table), _slot(column) == F.col("_slot"), "left")
+            scored = scored.withColumn("score", F.expr("score + coalesce(_weight, 0D)")).drop("_slot", "_weight")
+        return scored.withColumn("score", 1 / (1 + F.exp(-F.col("score"))))
 
 
 def fit_logistic(examples: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str]) -> LogisticModel:
-    """Fit the chance that the boolean ``label`` is true, from all ``examples``.
+    """Fit the chance that the boolean ``label`` is true, from all ``examples`` and all values of their categories.
 
     Equal examples are merged into one with a weight, so with rounded features the optimizer's passes read
     far fewer rows than the table has. With only one outcome to learn from, the model is a smoothed rate.
     """
     cells = materialize(examples.groupBy(label, *numeric, *categorical).agg(F.count("*").alias("examples")))
-    counts = (
-        cells.withColumn(label, F.col(label).cast("string"))
-        .unpivot("examples", [label, *categorical], "column", "level")
-        .where(known("level"))
-        .groupBy("column", "level")
-        .agg(F.sum("examples").alias("examples"))
-    )
-    common = top_per_group(counts, ["column"], [F.desc("examples"), "level"], MAX_LEVELS).drop("rank")
-    seen = {Term(column, level): count for column, level, count in sorted(common.collect())}
-    positives, negatives = seen.pop(Term(label, "true"), 0), seen.pop(Term(label, "false"), 0)
+
+    def mean(value: str) -> str:
+        return f"sum(examples * {value}) / sum(examples)"
+
+    counts = (f"coalesce(sum(examples) FILTER (WHERE {test} `{label}`), 0)" for test in ("", "NOT"))
+    variances = (f"{mean(f'pow({value}, 2)')} - pow({mean(value)}, 2)" for value in map(_number, numeric))
+    positives, negatives, *variances = cells.selectExpr(*counts, *variances).first()
     if not (positives and negatives):
-        return LogisticModel(math.log((positives + 0.5) / (negatives + 0.5)), {})
+        return LogisticModel(math.log((positives + 0.5) / (negatives + 0.5)))
+
+    # One penalty applies to all weights, so the numbers are scaled to give it the strength of their own prior.
+    scales = [math.sqrt(VALUE_PRIOR / NUMBER_PRIOR / variance) if variance > 1e-12 else 0.0 for variance in variances]
+    scaled = (f"{_number(column)} * {sql_literal(scale)}" for column, scale in zip(numeric, scales))
+    slots = (F.concat(_slot(column).cast("string"), F.lit(f" {column}")) for column in categorical)
+    training = cells.select(
+        array_to_vector(F.expr(f"array({', '.join([*scaled, '0D'])})")).alias("numbers"),
+        F.array_compact(F.array(F.lit(None).cast("string"), *slots)).alias("slots"),
+        F.col(label).cast("double").alias("label"),
+        "examples",
+    )
+    used = sorted(slot for (slot,) in training.select(F.explode("slots")).distinct().collect())
+    training = CountVectorizerModel.from_vocabulary([*used, "unused"], "slots", "values").transform(training)
+    training = VectorAssembler(inputCols=["values", "numbers"], outputCol="features").transform(training)
+    learner = LogisticRegression(weightCol="examples", regParam=VALUE_PRIOR / (positives + negatives), standardization=False)
+    fitted = learner.fit(training)
 
-    terms = [*map(Term, numeric), *(term for term, count in seen.items() if count >= MIN_EXAMPLES_PER_LEVEL)]
-    features = array_to_vector(F.expr(f"array({', '.join(term.sql for term in terms)})"))
-    training = cells.select(features.alias("features"), F.col(label).cast("double").alias("label"), "examples")
-    fitted = LogisticRegression(weightCol="examples", regParam=PRIOR_STRENGTH / (positives + negatives)).fit(training)
     # Rounding removes the noise that the order of partial sums leaves, so a rerun gives the same scores.
-    weights = {term: round(float(weight), 6) for term, weight in zip(terms, fitted.coefficients.toArray())}
-    return LogisticModel(round(fitted.intercept, 6), weights)
+    weights = fitted.coefficients.toArray().tolist()
+    numbers = {name: round(weight * scale, 6) for name, weight, scale in zip(numeric, weights[len(used) + 1 :], scales)}
+    model = LogisticModel(round(fitted.intercept, 6), numbers)
+    for entry, weight in zip(used, weights):
+        slot, column = entry.split(" ", 1)
+        model.categories.setdefault(column, {})[int(slot)] = round(weight, 6)
+    return model
+
+
+def _number(column: str) -> str:
+    return f"coalesce(double(`{column}`), 0D)"
+
+
+def _slot(column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.pmod(F.xxhash64(column), F.lit(SLOTS_PER_CATEGORY)))

@@ -35,7 +35,7 @@ def response_scores(contacts: DataFrame, members: DataFrame, claims: DataFrame,
     numeric = ["age", "smoker", "claims_last_year", "preventive_last_year", "answered", "ignored"]
     categorical = ["channel", "channel_for_age", "topic", "plan_type", "condition"]
     model = fit_logistic(rows.where(known("responded")), "responded", numeric, categorical)
-    return rows.where(F.col("contact_date") >= since).select(*contacts.columns, model.probability().alias("score"))
+    return model.score(rows.where(F.col("contact_date") >= since)).select(*contacts.columns, "score")
 
 
 def contact_plan(gaps: DataFrame, contacts: DataFrame, members: DataFrame, claims: DataFrame, day: date) -> DataFrame:

@@ -62,7 +62,7 @@ def claim_denial_risk(claims: DataFrame, members: DataFrame, providers: DataFram
     examples = with_features(claims.where(settled), in_record=True).withColumn("denied", is_denied())
     model = fit_logistic(examples, "denied", ["provider_record", "billed"], ["service_type", "network", "covered"])
     recent = with_features(claims.where(F.col("service_date") >= since), in_record=False)
-    return recent.groupBy("claim_id").agg(F.max(model.probability()).alias("score"))
+    return model.score(recent).groupBy("claim_id").agg(F.max("score").alias("score"))
 
 
 def member_cost_risk(
@@ -106,4 +106,4 @@ def member_cost_risk(
     )
     numeric = [*use, *squares, "was_high_cost", "age", "smoker"]
     model = fit_logistic(rows.where(F.col("year") == year - 2), "high_cost", numeric, ["condition"])
-    return rows.where(F.col("year") == year - 1).select("member_id", "high_cost", model.probability().alias("score"))
+    return model.score(rows.where(F.col("year") == year - 1)).select("member_id", "high_cost", "score")
