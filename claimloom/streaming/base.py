@@ -111,11 +111,12 @@ class UpdatingJob(StreamJob):
 
     columns: str
     key: tuple[str, ...]
+    version: tuple[str, ...] = ("batch_id",)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         schema = StructType.fromDDL(f"{self.columns}, batch_id long")
-        self.table = KeyedTable(folder / "table", schema, self.key, ["batch_id"])
+        self.table = KeyedTable(folder / "table", schema, self.key, self.version)
 
     @abstractmethod
     def updates(self, feed: DataFrame) -> DataFrame:

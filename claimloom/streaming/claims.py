@@ -11,6 +11,7 @@ from claimloom.benefits.schedule import STANDARD_MEDICAL, MedicalSchedule
 from claimloom.functions.claims import is_active, is_service, known
 from claimloom.functions.dates import month_of, one_year_before
 from claimloom.functions.money import total
+from claimloom.operators.frames import union_all
 from claimloom.schemas import MEDICAL_CLAIMS
 from claimloom.sources.storage import Folder
 from claimloom.streaming.base import AppendingJob, UpdatingJob, thin_copies
@@ -27,31 +28,24 @@ class DistinctClaims(AppendingJob):
         return thin_copies(feed).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
 
-class EmergencyAdmissions(UpdatingJob):
+class EmergencyAdmissions(AppendingJob):
     """Each pair of an emergency visit and an admission that waives its copay, whichever arrives first.
 
-    The state of a member's day is whether it had a visit, and which admissions follow it closely enough.
-    Only matches that the table lacks are appended, so neither a re-sent claim nor a repeated batch adds any.
+    Visits and admissions lose their repeats and are then joined in the state store. A match so comes out once, in
+    the batch that completes it, and no batch reads the stored table.
     """
 
-    key = ("member_id", "er_date", "admission_date")
     columns = "member_id string, er_date date, admission_date date"
 
     def __init__(self, folder: Folder, schedule: MedicalSchedule = STANDARD_MEDICAL):
         super().__init__(folder)
         self.schedule = schedule
 
-    def updates(self, feed: DataFrame) -> DataFrame:
-        return (
-            emergency_events(feed, self.schedule)
-            .groupBy("member_id", F.col("day").alias("er_date"))
-            .agg(F.bool_or(~known("admission_date")).alias("visited"), F.collect_set("admission_date").alias("dates"))
-            .where("visited")
-            .select("member_id", "er_date", F.explode("dates").alias("admission_date"))
-        )
-
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
-        return batch.join(self.result(), list(self.key), "left_anti")
+    def new_rows(self, feed: DataFrame) -> DataFrame:
+        events = emergency_events(feed, self.schedule).withColumnRenamed("day", "er_date")
+        sides = events.where(~known("admission_date")).drop("admission_date"), events.where(known("admission_date"))
+        visits, admissions = (thin_copies(side).dropDuplicates() for side in sides)
+        return visits.join(admissions, ["member_id", "er_date"])
 
 
 class MonthlyMedicalCost(UpdatingJob):
@@ -78,29 +72,34 @@ class PreventiveGaps(UpdatingJob):
     """
 
     key = ("member_id",)
-    columns = "member_id string, last_preventive_date date"
+    version = ("batch_id", "revision")
+    columns = "member_id string, last_preventive_date date, has_gap boolean, revision int"
 
     def __init__(self, folder: Folder, members: DataFrame, as_of: date | None = None):
         super().__init__(folder)
         self.active = members.where(is_active()).select("member_id").distinct()
-        self.as_of = as_of
+        self.has_gap = ~(F.col("last_preventive_date") >= one_year_before(as_of)).eqNullSafe(True)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        writer = super().writer(feed)
+        writer, stored = super().writer(feed), self.table.read()
         # Active members get a row even if no claim ever arrives. That of any batch replaces it.
-        newcomers = self.active.join(self.table.read(), "member_id", "left_anti")
-        self.table.merge(newcomers.withColumn("batch_id", F.lit(-1)))
+        unseen = {"has_gap": F.lit(True), "batch_id": F.lit(-1), "revision": F.lit(0)}
+        newcomers = self.active.join(stored, "member_id", "left_anti").withColumns(unseen)
+        # A gap also opens as time passes, with no claim arriving.
+        revised = {"has_gap": self.has_gap, "revision": F.col("revision") + 1}
+        self.table.merge(union_all([stored.where(F.col("has_gap") != self.has_gap).withColumns(revised), newcomers]))
         return writer
 
     def updates(self, feed: DataFrame) -> DataFrame:
         visits = feed.where(is_service("Preventive") & known("member_id", "service_date"))
         return visits.groupBy("member_id").agg(F.max("service_date").alias("last_preventive_date"))
 
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumns({"has_gap": self.has_gap, "revision": F.lit(0)})
+
     def result(self) -> DataFrame:
-        # A gap opens as time passes, with no claim arriving, so it is worked out when the table is read.
-        recent = F.col("last_preventive_date") >= one_year_before(self.as_of)
         listed = super().result().join(self.active, "member_id", "left_semi")
-        return listed.withColumn("has_gap", ~recent.eqNullSafe(True))
+        return listed.withColumn("has_gap", self.has_gap).drop("revision")
 
 
 class TherapyAlerts(UpdatingJob):

@@ -1,46 +1,68 @@
 """Jobs on the feed of lab results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from claimloom.functions.claims import known
 from claimloom.functions.labs import is_hba1c
-from claimloom.operators.ranking import top_per_group
 from claimloom.quality.measures import HBA1C_POOR_CONTROL_ABOVE
 from claimloom.streaming.base import UpdatingJob
 
-_RESULT = ("result_id", "result_date", "result_value")
-_PREVIOUS = ("previous_id", "previous_date", "previous_value")
-
 
 class Hba1cControl(UpdatingJob):
     """Each member's latest HbA1c result, the value before it, and whether control is poor.
 
-    The stored row is all the state there is. A batch ranks its results together with the two stored
-    ones, so a late or repeated result falls into place and a member's history is never kept.
+    A member's state is their two latest results, so a late or repeated one falls into place and a batch never
+    reads the stored table. Results that cannot be among those are dropped before the shuffle.
     """
 
     key = ("member_id",)
     columns = (
         "member_id string, result_id long, result_date date, result_value decimal(4,1), "
-        "previous_id long, previous_date date, previous_value decimal(4,1), poor_control boolean"
+        "previous_value decimal(4,1), poor_control boolean"
     )
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        return feed.where(is_hba1c()).select("member_id", *_RESULT)
-
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
-        stored = self.table.read().join(batch.select("member_id").distinct(), "member_id", "left_semi")
-        both = stored.select("member_id", F.stack(F.lit(2), *_RESULT, *_PREVIOUS).alias(*_RESULT))
-        results = batch.union(both.where(known("result_id"))).distinct()
-        latest_two = top_per_group(results, ["member_id"], [F.desc("result_date"), F.desc("result_id")], 2)
-        ranked = [
-            F.max(F.when(F.col("rank") == rank, F.col(column))).alias(name)
-            for rank, names in ((1, _RESULT), (2, _PREVIOUS))
-            for column, name in zip(_RESULT, names)
-        ]
-        poor_control = F.col("result_value") > HBA1C_POOR_CONTROL_ABOVE
-        return latest_two.groupBy("member_id").agg(*ranked).withColumn("poor_control", poor_control)
-
-    def result(self) -> DataFrame:
-        return super().result().drop("previous_id", "previous_date")
+        def latest_two_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+                ordered = distinct.sort_by([(name, "descending") for name in batch.schema.names])
+                members, is_among_two = ordered["member_id"].to_numpy(), np.ones(len(ordered), bool)
+                is_among_two[2:] = members[2:] != members[:-2]
+                yield from ordered.filter(is_among_two).to_batches()
+
+        def update(key: tuple, lots: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            latest = before = [tuple(result) for result in state.get[0]] if state.exists else []
+            for lot in lots:
+                arrived = map(tuple, lot[["day", "result_id", "tenths"]].to_numpy().tolist())
+                latest = sorted({*latest, *arrived}, reverse=True)[:2]
+            if latest != before:
+                state.update((list(map(list, latest)),))
+                yield pd.DataFrame({"member_id": key, "latest": [list(map(list, latest))]})
+
+        def value(result: Column) -> Column:
+            return (result[2].cast("decimal(5,0)") / 10).cast("decimal(4,1)")
+
+        results = feed.where(is_hba1c()).selectExpr(
+            "member_id", "bigint(unix_date(result_date)) AS day", "result_id", "bigint(result_value * 10) AS tenths"
+        )
+        state = "latest array<array<long>>"
+        last = F.col("latest")[0]
+        return (
+            results.mapInArrow(latest_two_of_batch, results.schema)
+            .groupBy("member_id")
+            .applyInPandasWithState(update, f"member_id string, {state}", state, "update", GroupStateTimeout.NoTimeout)
+            .select(
+                "member_id",
+                last[1].alias("result_id"),
+                F.date_from_unix_date(last[0].cast("int")).alias("result_date"),
+                value(last).alias("result_value"),
+                value(F.get("latest", 1)).alias("previous_value"),
+                (value(last) > HBA1C_POOR_CONTROL_ABOVE).alias("poor_control"),
+            )
+        )
