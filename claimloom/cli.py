@@ -16,6 +16,7 @@ from claimloom.schemas import POLICY_QUESTIONS
 from claimloom.search.answers import answer_questions
 from claimloom.search.index import IndexStore, open_index
 from claimloom.search.passages import staged_documents
+from claimloom.search.reports import answer_from_reports
 from claimloom.session import build_session
 from claimloom.sources.csv_export import export_name
 from claimloom.sources.stage import Stage
@@ -75,6 +76,14 @@ def verified(
     return _metrics(spark, data_dir, model, as_of).verified(name)
 
 
+def reports(
+    spark: SparkSession, data_dir: str, questions: Sequence[str], model: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Answer questions from the verified reports alone, and decline those that ask for anything else."""
+    asked = spark.createDataFrame(list(enumerate(questions, start=1)), "question_id long, text string")
+    return answer_from_reports(asked, _metrics(spark, data_dir, model, as_of)).orderBy("question_id", "row_no")
+
+
 def sql(spark: SparkSession, data_dir: str, statement: str, model: str | None = None) -> DataFrame:
     """Run a Spark SQL statement over the model's tables."""
     return _metrics(spark, data_dir, model).sql(statement)
@@ -96,7 +105,7 @@ def ask(
     return answers.orderBy("question_id", "evidence_no")
 
 
-_TOOLS = (generate, load, index, metrics, fields, verified, sql, ask)
+_TOOLS = (generate, load, index, metrics, fields, verified, reports, sql, ask)
 COMMANDS = {**{command.__name__: command for command in _TOOLS}, **JOBS}
 
 

@@ -22,9 +22,14 @@ def is_blank(line: Column | str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def word_runs(text: Column | str) -> Column:
+    """The runs of Unicode letters and digits in a text, in order and as they are written."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
 def tokens(text: Column | str) -> Column:
-    """The runs of Unicode letters and digits in a text, in order and in lower case.
+    """The ``word_runs`` in lower case.
 
     Runs are found before they are lowered, as lowering can bring in a combining mark that would split one.
     """
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), lambda run: F.lower(run))
+    return F.transform(word_runs(text), lambda run: F.lower(run))

@@ -48,10 +48,12 @@ def policy_search_by_meaning(spark: SparkSession, data_dir: str, index: str | No
     return meaning.search_by_meaning(open_index(spark, tables, index), tables.policy_questions, k)
 
 
-def policy_search_hybrid(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 5) -> DataFrame:
+def policy_search_hybrid(
+    spark: SparkSession, data_dir: str, index: str | None = None, k: int = 5, keyword_weight: float = 0.5
+) -> DataFrame:
     """Find the policy passages that rank best for every question by shared words and by meaning together."""
     tables = PlanTables.from_folder(spark, data_dir)
-    return hybrid.hybrid_search(open_index(spark, tables, index), tables.policy_questions, k)
+    return hybrid.hybrid_search(open_index(spark, tables, index), tables.policy_questions, k, keyword_weight)
 
 
 def attach_policy_context(spark: SparkSession, data_dir: str, index: str | None = None, k: int = 3) -> DataFrame:

@@ -1,104 +1,96 @@
 """Answering a table of questions from the measures, from the policies or from both.
 
-A question that is worded like a verified one gets that query's rows. Any other gets the figures of the
-measures that it names, and whatever words are left are searched for in the policies. Nothing is made up:
-an answer is a computed figure or a quoted sentence, and its citation says which.
+A question that asks for a verified report gets that report's rows. Any other is cut where a further question begins.
+A part that names a measure gets its figures if every word of it can be applied, and else the reason why not. The
+other parts are searched for in the policies. Nothing is made up: an answer is a computed figure or a quoted
+sentence, and its citation says which.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
 from claimloom.functions.text import tokens
 from claimloom.metrics import Metrics
+from claimloom.metrics.verified import report_rows
 from claimloom.operators.frames import union_all
-from claimloom.operators.ranking import top_per_group
-from claimloom.search import routing
-from claimloom.search.figures import measure_figures, verified_figures
-from claimloom.search.index import PASSAGE, SearchIndex
-from claimloom.search.keyword import search
+from claimloom.operators.ranking import number_distinct_rows
+from claimloom.operators.skew import join_children, join_parent
+from claimloom.search import figures, routing
+from claimloom.search.index import SearchIndex
+from claimloom.search.quotes import best_sentences
+from claimloom.search.reports import match_reports, reports_asked
 from claimloom.sources.storage import materialize
 
-_BETWEEN_SENTENCES = r"\n|(?<=[.!?]) +(?=\p{Lu})"
+# A question that opens like this asks about a rule, even if the name of a measure occurs in it.
+_RULE_OPENERS = ("are", "can", "do", "does", "is", "may", "must", "who")
+_BEFORE_FURTHER_QUESTION = rf"(?i)(?:[?;]|, and)\s+(?=(?:{'|'.join(_RULE_OPENERS)}|how|what|when|where|which)\b)"
+
 _EVIDENCE = ("source", "answer", "citation", "measure_value", "doc_id", "chunk_id")
 
 
 def answer_questions(
-    questions: DataFrame,
-    metrics: Metrics,
-    index: SearchIndex,
-    measure_terms: DataFrame | None = None,
-    k: int = 3,
-    passages: int = 50,
-    max_groups: int = 25,
+    questions: DataFrame, metrics: Metrics, index: SearchIndex, measure_terms: DataFrame | None = None, k: int = 3
 ) -> DataFrame:
-    """One row per question and piece of evidence: ``k`` quotes from the best ``passages`` and the top figures.
+    """One row per question and piece of evidence: every figure, highest first, and then ``k`` quotes.
 
-    ``route`` is 'measures', 'policy' or 'both'. A question without evidence keeps one row, 'unanswered'.
-    A term that can mean several measures gives a figure for each of them.
+    ``route`` is 'measures', 'policy' or 'both'. A question without evidence keeps one row, 'unanswered'. ``reason``
+    says why a question, or a part of it, got none. A term that can mean several measures gives a figure for each.
     """
-    worded = questions.withColumn("words", F.coalesce(tokens("text"), F.array()))
-    worded = worded.withColumn("verified", routing.verified_query_asked(metrics.model))
-    phrases = routing.model_phrases(questions.sparkSession, metrics, measure_terms)
-    routed = materialize(routing.with_mentions(worded, phrases))
-    needs_measures = routing.names_a_measure() & ~known("verified")
-    verified, any_measure = routed.agg(F.collect_set("verified"), F.bool_or(needs_measures)).first()
+    matched = materialize(match_reports(questions, metrics.model).where(known("report")).drop("reason"))
+    parts = _parts(questions.join(matched, "question_id", "left_anti"), metrics, measure_terms)
+    asked = materialize(figures.requests(parts, metrics.model))
+    faults = asked.where(known("reason")).groupBy("question_id").agg(F.min("reason").alias("reason"))
+    parts = parts.join(faults, "question_id", "left")
+    is_for_policies = ~routing.names_a_measure() | (known("reason") & F.get("words", 0).isin(*_RULE_OPENERS))
 
-    # The plan tables are only read if some question needs them.
-    figures = [verified_figures(routed, metrics, name, max_groups) for name in sorted(verified)]
-    if any_measure:
-        phrases = materialize(union_all([phrases, *routing.value_phrases(metrics)]))
-        routed = materialize(routing.with_mentions(worded, phrases))
-        figures.append(measure_figures(routed.where(needs_measures), metrics, max_groups))
+    whole_question = F.col("question_id.question_id").alias("question_id")
+    searched = parts.where(is_for_policies).groupBy(whole_question, "category")
+    searched_words = F.array_except(F.flatten(F.collect_list("words")), routing.filler_words())
+    quotes = best_sentences(index, materialize(searched.agg(F.array_join(searched_words, " ").alias("text"))), k)
+    evidence = [quotes.withColumns({"source": F.lit("policy"), "measure_value": F.lit(None).cast("double")})]
+    computed = figures.measure_figures(asked.join(faults, "question_id", "left_anti"), metrics)
+    if computed is not None:
+        rank = F.coalesce(-F.col("measure_value"), F.lit(math.inf))
+        evidence.append(computed.withColumns({"question_id": whole_question, "source": F.lit("measures"), "rank": rank}))
+    if reports := reports_asked(matched):
+        evidence.append(_report_evidence(matched, metrics, reports))
+    evidence = materialize(union_all(evidence))
 
-    def is_left_over(word: Column, position: Column) -> Column:
-        return ~word.isin(routing.FILLER_WORDS) & ~(needs_measures & routing.is_in_mention(position))
-
-    left_over = routed.where(~known("verified")).withColumn("words", F.filter("words", is_left_over))
-    evidence = [_quotes(left_over, index, k, passages)]
-    evidence += [rows.withColumn("source", F.lit("measures")) for rows in figures]
-    of_question = Window.partitionBy("question_id")
-    numbered = union_all(evidence).withColumns(
-        {
-            "route": F.when(F.size(F.collect_set("source").over(of_question)) > 1, "both").otherwise(F.col("source")),
-            "evidence_no": F.row_number().over(of_question.orderBy("source", "rank", "citation")),
-        }
-    )
-    return (
-        questions.join(numbered, "question_id", "left")
-        .fillna({"route": "unanswered", "evidence_no": 0})
-        .select("question_id", F.col("text").alias("question"), "route", "evidence_no", *_EVIDENCE)
+    route = F.when(F.min("source") == F.max("source"), F.min("source")).when(F.count("source") > 0, "both")
+    declined = parts.where(~is_for_policies).select(whole_question, "reason")
+    summaries = union_all([questions.select("question_id", "text"), evidence.select("question_id", "source"), declined])
+    summaries = summaries.groupBy("question_id").agg(
+        F.max("text").alias("question"),
+        F.coalesce(route, F.lit("unanswered")).alias("route"),
+        F.coalesce(F.min("reason"), F.when(route.isNull(), "Nothing matches the question")).alias("reason"),
     )
+    numbered = number_distinct_rows(evidence, ["question_id"], ["source", "rank", "citation"], "evidence_no")
+    answers = join_children(materialize(summaries), numbered, "question_id").fillna(0, "evidence_no")
+    return answers.select("question_id", "question", "route", "evidence_no", *_EVIDENCE, "reason")
 
 
-def _quotes(questions: DataFrame, index: SearchIndex, k: int, passages: int) -> DataFrame:
-    """Of each question's best passages, the ``k`` different sentences that have most of its ``words``.
+def _parts(questions: DataFrame, metrics: Metrics, measure_terms: DataFrame | None) -> DataFrame:
+    """The parts of the questions with their words and mentions, under a ``question_id`` of (question_id, part)."""
+    cut = questions.select("*", F.posexplode(F.split("text", _BEFORE_FURTHER_QUESTION)).alias("part", "wording"))
+    worded = cut.select(F.struct("question_id", "part").alias("question_id"), "category", tokens("wording").alias("words"))
+    phrases = routing.model_phrases(metrics, measure_terms)
+    parts = materialize(routing.with_mentions(worded, phrases))
+    # The plan tables are only searched for values if some request has words that nothing else explains.
+    if parts.where(routing.names_a_measure() & (F.size(routing.other_words()) > 0)).isEmpty():
+        return parts
+    return materialize(routing.with_mentions(worded, materialize(union_all([phrases, *routing.value_phrases(metrics)]))))
 
-    A word in the passage's title counts too, but less than one in the sentence itself.
-    """
-    searched = questions.select("question_id", "category", F.array_join("words", " ").alias("text"))
-    found = search(index, searched, max(k, passages)).join(questions.select("question_id", "words"), "question_id")
-
-    def words_missing_from(text: Column) -> Column:
-        return F.size(F.array_except("words", tokens(text)))
 
-    sentence = F.col("sentence")
-    missing = words_missing_from(F.concat_ws(" ", "title", sentence))
-    standing = F.struct(missing, words_missing_from(sentence), "rank", "position", *PASSAGE, "title")
-    sentences = (
-        found.select("*", F.posexplode(F.split("text", _BETWEEN_SENTENCES)).alias("position", "sentence"))
-        .where(missing < F.size(F.array_distinct("words")))
-        .groupBy("question_id", F.btrim(sentence, F.lit(" \t")).alias("answer"))
-        .agg(F.min(standing).alias("standing"))
-    )
-    place = F.format_string("policy document %d, passage %d", "standing.doc_id", "standing.chunk_id")
-    return top_per_group(sentences, ["question_id"], ["standing"], k).select(
+def _report_evidence(matched: DataFrame, metrics: Metrics, reports: list[str]) -> DataFrame:
+    """Every row of each question's report, as JSON."""
+    rows = report_rows(metrics, reports, lambda _: F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return join_parent(rows, matched, "report").select(
         "question_id",
-        F.lit("policy").alias("source"),
-        "rank",
-        "answer",
-        F.concat_ws(": ", place, "standing.title").alias("citation"),
-        F.lit(None).cast("double").alias("measure_value"),
-        "standing.doc_id",
-        "standing.chunk_id",
+        F.lit("measures").alias("source"),
+        F.col("row_no").alias("rank"),
+        F.col("row").alias("answer"),
+        F.concat(F.lit("verified query "), "report").alias("citation"),
     )

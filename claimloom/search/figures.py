@@ -1,115 +1,129 @@
 """Computing the figures that questions ask for.
 
-"Medical spend for HMO in 2025 by setting" is a request for one measure, two values and a breakdown.
-Requests with the same dimensions share one aggregation, whichever values they name, so the tables are read
+"Medical spend for HMO in 2025 by setting" is a request for one measure, two values and a breakdown. Requests that
+name and break down the same dimensions share one aggregation, whichever values they name, so the tables are read
 once per combination of dimensions and not once per question.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import suppress
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.claims import known
 from claimloom.functions.lookup import lookup
-from claimloom.metrics import Metrics, Model, ModelError
-from claimloom.operators.frames import union_all
-from claimloom.operators.ranking import top_per_group
+from claimloom.metrics import Between, Metrics, Model, ModelError
+from claimloom.operators.frames import constant_rows, union_all
 from claimloom.operators.skew import join_parent
-from claimloom.sources.storage import materialize
+from claimloom.search import routing
 
-_VALUES = "array<struct<dimension:string,value:string>>"
+# Up to this many named values are written into the queries as filters. More are only matched afterwards.
+MAX_PUSHED_VALUES = 1_000
 
+_QUERY = ["dimensions", "narrowed"]
 
-def measure_figures(questions: DataFrame, metrics: Metrics, max_groups: int) -> DataFrame:
-    """For each measure among a question's ``mentions``: its highest groups that fit the question, and its total."""
-    asked = materialize(_requests(questions, metrics.model))
-    requests = asked.drop("question_id").distinct()
-    wanted = defaultdict(list)
-    # Each of these rows is a query to run. They depend on the model's fields, not on any value or wording.
-    for measure, dimensions in sorted(asked.select("measure", "dimensions").distinct().collect()):
-        wanted[dimensions].append(measure)
-    figures = materialize(union_all(_compute(metrics, measures, by) for by, measures in wanted.items()))
 
-    has_named_values = F.size(F.array_intersect("group", "named")) == F.size(F.array_distinct("named.dimension"))
-    fitting = join_parent(figures, requests, ["dimensions", "measure"]).where(has_named_values)
-    highest = top_per_group(fitting, ["request"], [F.desc_nulls_last("measure_value"), "group"], max_groups)
+def requests(questions: DataFrame, model: Model) -> DataFrame:
+    """A row for each measure among a question's ``mentions``, with the ``reason`` if it cannot be computed.
+
+    That is so if a word is not understood, if a value or breakdown does not apply to the measure, or if it could
+    apply in several ways, as "Diabetes" is both a condition and a drug class. Otherwise ``dimensions`` lists what
+    to group by, ``named`` has the wanted (dimension, value) pairs, and ``narrowed`` lists their dimensions.
+    """
+    usable = constant_rows(questions.sparkSession, _usable_dimensions(model), "measure string, usable array<string>")
+    qualifiers = F.filter("mentions", lambda mention: mention["dimension"].isNotNull())
+    applying = F.filter(qualifiers, lambda each: F.array_contains("usable", F.substring_index(each["dimension"], ":", 1)))
+
+    def fault(mention: Column) -> Column:
+        meanings = F.array_distinct(F.filter("applying", lambda other: other["start"] == mention["start"])["dimension"])
+        ambiguous = F.format_string('"%s" could mean %s', routing.wording(mention), F.array_join(meanings, " or "))
+        foreign = F.format_string('"%s" does not apply to %s', routing.wording(mention), "measure")
+        return F.when(F.size(meanings) == 0, foreign).when(F.size(meanings) > 1, ambiguous)
+
+    def listed(dimensions: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(dimensions)), ",")
+
+    unknown = F.concat(F.lit("Not understood: "), F.nullif(F.array_join(routing.other_words(), ", "), F.lit("")))
+    faults = F.array_distinct(F.array_append(F.transform(qualifiers, fault), unknown))
+    pairs = F.transform("applying", lambda each: F.struct(*(each[name].alias(name) for name in ("dimension", "value"))))
+    return (
+        questions.withColumn("measure", F.explode(F.array_distinct(F.array_compact("mentions.measure"))))
+        .join(F.broadcast(usable), "measure")
+        .withColumn("applying", applying)
+        .withColumn("named", F.filter(pairs, lambda pair: pair["value"].isNotNull()))
+        .select(
+            "question_id",
+            "measure",
+            F.nullif(F.array_join(faults, "; "), F.lit("")).alias("reason"),
+            listed("applying.dimension").alias("dimensions"),
+            listed("named.dimension").alias("narrowed"),
+            "named",
+        )
+    )
+
+
+def measure_figures(asked: DataFrame, metrics: Metrics) -> DataFrame | None:
+    """For each of these ``requests``, every group that has its named values; None if there are no requests."""
+    measures_of = defaultdict(list)
+    # Each of these rows is a query to run. They depend on the model's fields, not on any value or wording.
+    for *query, measure in sorted(asked.select(*_QUERY, "measure").distinct().collect()):
+        measures_of[tuple(query)].append(measure)
+    if not measures_of:
+        return None
+    values_of = defaultdict(lambda: defaultdict(list))
+    named = asked.select(*_QUERY, F.inline("named")).distinct().take(MAX_PUSHED_VALUES + 1)
+    for *query, dimension, value in named if len(named) <= MAX_PUSHED_VALUES else ():
+        values_of[tuple(query)][dimension].append(value)
+    figures = union_all(_compute(metrics, measures, *query, values_of[query]) for query, measures in measures_of.items())
+
+    def first_narrowed(pairs: str) -> Column:
+        of_first = F.filter(pairs, lambda pair: pair["dimension"] == F.substring_index("narrowed", ",", 1))
+        return F.explode(F.when(F.col("narrowed") == "", F.lit([""])).otherwise(F.array_distinct(of_first["value"])))
 
     def condition(pair: Column) -> Column:
         return F.concat_ws(" is ", pair["dimension"], F.coalesce(pair["value"], F.lit("missing")))
 
-    is_grouped = F.size("group") > 0
-    subject = F.when(is_grouped, F.concat(F.lit("where "), F.array_join(F.transform("group", condition), " and ")))
+    # A group is only tried against the requests that name its value of one dimension.
+    groups, wanted = figures.withColumn("value", first_narrowed("group")), asked.withColumn("value", first_narrowed("named"))
+    has_named_values = F.size(F.array_intersect("group", "named")) == F.size(F.array_distinct("named.dimension"))
+    conditions = F.array_join(F.transform("group", condition), " and ")
+    subject = F.when(F.size("group") > 0, F.concat(F.lit("where "), conditions))
     table = lookup("measure", {each.name: metrics.model.table_of(each) for each in metrics.model.measures})
     figure = F.coalesce(F.format_number("measure_value", 2), F.lit("no value"))
-    return join_parent(asked.select("question_id", "request"), highest, "request").select(
+    fitting = join_parent(groups, wanted, ["value", *_QUERY, "measure"]).where(has_named_values)
+    return fitting.select(
         "question_id",
-        F.when(is_grouped, F.col("rank")).otherwise(max_groups + 1).alias("rank"),
         F.concat_ws(" ", "measure", subject, F.lit("="), figure).alias("answer"),
         F.concat_ws(" ", "measure", F.lit("over all rows of"), table, subject).alias("citation"),
         "measure_value",
     )
 
 
-def verified_figures(questions: DataFrame, metrics: Metrics, name: str, max_groups: int) -> DataFrame:
-    """The first rows of a verified query, as JSON, for each question that is ``verified`` as that query."""
-    report = metrics.verified(name).limit(max_groups)
-    rows = report.select(
-        F.lit(name).alias("verified"),
-        F.monotonically_increasing_id().alias("rank"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer"),
-        F.lit(f"verified query {name}").alias("citation"),
-    )
-    return join_parent(questions.select("question_id", "verified"), materialize(rows), "verified").drop("verified")
-
-
-def _requests(questions: DataFrame, model: Model) -> DataFrame:
-    """Each question's measures with the ``dimensions`` to group by and the ``named`` values, and without any.
-
-    Words that could mean several dimensions, as "Diabetes" is both a condition and a drug class, mean the
-    one nearest to the measure. A dimension that the measure cannot be grouped by is left out.
-    """
-    measures = questions.select(
-        "question_id", F.explode(F.array_distinct(F.array_compact("mentions.measure"))).alias("measure"), "mentions"
-    )
-    distances = F.broadcast(questions.sparkSession.createDataFrame(_distances(model)))
-    meaning = F.struct("mention.dimension", "mention.value")
-    narrowed = (
-        measures.select("question_id", "measure", F.explode("mentions").alias("mention"))
-        .withColumn("field", F.substring_index("mention.dimension", ":", 1))
-        .join(distances, ["measure", "field"])
-        .groupBy("question_id", "measure", "mention.start")
-        .agg(F.min_by(meaning, F.struct("distance", meaning)).alias("meaning"))
-        .groupBy("question_id", "measure")
-        .agg(
-            F.array_join(F.sort_array(F.collect_set("meaning.dimension")), ",").alias("dimensions"),
-            F.sort_array(F.collect_set(F.when(known("meaning.value"), F.col("meaning")))).alias("named"),
-        )
-    )
-    overall = measures.select("question_id", "measure", F.lit(""), F.array().cast(_VALUES))
-    return narrowed.union(overall).withColumn("request", F.to_json(F.struct("measure", "dimensions", "named")))
-
-
-def _distances(model: Model) -> pa.Table:
-    """For each measure and each dimension that it can be grouped by, the relationships between the two."""
-    rows = []
+def _usable_dimensions(model: Model) -> Iterator[tuple[str, list[str]]]:
+    """Each measure with the dimensions that it can be grouped by."""
     for measure in model.measures:
+        usable = []
         for dimension in model.dimensions:
             with suppress(ModelError):
-                steps = model.path(model.table_of(measure), model.table_of(dimension))
-                rows.append({"measure": measure.name, "field": dimension.name, "distance": len(steps)})
-    return pa.Table.from_pylist(rows, pa.schema({"measure": pa.string(), "field": pa.string(), "distance": pa.int32()}))
-
-
-def _compute(metrics: Metrics, measures: list[str], dimensions: str) -> DataFrame:
-    """Rows of (dimensions, group, measure, measure_value), where ``group`` has a value for each dimension."""
-    by = dimensions.split(",") if dimensions else []
-    result = metrics.query(measures, by)
+                model.path(model.table_of(measure), model.table_of(dimension))
+                usable.append(dimension.name)
+        yield measure.name, usable
+
+
+def _compute(metrics: Metrics, measures: list[str], dimensions: str, narrowed: str, values: dict) -> DataFrame:
+    """Rows of (dimensions, narrowed, group, measure, measure_value); ``group`` has a value for each dimension."""
+    by, where = dimensions.split(",") if dimensions else [], {}
+    for dimension, named in values.items():
+        name, _, grain = dimension.partition(":")
+        years = sorted(map(date.fromisoformat, named)) if grain else ()
+        where[name] = Between(years[0], years[-1].replace(month=12, day=31)) if grain else sorted(named)
+    result = metrics.query(measures, by, where)
     group = (F.struct(F.lit(name), F.col(column).cast("string")) for name, column in zip(by, result.columns))
     return result.select(
         F.lit(dimensions).alias("dimensions"),
-        F.array(*group).cast(_VALUES).alias("group"),
+        F.lit(narrowed).alias("narrowed"),
+        F.array(*group).cast("array<struct<dimension: string, value: string>>").alias("group"),
         *(F.col(measure).cast("double") for measure in measures),
-    ).unpivot(["dimensions", "group"], measures, "measure", "measure_value")
+    ).unpivot([*_QUERY, "group"], measures, "measure", "measure_value")

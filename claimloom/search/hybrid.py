@@ -1,31 +1,32 @@
-"""Search by words and by meaning at once, with reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
+"""Search by words and by meaning at once, by a convex combination of scores (Bruch, Gai and Ingber, 2023).
 
-Words find a rare drug name exactly, and meaning finds a paraphrase. Their scores cannot be compared, so
-the two rankings are combined by rank alone.
+Words find a rare drug name exactly, and meaning finds a paraphrase. A keyword score is taken as a share of the
+question's best, which puts it on the same scale as a cosine.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.frames import union_all
+from claimloom.operators.skew import join_parent
 from claimloom.search.index import PASSAGE, SearchIndex
-from claimloom.search.keyword import best_passages, search
-from claimloom.search.meaning import search_by_meaning
-
-# The published constant, which keeps one first place from outweighing agreement further down.
-RANK_OFFSET = 60
+from claimloom.search.keyword import best_passages, keyword_scores
+from claimloom.search.meaning import ConceptSpace
+from claimloom.sources.storage import materialize
 
 
 def hybrid_search(
-    index: SearchIndex, questions: DataFrame, k: int = 5, depth: int = 50, concepts: int = 64
+    index: SearchIndex, questions: DataFrame, k: int = 5, keyword_weight: float = 0.5, concepts: int = 64
 ) -> DataFrame:
-    """Each question's ``k`` best passages, as voted for by the first ``depth`` places of both searches."""
-    depth = max(k, depth)
-    by_words, by_meaning = search(index, questions, depth), search_by_meaning(index, questions, depth, concepts)
-    return best_passages(index, fuse_rankings(by_words, by_meaning), k)
-
-
-def fuse_rankings(*rankings: DataFrame) -> DataFrame:
-    """A ``score`` for each question and passage, to which every ranking that lists it adds by its ``rank``."""
-    vote = 1 / (RANK_OFFSET + F.col("rank"))
-    return union_all(rankings).groupBy("question_id", *PASSAGE).agg(F.sum(vote).alias("score"))
+    """Each question's ``k`` best passages of the whole corpus by the weighted mean of both scores.
+
+    All passages that share a word with the question are scored. One that shares none has only its cosine, and
+    so can be among the best only if it is among the ``k`` nearest in meaning.
+    """
+    space, pair = ConceptSpace.of(index, concepts), ["question_id", *PASSAGE]
+    asked, by_words = space.place(questions), materialize(keyword_scores(index, questions))
+    best = materialize(by_words.groupBy("question_id").agg(F.max("score").alias("best")).join(asked, "question_id"))
+    with_vectors = join_parent(by_words, space.passages.select(*PASSAGE, F.col("vector").alias("other")), PASSAGE)
+    fused = keyword_weight * F.col("score") / F.col("best") + (1 - keyword_weight) * space.similarity("vector", "other")
+    sharing = join_parent(with_vectors, best, "question_id", keys_of=by_words).select(*pair, fused.alias("score"))
+    others = space.nearest(asked, k).join(by_words, pair, "left_anti")
+    return best_passages(index, sharing.union(others.select(*pair, (1 - keyword_weight) * F.col("score"))), k)

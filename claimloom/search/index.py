@@ -1,13 +1,14 @@
 """The search index: passages and the counts of their terms, stored as Parquet tables."""
 
+import hashlib
 import posixpath
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.functions.literals import sql_list
-from claimloom.functions.text import tokens
+from claimloom.functions.text import word_runs
 from claimloom.operators.skew import join_parent
 from claimloom.schemas import POLICY_DOCS
 from claimloom.search.passages import split_passages
@@ -35,24 +36,38 @@ class SearchIndex:
     ``tf`` counts a term in a passage and ``chunk_length`` all of a passage's tokens. ``df`` counts the
     passages that hold a term and ``doc_count`` the documents. A term frequency row repeats its passage's
     length and category, so that ranking needs no join between the two large tables.
+
+    Unless ``is_counted``, the frequencies are only a plan over the passages. ``models`` is where whatever is
+    learned from this state of a stored index is kept.
     """
 
     passages: DataFrame
     term_frequencies: DataFrame
     document_frequencies: DataFrame
     lengths: DataFrame
+    is_counted: bool = True
+    models: Folder | None = None
 
     @classmethod
     def of(cls, documents: DataFrame) -> "SearchIndex":
-        """An index for this run only. Its statistics are worked out as far as a search reads them."""
-        passages = materialize(_passages_of(documents))
-        counts = materialize(count_terms(passages))
-        return cls(passages, counts, term_statistics(counts), passage_lengths(counts))
+        """An index for this run only. Its terms are counted as far as a search asks for them."""
+        passages = materialize(_passages_of(documents).repartition(*PASSAGE))
+        lengths = passages.select(*PASSAGE, F.size(_words()).cast("long").alias("chunk_length"))
+        counts = count_terms(passages)
+        return cls(passages, counts, term_statistics(counts), lengths.where("chunk_length > 0"), is_counted=False)
+
+    def with_counts_stored(self) -> "SearchIndex":
+        """The index with its term frequencies worked out, for a search that reads them several times."""
+        if self.is_counted:
+            return self
+        counts = materialize(self.term_frequencies)
+        return replace(self, term_frequencies=counts, document_frequencies=term_statistics(counts), is_counted=True)
 
     def narrowed_to(self, terms: DataFrame) -> "SearchIndex":
         """The index with only the frequencies of each ``term`` in ``terms``.
 
-        A short list becomes a filter on the scans, which then skip most pages of a stored index.
+        A short list becomes a filter on the scans, which then skip most pages of a stored index. In any other,
+        the terms are dropped before they are counted or written.
         """
         terms = terms.select("term").distinct()
         listed = [term for (term,) in terms.take(MAX_INLINE_TERMS + 1)]
@@ -62,9 +77,8 @@ class SearchIndex:
                 return join_parent(counts, terms, "term", "left_semi")
             return counts.where(f"term IN {sql_list(listed)}" if listed else "false")
 
-        return replace(
-            self, term_frequencies=narrow(self.term_frequencies), document_frequencies=narrow(self.document_frequencies)
-        )
+        narrowed = {name: narrow(getattr(self, name)) for name in ("term_frequencies", "document_frequencies")}
+        return replace(self, **narrowed, models=None).with_counts_stored()
 
     def entries(self) -> DataFrame:
         """One row per passage and term with all that ranking uses."""
@@ -116,7 +130,8 @@ class IndexStore:
             counts = tables["document_frequencies"]
             sums = (F.sum(column).alias(column) for column in counts.columns[1:])
             tables["document_frequencies"] = counts.groupBy("term").agg(*sums)
-        return SearchIndex(**tables)
+        state = hashlib.sha256(" ".join(map(posixpath.basename, parts)).encode()).hexdigest()[:16]
+        return SearchIndex(**tables, models=folder / f"models/{state}")
 
     def _replace_passages(self, passages: DataFrame) -> SearchIndex:
         with self.versions.publish() as folder:
@@ -152,10 +167,9 @@ def count_terms(passages: DataFrame) -> DataFrame:
     """
     return (
         passages.repartition(*PASSAGE)
-        .select(*PASSAGE, "category", tokens(F.concat_ws("\n", "title", "text")).alias("tokens"))
-        .select(*PASSAGE, "category", F.size("tokens").cast("long").alias("chunk_length"), "tokens")
-        .select(F.explode("tokens").alias("term"), *PASSAGE, "category", "chunk_length")
-        .groupBy("term", *PASSAGE, "category", "chunk_length")
+        .select(*PASSAGE, "category", _words().alias("words"))
+        .select(*PASSAGE, "category", F.size("words").cast("long").alias("chunk_length"), F.explode("words").alias("word"))
+        .groupBy(F.lower("word").alias("term"), *PASSAGE, "category", "chunk_length")
         .agg(F.count("*").alias("tf"))
     )
 
@@ -172,5 +186,9 @@ def passage_lengths(term_frequencies: DataFrame) -> DataFrame:
     return term_frequencies.select(*PASSAGE, "chunk_length").distinct()
 
 
+def _words() -> Column:
+    return word_runs(F.concat_ws("\n", "title", "text"))
+
+
 def _passages_of(documents: DataFrame) -> DataFrame:
     return split_passages(documents.select(*POLICY_DOCS.columns))

@@ -1,6 +1,6 @@
 """Keyword search with BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Framework", 2009)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import tokens
@@ -19,29 +19,42 @@ def question_terms(questions: DataFrame) -> DataFrame:
     return questions.select("question_id", F.col("category").alias("scope"), terms.alias("term"))
 
 
-def search(index: SearchIndex, questions: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` best passages for each of the (question_id, text, category) in ``questions``.
+def in_scope() -> Column:
+    """Whether a passage's ``category`` is one that the question may find."""
+    return F.col("scope").isNull() | (F.col("scope") == F.col("category"))
+
+
+def weigh_terms(index: SearchIndex, asked: DataFrame) -> tuple[DataFrame, float | None]:
+    """Those ``question_terms`` that the corpus has, with their ``idf``, and the mean length of its passages."""
+    corpus_size, mean_length = index.lengths.agg(F.count("*"), F.avg("chunk_length")).first()
+    idf = F.log1p((corpus_size - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    known_terms = join_parent(asked, index.document_frequencies.select("term", "df"), "term")
+    return materialize(known_terms.select("question_id", "scope", "term", idf.alias("idf"))), mean_length
+
+
+def keyword_scores(index: SearchIndex, questions: DataFrame) -> DataFrame:
+    """The ``score`` of every passage that shares a term with one of the (question_id, text, category).
 
     A question with a category only finds passages of that category, but term weights always come from
-    the whole corpus. Every passage that shares a term with a question is scored.
+    the whole corpus.
     """
     asked = question_terms(questions)
     index = index.narrowed_to(asked)
-    corpus_size, mean_length = index.lengths.agg(F.count("*"), F.avg("chunk_length")).first()
-    df, tf = F.col("df"), F.col("tf")
-    idf = F.log1p((corpus_size - df + 0.5) / (df + 0.5))
-    known_terms = join_parent(asked, index.document_frequencies.select("term", "df"), "term")
-    weighted_terms = materialize(known_terms.select("question_id", "scope", "term", idf.alias("idf")))
-    saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("chunk_length") / F.lit(mean_length)))
+    weighted_terms, mean_length = weigh_terms(index, asked)
+    saturation = (K1 + 1) * F.col("tf") / (F.col("tf") + K1 * (1 - B + B * F.col("chunk_length") / F.lit(mean_length)))
     # With a passage's terms brought together first, its scores for all questions are summed in place.
     by_passage = index.term_frequencies.repartition(*PASSAGE).withColumn("saturation", saturation)
-    scores = (
+    return (
         join_parent(by_passage, weighted_terms, "term")
-        .where(F.col("scope").isNull() | (F.col("scope") == F.col("category")))
+        .where(in_scope())
         .groupBy("question_id", *PASSAGE)
         .agg(F.sum(F.col("idf") * F.col("saturation")).alias("score"))
     )
-    return best_passages(index, scores, k)
+
+
+def search(index: SearchIndex, questions: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` passages with the best ``keyword_scores`` for each question."""
+    return best_passages(index, keyword_scores(index, questions), k)
 
 
 def best_passages(index: SearchIndex, scores: DataFrame, k: int) -> DataFrame:

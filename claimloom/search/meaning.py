@@ -2,8 +2,10 @@
 
 Passages are TF-IDF vectors. Projected on the corpus's leading singular directions, words that are used
 in the same company fall together, so a question comes close to a passage that has none of its words.
-The directions are learned from the policies themselves by subspace iteration (Halko, Martinsson and
-Tropp, "Finding Structure with Randomness", 2011); no outside model is needed.
+
+The directions are learned by subspace iteration (Halko, Martinsson and Tropp, 2011) with all terms hashed into a
+fixed width (Weinberger et al., 2009), so what is broadcast does not grow with the vocabulary. Every term, however
+rare, then gets a vector of its own from the passages that hold it. Those are a table, like the passages' vectors.
 """
 
 import sys
@@ -13,141 +15,195 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.frames import union_all
+from claimloom.operators.skew import join_parent
 from claimloom.search.index import PASSAGE, SearchIndex
 from claimloom.search.keyword import best_passages, question_terms
-from claimloom.sources.storage import materialize
+from claimloom.sources.storage import Folder, Versions, materialize, output_folder
 
 # The task helpers below travel with the tasks, so the executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# These bound the two matrices that are broadcast: the model, and one lot of questions.
-VOCABULARY_SIZE = 100_000
-QUESTIONS_PER_SCAN = 1_000
+# These bound the two matrices that are broadcast, to 17 and 26 MB at 64 concepts.
+HASH_WIDTH = 2**15
+QUESTIONS_PER_SCAN = 50_000
 
 # Below this cosine a passage is taken to have nothing to do with the question.
 MIN_SIMILARITY = 0.05
 
-_SCORES = "question_id long, doc_id long, chunk_id int, score double"
+PASSES = 3
+
+_QUESTIONS_AT_ONCE = 256
 
 
-def search_by_meaning(
-    index: SearchIndex, questions: DataFrame, k: int = 5, concepts: int = 64, passes: int = 3, seed: int = 0
-) -> DataFrame:
+def search_by_meaning(index: SearchIndex, questions: DataFrame, k: int = 5, concepts: int = 64) -> DataFrame:
     """The ``k`` passages nearest in meaning to each of the (question_id, text, category) in ``questions``.
 
-    ``score`` is the cosine in a space of ``concepts`` dimensions; fewer of them generalize more. Every
-    passage is compared, but a task passes on only its best. A question with no known word finds nothing.
+    ``score`` is the cosine in a space of ``concepts`` dimensions; fewer of them generalize more. A question
+    with no known word finds nothing.
     """
-    spark = questions.sparkSession
-    vocabulary = _vocabulary(index)
-    if not vocabulary.num_rows:
-        return best_passages(index, spark.createDataFrame([], _SCORES), k)
-    terms = F.broadcast(spark.createDataFrame(vocabulary))
-    passage_terms = index.term_frequencies.join(terms, "term").withColumn("weight", (1 + F.log("tf")) * F.col("idf"))
-    passages = materialize(_sparse_rows(passage_terms, *PASSAGE, "category"))
-    asked_terms = question_terms(questions).join(terms, "term").withColumn("weight", F.col("idf"))
-    asked = materialize(_sparse_rows(asked_terms, "question_id", "scope"))
+    space = ConceptSpace.of(index, concepts)
+    return best_passages(index, space.nearest(space.place(questions), k), k)
+
+
+@dataclass(frozen=True)
+class ConceptSpace:
+    """Tables of (term, vector) and of (doc_id, chunk_id, category, vector), the latter vectors of length 1."""
 
-    basis = np.random.default_rng(seed).standard_normal((vocabulary.num_rows, min(concepts, vocabulary.num_rows)))
-    for _ in range(passes):
-        basis = _refine(passages, basis)
+    terms: DataFrame
+    passages: DataFrame
+    concepts: int
 
-    scans = max(1, -(-asked.count() // QUESTIONS_PER_SCAN))
-    lots = (asked.where(F.pmod(F.xxhash64("question_id"), F.lit(scans)) == scan) for scan in range(scans))
-    return best_passages(index, union_all(materialize(_nearest(passages, lot, basis, k)) for lot in lots), k)
+    @classmethod
+    def of(cls, index: SearchIndex, concepts: int) -> "ConceptSpace":
+        """The space of an index. That of a stored one is kept with it, and learned again only after it changes."""
+        spark = index.passages.sparkSession
+        stored = Versions((index.models or output_folder(spark, None, "models")) / f"concepts-{concepts}")
+        if not stored.exists():
+            with stored.publish() as folder:
+                _learn(index.with_counts_stored(), concepts, folder)
+        return cls(*(spark.read.parquet((stored.current() / name).path) for name in ("terms", "passages")), concepts)
+
+    def place(self, questions: DataFrame) -> DataFrame:
+        """Rows of (question_id, scope, vector) for the questions that have a known word."""
+        known_terms = join_parent(question_terms(questions), self.terms, "term")
+        summed = known_terms.groupBy("question_id", "scope").agg(_vector_sum(self.concepts))
+        length = F.sqrt(F.aggregate("vector", F.lit(1e-300), lambda total, each: total + each * each))
+        unit = F.transform("vector", lambda each: each / F.col("length")).alias("vector")
+        return materialize(summed).withColumn("length", length).select("question_id", "scope", unit)
+
+    def similarity(self, one: str, other: str) -> Column:
+        """The score of two columns of vectors, as ``nearest`` gives it, and 0 below ``MIN_SIMILARITY``."""
+        cosine = F.round(F.expr(" + ".join(f"{one}[{n}] * {other}[{n}]" for n in range(self.concepts))), 6)
+        return F.when(cosine >= MIN_SIMILARITY, cosine).otherwise(0.0)
+
+    def nearest(self, asked: DataFrame, k: int) -> DataFrame:
+        """Scores that include each placed question's ``k`` best. A task compares all its passages and keeps those."""
+        scans = max(1, -(-asked.count() // QUESTIONS_PER_SCAN))
+        lots = (asked.where(F.pmod(F.xxhash64("question_id"), F.lit(scans)) == scan) for scan in range(scans))
+        return union_all(self._scan(lot.toArrow(), k) for lot in lots)
+
+    def _scan(self, lot: pa.Table, k: int) -> DataFrame:
+        concepts, scopes = self.concepts, np.array(lot["scope"].to_pylist(), object)
+        shared = self.passages.sparkSession.sparkContext.broadcast(
+            (lot["question_id"].to_numpy(), scopes, _matrix(lot["vector"].combine_chunks(), concepts))
+        )
+
+        def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for unsorted in batches:
+                batch = unsorted.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])
+                vectors, categories = _matrix(batch["vector"], concepts), np.array(batch["category"].to_pylist(), object)
+                for first in range(0, len(shared.value[0]), _QUESTIONS_AT_ONCE):
+                    ids, scopes, asked = (each[first : first + _QUESTIONS_AT_ONCE] for each in shared.value)
+                    cosines = np.round(asked @ vectors.T, 6)
+                    for scope in set(scopes) - {None}:
+                        cosines[np.ix_(scopes == scope, categories != scope)] = 0
+                    # Less than a rounding step is added along a row, so that ties go to the earlier passage.
+                    standing = np.linspace(0, 1e-7, len(vectors)) - cosines
+                    found = np.argpartition(standing, min(k, len(vectors)) - 1, axis=1)[:, :k]
+                    scores = np.take_along_axis(cosines, found, axis=1).ravel()
+                    keys = batch.select(["doc_id", "chunk_id"]).take(found.ravel()).columns
+                    yield pa.record_batch([ids.repeat(found.shape[1]), *keys, scores], ["question_id", *PASSAGE, "score"])
+
+        scores = self.passages.mapInArrow(best_of_batch, "question_id long, doc_id long, chunk_id int, score double")
+        stored = materialize(scores.where(F.col("score") >= MIN_SIMILARITY))
+        shared.destroy()
+        return stored
+
+
+def _learn(index: SearchIndex, concepts: int, folder: Folder) -> None:
+    """Write the tables ``terms`` and ``passages``."""
+    idf = F.log((index.lengths.count() + 1) / F.col("df")).alias("idf")
+    weighted = join_parent(index.term_frequencies, materialize(index.document_frequencies.select("term", idf)), "term")
+    cell = F.struct("term", F.xxhash64("term").alias("hash"), "idf", ((1 + F.log("tf")) * F.col("idf")).alias("weight"))
+    rows = weighted.groupBy(*PASSAGE, "category").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    rows = materialize(rows.select(*PASSAGE, "category", "cells.term", "cells.hash", "cells.idf", "cells.weight"))
+
+    basis = np.random.default_rng(0).standard_normal((HASH_WIDTH, concepts))
+    for _ in range(PASSES):
+        basis, strengths = _refine(rows, basis)
+    shared = folder.spark.sparkContext.broadcast(basis)
+
+    def passage_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            projected = _SparseMatrix.hashed(batch).times(shared.value)
+            unit = projected / np.maximum(np.linalg.norm(projected, axis=1, keepdims=True), 1e-300)
+            yield batch.select([*PASSAGE, "category"]).append_column("vector", _lists(unit))
+
+    def term_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, terms = _SparseMatrix.hashed(batch), batch["term"].flatten().dictionary_encode()
+            values = np.abs(matrix.values) * batch["idf"].flatten().to_numpy()
+            by_term = _SparseMatrix(matrix.rows, terms.indices.to_numpy(), values)
+            sums = by_term.transposed_times(matrix.times(shared.value), len(terms.dictionary))
+            yield pa.record_batch({"term": terms.dictionary, "vector": _lists(sums / strengths)})
+
+    passages = rows.drop("term", "idf").mapInArrow(
+        passage_vectors, "doc_id long, chunk_id int, category string, vector array<double>"
+    )
+    passages.write.parquet((folder / "passages").path)
+    partials = rows.mapInArrow(term_vectors, "term string, vector array<double>")
+    partials.groupBy("term").agg(_vector_sum(concepts)).write.parquet((folder / "terms").path)
+    shared.destroy()
 
 
-def _vocabulary(index: SearchIndex) -> pa.Table:
-    """The commonest terms with their column number and inverse document frequency."""
-    idf = F.log((index.lengths.count() + 1) / F.col("df"))
-    common = index.document_frequencies.orderBy(F.desc("df"), "term").limit(VOCABULARY_SIZE)
-    table = common.select("term", idf.alias("idf")).toArrow()
-    return table.append_column("term_no", pa.array(range(table.num_rows), pa.int32()))
+def _refine(rows: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass over the corpus: multiply the basis by the co-occurrence matrix and orthonormalize it.
 
+    Also returns the strength of each direction. Those that the corpus has no room for are left at zero.
+    """
+    shared, concepts = rows.sparkSession.sparkContext.broadcast(basis), basis.shape[1]
+
+    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(shared.value)
+        for matrix in map(_SparseMatrix.hashed, batches):
+            product += matrix.transposed_times(matrix.times(shared.value), len(product))
+        seen = np.flatnonzero(product.any(axis=1))
+        yield pa.record_batch({"slot": seen, "vector": _lists(product[seen])})
 
-def _sparse_rows(weighted_terms: DataFrame, *identity: str) -> DataFrame:
-    """One row per text with its ``term_nos`` and ``weights``; the vocabulary bounds their length."""
-    cells = F.sort_array(F.collect_list(F.struct("term_no", "weight")))
-    return weighted_terms.groupBy(*identity).agg(cells["term_no"].alias("term_nos"), cells["weight"].alias("weights"))
+    partials = rows.select("hash", "weight").mapInArrow(partial_product, "slot long, vector array<double>")
+    sums = partials.groupBy("slot").agg(_vector_sum(concepts)).toArrow()
+    shared.destroy()
+    product = np.zeros_like(basis)
+    product[sums["slot"].to_numpy()] = _matrix(sums["vector"].combine_chunks(), concepts)
+    squares, rotation = np.linalg.eigh(product.T @ product)
+    strengths = np.sqrt(np.where(squares > squares.max() * 1e-12, squares, np.inf))
+    return product @ (rotation / strengths), strengths
 
 
 @dataclass(frozen=True)
 class _SparseMatrix:
-    """A batch of ``_sparse_rows`` as coordinates and values, with every row scaled to length 1."""
+    """A matrix as the coordinates and values of its cells."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> "_SparseMatrix":
-        rows = np.repeat(np.arange(batch.num_rows), batch["weights"].value_lengths().to_numpy())
-        values = batch["weights"].flatten().to_numpy()
+    def hashed(cls, batch: pa.RecordBatch) -> "_SparseMatrix":
+        """Passages as rows of length 1. A term's hash gives it a column, and a sign so that collisions cancel."""
+        rows = np.repeat(np.arange(batch.num_rows), batch["weight"].value_lengths().to_numpy())
+        hashes, values = batch["hash"].flatten().to_numpy(), batch["weight"].flatten().to_numpy()
         lengths = np.sqrt(np.bincount(rows, values**2))
-        return cls(rows, batch["term_nos"].flatten().to_numpy().astype(np.intp), values / lengths[rows])
+        return cls(rows, hashes % HASH_WIDTH, np.copysign(values / lengths[rows], hashes))
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(self.rows, self.values * each[self.columns]) for each in dense.T])
+        return np.column_stack([np.bincount(self.rows, self.values * each[self.columns]) for each in dense.T.copy()])
 
     def transposed_times(self, dense: np.ndarray, size: int) -> np.ndarray:
-        return np.column_stack([np.bincount(self.columns, self.values * each[self.rows], size) for each in dense.T])
+        return np.array([np.bincount(self.columns, self.values * each[self.rows], size) for each in dense.T.copy()]).T
 
 
-def _directions(batch: pa.RecordBatch, basis: np.ndarray) -> np.ndarray:
-    """The texts of a batch as unit vectors in the space of concepts."""
-    projected = _SparseMatrix.of(batch).times(basis)
-    return projected / np.maximum(np.linalg.norm(projected, axis=1, keepdims=True), 1e-9)
+def _vector_sum(concepts: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(vector[{number}])' for number in range(concepts))})").alias("vector")
 
 
-def _refine(passages: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """One pass over the corpus: multiply the basis by the term co-occurrence matrix and orthonormalize it."""
-    shared = passages.sparkSession.sparkContext.broadcast(basis)
-    names = [f"concept_{number}" for number in range(basis.shape[1])]
+def _matrix(vectors: pa.Array, concepts: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, concepts)
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
-        for matrix in map(_SparseMatrix.of, batches):
-            product += matrix.transposed_times(matrix.times(shared.value), len(product))
-        seen = np.flatnonzero(product.any(axis=1))
-        yield pa.record_batch([seen, *product[seen].T], ["term_no", *names])
 
-    partials = passages.select("term_nos", "weights").mapInArrow(
-        partial_product, ", ".join(["term_no long", *(f"{name} double" for name in names)])
-    )
-    term_nos, *sums = partials.groupBy("term_no").sum(*names).toArrow().columns
-    shared.unpersist()
-    product = np.zeros_like(basis)
-    product[term_nos.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    directions, strengths, _ = np.linalg.svd(product, full_matrices=False)
-    return directions[:, strengths > strengths[0] * 1e-9]
-
-
-def _nearest(passages: DataFrame, questions: DataFrame, basis: np.ndarray, k: int) -> DataFrame:
-    """Each batch's ``k`` best passages for every one of a bounded lot of questions."""
-    lots = [
-        (lot["question_id"].to_numpy(), lot["scope"].to_pylist(), _directions(lot, basis))
-        for lot in questions.toArrow().combine_chunks().to_batches()
-        if lot.num_rows
-    ]
-    shared = passages.sparkSession.sparkContext.broadcast((basis, lots))
-
-    def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        concept_basis, question_lots = shared.value
-        for unsorted in batches:
-            batch = unsorted.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])
-            directions = _directions(batch, concept_basis)
-            categories = batch["category"].to_numpy(zero_copy_only=False)
-            for ids, scopes, asked in question_lots:
-                cosines = np.round(asked @ directions.T, 6)
-                for scope in set(scopes) - {None}:
-                    cosines[np.ix_([each == scope for each in scopes], categories != scope)] = 0
-                found = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
-                scores = np.take_along_axis(cosines, found, axis=1).ravel()
-                keys = batch.select(["doc_id", "chunk_id"]).take(found.ravel()).columns
-                yield pa.record_batch([ids.repeat(found.shape[1]), *keys, scores], ["question_id", *PASSAGE, "score"])
-
-    return passages.mapInArrow(best_of_batch, _SCORES).where(F.col("score") >= MIN_SIMILARITY)
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -5,44 +5,40 @@ A phrase names a ``measure``, asks for a breakdown by a ``dimension``, or names
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import tokens
-from claimloom.metrics import Metrics, Model
+from claimloom.metrics import Metrics
 from claimloom.metrics.profile import resolve_terms
 from claimloom.metrics.query import DATE_GRAINS
-from claimloom.operators.frames import union_all
+from claimloom.operators.frames import constant_rows, union_all
 from claimloom.operators.skew import join_parent
 
 GROUPING_WORDS = ("by", "per", "each")
 
 # Words that shape a question but say nothing of its subject.
 FILLER_WORDS = (
-    "a all an and are at be can did do does for from give has have how i in is it many me much of on or "
-    "our overall say show tell the there to total was we were what when where which who why with"
+    "a all an and are at be been by can did do does for from give had has have how i in is it list many me much "
+    "of on only or our overall please say show tell that the their there to total was we were what when where which "
+    "who why with you"
 ).split()
 
-_PHRASES = pa.schema(dict.fromkeys(("phrase", "measure", "dimension", "value"), pa.string()))
+YEARS = range(1990, 2101)
 
+_PHRASES = "phrase string, measure string, dimension string, value string"
 
-def model_phrases(spark: SparkSession, metrics: Metrics, measure_terms: DataFrame | None) -> DataFrame:
-    """The names, synonyms and business terms of the measures, and "by" or "per" with each dimension's."""
-    rows = [
-        {"phrase": name, "measure": measure.name}
-        for measure in metrics.model.measures
-        for name in (measure.name, *measure.synonyms)
-    ]
-    breakdowns = [(name, each.name) for each in metrics.model.dimensions for name in (each.name, *each.synonyms)]
-    dates = [table.dated_by for table in metrics.model.tables if table.dated_by]
+
+def model_phrases(metrics: Metrics, measure_terms: DataFrame | None) -> DataFrame:
+    """The names, synonyms and business terms of the measures, "by" or "per" with each dimension's, and years."""
+    model, dates = metrics.model, [table.dated_by for table in metrics.model.tables if table.dated_by]
+    rows = [(name, each.name, None, None) for each in model.measures for name in (each.name, *each.synonyms)]
+    breakdowns = [(name, each.name) for each in model.dimensions for name in (each.name, *each.synonyms)]
     breakdowns += [(grain, f"{name}:{grain}") for name in dates for grain in DATE_GRAINS]
-    rows += [
-        {"phrase": f"{word} {name}", "dimension": dimension}
-        for name, dimension in breakdowns
-        for word in GROUPING_WORDS
-    ]
-    declared = spark.createDataFrame(pa.Table.from_pylist(rows, _PHRASES))
+    rows += [(f"{word} {name}", None, dimension, None) for name, dimension in breakdowns for word in GROUPING_WORDS]
+    rows += [(f"{grain}ly", None, f"{name}:{grain}", None) for name in dates for grain in DATE_GRAINS]
+    rows += [(str(year), None, f"{name}:year", f"{year}-01-01") for name in dates for year in YEARS]
+    declared = constant_rows(metrics.spark, rows, _PHRASES)
     if measure_terms is None:
         return declared
     terms = resolve_terms(metrics, measure_terms).select("term", F.explode("candidates")).toDF("phrase", "measure")
@@ -50,63 +46,55 @@ def model_phrases(spark: SparkSession, metrics: Metrics, measure_terms: DataFram
 
 
 def value_phrases(metrics: Metrics) -> Iterator[DataFrame]:
-    """The categories and years that the tables hold, from one scan of each.
-
-    Values that differ only in case or punctuation read as the same phrase, which then means the commonest.
-    """
+    """Every spelling of every category in the tables, alone and with a name of its dimension before or after it."""
     for table in metrics.model.tables:
-        values = {each.name: F.expr(each.expr) for each in table.dimensions if each.is_category}
-        if table.dated_by:
-            values[f"{table.dated_by}:year"] = F.trunc(F.expr(metrics.model.dimension(table.dated_by).expr), "year")
-        if not values:
+        categories = [each for each in table.dimensions if each.is_category]
+        if not categories:
             continue
-        spoken = F.when(F.col("dimension").endswith(":year"), F.substring("value", 1, 4)).otherwise(F.col("value"))
-        yield (
-            metrics.tables[table.name]
-            .select(*(value.cast("string").alias(name) for name, value in values.items()))
-            .unpivot([], None, "dimension", "value")
-            .groupBy("dimension", "value")
-            .count()
-            .groupBy("dimension", F.array_join(tokens(spoken), " ").alias("phrase"))
-            .agg(F.max(F.struct("count", "value"))["value"].alias("value"))
-        )
+        rows = metrics.tables[table.name].select(*(F.expr(each.expr).cast("string").alias(each.name) for each in categories))
+        values = rows.distinct().unpivot([], None, "dimension", "value").where(F.size(tokens("value")) > 0).distinct()
+        wordings = [
+            (each.name, *around)
+            for each in categories
+            for name in ("", each.name, *each.synonyms)
+            for around in {(name, ""), ("", name)}
+        ]
+        worded = values.join(constant_rows(metrics.spark, wordings, "dimension string, before string, after string"), "dimension")
+        yield worded.select(F.concat_ws(" ", "before", "value", "after").alias("phrase"), "dimension", "value")
 
 
-def verified_query_asked(model: Model) -> Column:
-    """The name of the verified query whose question has the same ``words``, fillers aside; else null."""
-
-    def gist(words: Column) -> Column:
-        return F.array_except(words, F.split(F.lit(" ".join(FILLER_WORDS)), " "))
-
-    asked = gist(F.col("words"))
-    matches = [F.when(asked == gist(tokens(F.lit(query.question))), query.name) for query in model.verified_queries]
-    return F.coalesce(*matches, F.lit(None).cast("string"))
+def singular(word: Column) -> Column:
+    """The word without an English plural ending. It need not be a word, as both sides of a match are cut alike."""
+    return F.regexp_replace(F.regexp_replace(word, "(?<=..)ies$", "y"), "(?<=ss)es$|(?<=..[^su])s$", "")
 
 
 def with_mentions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Add ``mentions``: the phrases among a question's ``words``, apart from those inside a longer one.
+    """Add ``mentions``: the phrases among a question's ``words``. Of overlapping ones the longest, then first, wins.
 
-    A mention is a struct of (start, stop, measure, dimension, value), with word positions from 0.
+    A mention is a struct of ``start`` and ``stop``, which count words from 0, and the other columns of ``phrases``.
     """
-    phrases = phrases.withColumn("phrase", tokens("phrase")).withColumn("word", F.get("phrase", 0))
-    words = questions.select("question_id", "words", F.posexplode("words").alias("start", "word"))
+    meaning = [column for column in phrases.columns if column != "phrase"]
+    phrases = phrases.withColumn("phrase", F.transform(tokens("phrase"), singular)).withColumn("word", F.get("phrase", 0))
+    words = questions.select("question_id", F.transform("words", singular).alias("words"))
     start, length = F.col("start"), F.size("phrase")
-    mention = F.struct(start, (start + length).alias("stop"), "measure", "dimension", "value")
     found = (
-        join_parent(words, phrases, "word")
+        join_parent(words.select("*", F.posexplode("words").alias("start", "word")), phrases, "word")
         .where(F.slice("words", start + 1, length) == F.col("phrase"))
         .groupBy("question_id")
-        .agg(F.collect_set(mention).alias("mentions"))
+        .agg(F.collect_set(F.struct(start, (start + length).alias("stop"), *meaning)).alias("mentions"))
     )
 
-    def stands_alone(inner: Column) -> Column:
-        def encloses(outer: Column) -> Column:
-            around = (outer["start"] <= inner["start"]) & (inner["stop"] <= outer["stop"])
-            return around & (outer["stop"] - outer["start"] > inner["stop"] - inner["start"])
+    def precedence(mention: Column) -> Column:
+        return F.array(mention["start"] - mention["stop"], mention["start"])
+
+    def prevails(one: Column) -> Column:
+        def displaces(other: Column) -> Column:
+            overlaps = (other["start"] < one["stop"]) & (one["start"] < other["stop"])
+            return overlaps & (precedence(other) < precedence(one))
 
-        return ~F.exists("mentions", encloses)
+        return ~F.exists("mentions", displaces)
 
-    mentions = F.coalesce(F.filter("mentions", stands_alone), F.array())
+    mentions = F.coalesce(F.sort_array(F.filter("mentions", prevails)), F.array())
     return questions.join(found, "question_id", "left").withColumn("mentions", mentions)
 
 
@@ -115,6 +103,21 @@ def names_a_measure() -> Column:
     return F.exists("mentions", lambda mention: mention["measure"].isNotNull())
 
 
-def is_in_mention(position: Column) -> Column:
-    """Whether the word at a position belongs to one of the question's mentions."""
-    return F.exists("mentions", lambda mention: (mention["start"] <= position) & (position < mention["stop"]))
+def other_words() -> Column:
+    """A question's words that are neither fillers nor part of a mention."""
+
+    def is_other(word: Column, position: Column) -> Column:
+        mentioned = F.exists("mentions", lambda mention: (mention["start"] <= position) & (position < mention["stop"]))
+        return ~mentioned & ~F.array_contains(filler_words(), word)
+
+    return F.filter("words", is_other)
+
+
+def filler_words() -> Column:
+    """``FILLER_WORDS`` as an array."""
+    return F.split(F.lit(" ".join(FILLER_WORDS)), " ")
+
+
+def wording(mention: Column) -> Column:
+    """A mention as the question has it."""
+    return F.array_join(F.slice("words", mention["start"] + 1, mention["stop"] - mention["start"]), " ")
