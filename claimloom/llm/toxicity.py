@@ -26,8 +26,6 @@ MAX_EXAMPLES = 100_000
 _INSULT_LIFT, _ORDINARY_LIFT = 100.0, 3.0
 # The log-odds of being an insult before any counts are seen: any word or stem, and a word under an insulting stem.
 _PRIOR, _PRIOR_UNDER_STEM = -6.0, 3.0
-# However often one text repeats a word, that counts as this many sightings at most.
-_SIGHTINGS_PER_TEXT = 3
 
 # The curve without labels, and how far they are expected to move it. See ``_features`` for the order.
 _PRIOR_CURVE = (-4.0, 1.0, 2.0, 1.0)
@@ -60,17 +58,15 @@ class ToxicityModel:
         known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
         chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
         labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen.limit(max_examples)), "doc_id")
-        examples = materialize(
-            labelled.groupBy("doc_id", "toxic")
-            .agg(F.min("text").alias("text"))
-            .select("text", "toxic", (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("for_curve"))
-        )
+        different = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        for_curve = (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("for_curve")
+        examples = materialize(different.select("text", "toxic", F.octet_length("text").alias("size"), for_curve))
         counts = materialize(_count_words(examples))
-        partial = _learn_lexicon(counts.where(~F.col("for_curve")), classes)
+        partial = _learn_lexicon(examples.where("NOT for_curve"), counts.where("NOT for_curve"), classes)
         parsed = _with_clauses(examples.where("for_curve").select("toxic", "text"), partial)
         sample = parsed.select(F.array(F.col("toxic").cast("double"), *_features()).alias("row")).collect()
         table = np.array(sorted(row for (row,) in sample)).reshape(-1, 1 + len(_PRIOR_CURVE))
-        return cls(_learn_lexicon(counts, classes), _fit_curve(table[:, 1:], table[:, 0]))
+        return cls(_learn_lexicon(examples, counts, classes), _fit_curve(table[:, 1:], table[:, 0]))
 
     def score(self, documents: DataFrame, key: str = "doc_id") -> DataFrame:
         """One row of (key, score, clauses) for each row, from nothing but its whole ``text``.
@@ -117,36 +113,38 @@ def _chance(log_odds: Column) -> Column:
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
-    """Rows of (for_curve, word, example, sightings, toxic_uses, clean_uses).
+    """For each word, a row for every toxic ``example`` that it is sighted in, and one that counts ``clean_texts``.
 
-    A sighting is the word after a new neighbour in toxic text, credited to one ``example``. Copies and shared
-    passages repeat their neighbours too, so they add none.
+    Of the examples that have a word after the same neighbour, only one sights it. So copies and shared passages
+    add no evidence against their words.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
     texts = examples.select("for_curve", "toxic", F.xxhash64("text").alias("example"), words)
-    clean = texts.where(~F.col("toxic")).select("for_curve", F.explode("words").alias("word"))
+    clean = texts.where(~F.col("toxic")).select("for_curve", F.explode(F.array_distinct("words")).alias("word"))
     with_neighbours = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("neighbour"))
     toxic = (
         texts.where("toxic")
         .select("for_curve", "example", F.inline(with_neighbours))
         .where(F.col("word").isNotNull())
         .groupBy("for_curve", "word", "neighbour")
-        .agg(F.min("example").alias("example"), F.count("*").alias("uses"))
-        .groupBy("for_curve", "word", "example")
-        .agg(F.count("*").alias("sightings"), F.sum("uses").alias("toxic_uses"))
+        .agg(F.min("example").alias("example"))
+        .drop("neighbour")
+        .distinct()
     )
-    clean = clean.groupBy("for_curve", "word").agg(F.count("*").alias("clean_uses"))
-    return toxic.unionByName(clean, allowMissingColumns=True).fillna(0, ["sightings", "toxic_uses", "clean_uses"])
+    clean = clean.groupBy("for_curve", "word").agg(F.count("*").alias("clean_texts"))
+    return toxic.unionByName(clean, allowMissingColumns=True).fillna(0, "clean_texts")
 
 
-def _learn_lexicon(counts: DataFrame, classes: Mapping[str, Symbol]) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, counts: DataFrame, classes: Mapping[str, Symbol]) -> Lexicon:
     """Weigh for each stem, and then for each word, whether its counts are those of an insult or of another word."""
-    toxic_words, clean_words = counts.agg(F.sum("toxic_uses"), F.sum("clean_uses")).first()
-    if not (toxic_words and clean_words):
+    sizes = dict(examples.groupBy("toxic").agg(F.sum("size")).collect())
+    if not (sizes.get(True) and sizes.get(False)):
         return Lexicon(SEED_INSULTS, {}, classes)
-    insult, ordinary = (1 / (1 + clean_words / (lift * toxic_words)) for lift in (_INSULT_LIFT, _ORDINARY_LIFT))
-    sightings = F.least(F.sum("sightings"), _SIGHTINGS_PER_TEXT * F.count_distinct("example"))
-    evidence = sightings * math.log(insult / ordinary) + F.sum("clean_uses") * math.log((1 - insult) / (1 - ordinary))
+    insult, ordinary = (1 / (1 + sizes[False] / (lift * sizes[True])) for lift in (_INSULT_LIFT, _ORDINARY_LIFT))
+    # Many sightings in very few texts show only what those texts are about.
+    texts = F.count_distinct("example")
+    sightings = F.least(F.count("example"), texts * (texts + 1))
+    evidence = sightings * math.log(insult / ordinary) + F.sum("clean_texts") * math.log((1 - insult) / (1 - ordinary))
 
     prefixes = [F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in STEM_LENGTHS]
     by_stem = counts.withColumn("stem", F.explode(F.array(*prefixes))).dropna(subset="stem").groupBy("stem")
