@@ -4,6 +4,7 @@ Ids travel between operators as binary values of little-endian unsigned 32-bit i
 joins and checksums far faster than arrays.
 """
 
+import codecs
 import os
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,13 +17,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from claimloom.llm.tasks import Batches, bounds_of, flatten, map_batches, slices, unflatten
+from claimloom.llm.tasks import Batches, flatten, map_batches, slices, unflatten
 
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
 _MEMO_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 512
+_WORDS_AT_ONCE = 512
+
+# The signs that a byte-level model spells bytes with: the printable ones of Latin-1, and from U+0100 for the rest.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SIGNS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
+# Latin letters after at most one blank, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_PUNCTUATION = "!\"#$%&()*+,-./:;=?@"
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -94,16 +104,22 @@ class _WordEncoder:
         new = np.flatnonzero(place_in_memo < 0)
         place_in_memo[new] = len(self.known_words) + np.arange(len(new))
         new_words = words.take(new)
-        answers = [self._ask(new_words[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        answers = [self._ask(new_words[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
         self.known_words = pa.concat_arrays([self.known_words, new_words])
         self.known_ids = pa.concat_arrays([self.known_ids, *answers])
         return self.known_ids.take(place_in_memo)
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        answer = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(answer.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), np.array(answer.ids, np.uint32))
+        """A plain word goes straight to the tokenizer's model, as the steps before that take most of the time."""
+        are_plain = np.asarray(pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)) & self.cuts_words
+        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
+        answers = [
+            [token.id for token in merge(codecs.charmap_decode(word, "strict", _BYTE_SIGNS)[0])]
+            if is_plain
+            else encode(word.decode(), add_special_tokens=False).ids
+            for word, is_plain in zip(np.asarray(words), are_plain.tolist())
+        ]
+        return pa.array(answers, self.known_ids.type)
 
 
 @lru_cache(maxsize=1)
@@ -119,17 +135,24 @@ def _encoder(path: str, special_as_text: bool) -> _WordEncoder:
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    spans_a_cut = any(token.lstrip or token.rstrip or set(token.content) & set(" \n,.") for token in added)
-    return is_plain and tokenizer.normalizer is None and not spans_a_cut
+    looks_around = any(token.lstrip or token.rstrip or token.single_word for token in added)
+    could_be_missed = any(token.content.isalpha() or set(token.content) & set(f" \n{_PUNCTUATION}") for token in added)
+    return is_plain and tokenizer.normalizer is None and not looks_around and not could_be_missed
 
 
 def _word_starts(content: np.ndarray) -> np.ndarray:
-    """Mark in UTF-8 bytes each blank or line feed that ends a word, and each comma or stop after a-z."""
+    """Mark in UTF-8 bytes where a word ends before white space or punctuation, and where one starts a line."""
     second_last, last, here = content[:-2], content[1:-1], content[2:]
     # Every white space character beyond ASCII has one of these as its second last byte.
-    may_be_space = (last >= 0x80) & np.isin(second_last, np.array([0x80, 0x81, 0x9A, 0xA0, 0xC2], np.uint8), kind="sort")
-    after_word = ((here == ord(" ")) | (here == ord("\n"))) & (last > ord(" ")) & ~may_be_space
-    after_letter = ((here == ord(",")) | (here == ord("."))) & (last >= ord("a")) & (last <= ord("z"))
+    may_be_space = np.logical_or.reduce([second_last == byte for byte in b"\x80\x81\x9a\xa0\xc2"]) & (last >= 0x80)
+    before_space = ((here == ord(" ")) | (here == ord("\n"))) & (last > ord(" ")) & ~may_be_space
+    # All characters that begin with 0xC3 are letters, but for the signs of multiplication and division.
+    after_letter = _is_ascii_letter(last) | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     marks = np.zeros(len(content) + 1, bool)
-    marks[2:-1] = after_word | after_letter
+    marks[2:-1] = before_space | (after_letter & np.frombuffer(here.tobytes().translate(_IS_PUNCTUATION), bool))
+    marks[2:-1] |= marks[1:-2] & (last == ord("\n")) & (_is_ascii_letter(here) | (here == 0xC3))
     return marks
+
+
+def _is_ascii_letter(content: np.ndarray) -> np.ndarray:
+    return (content | np.uint8(0x20)) - np.uint8(ord("a")) < 26
