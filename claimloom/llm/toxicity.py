@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.lookup import lookup
 from claimloom.llm.abuse_grammar import SEED_INSULTS, STEM_LENGTHS, WORD_CLASSES, Lexicon, Symbol
 from claimloom.llm.corpus import Corpus, whole_text
 from claimloom.llm.tasks import Batches, map_batches
-from claimloom.operators.frames import constant_rows
 from claimloom.sources.storage import materialize
 
 MAX_EXAMPLES = 100_000
@@ -58,14 +58,13 @@ class ToxicityModel:
         known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
         chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
         labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen.limit(max_examples)), "doc_id")
-        different = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        for_curve = (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("for_curve")
-        examples = materialize(different.select("text", "toxic", F.octet_length("text").alias("size"), for_curve))
+        for_curve = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
+        examples = materialize(labelled.withColumns({"size": F.octet_length("text"), "for_curve": for_curve}))
         counts = materialize(_count_words(examples))
         partial = _learn_lexicon(examples.where("NOT for_curve"), counts.where("NOT for_curve"), classes)
-        parsed = _with_clauses(examples.where("for_curve").select("toxic", "text"), partial)
-        sample = parsed.select(F.array(F.col("toxic").cast("double"), *_features()).alias("row")).collect()
-        table = np.array(sorted(row for (row,) in sample)).reshape(-1, 1 + len(_PRIOR_CURVE))
+        parsed = _with_clauses(examples.where("for_curve").select("doc_id", "toxic", "text"), partial)
+        sample = parsed.groupBy("doc_id").agg(F.max(F.array(F.col("toxic").cast("double"), *_features()))).collect()
+        table = np.array(sorted(row for _, row in sample)).reshape(-1, 1 + len(_PRIOR_CURVE))
         return cls(_learn_lexicon(examples, counts, classes), _fit_curve(table[:, 1:], table[:, 0]))
 
     def score(self, documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -113,25 +112,25 @@ def _chance(log_odds: Column) -> Column:
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
-    """For each word, a row for every toxic ``example`` that it is sighted in, and one that counts ``clean_texts``.
+    """For each ``term``, a row for every toxic ``example`` that it is sighted in, and one that counts ``clean_texts``.
 
     Of the examples that have a word after the same neighbour, only one sights it. So copies and shared passages
     add no evidence against their words.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
     texts = examples.select("for_curve", "toxic", F.xxhash64("text").alias("example"), words)
-    clean = texts.where(~F.col("toxic")).select("for_curve", F.explode(F.array_distinct("words")).alias("word"))
-    with_neighbours = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("neighbour"))
+    clean = texts.where(~F.col("toxic")).select("for_curve", F.explode(F.array_distinct("words")).alias("term"))
+    with_neighbours = F.arrays_zip(F.col("words").alias("term"), F.array_prepend("words", "").alias("neighbour"))
     toxic = (
         texts.where("toxic")
         .select("for_curve", "example", F.inline(with_neighbours))
-        .where(F.col("word").isNotNull())
-        .groupBy("for_curve", "word", "neighbour")
+        .where(F.col("term").isNotNull())
+        .groupBy("for_curve", "term", "neighbour")
         .agg(F.min("example").alias("example"))
         .drop("neighbour")
         .distinct()
     )
-    clean = clean.groupBy("for_curve", "word").agg(F.count("*").alias("clean_texts"))
+    clean = clean.groupBy("for_curve", "term").agg(F.count("*").alias("clean_texts"))
     return toxic.unionByName(clean, allowMissingColumns=True).fillna(0, "clean_texts")
 
 
@@ -141,24 +140,32 @@ def _learn_lexicon(examples: DataFrame, counts: DataFrame, classes: Mapping[str,
     if not (sizes.get(True) and sizes.get(False)):
         return Lexicon(SEED_INSULTS, {}, classes)
     insult, ordinary = (1 / (1 + sizes[False] / (lift * sizes[True])) for lift in (_INSULT_LIFT, _ORDINARY_LIFT))
+    for_insult, against = math.log(insult / ordinary), math.log((1 - insult) / (1 - ordinary))
+    toxic, clean = counts.where(F.col("clean_texts") == 0), counts.where(F.col("clean_texts") > 0)
+
+    def with_chance(sighted: DataFrame, in_clean: DataFrame) -> DataFrame:
+        """Only terms that toxic texts speak for are looked up in the clean ones. The examples bound their number."""
+        promising = materialize(sighted.where(F.col("log_odds") >= 0))
+        doubts = in_clean.join(F.broadcast(promising), "term", "left_semi").select("term", F.col("clean_texts") * against)
+        return promising.union(doubts).groupBy("term").agg(F.round(_chance(F.sum("log_odds")), 6).alias("chance"))
+
+    prefixes = [F.when(F.length("term") >= length, F.left("term", F.lit(length))) for length in STEM_LENGTHS]
+    toxic_stems, clean_stems = (side.withColumn("term", F.explode(F.array(*prefixes))) for side in (toxic, clean))
     # Many sightings in very few texts show only what those texts are about.
     texts = F.count_distinct("example")
-    sightings = F.least(F.count("example"), texts * (texts + 1))
-    evidence = sightings * math.log(insult / ordinary) + F.sum("clean_texts") * math.log((1 - insult) / (1 - ordinary))
-
-    prefixes = [F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in STEM_LENGTHS]
-    by_stem = counts.withColumn("stem", F.explode(F.array(*prefixes))).dropna(subset="stem").groupBy("stem")
-    stems = dict(by_stem.agg(_chance(_PRIOR + evidence).alias("chance")).where("chance >= 0.5").collect())
+    log_odds = _PRIOR + F.least(F.count("*"), texts * (texts + 1)) * for_insult
+    sighted = toxic_stems.dropna(subset="term").groupBy("term").agg(log_odds.alias("log_odds"))
+    stems = dict(with_chance(sighted, clean_stems).where("chance >= 0.5").collect())
 
-    seeds = constant_rows(counts.sparkSession, SEED_INSULTS.items(), "word string, seed double")
+    # A word under a stem is listed even if it is no insult, so that it is an exception to the stem.
     under_stem = F.coalesce(F.greatest(*(prefix.isin(list(stems)) for prefix in prefixes)), F.lit(False))
-    seed_prior = F.log(F.col("seed") / (1 - F.col("seed")))
-    chance = _chance(F.coalesce(seed_prior, F.when(under_stem, _PRIOR_UNDER_STEM), F.lit(_PRIOR)) + F.col("evidence"))
-    words = counts.groupBy("word").agg(evidence.alias("evidence")).join(F.broadcast(seeds), "word", "left")
+    seed_prior = lookup("term", {word: math.log(chance / (1 - chance)) for word, chance in SEED_INSULTS.items()})
+    log_odds = F.coalesce(seed_prior, F.when(under_stem, _PRIOR_UNDER_STEM), F.lit(_PRIOR)) + F.count("example") * for_insult
+    sighted = toxic.union(clean.where(under_stem)).groupBy("term").agg(log_odds.alias("log_odds"))
+    learned = with_chance(sighted, clean).where(under_stem | (F.col("chance") >= 0.5)).collect()
     # Clean texts negate and quote insults, which the grammar sees to, so counts never weaken a seed.
-    learned = F.greatest("seed", F.when(chance >= 0.5, chance).otherwise(0.0))
-    insults = words.where(under_stem | (chance >= 0.5)).select("word", learned)
-    return Lexicon({**SEED_INSULTS, **dict(insults.collect())}, stems, classes)
+    insults = {word: max(SEED_INSULTS.get(word, 0.0), chance if chance >= 0.5 else 0.0) for word, chance in learned}
+    return Lexicon({**SEED_INSULTS, **insults}, stems, classes)
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
