@@ -6,7 +6,7 @@ fitted on examples that were kept out of the counts, so it knows how the lexicon
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.lookup import lookup
+from claimloom.functions.literals import sql_list
 from claimloom.llm.abuse_grammar import SEED_INSULTS, STEM_LENGTHS, WORD_CLASSES, Lexicon, Symbol
 from claimloom.llm.corpus import Corpus, whole_text
 from claimloom.llm.tasks import Batches, map_batches
+from claimloom.operators.frames import constant_array, constant_rows
 from claimloom.sources.storage import materialize
 
 MAX_EXAMPLES = 100_000
@@ -60,12 +61,11 @@ class ToxicityModel:
         labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen.limit(max_examples)), "doc_id")
         for_curve = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
         examples = materialize(labelled.withColumns({"size": F.octet_length("text"), "for_curve": for_curve}))
-        counts = materialize(_count_words(examples))
-        partial = _learn_lexicon(examples.where("NOT for_curve"), counts.where("NOT for_curve"), classes)
+        partial, whole = _learn_lexicons(examples, classes)
         parsed = _with_clauses(examples.where("for_curve").select("doc_id", "toxic", "text"), partial)
         sample = parsed.groupBy("doc_id").agg(F.max(F.array(F.col("toxic").cast("double"), *_features()))).collect()
         table = np.array(sorted(row for _, row in sample)).reshape(-1, 1 + len(_PRIOR_CURVE))
-        return cls(_learn_lexicon(examples, counts, classes), _fit_curve(table[:, 1:], table[:, 0]))
+        return cls(whole, _fit_curve(table[:, 1:], table[:, 0]))
 
     def score(self, documents: DataFrame, key: str = "doc_id") -> DataFrame:
         """One row of (key, score, clauses) for each row, from nothing but its whole ``text``.
@@ -134,38 +134,64 @@ def _count_words(examples: DataFrame) -> DataFrame:
     return toxic.unionByName(clean, allowMissingColumns=True).fillna(0, "clean_texts")
 
 
-def _learn_lexicon(examples: DataFrame, counts: DataFrame, classes: Mapping[str, Symbol]) -> Lexicon:
-    """Weigh for each stem, and then for each word, whether its counts are those of an insult or of another word."""
-    sizes = dict(examples.groupBy("toxic").agg(F.sum("size")).collect())
-    if not (sizes.get(True) and sizes.get(False)):
-        return Lexicon(SEED_INSULTS, {}, classes)
-    insult, ordinary = (1 / (1 + sizes[False] / (lift * sizes[True])) for lift in (_INSULT_LIFT, _ORDINARY_LIFT))
-    for_insult, against = math.log(insult / ordinary), math.log((1 - insult) / (1 - ordinary))
-    toxic, clean = counts.where(F.col("clean_texts") == 0), counts.where(F.col("clean_texts") > 0)
-
-    def with_chance(sighted: DataFrame, in_clean: DataFrame) -> DataFrame:
-        """Only terms that toxic texts speak for are looked up in the clean ones. The examples bound their number."""
-        promising = materialize(sighted.where(F.col("log_odds") >= 0))
-        doubts = in_clean.join(F.broadcast(promising), "term", "left_semi").select("term", F.col("clean_texts") * against)
-        return promising.union(doubts).groupBy("term").agg(F.round(_chance(F.sum("log_odds")), 6).alias("chance"))
-
-    prefixes = [F.when(F.length("term") >= length, F.left("term", F.lit(length))) for length in STEM_LENGTHS]
-    toxic_stems, clean_stems = (side.withColumn("term", F.explode(F.array(*prefixes))) for side in (toxic, clean))
-    # Many sightings in very few texts show only what those texts are about.
+def _learn_lexicons(examples: DataFrame, classes: Mapping[str, Symbol]) -> list[Lexicon]:
+    """The lexicon of the examples that are not ``for_curve``, and that of all, from the same passes.
+
+    For each word and each stem, it is weighed whether its counts are those of an insult or of another word.
+    """
+    worth = constant_rows(
+        examples.sparkSession, _worth_of_evidence(examples), "lexicon int, for_curve boolean, pro double, contra double"
+    )
+    counts, key = materialize(_count_words(examples)).join(F.broadcast(worth), "for_curve"), ["lexicon", "term"]
+    stems = F.expr(f"array({', '.join(f'if(length(term) >= {n}, left(term, {n}), NULL)' for n in STEM_LENGTHS)})")
+    terms = counts.select("*", F.posexplode(F.array_prepend(stems, F.col("term"))).alias("cut", "form"))
+    terms = terms.where(F.col("form").isNotNull()).withColumns({"term": F.col("form"), "is_stem": F.col("cut") > 0})
+    doubt = F.col("clean_texts") * F.col("contra")
+
+    seed = F.map_from_entries(constant_array(SEED_INSULTS.items(), "word string, chance double"))[F.col("term")]
+    prior = F.coalesce(F.when(~F.col("is_stem"), F.log(seed / (1 - seed))), F.lit(_PRIOR))
+    # Many sightings of a stem in very few texts show only what those texts are about.
     texts = F.count_distinct("example")
-    log_odds = _PRIOR + F.least(F.count("*"), texts * (texts + 1)) * for_insult
-    sighted = toxic_stems.dropna(subset="term").groupBy("term").agg(log_odds.alias("log_odds"))
-    stems = dict(with_chance(sighted, clean_stems).where("chance >= 0.5").collect())
+    log_odds = (prior + F.least(F.count("*"), texts * (texts + 1)) * F.max("pro")).alias("log_odds")
+    sighted = terms.where("clean_texts = 0").groupBy(*key, "is_stem").agg(log_odds)
+    # Only terms that the toxic texts speak for are looked up in the clean ones. The examples bound their number.
+    promising = materialize(sighted.where("log_odds >= 0"))
+    doubts = terms.where("clean_texts > 0").join(F.broadcast(promising), [*key, "is_stem"], "left_semi")
+    weighed = promising.union(doubts.select(*key, "is_stem", doubt)).groupBy(*key, "is_stem")
+    found = weighed.agg(_rounded_chance(F.sum("log_odds"))).where("chance >= 0.5").collect()
 
     # A word under a stem is listed even if it is no insult, so that it is an exception to the stem.
-    under_stem = F.coalesce(F.greatest(*(prefix.isin(list(stems)) for prefix in prefixes)), F.lit(False))
-    seed_prior = lookup("term", {word: math.log(chance / (1 - chance)) for word, chance in SEED_INSULTS.items()})
-    log_odds = F.coalesce(seed_prior, F.when(under_stem, _PRIOR_UNDER_STEM), F.lit(_PRIOR)) + F.count("example") * for_insult
-    sighted = toxic.union(clean.where(under_stem)).groupBy("term").agg(log_odds.alias("log_odds"))
-    learned = with_chance(sighted, clean).where(under_stem | (F.col("chance") >= 0.5)).collect()
-    # Clean texts negate and quote insults, which the grammar sees to, so counts never weaken a seed.
-    insults = {word: max(SEED_INSULTS.get(word, 0.0), chance if chance >= 0.5 else 0.0) for word, chance in learned}
-    return Lexicon({**SEED_INSULTS, **insults}, stems, classes)
+    if accepted := [f"{row.lexicon} {row.term}" for row in found if row.is_stem]:
+        tests = (f"lexicon || ' ' || left(term, {length}) IN {sql_list(accepted)}" for length in STEM_LENGTHS)
+        log_odds = _PRIOR_UNDER_STEM + F.count("example") * F.max("pro") + F.sum(doubt)
+        found += counts.where(" OR ".join(tests)).groupBy(*key).agg(F.lit(False), _rounded_chance(log_odds)).collect()
+
+    lexicons = [(dict(SEED_INSULTS), {}) for _ in range(2)]
+    for number, term, is_stem, chance in found:
+        insults, known_stems = lexicons[number]
+        if is_stem:
+            known_stems[term] = chance
+        else:
+            # Clean texts negate and quote insults, which the grammar sees to, so counts never weaken a seed.
+            insults[term] = max(insults.get(term, 0.0), chance if chance >= 0.5 else 0.0)
+    return [Lexicon(*lexicon, classes) for lexicon in lexicons]
+
+
+def _worth_of_evidence(examples: DataFrame) -> Iterator[tuple[int, bool, float, float]]:
+    """For each lexicon and each part of its examples, the log-odds that a sighting and a clean text are worth."""
+    sizes = examples.groupBy("for_curve", "toxic").sum("size").collect()
+    for lexicon, parts in enumerate([(False,), (False, True)]):
+        toxic = sum(size for part, is_toxic, size in sizes if part in parts and is_toxic)
+        clean = sum(size for part, is_toxic, size in sizes if part in parts and not is_toxic)
+        if toxic and clean:
+            insult, ordinary = (lift * toxic / (lift * toxic + clean) for lift in (_INSULT_LIFT, _ORDINARY_LIFT))
+            for part in parts:
+                yield lexicon, part, math.log(insult / ordinary), math.log((1 - insult) / (1 - ordinary))
+
+
+def _rounded_chance(log_odds: Column) -> Column:
+    """Rounding removes the noise that the order of partial sums leaves, so a rerun gives the same model."""
+    return F.round(_chance(log_odds), 6).alias("chance")
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
