@@ -25,7 +25,10 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager pagination
     popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments replies reply".split())
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that say what an element has, or is filed under, and not what it is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S+|\S+[-_](?:closed|enabled|open)(?!\S))")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -48,7 +51,8 @@ class Element:
     role: str | None
     parent: "Element | None"
     first: int
-    in_article: bool
+    in_article: bool = False
+    in_content: bool = False
     end: int = 0
     digest: int = 0
     size: int = 0
@@ -65,7 +69,7 @@ class Page:
 
     def __init__(self, html: str):
         self.runs: list[str] = []
-        self.root = self._current = Element("body", None, None, 0, False)
+        self.root = self._current = Element("body", None, None, 0)
         self.elements: list[Element] = []
         self._blocks, self._open_tags = [self.root], Counter()
         first_run, *rest = _MARKUP.split(html.replace(_BREAK, "").removeprefix("\ufeff"))
@@ -104,10 +108,12 @@ class Page:
 
     def _main_parts(self, kept: list[Element]) -> list[Element]:
         articles = [element for element in kept if element.role == ARTICLE and not element.parent.in_article]
-        if articles:
-            largest = max(article.size for article in articles)
-            titled = [article for article in articles if article.has_title]
-            return titled or [article for article in articles if 4 * article.size >= largest]
+        if titled := [article for article in articles if article.has_title]:
+            return titled
+        # Small articles beside the page's title are teasers for other pages.
+        largest = max((article.size for article in articles), default=0)
+        if articles and (3 * largest >= self.root.size or not self.root.has_title):
+            return [article for article in articles if 4 * article.size >= largest]
         main = (element for element in kept if element.role == MAIN)
         around_title = (element for element in kept if element.has_title and 3 * element.size > 2 * self.root.size)
         return [next(main, None) or next(around_title, self.root)]
@@ -128,8 +134,9 @@ class Page:
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
         parent = self._current
-        role = _role(tag, attributes, parent.in_article)
-        self._current = Element(tag, role, parent, len(self.runs), parent.in_article or role == ARTICLE)
+        role = _role(tag, attributes, parent.in_content)
+        inside = parent.in_article or role == ARTICLE, parent.in_content or role in (ARTICLE, MAIN)
+        self._current = Element(tag, role, parent, len(self.runs), *inside)
         self._open_tags[self._scoped(tag)] += 1
         if tag in _BLOCKS:
             self._blocks.append(self._current)
@@ -166,15 +173,16 @@ class Page:
 
 
 @lru_cache(maxsize=4096)
-def _role(tag: str, attributes: str, in_article: bool) -> str | None:
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    words = set(re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role"))))
+def _role(tag: str, attributes: str, in_content: bool) -> str | None:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag in ("html", "body"):
         return None
-    if is_hidden or words & _COMMENT_WORDS or (tag in _FURNITURE_TAGS and not (tag == "header" and in_article)):
+    if is_hidden or words & _COMMENT_WORDS or (tag in _FURNITURE_TAGS and not (tag == "header" and in_content)):
         return FURNITURE
-    if tag == "article" or values.get("role") == "article" or values.get("itemprop") == "articlebody":
+    if tag == "article" or values.get("role") == "article" or values.get("itemprop") == "articleBody":
         return ARTICLE
     if tag == "main" or values.get("role") == "main":
         return MAIN
@@ -182,12 +190,13 @@ def _role(tag: str, attributes: str, in_article: bool) -> str | None:
 
 
 def _is_furniture(element: Element, page_size: int) -> bool:
-    """A form or a class such as "has-sidebar" can also wrap the article, and an article's header holds its title."""
+    """A form or a class such as "sidebar-layout" can also wrap the article, whose own header holds its title."""
     if element.role == SUSPECT:
-        is_titled_article = element.has_title and (element.has_article or element.in_article)
+        is_titled_article = element.has_title and (element.has_article or element.in_content)
         return not (is_titled_article or ((element.has_title or element.has_article) and 2 * element.size > page_size))
     is_menu = element.links >= 3 and element.link_size >= 0.8 * element.size and not element.has_article
-    return element.role == FURNITURE or (is_menu and element.role is None and element.tag != "p")
+    is_prose = element.tag == "p" and element.in_content
+    return element.role == FURNITURE or (is_menu and element.role is None and not is_prose)
 
 
 def _add_to_parent(element: Element) -> None:

@@ -25,12 +25,14 @@ LINKS = "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("News", "Sport"
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<ul><li>e</ul><li>f</ul>", "a\nb\nc\nd\ne\nf"),
         ("<b><p>a</b>b</p></i></div>c", "ab\nc"),
         ("<header><h1>Site</h1></header><nav>n</nav><p>x</p><aside>s</aside><footer>f</footer>", "x"),
-        ("<div class='top-ad'>a</div><div id=cookieNotice hidden>c</div><p class='lead shadow'>x<form>f</form>", "x"),
+        ("<div class=top-ad>a</div><div id=cookieNotice>c</div><p class='lead shadow'>x<form>f</form><p hidden>h", "x"),
         ("<div>o</div><main><p>x</p><div class=comments><article>long reply</article></div></main>", "x"),
         ("<article><header><h1>T</h1></header><p>x</p><div class=share>s</div><footer>f</footer></article>o", "T\nx"),
+        ("<main class='tag-ads comments-open'><header><h1>T</h1></header>x</main>", "T\nx"),
+        ("<div><h1>T</h1>a story at length</div><article>teaser</article>", "T\na story at length"),
         ("<article><h1>T</h1>x</article><article>teaser of another</article>", "T\nx"),
-        ("<form><div class=has-sidebar><h1>T</h1><p>the story</p><div class=sidebar>s</div></div></form>", "T\nthe story"),
-        (f"<ul>{LINKS}</ul><div><h1>T</h1><p>the whole <a href=x>story</a></p></div><div>o</div>", "T\nthe whole story"),
+        ("<form><div class=sidebar-page><h1>T</h1><p>story</p><div class=sidebar>s</div></div></form>", "T\nstory"),
+        (f"<ul>{LINKS}</ul><div><h1>T</h1><p>the <a href=x>story</a></p></div><div>o</div>", "T\nthe story"),
     ],
 )
 def test_markup_alone_tells_this_much(html, text):
