@@ -41,7 +41,8 @@ class Symbol(int, Enum):
     MENACE = auto()
 
 
-INSULT, VIOLENCE, INTENT, SPEAKER, PERSON, YOURSELF, NOT, SAYING, DEGREE, LINK, QUOTE, STOP, OTHER, ABUSE, MENACE = Symbol
+INSULT, VIOLENCE, INTENT, SPEAKER, PERSON, YOURSELF, NOT, SAYING = list(Symbol)[:8]
+DEGREE, LINK, QUOTE, STOP, OTHER, ABUSE, MENACE = list(Symbol)[8:]
 
 # The English words of each closed class. Give a Lexicon others to parse another language.
 WORD_CLASSES = {
@@ -53,7 +54,7 @@ WORD_CLASSES = {
         PERSON: "he her him she them they u ur you your",
         YOURSELF: "yourself yourselves",
         NOT: "'t cannot hardly neither never no nobody nor not",
-        SAYING: "accused alleged called calling calls claimed claims quoted reported said says shouted told wrote yelled",
+        SAYING: "accused called calling calls claimed claims quoted reported said says shouted told wrote yelled",
         DEGREE: "absolute bloody complete damn fucking really so such total totally utter very",
         LINK: "'d 'm 're 's 've a all am an and are be being is just of or the think to was were",
         QUOTE: '" “ ” « »',
@@ -113,7 +114,7 @@ class Transducer:
         numbers, arcs = {start: 0}, []
         while len(arcs) < len(numbers):
             steps = {symbol: step(list(numbers)[len(arcs)], symbol) for symbol in Symbol}
-            arcs.append({symbol: (numbers.setdefault(to, len(numbers)), *rest) for symbol, (to, *rest) in steps.items()})
+            arcs.append({read: (numbers.setdefault(to, len(numbers)), *rest) for read, (to, *rest) in steps.items()})
         return cls(arcs)
 
 

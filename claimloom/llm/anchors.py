@@ -88,4 +88,5 @@ def _compare(residents: DataFrame, visitors: DataFrame, max_distance: int) -> Da
     # Two residents of one anchor visit each other.
     once = (left < right) | (_nearest_anchor(_word(0, "left")) != _nearest_anchor(_word(0, "right")))
     visitors, residents = visitors.select("cell", "fingerprint"), residents.select("cell", "fingerprint")
-    return visitors.toDF("cell", "left").join(residents.toDF("cell", "right"), "cell").where(is_near & once).drop("cell")
+    pairs = visitors.toDF("cell", "left").join(residents.toDF("cell", "right"), "cell")
+    return pairs.where(is_near & once).drop("cell")

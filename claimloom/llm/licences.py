@@ -77,7 +77,8 @@ class LicenceModel:
         to_vector = CountVectorizerModel.from_vocabulary(ngrams, "ngrams", "features", binary=True)
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
         fitted = learner.fit(to_vector.transform(examples.where(~F.col("held_out"))))
-        model = replace(untrained, weights=fitted.coefficientMatrix.toArray().T, intercepts=fitted.interceptVector.toArray())
+        weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
+        model = replace(untrained, weights=weights, intercepts=intercepts)
         return model._calibrated(examples.where("held_out").select("label", "ngrams").collect())
 
     def classify(self, paragraphs: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -120,7 +121,8 @@ class LicenceModel:
     def _features(self, texts: DataFrame, key: Sequence[str]) -> DataFrame:
         """The known ``ngrams`` of each text that has any, and its ``logits``."""
         spark = texts.sparkSession
-        weights = constant_rows(spark, zip(self.ngrams, self.weights.round(6).tolist()), "ngram string, w array<double>")
+        listed = zip(self.ngrams, self.weights.round(6).tolist())
+        weights = constant_rows(spark, listed, "ngram string, w array<double>")
         first_words = constant_rows(spark, sorted({(ngram.split()[0],) for ngram in self.ngrams}), "word string")
         hits = _ngrams(texts.select(*key, "text"), first_words).join(F.broadcast(weights), "ngram", "left_semi")
         present = hits.repartition(*key).distinct().join(F.broadcast(weights), "ngram")

@@ -106,7 +106,8 @@ def _measure(corpus: Corpus, preference: Column | None, seed: int) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
     stated = F.lit(None) if preference is None else F.least(F.greatest(preference, F.lit(0)), F.lit(1))
-    sized = materialize(corpus.scan("doc_id", "source", size, draw.alias("draw"), stated.cast("double").alias("stated")))
+    columns = "doc_id", "source", size, draw.alias("draw"), stated.cast("double").alias("stated")
+    sized = materialize(corpus.scan(*columns))
     liking = F.coalesce("stated", F.col("size") / (F.col("size") + _MIDDLING_WORDS))
     return sized.select("*", _source_key(), liking.cast("decimal(7,6)").alias("preference")).drop("stated")
 

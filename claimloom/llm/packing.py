@@ -105,8 +105,8 @@ def pack(
     first is taken. Other columns are kept, except for two of those names, which are replaced. A row whose
     length is null, below 1 or too long for any sequence gets nulls. An empty table gives no rows.
     """
-    whole = F.struct("*").alias("whole")
-    numbered = pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("row"), "length", whole)
+    number, whole = F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")
+    numbered = pieces.drop("sequence_id", "offset").select(number, "length", whole)
     # Storing the rows fixes their numbers, and spares a second tokenization.
     rows, length = materialize(numbered), F.col("length")
     fits = F.coalesce(length.between(1, capacity.longest_piece), F.lit(False))

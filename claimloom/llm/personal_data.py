@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.lookup import lookup
 from claimloom.llm.corpus import Corpus
+from claimloom.operators.frames import union_all
 from claimloom.operators.skew import join_parent
 from claimloom.sources.storage import materialize
 
@@ -77,9 +78,11 @@ class PersonalData:
             so_far = F.when(span["start"] >= done["end"], longer).otherwise(done["text"])
             return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
+        def finish(done: Column) -> Column:
+            return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
         start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-        clean = F.aggregate("spans", start, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
-        return self.spans("doc_id", "text").select("doc_id", clean.alias("text"))
+        return self.spans("doc_id", "text").select("doc_id", F.aggregate("spans", start, replace, finish).alias("text"))
 
 
 def find_personal_data(
@@ -99,7 +102,7 @@ def find_personal_data(
     corpus = Corpus.of(documents)
     mentions = materialize(_mentions(corpus.scan("text")))
     base, candidates = mentions.where(F.col("kind") != _CANDIDATE), mentions.where(F.col("kind") == _CANDIDATE)
-    given = base.select("kind", "value") if seeds is None else base.select("kind", "value").union(seeds.select("kind", "value"))
+    given = union_all(rows.select("kind", "value") for rows in (base, seeds) if rows is not None)
     known = given.dropna().groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     values, patterns = _bootstrap(mentions, materialize(known), bootstrap)
 
@@ -113,7 +116,8 @@ def find_personal_data(
 def _mentions(texts: DataFrame) -> DataFrame:
     """Rows of (address, kind, value, start, end, patterns) for base spans, and for the candidates clear of them."""
     text, regexes = F.col("text"), {**BASE_PATTERNS, _CANDIDATE: _CANDIDATE_PATTERN}
-    possible = {"email": text.contains("@"), "ip": F.col("digits"), "card": F.col("digits"), "phone": text.contains("+")}
+    has_digit = F.col("digits")
+    possible = {"email": text.contains("@"), "ip": has_digit, "card": has_digit, "phone": text.contains("+")}
     searches = [
         F.struct(
             F.lit(kind).alias("kind"),
@@ -133,7 +137,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .select("address", "kind", "number", "match.*")
         .where(F.col("value").isNotNull())
         .withColumns({"advance": F.length("before") + F.length("value"), "valid": _is_valid()})
-        .select("address", "kind", "number", "advance", "valid", "value", F.when(F.col("valid"), _patterns()).alias("patterns"))
+        .withColumn("patterns", F.when(F.col("valid"), _patterns()))
+        .drop("before", "after")
         .repartition("address")
     )
     end = F.sum("advance").over(Window.partitionBy("address", "kind").orderBy("number"))
@@ -211,7 +216,8 @@ def _score_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
     support = F.coalesce(F.sum(F.col("confidence").cast("decimal(7,6)")), F.lit(0)).cast("double")
     by_kind = join_parent(edges, known, "value", "left").groupBy("pattern", "kind")
     by_kind = by_kind.agg(F.count("*").alias("values"), support.alias("support"))
-    leading = by_kind.groupBy("pattern").agg(F.sum("values").alias("n"), F.max(F.struct("support", "kind")).alias("top"))
+    top = F.max(F.struct("support", "kind")).alias("top")
+    leading = by_kind.groupBy("pattern").agg(F.sum("values").alias("n"), top)
     hits, n = F.col("top.support"), F.col("n")
     reliability = (hits + 2 - 2 * F.sqrt(hits * (n - hits) / n + 1)) / (n + 4)
     return leading.where(hits > 0).select("pattern", "top.kind", reliability.alias("reliability"))

@@ -29,7 +29,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        spark.sparkContext.addPyFile(output_folder(spark, None, "code").write("claimloom-tasks.zip", content.getvalue()))
+        path = output_folder(spark, None, "code").write("claimloom-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
 

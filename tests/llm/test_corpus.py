@@ -21,7 +21,8 @@ def test_a_plain_scan_is_not_copied_but_a_changed_one_is(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_blocks", [0, 100])
 def test_each_of_many_equal_rows_is_repeated_as_often_as_its_address_says(spark, monkeypatch, broadcast_blocks):
     monkeypatch.setattr(corpus_module, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
-    corpus = Corpus.of(with_clashing_columns(table(spark, [(number // 100, None) for number in range(300)]).coalesce(1)))
+    rows = table(spark, [(number // 100, None) for number in range(300)])
+    corpus = Corpus.of(with_clashing_columns(rows.coalesce(1)))
     copies = corpus.scan("doc_id").where("address.row % 2 = 0").withColumn("copies", F.col("doc_id") * 2)
     expected = [0] * 50 + [1] * 150 + [2] * 250
     assert_rows(corpus.repeat(copies), [(doc_id, None, *CLASHING) for doc_id in expected])

@@ -65,6 +65,6 @@ def test_state_outlives_restarts_and_bytes_decide_where_digests_collide(spark, t
 
 
 def test_a_group_of_a_third_of_the_rows_is_counted_whole(spark, large_scale):
-    documents = spark.range(0, 600, numPartitions=4).selectExpr("id AS doc_id", "if(id % 3 = 0, 'x', string(id)) AS text")
+    documents = table(spark, [(n, str(n) if n % 3 else "x") for n in range(600)]).repartition(4)
     expected = [(n, n, 1, True) if n % 3 else (n, 597, 200, n == 597) for n in range(600)]
     assert_rows(find_exact_copies(documents).decisions.select(*DECISION), expected)

@@ -56,7 +56,7 @@ def test_an_empty_table_has_no_notices(no_documents):
 
 
 def test_the_job_finds_exactly_the_notices_of_the_sample(spark):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
     documents = sample_rows("documents", "doc_id", "text")
     expected = [(doc_id, [family for family, mark in marks.items() if mark in text]) for doc_id, text in documents]
     assert_rows(jobs.licence_notices(spark, sample_folder("sf0.01")).select("doc_id", "families"), expected)

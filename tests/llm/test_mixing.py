@@ -47,7 +47,8 @@ def test_the_sample_has_its_fixed_size_and_follows_unequal_probabilities(spark):
 
 def test_the_job_comes_near_every_target_and_reruns_agree_in_any_layout(spark):
     rows = jobs.source_mix(spark, sample_folder("sf0.01")).toPandas()
-    sizes = {key: len(re.findall(r"[^\x20\x09-\x0D]+", text)) for key, text in sample_rows("documents", "doc_id", "text")}
+    documents = sample_rows("documents", "doc_id", "text")
+    sizes = {doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", text)) for doc_id, text in documents}
     assert dict(zip(rows["doc_id"], rows["size"])) == sizes and set(rows["copies"]) <= {0, 1, 2}
     assert rows.groupby("source")["target"].first().sum() == pytest.approx(1.5 * sum(sizes.values()))
     for _, source in rows.groupby("source"):

@@ -54,7 +54,8 @@ def test_each_capacity_and_weight_has_a_say(lengths, capacity, fit, openers):
 
 def test_the_job_cuts_as_a_plain_loop_does_and_wastes_next_to_nothing(spark):
     rows = tuples(jobs.packed_sequences(spark, sample_folder("sf0.01")))
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(sample_rows("documents", "doc_id", "text"))]
+    pieces = plain_pieces(sample_rows("documents", "doc_id", "text"))
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     sequences = count_valid_sequences([(*row[5:], row[3]) for row in rows], jobs.SEQUENCE)
     assert sequences <= 1.005 * math.ceil(sum(row[3] for row in rows) / 1024)

@@ -7,7 +7,7 @@ import re
 from claimloom.llm import jobs
 from claimloom.llm.personal_data import KINDS, Bootstrap, find_personal_data
 from tests.llm.support import ODD_DOCUMENTS, sample_rows, table, with_clashing_columns
-from tests.support import assert_rows, sample_folder, tuples
+from tests.support import assert_rows, sample_folder
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -22,25 +22,29 @@ def is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * n, 10)) for n in digits[1::2])) % 10 == 0
+        luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and luhn % 10 == 0
     return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_spans(text: str) -> list[tuple]:
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def discovered(spark, texts: list[str], **options) -> set[tuple]:
     found = find_personal_data(table(spark, enumerate(texts)), **options).spans("text")
-    return {(span.kind, text[span.start : span.end]) for text, spans in found.collect() for span in spans if span.discovered}
+    spans = ((text, span) for text, spans in found.collect() for span in spans)
+    return {(span.kind, text[span.start : span.end]) for text, span in spans if span.discovered}
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
-    pieces = [*" -.@+(_é𝔘\n", "a", "b.c", "0", "7", "256", "1.2", "00000000001.2.3.4", "4111 1111 1111 1111", "+1 555", "x@y.z"]
+    pieces = [*" -.@+(_é𝔘\na07", "b.c", "256", "1.2", "00000000001.2.3.4", "4111 1111 1111 1111", "+1 555", "x@y.z"]
     rng = random.Random(0)
     texts = ["a@b.c_d@e.f", "1.2.3.4@x.y", *("".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000))]
-    found = dict(find_personal_data(table(spark, enumerate(texts)), bootstrap=Bootstrap(passes=1)).spans("doc_id").collect())
+    documents = table(spark, enumerate(texts))
+    found = dict(find_personal_data(documents, bootstrap=Bootstrap(passes=1)).spans("doc_id").collect())
     for doc_id, text in enumerate(texts):
         assert [(span.kind, span.start, span.end) for span in found[doc_id] if not span.discovered] == plain_spans(text)
         added = [span for span in found[doc_id] if span.discovered]

@@ -46,7 +46,8 @@ def test_anchors_find_every_link_once_also_when_they_are_crowded(spark, distance
     while len(values) < 700:
         start = rng.choice(sorted(values)) if rng.random() < 0.97 else rng.getrandbits(64)
         values.add(start ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 3))))
-    expected = [sorted(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    near = [(one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= distance]
+    expected = [sorted(map(signed, pair)) for pair in near]
     fingerprints = table(spark, [(signed(value),) for value in values], "fingerprint long")
     assert sorted(map(sorted, tuples(hamming_links(fingerprints, distance, max_residents)))) == sorted(expected)
 
@@ -62,7 +63,8 @@ def test_a_large_family_of_copies_is_linked_through_its_members(spark, large_sca
     texts = {number: f"{prose(600, 0)} {prose(number % 2 * 3, number)}" for number in range(120)}
     labels = plain_components({doc_id: plain_fingerprint(text) for doc_id, text in texts.items()})
     assert list(labels.values()).count(0) > 90
-    assert_rows(find_near_copies(table(spark, texts.items())).decisions.select("doc_id", "component_id"), labels.items())
+    decisions = find_near_copies(table(spark, texts.items())).decisions
+    assert_rows(decisions.select("doc_id", "component_id"), labels.items())
 
 
 def test_odd_rows_leave_one_of_each_component_with_all_its_columns(odd_documents):

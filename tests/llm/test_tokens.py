@@ -27,7 +27,8 @@ def test_any_text_gets_the_ids_that_the_tokenizer_gives_it_whole(monkeypatch, fi
     rng, vocabulary = random.Random(0), Vocabulary.named(file_name, end_id=2)
     texts = [None, *("".join(rng.choices(PIECES, k=rng.randrange(25))) for _ in range(5000)), ""]
     tokenizer = Tokenizer.from_file(vocabulary.path)
-    assert encoded(vocabulary, texts) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert encoded(vocabulary, texts) == expected
 
 
 def test_texts_that_are_all_null_get_the_end_id():

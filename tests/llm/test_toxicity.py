@@ -71,7 +71,8 @@ def test_without_labels_abuse_is_rejected_and_its_denial_or_report_is_kept(spark
 
 def test_odd_rows_are_clean_but_a_threat_at_the_end_of_a_long_text_is_not(spark):
     documents = with_clashing_columns(table(spark, [*ODD_DOCUMENTS, (6, prose(70_000, 4) + ". I will hurt you")]))
-    model = ToxicityModel.fit(documents, with_clashing_columns(table(spark, [(None, 1), (4, None), (5, 0), (5, 0)], LABELS)))
+    labels = table(spark, [(None, 1), (4, None), (5, 0), (5, 0)], LABELS)
+    model = ToxicityModel.fit(documents, with_clashing_columns(labels))
     assert_rows(model.keep_clean(documents, jobs.TOXICITY_THRESHOLD), [(*row, *CLASHING) for row in ODD_DOCUMENTS])
 
 
