@@ -20,7 +20,8 @@ def cost_trend_drivers(members: DataFrame, claims: DataFrame, fills: DataFrame,
     """
     prior_months, current_months = _member_months(members, year - 1, year)
     exposure_factor = F.lit(current_months / prior_months if prior_months and current_months else None).cast("double")
-    medical = claims.where(is_approved()).select(F.lit("medical"), "service_type", "procedure_code", "service_date", "paid_amt")
+    approved = claims.where(is_approved())
+    medical = approved.select(F.lit("medical"), "service_type", "procedure_code", "service_date", "paid_amt")
     pharmacy = fills.select(F.lit("pharmacy"), "drug_class", "drug_name", "fill_date", "paid_amt")
     is_current = F.col("day") >= year_start(year)
     items = (

@@ -46,13 +46,14 @@ def medication_episodes(
     group, supply_days = ["member_id", "therapy_class"], F.col("supply_days")
     supplied = supplied_fills(fills, formulary.select("drug_name", "therapy_class"), as_of)
     last_day = F.max("runs_out") - 1
+    has_ended = last_day <= F.unix_date(F.lit(as_of))
     is_opioid = F.col("therapy_class") == "opioid"
     return (
         fill_days(supplied, group)
         .groupBy(*group, "course_no")
         .agg(
             F.min("fill_date").alias("start_date"),
-            F.when(last_day <= F.unix_date(F.lit(as_of)), F.date_from_unix_date(last_day.cast("int"))).alias("end_date"),
+            F.when(has_ended, F.date_from_unix_date(last_day.cast("int"))).alias("end_date"),
             F.sum("fills").alias("fill_count"),
             F.sum("supply").alias("supply_days"),
             F.min_by("gap_days", "fill_date").cast("int").alias("gap_days"),

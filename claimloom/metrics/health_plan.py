@@ -140,7 +140,7 @@ _VERIFIED_QUERIES = (
         "pharmacy_spend_by_drug_class",
         "Which drug classes cost the most?",
         lambda tables, _: reports.pharmacy_spend_by_drug_class(tables.pharmacy_claims),
-        paraphrases=("Rank the drug classes by spend", "Pharmacy spend by drug class, highest to lowest"),
+        paraphrases=("Rank the drug classes by spend", "Pharmacy spend by drug class"),
     ),
     VerifiedQuery(
         "members_without_preventive_visit",
@@ -170,7 +170,10 @@ _VERIFIED_QUERIES = (
         "diabetes_members_top_pharmacy_spend",
         "Which members with diabetes cost the most in drugs?",
         lambda tables, _: reports.members_top_pharmacy_spend(tables.members, tables.pharmacy_claims, "Diabetes"),
-        paraphrases=("Top ten members with the condition diabetes by pharmacy spend", "Diabetic members with top spend"),
+        paraphrases=(
+            "Top ten members with the condition diabetes by pharmacy spend",
+            "Diabetic members with the highest spend",
+        ),
     ),
 )
 

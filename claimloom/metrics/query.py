@@ -91,7 +91,8 @@ class Metrics:
         try:
             for table in self.model.tables:
                 subject = f"Table {table.name}"
-                rows, keys = self.tables[table.name], [table.key, *(link.column for link in self.model.links(table.name))]
+                rows = self.tables[table.name]
+                keys = [table.key, *(link.column for link in self.model.links(table.name))]
                 rows.select(*keys, *(F.expr(dimension.expr) for dimension in table.dimensions))
                 rows.agg(F.count("*"), *(F.expr(measure.expr) for measure in table.measures))
             for query in self.model.verified_queries:

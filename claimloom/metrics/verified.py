@@ -20,8 +20,9 @@ def report_rows(metrics: Metrics, names: Sequence[str], describe: Callable[[Data
     """
     # The empty stand-in gives the result its type when no query is named.
     reports = {name: metrics.verified(name) for name in names} or {"": metrics.spark.range(0)}
+    place = F.monotonically_increasing_id().alias("at")
     rows = union_all(
-        report.select(F.lit(name).alias("report"), describe(report).alias("row"), F.monotonically_increasing_id().alias("at"))
+        report.select(F.lit(name).alias("report"), describe(report).alias("row"), place)
         for name, report in reports.items()
     )
     return number_distinct_rows(materialize(rows), ["report"], ["at"], "row_no").drop("at")

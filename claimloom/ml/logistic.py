@@ -35,7 +35,7 @@ class LogisticModel:
         products = (f"{_number(column)} * {sql_literal(weight)}" for column, weight in self.numbers.items())
         scored = rows.withColumn("score", F.expr(" + ".join([sql_literal(self.intercept), *products])))
         for column, weights in self.categories.items():
-            table = rows.sparkSession.createDataFrame(pa.table({"_slot": list(weights), "_weight": [*weights.values()]}))
+            table = rows.sparkSession.createDataFrame(pa.table({"_slot": [*weights], "_weight": [*weights.values()]}))
             scored = scored.join(F.broadcast(table), _slot(column) == F.col("_slot"), "left")
             scored = scored.withColumn("score", F.expr("score + coalesce(_weight, 0D)")).drop("_slot", "_weight")
         return scored.withColumn("score", 1 / (1 + F.exp(-F.col("score"))))
@@ -71,7 +71,8 @@ def fit_logistic(examples: DataFrame, label: str, numeric: Sequence[str], catego
     used = sorted(slot for (slot,) in training.select(F.explode("slots")).distinct().collect())
     training = CountVectorizerModel.from_vocabulary([*used, "unused"], "slots", "values").transform(training)
     training = VectorAssembler(inputCols=["values", "numbers"], outputCol="features").transform(training)
-    learner = LogisticRegression(weightCol="examples", regParam=VALUE_PRIOR / (positives + negatives), standardization=False)
+    penalty = VALUE_PRIOR / (positives + negatives)
+    learner = LogisticRegression(weightCol="examples", regParam=penalty, standardization=False)
     fitted = learner.fit(training)
 
     # Rounding removes the noise that the order of partial sums leaves, so a rerun gives the same scores.

@@ -17,7 +17,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def constant_array(rows: Iterable[Sequence], columns: str) -> Column:
     """A few given rows as one array of structs."""
     schema = StructType.fromDDL(columns)
-    return F.from_json(F.lit(json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])), ArrayType(schema))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return F.from_json(F.lit(json.dumps(records)), ArrayType(schema))
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -54,7 +54,8 @@ def answer_questions(
     computed = figures.measure_figures(asked.join(faults, "question_id", "left_anti"), metrics)
     if computed is not None:
         rank = F.coalesce(-F.col("measure_value"), F.lit(math.inf))
-        evidence.append(computed.withColumns({"question_id": whole_question, "source": F.lit("measures"), "rank": rank}))
+        columns = {"question_id": whole_question, "source": F.lit("measures"), "rank": rank}
+        evidence.append(computed.withColumns(columns))
     if reports := reports_asked(matched):
         evidence.append(_report_evidence(matched, metrics, reports))
     evidence = materialize(union_all(evidence))
@@ -75,13 +76,15 @@ def answer_questions(
 def _parts(questions: DataFrame, metrics: Metrics, measure_terms: DataFrame | None) -> DataFrame:
     """The parts of the questions with their words and mentions, under a ``question_id`` of (question_id, part)."""
     cut = questions.select("*", F.posexplode(F.split("text", _BEFORE_FURTHER_QUESTION)).alias("part", "wording"))
-    worded = cut.select(F.struct("question_id", "part").alias("question_id"), "category", tokens("wording").alias("words"))
+    part_id = F.struct("question_id", "part").alias("question_id")
+    worded = cut.select(part_id, "category", tokens("wording").alias("words"))
     phrases = routing.model_phrases(metrics, measure_terms)
     parts = materialize(routing.with_mentions(worded, phrases))
     # The plan tables are only searched for values if some request has words that nothing else explains.
     if parts.where(routing.names_a_measure() & (F.size(routing.other_words()) > 0)).isEmpty():
         return parts
-    return materialize(routing.with_mentions(worded, materialize(union_all([phrases, *routing.value_phrases(metrics)]))))
+    phrases = materialize(union_all([phrases, *routing.value_phrases(metrics)]))
+    return materialize(routing.with_mentions(worded, phrases))
 
 
 def _report_evidence(matched: DataFrame, metrics: Metrics, reports: list[str]) -> DataFrame:

@@ -34,7 +34,9 @@ def requests(questions: DataFrame, model: Model) -> DataFrame:
     """
     usable = constant_rows(questions.sparkSession, _usable_dimensions(model), "measure string, usable array<string>")
     qualifiers = F.filter("mentions", lambda mention: mention["dimension"].isNotNull())
-    applying = F.filter(qualifiers, lambda each: F.array_contains("usable", F.substring_index(each["dimension"], ":", 1)))
+
+    def applies(mention: Column) -> Column:
+        return F.array_contains("usable", F.substring_index(mention["dimension"], ":", 1))
 
     def fault(mention: Column) -> Column:
         meanings = F.array_distinct(F.filter("applying", lambda other: other["start"] == mention["start"])["dimension"])
@@ -51,7 +53,7 @@ def requests(questions: DataFrame, model: Model) -> DataFrame:
     return (
         questions.withColumn("measure", F.explode(F.array_distinct(F.array_compact("mentions.measure"))))
         .join(F.broadcast(usable), "measure")
-        .withColumn("applying", applying)
+        .withColumn("applying", F.filter(qualifiers, applies))
         .withColumn("named", F.filter(pairs, lambda pair: pair["value"].isNotNull()))
         .select(
             "question_id",
@@ -76,7 +78,7 @@ def measure_figures(asked: DataFrame, metrics: Metrics) -> DataFrame | None:
     named = asked.select(*_QUERY, F.inline("named")).distinct().take(MAX_PUSHED_VALUES + 1)
     for *query, dimension, value in named if len(named) <= MAX_PUSHED_VALUES else ():
         values_of[tuple(query)][dimension].append(value)
-    figures = union_all(_compute(metrics, measures, *query, values_of[query]) for query, measures in measures_of.items())
+    figures = union_all(_compute(metrics, measures_of[query], *query, values_of[query]) for query in measures_of)
 
     def first_narrowed(pairs: str) -> Column:
         of_first = F.filter(pairs, lambda pair: pair["dimension"] == F.substring_index("narrowed", ",", 1))
@@ -86,7 +88,8 @@ def measure_figures(asked: DataFrame, metrics: Metrics) -> DataFrame | None:
         return F.concat_ws(" is ", pair["dimension"], F.coalesce(pair["value"], F.lit("missing")))
 
     # A group is only tried against the requests that name its value of one dimension.
-    groups, wanted = figures.withColumn("value", first_narrowed("group")), asked.withColumn("value", first_narrowed("named"))
+    groups = figures.withColumn("value", first_narrowed("group"))
+    wanted = asked.withColumn("value", first_narrowed("named"))
     has_named_values = F.size(F.array_intersect("group", "named")) == F.size(F.array_distinct("named.dimension"))
     conditions = F.array_join(F.transform("group", condition), " and ")
     subject = F.when(F.size("group") > 0, F.concat(F.lit("where "), conditions))

@@ -168,7 +168,8 @@ def count_terms(passages: DataFrame) -> DataFrame:
     return (
         passages.repartition(*PASSAGE)
         .select(*PASSAGE, "category", _words().alias("words"))
-        .select(*PASSAGE, "category", F.size("words").cast("long").alias("chunk_length"), F.explode("words").alias("word"))
+        .withColumn("chunk_length", F.size("words").cast("long"))
+        .withColumn("word", F.explode("words"))
         .groupBy(F.lower("word").alias("term"), *PASSAGE, "category", "chunk_length")
         .agg(F.count("*").alias("tf"))
     )

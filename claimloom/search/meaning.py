@@ -95,7 +95,7 @@ class ConceptSpace:
         def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for unsorted in batches:
                 batch = unsorted.sort_by([("doc_id", "ascending"), ("chunk_id", "ascending")])
-                vectors, categories = _matrix(batch["vector"], concepts), np.array(batch["category"].to_pylist(), object)
+                vectors, categories = _matrix(batch["vector"], concepts), np.asarray(batch["category"])
                 for first in range(0, len(shared.value[0]), _QUESTIONS_AT_ONCE):
                     ids, scopes, asked = (each[first : first + _QUESTIONS_AT_ONCE] for each in shared.value)
                     cosines = np.round(asked @ vectors.T, 6)
@@ -106,7 +106,8 @@ class ConceptSpace:
                     found = np.argpartition(standing, min(k, len(vectors)) - 1, axis=1)[:, :k]
                     scores = np.take_along_axis(cosines, found, axis=1).ravel()
                     keys = batch.select(["doc_id", "chunk_id"]).take(found.ravel()).columns
-                    yield pa.record_batch([ids.repeat(found.shape[1]), *keys, scores], ["question_id", *PASSAGE, "score"])
+                    columns = [ids.repeat(found.shape[1]), *keys, scores]
+                    yield pa.record_batch(columns, ["question_id", *PASSAGE, "score"])
 
         scores = self.passages.mapInArrow(best_of_batch, "question_id long, doc_id long, chunk_id int, score double")
         stored = materialize(scores.where(F.col("score") >= MIN_SIMILARITY))

@@ -28,7 +28,7 @@ MIN_OVERLAP = 0.9
 _NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
 _TRAILING_YEAR = [
     f"{lead} {span}"
-    for lead in ("last", "past", "trailing", "over the last", "over the past", "within the last", "within the past")
+    for lead in ("last", "past", "within", "over the last", "over the past", "within the last", "within the past")
     for span in ("year", "twelve months", "12 months")
 ]
 
@@ -38,8 +38,8 @@ _COMMON_GLOSSARY = (
     ("highest", "most", "top", "largest", "biggest", "greatest", "rank", "ranked", "ranking", "highest to lowest"),
     ("avg", "average", "mean"),
     ("trend", "moved", "changed", "developed", "over time"),
-    ("recent", "twelve months", "12 months", "within twelve months", "within 12 months", "within a year", *_TRAILING_YEAR),
-    *((f"{grain}ly", *(f"{word} {grain}" for word in (*routing.GROUPING_WORDS, f"{grain} by"))) for grain in DATE_GRAINS),
+    ("recent", "twelve months", "12 months", "within a year", *_TRAILING_YEAR),
+    *((f"{unit}ly", *(f"{word} {unit}" for word in (*routing.GROUPING_WORDS, f"{unit} by"))) for unit in DATE_GRAINS),
     *((word, str(number)) for number, word in enumerate(_NUMBERS, start=1)),
 )
 
@@ -77,7 +77,8 @@ def match_reports(questions: DataFrame, model: Model) -> DataFrame:
         fields = {"fits": fits, "overlap": overlap, "closeness": -F.size(unapplied), "unapplied": unapplied}
         return F.struct(*(value.alias(name) for name, value in fields.items()), wording["report"].alias("report"))
 
-    known_wordings = constant_array(rows, "report string, weights map<string, double>, applies array<string>, negations int")
+    columns = "report string, weights map<string, double>, applies array<string>, negations int"
+    known_wordings = constant_array(rows, columns)
     best = F.col("best")
     not_applied = F.format_string("%s does not apply: %s", best["report"], F.array_join(best["unapplied"], ", "))
     resembles = (best["overlap"] >= 0.5) & (F.size(best["unapplied"]) > 0)

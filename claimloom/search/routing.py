@@ -51,7 +51,8 @@ def value_phrases(metrics: Metrics) -> Iterator[DataFrame]:
         categories = [each for each in table.dimensions if each.is_category]
         if not categories:
             continue
-        rows = metrics.tables[table.name].select(*(F.expr(each.expr).cast("string").alias(each.name) for each in categories))
+        columns = [F.expr(each.expr).cast("string").alias(each.name) for each in categories]
+        rows = metrics.tables[table.name].select(*columns)
         values = rows.distinct().unpivot([], None, "dimension", "value").where(F.size(tokens("value")) > 0).distinct()
         wordings = [
             (each.name, *around)
@@ -59,7 +60,8 @@ def value_phrases(metrics: Metrics) -> Iterator[DataFrame]:
             for name in ("", each.name, *each.synonyms)
             for around in {(name, ""), ("", name)}
         ]
-        worded = values.join(constant_rows(metrics.spark, wordings, "dimension string, before string, after string"), "dimension")
+        frames = constant_rows(metrics.spark, wordings, "dimension string, before string, after string")
+        worded = values.join(F.broadcast(frames), "dimension")
         yield worded.select(F.concat_ws(" ", "before", "value", "after").alias("phrase"), "dimension", "value")
 
 
@@ -74,7 +76,8 @@ def with_mentions(questions: DataFrame, phrases: DataFrame) -> DataFrame:
     A mention is a struct of ``start`` and ``stop``, which count words from 0, and the other columns of ``phrases``.
     """
     meaning = [column for column in phrases.columns if column != "phrase"]
-    phrases = phrases.withColumn("phrase", F.transform(tokens("phrase"), singular)).withColumn("word", F.get("phrase", 0))
+    phrases = phrases.withColumn("phrase", F.transform(tokens("phrase"), singular))
+    phrases = phrases.withColumn("word", F.get("phrase", 0))
     words = questions.select("question_id", F.transform("words", singular).alias("words"))
     start, length = F.col("start"), F.size("phrase")
     found = (

@@ -51,7 +51,7 @@ class Warehouse:
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table, and replacing it would delete its data")
             layout = [(column.name, column.dataType, column.isPartition) for column in catalog.listColumns(table)]
-            if not partition_by and layout == [(column, kind.simpleString(), False) for column, kind in columns.items()]:
+            if not partition_by and layout == [(each, kind.simpleString(), False) for each, kind in columns.items()]:
                 # In one step, so that the name never fails to resolve.
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
                 return self.spark.table(table)

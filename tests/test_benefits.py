@@ -95,9 +95,12 @@ def test_an_approval_that_starts_on_a_leap_day_runs_out_on_27_february(spark):
 
 
 def test_a_family_stops_paying_at_its_maximum_and_each_member_at_their_own(spark):
-    owed = [("A", 1, 5000), ("B", 1, 3900), ("A", 2, 10), ("C", 3, 250), ("other", 3, 7), ("B", 4, 40)]
+    owed = [("A", 1, 5000), ("B", 1, 3900), ("A", 2, 10), ("C", 3, 250), ("B", 4, 40)]
+    owed += [("other", 3, 7), ("stranger", 3, 9000)]
     rows = [(member, date(2025, 1, day), Decimal(amount)) for member, day, amount in owed]
     shares = spark.createDataFrame(rows, "member_id string, share_date date, day_share decimal(20,2)")
     families = spark.createDataFrame([(member, "F") for member in "ABC"], "member_id string, family_id string")
-    paid = accumulator.apply_family_maximum(shares, families).orderBy("share_date")
-    assert_rows(paid.select("day_share", "member_pays"), [(7900, 7900), (0, 0), (250, 100), (40, 0)], ordered=True)
+    paid = accumulator.apply_family_maximum(shares, families).orderBy("family_id", "share_date")
+    expected = [("F", 7900, 7900), ("F", 0, 0), ("F", 250, 100), ("F", 40, 0)]
+    without_a_family = [("other", 7, 7), ("stranger", 4000, 4000)]
+    assert_rows(paid.select("family_id", "day_share", "member_pays"), expected + without_a_family, ordered=True)

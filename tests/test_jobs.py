@@ -26,7 +26,8 @@ ADAPTIVE = """
     member_claim_view metric_across_relationships metric_multi_fact metric_parent_by_child out_of_pocket_accumulator
     policy_search preventive_frequency_audit prior_auth_flags provider_avg_cost_by_specialty_in_network
     provider_claim_view provider_efficiency provider_identity_clusters step_therapy_audit top_conditions_by_cost
-    upsert_claim_deliveries
+    upsert_claim_deliveries benefit_year_statement medication_episodes metric_cohort_request pcp_attribution
+    pharmacy_payment_review
 """.split()
 
 # The jobs that write, iterate, stream or read a figure early, where an empty table could trip them up.
@@ -37,6 +38,7 @@ EAGER = """
     provider_flow_rank provider_identity_clusters publish_claims_by_month setup_and_load_tables spend_concentration
     stage_file_inventory stream_er_admissions stream_hba1c_control stream_pharmacy_file_load stream_policy_index
     stream_preventive_gaps upsert_claim_deliveries outreach_contact_plan policy_search_hybrid stream_claim_dedup
+    cost_trend_drivers metric_cohort_request pharmacy_payment_review
 """.split()
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -142,3 +144,9 @@ def test_filters_and_column_choice_reach_the_scan(spark, odd_folder, capsys, nam
 def test_a_job_without_hot_keys_shuffles_no_table_twice(spark, odd_folder, capsys, name, shuffles):
     JOBS[name](spark, odd_folder).explain()
     assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == shuffles
+
+
+def test_the_scorecard_scans_no_large_table_twice(spark, odd_folder, capsys):
+    JOBS["measure_scorecard"](spark, odd_folder).explain("formatted")
+    scans = re.findall(r"^Location: .*/(\w+)\.parquet", capsys.readouterr().out, re.MULTILINE)
+    assert [scans.count(table) for table in ("members", "medical_claims", "pharmacy_claims", "lab_results")] == [1] * 4

@@ -13,6 +13,8 @@ from claimloom.metrics import (
     Between,
     Dimension,
     FanOutError,
+    Has,
+    HasNo,
     Metrics,
     Model,
     ModelError,
@@ -201,3 +203,44 @@ def test_the_verified_sql_of_a_model_file_runs_as_it_is_written(metrics):
 def test_a_built_in_verified_query_is_the_job_of_its_name(spark, odd_folder, name):
     verified = Metrics(PlanTables.from_folder(spark, odd_folder), as_of=AS_OF).verified(name)
     assert_rows(verified, tuples(JOBS[name](spark, odd_folder)), ordered=True)
+
+
+def test_everyday_names_resolve():
+    names = {
+        "drug spend": "total_pharmacy_spend",
+        "Pharmacy cost": "total_pharmacy_spend",
+        "paid amount": "total_paid_amount",
+        "billed amount": "total_billed_amount",
+        "number of members": "member_count",
+        "claim count": "claim_count",
+    }
+    assert {term: HEALTH_PLAN.measure(term).name for term in names} == names
+
+
+def test_a_has_no_filter_reproduces_the_report_on_preventive_visits(spark, odd_folder):
+    recent = {"service_type": "Preventive", "service_date": Between(date(2025, 4, 15))}
+    metrics, lacking = Metrics(PlanTables.from_folder(spark, odd_folder)), HasNo("members", "medical_claims", recent)
+    counted = metrics.query(["member_count"], where={"enrollment_end": None}, having=[lacking])
+    assert_rows(counted, tuples(JOBS["members_without_preventive_visit"](spark, odd_folder)))
+
+
+def test_has_filters_choose_rows_along_any_relationship_and_multiply_none(spark):
+    metrics = Metrics(
+        plan_tables(
+            spark,
+            members=rows_of("member_id", ("A",), ("A",), ("B",)),
+            providers=rows_of("provider_id specialty", ("P", "Allergy")),
+            medical_claims=rows_of("member_id provider_id paid_amt", ("A", None, 1), ("B", "P", 2), ("C", "P", 4)),
+            pharmacy_claims=rows_of("member_id drug_class paid_amt", *[("A", "Lung", "1")] * 2, ("A", "Skin", "8")),
+        )
+    )
+
+    def totals(*having: Has) -> tuple:
+        return tuple(metrics.query(["paid amount", "drug spend"], having=having).first())
+
+    assert totals(Has("members", "pharmacy_claims", {"drug_class": "Lung"})) == (1, 10)
+    assert totals(Has("members", "medical_claims", {"specialty": "Allergy"})) == (2, None)
+    assert_rows(metrics.query(["paid amount"], having=[HasNo("medical_claims", "members")]), [(4,)])
+    for faulty in (Has("members", "providers"), Has("members", "medical_claims", {"drug_class": "Lung"})):
+        with pytest.raises(ModelError):
+            totals(faulty)

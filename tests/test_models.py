@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from claimloom.ml.logistic import fit_logistic
 from claimloom.ml.outreach import CHANNELS, contact_plan
 from claimloom.ml.segments import USE_COLUMNS, member_segments
-from claimloom.plans import models
+from claimloom.plans import models, sql_definition
 from tests.support import in_order, plan_tables, rows_of, run_sql, sample_folder, tuples, write_folder
 
 DENIALS = """
@@ -61,6 +62,23 @@ def test_scores_rank_and_match_what_happened_later(spark, job, outcomes, scale,
     assert rows["score"].mean() == pytest.approx(rows["outcome"].mean(), abs=max_bias)
 
 
+def test_every_value_of_a_category_affects_the_score_and_a_rare_one_least(spark):
+    rows = [(f"v{level:02d}", example < 10 + level) for level in range(60) for example in range(80)]
+    examples = spark.createDataFrame([*rows, ("rare", True)], "kind string, outcome boolean")
+    asked = examples.select("kind").distinct().union(spark.createDataFrame([("unseen",), (None,)], "kind string"))
+    scores = dict(tuples(fit_logistic(examples, "outcome", [], ["kind"]).score(asked)))
+    assert [scores[f"v{level:02d}"] for level in range(60)] == pytest.approx(np.arange(10, 70) / 80, abs=0.05)
+    assert len({scores[f"v{level:02d}"] for level in range(60)}) == 60
+    assert scores[None] == scores["unseen"] < scores["rare"] < scores["v59"]
+
+
+def test_the_contact_plan_job_ranks_all_channels_for_exactly_the_members_with_gaps(spark, odd_folder):
+    gaps = tuples(run_sql(odd_folder, f"SELECT member_id, count(*) FROM ({sql_definition('care_gaps')}) GROUP BY ALL"))
+    plan = models.outreach_contact_plan(spark, odd_folder).select("member_id", "open_gaps", "preference")
+    expected = [(*member, place + 1) for member in gaps for place in range(len(CHANNELS))]
+    assert expected and in_order(tuples(plan)) == in_order(expected)
+
+
 def changed_since(rows: list[dict], column: str, since: str, **changes) -> list[dict]:
     return [{**row, **changes} if (row[column] or "") >= since else row for row in rows]
 

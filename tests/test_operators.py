@@ -36,6 +36,15 @@ def test_hot_keys_are_found_and_even_exact_copies_are_spread(large_scale, facts)
     assert max(count for _, count in tuples(per_salt)) <= 300 / 8 + 1
 
 
+def test_any_number_of_hot_keys_is_spread_and_each_frame_is_sampled_once(spark, large_scale):
+    rows = spark.range(0, 1200 * 30, numPartitions=6).selectExpr("int(id % 1200) AS key", "id")
+    hot = HotKeys.find(rows, "key")
+    assert HotKeys.find(rows, "key") is hot
+    assert hot.scatter(rows).groupBy("key", SALT).count().agg(F.max("count")).first()[0] <= 20
+    parents = spark.range(1, 1300).selectExpr("id AS key", "-id AS label")
+    assert_rows(join_parent(rows, parents, "key", "left"), tuples(rows.join(parents, "key", "left")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_parent_equals_the_plain_join(any_scale, facts, parent, how):
     assert_rows(join_parent(facts, parent, "key", how), tuples(facts.join(parent, "key", how)))

@@ -1,23 +1,21 @@
-"""Passages, the stored index, search by meaning and question answering. The policy texts are made up."""
+"""Passages, the stored index, search by meaning and quotes. The policy texts are made up."""
 
-import json
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from claimloom.metrics import Metrics
 from claimloom.plans import policies, sql_definition
 from claimloom.search import meaning
-from claimloom.search.answers import answer_questions
-from claimloom.search.hybrid import fuse_rankings, hybrid_search
-from claimloom.search.index import IndexStore
-from claimloom.search.keyword import search
+from claimloom.search.hybrid import hybrid_search
+from claimloom.search.index import IndexStore, SearchIndex
+from claimloom.search.keyword import question_terms, search
 from claimloom.search.passages import split_passages, staged_documents
+from claimloom.search.quotes import best_sentences
 from claimloom.sources.stage import Stage
 from claimloom.sources.storage import Folder
-from tests.support import assert_matches_sql, assert_rows, frame, plan_tables, rows_of, run_sql, sample_folder, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, sample_folder, tuples
 
 # Each topic has two names that never occur together, and words that go with both.
 TOPICS = {
@@ -112,78 +110,33 @@ def test_meaning_finds_the_sections_named_in_the_sample_questions(spark):
     assert len(hits) > 30 and sum(hits) / len(hits) >= 0.9
 
 
-def test_questions_are_routed_to_measures_policies_or_both(spark, topic_index):
-    tables = plan_tables(
-        spark,
-        members=rows_of("member_id chronic_condition", ("M1", "Heart Disease"), ("M2", "COPD")),
-        medical_claims=rows_of("claim_id member_id paid_amt", ("C1", "M1", "1200"), ("C2", "M2", "30")),
-        pharmacy_claims=rows_of(
-            "rx_id member_id drug_class paid_amt", ("R1", "M1", "Lung", "5"), ("R2", "M2", None, "2")
-        ),
-        measure_terms=rows_of("term measure_name", ("Throughput ", "claim_count"), ("throughput", "rx_count")),
-    )
-    asked = questions(
-        spark,
-        "What is the pharmacy spend by drug class?",
-        "Medical spend for heart disease",
-        "What was our throughput?",
-        "Medical spend per drug class",
-        "Are braces covered?",
-        "Pharmacy spend, and is a refill covered?",
-        "zzz",
-        None,
-    )
-    answers = answer_questions(asked, Metrics(tables), topic_index, tables.measure_terms, k=2)
-    rows = answers.orderBy("question_id", "evidence_no").collect()
-    said = [[row.answer for row in rows if row.question_id == number] for number in range(8)]
-    routes = {row.question_id: row.route for row in rows}
-    assert list(routes.values()) == ["measures"] * 4 + ["policy", "both", "unanswered", "unanswered"]
-    assert said[0] == [
-        "total_pharmacy_spend where drug_class is Lung = 5.00",
-        "total_pharmacy_spend where drug_class is missing = 2.00",
-        "total_pharmacy_spend = 7.00",
-    ]
-    assert said[1][0] == "total_paid_amount where chronic_condition is Heart Disease = 1,200.00"
-    assert said[2:4] == [["claim_count = 2.00", "rx_count = 2.00"], ["total_paid_amount = 1,230.00"]]
-    assert len(said[4]) == 2 and all("braces" in line for line in said[4])
-    assert said[5][0] == "total_pharmacy_spend = 7.00" and "refill" in said[5][1]
-
-
-def test_a_question_combines_its_values_year_and_breakdown(spark, any_scale, topic_index):
-    tables = plan_tables(
-        spark,
-        members=rows_of(
-            "member_id plan_type chronic_condition", ("M1", "HMO", "Diabetes"), ("M2", "PPO", None), ("M3", "EPO", None)
-        ),
-        medical_claims=rows_of(
-            "claim_id member_id service_date service_type claim_status paid_amt",
-            ("C1", "M1", "2025-03-01", "ER", "Approved", "100"),
-            ("C2", "M1", "2025-04-01", "Inpatient", "Approved", "200"),
-            ("C3", "M1", "2024-12-31", "ER", "Denied", "400"),
-            ("C4", "M2", "2025-03-01", "ER", "Approved", "800"),
-            ("C5", "M3", None, "ER", "Denied", "1"),
-        ),
-        pharmacy_claims=rows_of(
-            "rx_id member_id drug_class paid_amt", ("R1", "M1", "Lung", "5"), ("R2", "M2", "Diabetes", "2")
-        ),
-    )
-    asked = questions(
-        spark,
-        "Medical spend for HMO in 2025 by setting",
-        "Medical spend for hmo or ppo",
-        "Pharmacy spend on diabetes",
-        "WHICH chronic conditions cost most",
-    )
-    rows = answer_questions(asked, Metrics(tables), topic_index).orderBy("question_id", "evidence_no").collect()
-    said = [[row.answer for row in rows if row.question_id == number] for number in range(4)]
-    narrowed = "total_paid_amount where plan_type is HMO and service_date:year is 2025-01-01 and service_type is"
-    overall = "total_paid_amount = 1,501.00"
-    assert said[0] == [f"{narrowed} Inpatient = 200.00", f"{narrowed} ER = 100.00", overall]
-    by_type = "total_paid_amount where plan_type is"
-    assert said[1] == [f"{by_type} PPO = 800.00", f"{by_type} HMO = 700.00", overall]
-    assert said[2][0] == "total_pharmacy_spend where drug_class is Diabetes = 2.00"
-    assert [list(json.loads(row).values()) for row in said[3]] == [[None, 800, 1, 1], ["Diabetes", 300, 2, 1]]
-    assert {row.citation for row in rows if row.question_id == 3} == {"verified query top_conditions_by_cost"}
+def test_the_rarest_of_over_100_000_terms_is_found(spark):
+    texts = [" ".join(f"t{number}x{place}" for place in range(101)) for number in range(1000)]
+    index = SearchIndex.of(documents(spark, *texts, *texts[:500], "zzzrare"))
+    found = meaning.search_by_meaning(index, questions(spark, "zzzrare", "t999x100"), k=1)
+    assert_rows(found.select("question_id", "doc_id"), [(0, 1500), (1, 999)])
+
+
+def test_the_concepts_of_a_stored_index_are_learned_again_only_when_it_changes(spark, folder):
+    store = IndexStore(folder)
+    first = meaning.ConceptSpace.of(store.replace(documents(spark, "one two")), 2)
+    assert meaning.ConceptSpace.of(store.read(), 2).terms.inputFiles() == first.terms.inputFiles()
+    store.add(documents(spark, "", "three"), "later")
+    assert_rows(meaning.ConceptSpace.of(store.read(), 2).terms.select("term"), [("one",), ("two",), ("three",)])
+
+
+def test_without_a_stored_index_only_the_asked_terms_are_written(spark):
+    index = SearchIndex.of(documents(spark, "One two two", "two three"))
+    narrowed = index.narrowed_to(question_terms(questions(spark, "one four")))
+    written = spark.read.parquet(*narrowed.term_frequencies.inputFiles())
+    assert_rows(written.select("term", "chunk_length"), [("one", 3)])
+
+
+def test_the_best_sentence_is_quoted_however_low_its_passage_ranks(spark):
+    texts = [f"Braces {number}.\nCrowns {number}." for number in range(60)] + ["Braces and crowns.\n" + "filler " * 500]
+    index, asked = SearchIndex.of(documents(spark, *texts)), questions(spark, "braces crowns")
+    assert search(index, asked, k=61).where("doc_id = 60").first().rank == 61
+    assert_rows(best_sentences(index, asked, 2).select("rank", "answer"), [(1, "Braces and crowns."), (2, "Braces 0.")])
 
 
 def test_hybrid_search_puts_first_what_both_searches_find_and_falls_back_on_meaning(spark, topic_index):
@@ -192,13 +145,21 @@ def test_hybrid_search_puts_first_what_both_searches_find_and_falls_back_on_mean
     assert Counter((row.question_id, row.text.split()[3]) for row in found) == {(0, "pills"): 5, (1, "tablets"): 5}
 
 
-def test_rankings_are_fused_by_reciprocal_rank(spark):
-    def ranking(*doc_ids: int):
-        rows = [(1, doc_id, 1, rank) for rank, doc_id in enumerate(doc_ids, start=1)]
-        return spark.createDataFrame(rows, "question_id long, doc_id long, chunk_id int, rank int")
-
-    fused = fuse_rankings(ranking(7, 8), ranking(9, 8))
-    assert_rows(fused, [(1, 7, 1, 1 / 61), (1, 8, 1, 2 / 62), (1, 9, 1, 1 / 61)])
+def test_the_hybrid_job_gives_the_best_of_all_passages_by_both_scores(spark, tmp_path):
+    folder, stored, fused = sample_folder("sf0.01"), str(tmp_path), defaultdict(Counter)
+    policies.build_policy_index(spark, folder, stored)
+    by_words = policies.policy_search(spark, folder, stored, k=10**6).collect()
+    best = {row.question_id: row.score for row in by_words if row.rank == 1}
+    for row in by_words:
+        fused[row.question_id][row.doc_id, row.chunk_id] += row.score / best[row.question_id] / 2
+    for row in policies.policy_search_by_meaning(spark, folder, stored, k=10**6).drop("text").collect():
+        fused[row.question_id][row.doc_id, row.chunk_id] += row.score / 2
+    found = policies.policy_search_hybrid(spark, folder, stored).collect()
+    assert len(found) == sum(min(len(scores), 5) for scores in fused.values()) > 250
+    for row in found:
+        scores = fused[row.question_id]
+        expected = [scores[row.doc_id, row.chunk_id], scores.most_common(5)[row.rank - 1][1]]
+        assert [row.score] * 2 == pytest.approx(expected, abs=2e-6)
 
 
 def test_every_answer_is_a_line_of_the_passage_that_it_cites(spark, odd_rows, odd_folder):

@@ -107,9 +107,17 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, fol
         assert_rows(stage.lines(whole_file_bytes=100), [*expected, ("small.txt", 2, "one")])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
+def test_a_byte_order_mark_stays_whichever_way_a_file_is_read(spark, folder, whole_file_bytes):
+    files = [("a.txt", "\ufeffone\r\n\ufefftwo"), ("b.txt", "\ufeff\nthree"), ("c.txt", "four")]
+    expected = [(name, n, line) for name, text in files for n, line in enumerate(text.splitlines(), start=1)]
+    assert_rows(Stage.replace(folder, spark.createDataFrame(files, FILES)).lines(whole_file_bytes), expected)
+
+
 def test_replacing_a_table_changes_what_its_name_reads(spark, folder):
     warehouse = Warehouse(folder, "test_replace")
-    warehouse.replace_table("numbers", spark.range(5))
+    assert warehouse.replace_table("numbers", spark.range(5)).count() == 5
+    assert warehouse.replace_table("numbers", spark.range(4)).count() == 4
     warehouse.replace_table("numbers", spark.range(3).selectExpr("id", "nullif(id % 2, 0) AS odd"), ["odd"])
     assert_rows(spark.table("test_replace.numbers"), [(0, None), (1, 1), (2, None)])
 

@@ -13,8 +13,9 @@ from claimloom.plans import JOBS, sql_definition
 from claimloom.schemas import PHARMACY_CLAIMS, TABLE_SPECS
 from claimloom.sources.storage import Folder
 from claimloom.streaming import base
-from claimloom.streaming.claims import MonthlyMedicalCost
+from claimloom.streaming.claims import EmergencyAdmissions, MonthlyMedicalCost, PreventiveGaps
 from claimloom.streaming.files import DeliveryLoad
+from claimloom.streaming.labs import Hba1cControl
 from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, tuples, write_folder
 
 FEEDS = {
@@ -59,6 +60,31 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_rows, odd_f
     assert_matches_sql(result, odd_folder, sql_definition(name))
 
 
+@pytest.mark.parametrize(
+    ("job", "name"), [(EmergencyAdmissions, "stream_er_admissions"), (Hba1cControl, "stream_hba1c_control")]
+)
+def test_a_batch_does_not_read_what_earlier_ones_stored(spark, odd_rows, odd_folder, tmp_path, folder, job, name):
+    stored = {}
+    for _ in arrivals(tmp_path / "data", odd_rows, FEEDS[name], lots=2):
+        job(folder).start(base.table_feed(spark, str(tmp_path / "data"), FEEDS[name])).awaitTermination()
+        # The table is corrupted on purpose for as long as the stream runs.
+        for path in Path(folder.path.removeprefix("file:")).glob("table/**/part-*.parquet"):
+            stored.setdefault(path, path.read_bytes())
+            path.write_bytes(b"unreadable")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and assert_matches_sql(job(folder).result(), odd_folder, sql_definition(name))
+
+
+def test_the_stored_table_shows_a_gap_that_opened_as_time_passed(spark, tmp_path, folder):
+    visit = {"claim_id": "C1", "member_id": "M", "service_type": "Preventive", "service_date": "2025-01-05"}
+    data = write_folder(tmp_path / "data", members=[{"member_id": "M"}], medical_claims=[visit])
+    for as_of, has_gap in ((date(2026, 1, 5), False), (date(2026, 1, 6), True)):
+        job = PreventiveGaps(folder, spark.read.parquet(f"{data}/members.parquet"), as_of)
+        job.catch_up(base.table_feed(spark, data, "medical_claims"))
+        assert_rows(job.table.read().select("member_id", "has_gap"), [("M", has_gap)])
+
+
 def test_a_batch_that_fails_is_run_again(spark, odd_rows, odd_folder, tmp_path, folder):
     class FailsOnSecondBatch(MonthlyMedicalCost):
         batches = 0
