@@ -225,7 +225,8 @@ def test_a_gap_counts_as_closed_only_if_it_was_open_at_the_end_of_september(run)
     expected = [("all", "all", 2, 1, 0.5), ("age_band", "45-64", *closed), ("age_band", "65+", *still_open)]
     expected += [("condition", "COPD", *closed), ("condition", None, *still_open)]
     expected += [("location", "Cork", *closed), ("location", None, *still_open)]
-    assert_rows(run("gap_closure_by_cohort", members=women, medical_claims=exams).drop("measure"), expected)
+    closure = run("gap_closure_by_cohort", members=women, medical_claims=exams)
+    assert_rows(closure.where("measure = 'breast_screening'").drop("measure"), expected)
 
 
 def test_peers_share_ranks_and_count_once_in_each_mean(run):

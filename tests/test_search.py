@@ -54,8 +54,9 @@ def test_a_very_long_document_is_cut_whole(spark):
     assert "\n".join(text for (text,) in tuples(passages.select("text"))) == "\n".join(lines)
 
 
-def test_searched_terms_reach_the_scan_and_a_long_list_gives_the_same(spark, odd_folder, monkeypatch, capsys):
-    policies.policy_search(spark, odd_folder).explain("formatted")
+def test_searched_terms_reach_the_scan_and_a_long_list_gives_the_same(spark, odd_folder, folder, monkeypatch, capsys):
+    policies.build_policy_index(spark, odd_folder, folder.path)
+    policies.policy_search(spark, odd_folder, index=folder.path).explain("formatted")
     assert any("In(term" in line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
     monkeypatch.setattr("claimloom.search.index.MAX_INLINE_TERMS", 2)
     assert_matches_sql(policies.policy_search(spark, odd_folder), odd_folder, sql_definition("policy_search"))
