@@ -83,8 +83,7 @@ class _DigestStream(StreamJob):
         self.digest = digest
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        # Both branches below read this one shuffle, so a text is digested once.
-        arrivals = feed.select(self.digest(self.content).alias("digest"), "address", "doc_id").repartition("address")
+        arrivals = feed.select(self.digest(self.content).alias("digest"), "address", "doc_id")
         first_seen = F.min(F.struct("batch_time", "address"))["address"].alias("first_address")
         timed = arrivals.withColumn("batch_time", F.current_timestamp())
         state = timed.groupBy("digest").agg(first_seen, *_group_summary())
