@@ -16,7 +16,7 @@ from claimloom.llm.pivot_search import PivotIndex, quantize
 from claimloom.llm.simhash import NearCopies, find_near_copies
 from claimloom.llm.site_templates import extract_main_text
 from claimloom.llm.token_files import TokenFiles
-from claimloom.llm.tokens import Vocabulary, tokenize
+from claimloom.llm.tokens import Vocabulary
 from claimloom.llm.toxicity import ToxicityModel
 from claimloom.sources.storage import output_folder
 
@@ -57,7 +57,8 @@ def is_held_out() -> Column:
 
 def standard_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model that the labels which are not held out teach."""
-    return ToxicityModel.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~is_held_out()))
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return ToxicityModel.fit(read_table(spark, folder, "documents"), labels)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the chance that it is toxic and the number of its clauses that speak for that."""
     scores = standard_toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, F.size("clauses").alias("n_clauses"))
+    n_clauses = F.size("clauses").alias("n_clauses")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, n_clauses)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +97,8 @@ def token_shards(
     spark: SparkSession, folder: str, destination: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents' token ids as Huffman-coded shards, and list each document as it is read back."""
-    tokens = tokenize(read_table(spark, folder, "documents"), standard_vocabulary(tokenizer_dir))
-    stored = TokenFiles(output_folder(spark, destination, "token-shards")).write(tokens).read()
+    files = TokenFiles(output_folder(spark, destination, "token-shards"))
+    stored = files.write(read_table(spark, folder, "documents"), standard_vocabulary(tokenizer_dir)).read()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -135,4 +137,5 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.concat_ws(":", kind, span["start"], span["end"])
 
     base_list, whole_list = (F.array_join(F.transform(spans, described), ",") for spans in (base, F.col("spans")))
-    return found.select("doc_id", *map(count, KINDS), F.sha2(base_list, 256).alias("base_sha256"), whole_list.alias("spans"))
+    digest = F.sha2(base_list, 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, whole_list.alias("spans"))

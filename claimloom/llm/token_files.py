@@ -17,7 +17,7 @@ import struct
 import uuid
 import zlib
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.claims import known
 from claimloom.llm.huffman import HuffmanCode, checkpoint_spans
 from claimloom.llm.tasks import Batches, bounds_of, flatten, map_batches, slices, unflatten
-from claimloom.llm.tokens import ID_TYPE
+from claimloom.llm.tokens import ID_TYPE, Vocabulary
 from claimloom.operators.ranking import total_order
 from claimloom.sources.storage import Folder, Versions, materialize
 
@@ -42,7 +43,7 @@ _CHECKPOINT = np.dtype("<i8")
 _SORT_KEY = np.dtype([("unnamed", "?"), ("doc_id", "i8"), ("checksum", "i8"), ("row", "i8")])
 _SAMPLES_PER_SHARD = 50
 
-_ID_BYTES_AT_ONCE = 2 * 2**20
+_ID_BYTES_AT_ONCE = 2**20
 _MIN_SHARD_BYTES = 4 * 2**20
 
 
@@ -62,29 +63,21 @@ class TokenFiles:
         self.spark = root.spark
         self.versions = Versions(root)
 
-    def write(self, tokens: DataFrame, layout: Layout = Layout()) -> "TokenFiles":
-        """Store the rows of (doc_id, ids), as ``tokenize`` gives them, under one code made from all their counts.
+    def write(self, rows: DataFrame, vocabulary: Vocabulary | None = None, layout: Layout = Layout()) -> "TokenFiles":
+        """Store rows of (doc_id, ids), or with a vocabulary of (doc_id, text), under a code from all their counts.
 
         Documents are encoded before they are sorted, so only their compressed form is shuffled.
 
         Null doc_ids come last. Rows that share a doc_id are all stored, in the order of their ids' checksums.
-        Null ids are no ids, and a long document is stored whole. Other columns are ignored, and an empty table
-        gives an empty index.
+        Null ids are no ids, a null text is empty, and a long document is stored whole. Other columns are
+        ignored, and an empty table gives an empty index.
         """
-        ids = F.coalesce("ids", F.lit(b""))
-        keyed = tokens.select(
-            F.col("doc_id").isNull().alias("unnamed"),
-            F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"),
-            F.crc32(ids).alias("checksum"),
-            F.monotonically_increasing_id().alias("row"),
-            ids.alias("ids"),
-        )
-        stored = materialize(keyed, **{"compression": "zstd", "parquet.block.size": str(16 * 2**20)})
-        counts = _count_ids(stored)
+        id_type = np.min_scalar_type(vocabulary.largest_id) if vocabulary else ID_TYPE
+        stored, counts = _store_and_count(rows, vocabulary, id_type)
         code = HuffmanCode.from_counts(counts, layout.max_code_length)
         most_shards = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         shards = min(int(counts @ code.lengths) // 8 // _MIN_SHARD_BYTES + 1, most_shards)
-        encoded = _encode(stored, code, layout, _shard_bounds(stored, shards))
+        encoded = _encode(stored, id_type, code, layout, _shard_bounds(stored, shards))
         in_order = encoded.repartitionById(shards, "shard").sortWithinPartitions(*_SORT_KEY.names)
 
         with self.versions.publish() as folder:
@@ -125,22 +118,31 @@ class TokenFiles:
         return rows.where(F.col("doc_id").between(*doc_ids)) if doc_ids else rows
 
 
-def _count_ids(tokens: DataFrame) -> np.ndarray:
-    """How often each id occurs in all documents. Its size is that of the vocabulary."""
+def _store_and_count(rows: DataFrame, vocabulary: Vocabulary | None, id_type: np.dtype) -> tuple[DataFrame, np.ndarray]:
+    """In one pass, store each document's sort key and ids, and count how often each id occurs in all of them."""
+    schema = pa.schema({"doc_id": "int64", "checksum": "int64", "ids": "binary", "counts": pa.list_(pa.int64())})
 
-    def count(batches: Batches) -> Batches:
+    def tally(batches: Batches) -> Batches:
         totals = np.zeros(0, np.int64)
-        for batch in slices(batches, "ids", _ID_BYTES_AT_ONCE):
-            found = np.bincount(flatten(batch["ids"], ID_TYPE)[0], minlength=len(totals))
-            found[: len(totals)] += totals
-            totals = found
-        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-    found = map_batches(tokens.select("ids"), count, "id long, count long").groupBy("id").sum("count").toArrow()
+        for batch in slices(vocabulary.encode(batches) if vocabulary else batches, "ids", _ID_BYTES_AT_ONCE):
+            ids, bounds = flatten(batch["ids"], ID_TYPE)
+            totals, earlier = np.bincount(ids, minlength=len(totals)), totals
+            totals[: len(earlier)] += earlier
+            checksums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)]
+            narrow = unflatten(ids.astype(id_type), bounds)
+            yield pa.record_batch([batch["doc_id"], checksums, narrow, [None] * batch.num_rows], schema)
+        yield pa.RecordBatch.from_pylist([{"counts": totals}], schema)
+
+    given = rows.select(F.col("doc_id").cast("long"), "text" if vocabulary else "ids")
+    tallied = map_batches(given, tally, "doc_id long, checksum long, ids binary, counts array<long>")
+    options = {"compression": "zstd", "parquet.block.size": str(16 * 2**20)}
+    stored = materialize(tallied.withColumn("row", F.monotonically_increasing_id()), **options)
+    documents = stored.where(known("checksum")).drop("counts").withColumn("unnamed", ~known("doc_id"))
+    found = stored.select(F.posexplode("counts").alias("id", "count")).groupBy("id").sum("count").toArrow()
     ids, totals = (column.to_numpy() for column in found.columns)
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals
-    return counts
+    return documents.fillna(0, "doc_id"), counts
 
 
 def _sort_keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -154,13 +156,15 @@ def _shard_bounds(tokens: DataFrame, shards: int) -> np.ndarray:
     return keys[np.arange(1, shards) * len(keys) // shards] if len(keys) else keys
 
 
-def _encode(tokens: DataFrame, code: HuffmanCode, layout: Layout, shard_bounds: np.ndarray) -> DataFrame:
+def _encode(
+    tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, layout: Layout, shard_bounds: np.ndarray
+) -> DataFrame:
     """Replace each document's ids by its payload and its checkpoints in that, and assign it a shard."""
     interval = layout.checkpoint_interval
 
     def encode(batches: Batches) -> Batches:
         for batch in slices(batches, "ids", _ID_BYTES_AT_ONCE):
-            ids, bounds = flatten(batch["ids"], ID_TYPE)
+            ids, bounds = flatten(batch["ids"], id_type)
             payload, offsets = code.encode(ids, bounds)
             lengths = np.diff(bounds)
             spans = -(-lengths // interval)

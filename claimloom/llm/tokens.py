@@ -12,12 +12,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from claimloom.llm.tasks import Batches, flatten, map_batches, slices, unflatten
+from claimloom.llm.tasks import Batches, flatten, slices, unflatten
 
 ID_TYPE = np.dtype("<u4")
 
@@ -51,8 +49,13 @@ class Vocabulary:
         """A file in ``folder``, or else in the one that the environment variable TOKENIZER_DIR names."""
         return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), end_id)
 
+    @property
+    def largest_id(self) -> int:
+        """The largest id that a document can hold."""
+        return max(self.end_id, *Tokenizer.from_file(self.path).get_vocab().values())
+
     def encode(self, batches: Batches) -> Batches:
-        """Inside a task, replace the column ``text`` by ``ids``."""
+        """Inside a task, replace the column ``text`` by ``ids``: those of the whole text, and then the end id."""
         encoder = _encoder(self.path, self.special_as_text)
         for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
             ids, bounds = encoder.encode(batch["text"])
@@ -60,15 +63,6 @@ class Vocabulary:
             yield batch.drop_columns(["text"]).append_column("ids", ended)
 
 
-def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row of (doc_id, ids) for each row of (doc_id, text): the ids of the whole text, and then the end id.
-
-    A null or empty text gives the end id alone. Null and repeated doc_ids are kept, and other columns ignored.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(texts, vocabulary.encode, "doc_id long, ids binary")
-
-
 class _WordEncoder:
     """Gives the tokenizer each different word once, and assembles the texts from what it has answered.
 

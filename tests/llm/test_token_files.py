@@ -14,7 +14,7 @@ from claimloom.llm import jobs, token_files
 from claimloom.llm.huffman import HuffmanCode, checkpoint_spans
 from claimloom.llm.tasks import bounds_of
 from claimloom.llm.token_files import Layout, TokenFiles
-from claimloom.llm.tokens import ID_TYPE, tokenize
+from claimloom.llm.tokens import ID_TYPE
 from tests.llm.support import ODD_DOCUMENTS, plain_ids, sample_rows, table
 from tests.support import assert_rows, sample_folder
 
@@ -58,18 +58,20 @@ def test_decoding_can_begin_at_any_checkpoint(runs, limit, interval):
     (payload, offsets), (places, counts) = code.encode(ids, bounds_of(lengths)), checkpoint_spans(lengths, interval)
     assert code.decode(payload.tobytes(), offsets[places], counts).tolist() == ids.tolist()
     for place, count in zip(places[-2:], counts[-2:]):
-        assert code.decode(payload.tobytes(), offsets[[place]], np.array([count])).tolist() == ids[place:][:count].tolist()
+        alone = code.decode(payload.tobytes(), offsets[[place]], np.array([count]))
+        assert alone.tolist() == ids[place : place + count].tolist()
 
 
 def test_the_job_reads_back_every_document_from_files_under_two_bytes_a_token(spark, folder):
     documents = [(doc_id, plain_ids(text)) for doc_id, text in sample_rows("documents", "doc_id", "text")]
     listed = jobs.token_shards(spark, sample_folder("sf0.01"), folder.path)
     assert_rows(listed, [(*row[:3], zlib.crc32(row[3])) for row in as_stored(documents)])
-    assert sum(path.stat().st_size for path in shard_paths(TokenFiles(folder))) < 2 * sum(len(ids) for _, ids in documents)
+    size = sum(path.stat().st_size for path in shard_paths(TokenFiles(folder)))
+    assert size < 2 * sum(len(ids) for _, ids in documents)
 
 
 def test_odd_rows_make_the_round_trip(odd_documents, folder):
-    files = TokenFiles(folder).write(tokenize(odd_documents, jobs.standard_vocabulary()))
+    files = TokenFiles(folder).write(odd_documents, jobs.standard_vocabulary())
     assert_rows(files.read(), as_stored([(doc_id, plain_ids(text)) for doc_id, text in ODD_DOCUMENTS]))
 
 
@@ -83,8 +85,8 @@ def test_blocks_are_independent_and_a_hot_id_spans_shards(spark, folder, monkeyp
     monkeypatch.setattr(token_files, "_MIN_SHARD_BYTES", 100)
     rng = np.random.default_rng(0)
     documents = [(number if number % 3 else 300, rng.zipf(1.5, 50) % 70_000) for number in range(600)]
-    rows = table(spark, [(doc_id, ids.astype(ID_TYPE).tobytes()) for doc_id, ids in documents], "doc_id long, ids binary")
-    files = TokenFiles(folder).write(rows, Layout(max_code_length=12, checkpoint_interval=7, block_bytes=500))
+    rows = table(spark, [(key, ids.astype(ID_TYPE).tobytes()) for key, ids in documents], "doc_id long, ids binary")
+    files = TokenFiles(folder).write(rows, layout=Layout(max_code_length=12, checkpoint_interval=7, block_bytes=500))
     assert files.index().where("first_doc_id = 300").select("file").distinct().count() > 1
 
     # A file that a lost task left behind is passed over.
