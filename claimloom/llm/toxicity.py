@@ -27,6 +27,7 @@ MAX_EXAMPLES = 100_000
 _INSULT_LIFT, _ORDINARY_LIFT = 100.0, 3.0
 # The log-odds of being an insult before any counts are seen: any word or stem, and a word under an insulting stem.
 _PRIOR, _PRIOR_UNDER_STEM = -6.0, 3.0
+_FEW_TEXTS = 16
 
 # The curve without labels, and how far they are expected to move it. See ``_features`` for the order.
 _PRIOR_CURVE = (-4.0, 1.0, 2.0, 1.0)
@@ -150,9 +151,11 @@ def _learn_lexicons(examples: DataFrame, classes: Mapping[str, Symbol]) -> list[
 
     seed = F.map_from_entries(constant_array(SEED_INSULTS.items(), "word string, chance double"))[F.col("term")]
     prior = F.coalesce(F.when(~F.col("is_stem"), F.log(seed / (1 - seed))), F.lit(_PRIOR))
-    # Many sightings of a stem in very few texts show only what those texts are about.
-    texts = F.count_distinct("example")
-    log_odds = (prior + F.least(F.count("*"), texts * (texts + 1)) * F.max("pro")).alias("log_odds")
+    # Many sightings of a stem in very few texts show only what those texts are about. Few texts are counted well
+    # enough by the bits that they set, which unlike their ids combine on the map side.
+    texts = F.expr("bit_count(bit_or(shiftleft(1L, int(example & 63))))")
+    sightings = F.least(F.count("*"), F.when(texts < _FEW_TEXTS, texts * (texts + 1)))
+    log_odds = (prior + sightings * F.max("pro")).alias("log_odds")
     sighted = terms.where("clean_texts = 0").groupBy(*key, "is_stem").agg(log_odds)
     # Only terms that the toxic texts speak for are looked up in the clean ones. The examples bound their number.
     promising = materialize(sighted.where("log_odds >= 0"))
