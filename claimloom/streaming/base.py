@@ -28,6 +28,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, an executor's native memory grows with the number of state partitions that it holds.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Every state partition would otherwise reserve megabytes of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Counting the rows of the state for progress reports costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
