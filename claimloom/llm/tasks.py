@@ -16,6 +16,9 @@ from claimloom.sources.storage import output_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 64 MB is held several times over, off the heap and in the Python worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 _supplied = WeakSet()
 
 
@@ -35,9 +38,21 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns: str) -> DataFrame:
-    """``mapInArrow`` for a function that calls into the library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, columns)
+    """``mapInArrow`` for a function that calls into the library, with little memory held between batches.
+
+    A session that sets no limit on the bytes of a batch is given one, which has to last as the result is lazy.
+    """
+
+    def frugal(batches: Batches) -> Batches:
+        for batch in function(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(frugal, columns)
 
 
 def slices(batches: Batches, column: str, size: int) -> Batches:

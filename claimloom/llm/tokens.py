@@ -7,7 +7,8 @@ joins and checksums far faster than arrays.
 import codecs
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,7 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     """Mark in UTF-8 bytes where a word ends before white space or punctuation, and where one starts a line."""
     second_last, last, here = content[:-2], content[1:-1], content[2:]
     # Every white space character beyond ASCII has one of these as its second last byte.
-    may_be_space = np.logical_or.reduce([second_last == byte for byte in b"\x80\x81\x9a\xa0\xc2"]) & (last >= 0x80)
+    may_be_space = reduce(or_, (second_last == byte for byte in b"\x80\x81\x9a\xa0\xc2")) & (last >= 0x80)
     before_space = ((here == ord(" ")) | (here == ord("\n"))) & (last > ord(" ")) & ~may_be_space
     # All characters that begin with 0xC3 are letters, but for the signs of multiplication and division.
     after_letter = _is_ascii_letter(last) | ((second_last == 0xC3) & (last != 0x97) & (last != 0xB7))
