@@ -95,8 +95,7 @@ def answer_from_reports(questions: DataFrame, metrics: Metrics) -> DataFrame:
     """For each (question_id, text), every row of its report as a ``label`` and a ``figure``, numbered from 1.
 
     The label is the report's first column unless that is a number, and the figure its first number. A question
-    that reaches no report has one row, number 0, with the status 'unanswered' and a reason. One whose report is
-    empty has that row with the status 'answered'.
+    that reaches no report has one row, number 0, with the status 'unanswered' and a reason.
     """
 
     def summarize(report: DataFrame) -> Column:
@@ -107,6 +106,7 @@ def answer_from_reports(questions: DataFrame, metrics: Metrics) -> DataFrame:
 
     matched = materialize(match_reports(questions, metrics.model))
     answers = join_children(matched, materialize(report_rows(metrics, reports_asked(matched), summarize)), "report")
+    answers = answers.where(known("row_no") | known("reason"))
     status = F.when(known("report"), "answered").otherwise("unanswered").alias("status")
     return answers.select("question_id", "row_no", status, "report", "row.*", "reason").fillna(0, "row_no")
 
