@@ -3,6 +3,8 @@
 See Gibson, Punera and Tomkins, "The volume and evolution of web page templates", 2005. One pass hashes the
 element subtrees of all pages, and Spark counts them per host. A second pass deletes those that recur. Only
 digests are shuffled for the counts, which are combined on the map side, so a host can have any number of pages.
+Templates that fit a broadcast are sent to the tasks, and no page moves. Beyond that size each page is joined to
+the recurring digests among its own, so a template can be of any size too. The route never changes the result.
 What differs on every page, such as adverts and comments, cannot recur and is told by its markup.
 """
 
@@ -11,11 +13,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from claimloom.llm.corpus import whole_text
+from claimloom.llm.corpus import ADDRESS_TYPE, Corpus, whole_text
 from claimloom.llm.html_tree import Page
 from claimloom.llm.tasks import Batches, map_batches, slices
-from claimloom.operators.skew import join_parent
+from claimloom.operators.frames import union_all
+from claimloom.operators.skew import is_small, join_parent
 from claimloom.sources.storage import materialize
 
 _HTML_BYTES_AT_ONCE = 4 * 2**20
@@ -23,10 +27,10 @@ _HTML_BYTES_AT_ONCE = 4 * 2**20
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on ``pages`` different pages of its host, and on this share of them.
+    """A subtree is template if it is on ``pages`` different pages of its host, however many others the host has.
 
-    Articles quote each other, so a subtree inside one has to be on nearly all. As only so many subtrees can be
-    on a fixed share of the pages, a host's template is no larger than a few of its average pages.
+    Articles quote each other, so a subtree inside one also has to be on ``share_in_article`` of the host's pages.
+    One around an article takes that article with it, and has to be on ``share`` of them.
     """
 
     pages: int = 3
@@ -44,47 +48,58 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     Repeated rows each get their text, but copies of a page count once, so they do not erase each other. Other
     columns are ignored, and an empty table gives no rows.
     """
+    corpus = Corpus.of(pages)
+    subtrees, template = site_templates(corpus, recurrence)
+    rows = corpus.scan(F.col("page_id").cast("long"), F.col("url").cast("string"), host("url"), whole_text("html"))
+    if is_small(template):
+        lists = template.groupBy("host").agg(F.collect_list("digest")).collect()
+        by_host = {name: frozenset(digests) for name, digests in lists}
+        rows = rows.withColumn("template", F.lit(None).cast("array<long>"))
+    else:
+        by_host, rows = {}, rows.join(materialize(page_templates(subtrees, template)), "address", "left")
 
     def extract(batches: Batches) -> Batches:
         for batch in slices(batches, "html", _HTML_BYTES_AT_ONCE):
-            found = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
-            texts = [Page(html).main_text(frozenset(template or ())) for html, template in found]
+            found = zip(*(batch[column].to_pylist() for column in ("html", "host", "template")))
+            texts = [Page(html).main_text(by_host.get(name) or frozenset(own or ())) for html, name, own in found]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host("url"), whole_text("html"))
-    with_template = join_parent(hosted, materialize(site_templates(pages, recurrence)), "host", "left")
-    return map_batches(with_template, extract, "page_id long, url string, text string")
+    return map_batches(rows.drop("address"), extract, "page_id long, url string, text string")
 
 
-def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """One row of (host, template) with the digests of the recurring subtrees, for each host that has any."""
+def site_templates(pages: Corpus, recurrence: Recurrence = Recurrence()) -> tuple[DataFrame, DataFrame]:
+    """Every page's subtrees as (address, host, digest), and a stored table of the (digest, host) that recur."""
+    shares = {"outside": 0.0, "around": recurrence.share, "inside": recurrence.share_in_article}
 
     def hash_subtrees(batches: Batches) -> Batches:
         for batch in slices(batches, "html", _HTML_BYTES_AT_ONCE):
-            identities, outside, inside = zip(*(_digests(Page(html)) for html in batch["html"].to_pylist()))
-            lists = (pa.array(digests, pa.list_(pa.int64())) for digests in (outside, inside))
-            yield pa.record_batch([batch["host"], pa.array(identities), *lists], ["host", "page", "outside", "inside"])
-
-    hosted = pages.select(host("url"), "html").where(F.col("host").isNotNull() & (F.col("html") != ""))
-    hashed = map_batches(hosted, hash_subtrees, "host string, page long, outside array<long>, inside array<long>")
-    # Of several copies, the same one is chosen in every run.
-    different = hashed.groupBy("host", "page").agg(F.min(F.struct("outside", "inside")).alias("subtrees"))
-    different = materialize(different.select("host", "subtrees.*"))
-
-    def sightings(column: str, share: float) -> DataFrame:
-        return different.select("host", F.explode(column).alias("digest"), F.lit(share).alias("share"))
-
+            identities, *places = zip(*(_digests(Page(html)) for html in batch["html"].to_pylist()))
+            lists = (pa.array(digests, pa.list_(pa.int64())) for digests in places)
+            columns = [batch["address"], batch["host"], pa.array(identities), *lists]
+            yield pa.record_batch(columns, ["address", "host", "page", *shares])
+
+    hosted = pages.scan(host("url"), "html").where(F.col("host").isNotNull() & (F.col("html") != ""))
+    schema = f"address {ADDRESS_TYPE}, host string, page long, " + ", ".join(f"{name} array<long>" for name in shares)
+    hashed = materialize(map_batches(hosted, hash_subtrees, schema))
+    sightings = union_all(
+        hashed.select("address", "host", "page", F.explode(place).alias("digest"), F.lit(share).alias("share"))
+        for place, share in shares.items()
+    )
     recurring = (
-        sightings("outside", recurrence.share)
-        .union(sightings("inside", recurrence.share_in_article))
-        .groupBy("host", "digest", "share")
-        .count()
+        sightings.groupBy("host", "digest", "share")
+        .agg(F.count_distinct("page").alias("count"))
         .where(F.col("count") >= recurrence.pages)
     )
-    sizes = materialize(different.groupBy("host").agg(F.count("*").alias("host_pages")))
-    template = join_parent(recurring, sizes, "host", keys_of=different)
-    template = template.where(F.col("count") >= F.col("share") * F.col("host_pages"))
-    return template.groupBy("host").agg(F.collect_list("digest").alias("template"))
+    sizes = materialize(hashed.groupBy("host").agg(F.count_distinct("page").alias("host_pages")))
+    template = join_parent(recurring, sizes, "host", keys_of=hashed)
+    template = template.where(F.col("count") >= F.col("share") * F.col("host_pages")).select("digest", "host")
+    return sightings.select("address", "host", "digest"), materialize(template)
+
+
+def page_templates(subtrees: DataFrame, template: DataFrame) -> DataFrame:
+    """One row of (address, template) with the digests of its own recurring subtrees, for each page that has any."""
+    own = join_parent(subtrees, template, ["digest", "host"], "left_semi")
+    return own.groupBy("address").agg(F.collect_list("digest").alias("template"))
 
 
 def host(url: Column | str) -> Column:
@@ -93,7 +108,15 @@ def host(url: Column | str) -> Column:
     return F.nullif(name, F.lit("")).alias("host")
 
 
-def _digests(page: Page) -> tuple[int, list[int], list[int]]:
-    subtrees = page.subtrees()
-    outside, inside = ({element.digest for element in subtrees if element.in_article == side} for side in (False, True))
-    return page.identity(), sorted(outside), sorted(inside)
+def _digests(page: Page) -> tuple[int, list[int], list[int], list[int]]:
+    """What copies of the page share, and the digests of its subtrees outside, around and inside articles."""
+    wrappers = set()
+    for element in page.elements:
+        if (element.in_article and element.has_text) or element in wrappers:
+            wrappers.add(element.parent)
+    outside, around, inside = set(), set(), set()
+    for element in page.subtrees():
+        (inside if element.in_article else around if element in wrappers else outside).add(element.digest)
+    # Copies of a story that is not marked as an article would erase each other if their adverts told them apart.
+    identity = page.identity() if wrappers else xxh3_64_intdigest(page.main_text(()).encode()) >> 1
+    return identity, sorted(outside), sorted(around), sorted(inside)

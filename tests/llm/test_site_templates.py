@@ -6,8 +6,9 @@ from html import unescape
 import pytest
 
 from claimloom.llm import jobs
+from claimloom.llm.corpus import Corpus
 from claimloom.llm.html_tree import Page
-from claimloom.llm.site_templates import extract_main_text
+from claimloom.llm.site_templates import extract_main_text, page_templates, site_templates
 from tests.llm.support import prose, sample_rows, table, with_clashing_columns
 from tests.support import assert_rows, sample_folder
 
@@ -48,11 +49,32 @@ def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, any_scale):
     slogan, quote = "<div><span>Fresh</span> every day</div>", "<p>Often quoted</p>"
     site = [(n, f"https://u@A.example:8{n}/", f"{slogan}<p>story {n}</p>{quote * (n < 10)}") for n in range(30)]
     others = [(30, "http://b.example/", slogan), (31, "http://b.example/2", f"{slogan}two"), (32, None, slogan)]
-    expected = [(n, f"story {n}" + "\nOften quoted" * (n < 10)) for n in range(30)]
+    expected = [(n, f"story {n}") for n in range(30)]
     expected += [(30, "Fresh every day"), (31, "Fresh every day\ntwo"), (32, "Fresh every day")]
     assert_rows(extract_main_text(table(spark, site + others, PAGES)).drop("url"), expected)
 
 
+def test_each_small_section_of_a_host_loses_its_own_template(spark, any_scale):
+    rows = [(n, "//a.example", f"<p>story {n}</p><div>Desk {n // 3}</div>") for n in range(62)]
+    expected = [(n, f"story {n}" + "\nDesk 20" * (n >= 60)) for n in range(62)]
+    assert_rows(extract_main_text(table(spark, rows, PAGES)).drop("url"), expected)
+
+
+def test_a_page_is_given_only_its_own_part_of_the_template(spark):
+    rows = [(n, "//a.example", f"<p>story {n}</p><div>Desk {n // 3}</div>") for n in range(60)]
+    templates = page_templates(*site_templates(Corpus.of(table(spark, rows, PAGES))))
+    assert_rows(templates.selectExpr("size(template)"), [(1,)] * 60)
+
+
+def test_a_story_that_is_served_with_changing_adverts_or_replies_stays(spark):
+    plain = [(f"<div class=ad>offer {n}</div><p>plain</p>", "plain") for n in range(3)]
+    story = "<div><article>marked</article></div>"
+    marked = [(f"{story}<div class=comments><article>reply {n}</article></div>", "marked") for n in range(3)]
+    site = list(enumerate([*plain, *marked, *((f"<p>story {n}", f"story {n}") for n in range(9))]))
+    pages = table(spark, [(n, "//a.example", html) for n, (html, _) in site], PAGES)
+    assert_rows(extract_main_text(pages).drop("url"), [(n, text) for n, (_, text) in site])
+
+
 def test_inside_an_article_only_what_is_on_nearly_every_page_is_template(spark):
     pages = [(n, "//a.example", f"<article><p>story {n}{'<p>Quoted' * (n < 7)}<p>Sign up</article>") for n in range(10)]
     expected = [(n, f"story {n}" + "\nQuoted" * (n < 7)) for n in range(10)]
