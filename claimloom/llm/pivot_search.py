@@ -3,12 +3,14 @@
 The index holds each vector's distances to the pivots. By the triangle inequality, the largest difference between
 a query's and a vector's pivot distances is a lower bound d on their own distance, and so (|q|² + |x|² - d²) / 2
 is an upper bound on their inner product. Candidates are scored from the best bound down, until no bound that is
-left reaches the k-th score. Vectors are integers, so scores and ties are exact.
+left reaches the k-th score. Vectors are integers, so scores and ties are exact. Pairs with a vector that is too
+large for 64-bit arithmetic are not bounded, but all scored with Python's integers.
 
 Queries and indexed rows meet in blocks of bounded size, which are dealt by row and not by value. How much the
 bounds eliminate depends on the data's intrinsic dimension: nearly all if it is low, and nothing for uniform noise.
 """
 
+import heapq
 import math
 from dataclasses import dataclass
 
@@ -38,18 +40,18 @@ class Blocks:
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
-    """floor(scale * x) for each component x. One that is null, not finite or beyond 64 bits becomes null."""
+    """floor(scale * x) for each component x, as a whole double. It is null if the product is null or not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled).cast("double")).when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(embedding, component)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The ``pivots``, and a stored ``table`` of (row, vec_id, vector, distances) with every usable vector."""
+    """The ``pivots``, and a stored ``table`` of (row, vec_id, vector, excess, distances) with every usable vector."""
 
     pivots: np.ndarray
     table: DataFrame
@@ -58,20 +60,21 @@ class PivotIndex:
     def build(cls, vectors: DataFrame, pivots: int = 32, sample_rows: int = 4096) -> "PivotIndex":
         """Index all rows of (vec_id, vector). The pivots are the outliers of about ``sample_rows`` of them.
 
-        A row takes no part if its id, its vector or a component is null, or if its scores could overflow.
+        A row takes no part if its id, its vector or a component is null, or if a component is not finite.
         A short or empty vector counts as padded with zeros. Other columns are ignored.
         """
         usable = _usable(vectors, "vec_id")
         fraction = min(1.0, sample_rows / max(vectors.count(), 1))
         sample = _usable(vectors.sample(fraction, seed=0), "vec_id").select("vector").toArrow()
-        chosen = farthest_first(_matrix(sample["vector"]), pivots)
+        chosen = farthest_first(_without_large(_matrix(sample["vector"])), pivots)
         return cls(chosen, _with_distances(usable.withColumn("row", F.monotonically_increasing_id()), chosen))
 
     def search(self, queries: DataFrame, k: int, blocks: Blocks = Blocks()) -> DataFrame:
         """The ``k`` best rows for each (query_id, vector), as (query_id, rank, vec_id, score).
 
         Ties go to the smaller vec_id. Repeated rows are candidates, or queries, of their own. With fewer than
-        ``k`` candidates all are given, so an empty index or an unusable query gives no rows.
+        ``k`` candidates all are given, so an empty index or an unusable query gives no rows. A pair whose score
+        does not fit a long is left out.
         """
         outsiders = _usable(queries, "query_id").withColumn("row", -1 - F.monotonically_increasing_id())
         return self._search(_with_distances(outsiders, self.pivots), k, blocks)
@@ -159,34 +162,75 @@ class PivotTable:
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
+    """Rows of (vec_id, vector, excess). Components beyond 64 bits stand in ``excess``, which is null without any."""
+    rows = rows.select(F.col(id_column).cast("long").alias("vec_id"), "vector")
+    holds_longs = rows.dtypes[1][1] == "array<bigint>"
+
+    def fits(x: Column) -> Column:
+        return F.lit(holds_longs) | (F.abs(x.cast("double")) < 2.0**63)
+
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    vector = F.transform("vector", lambda x: F.when(fits(x), x.cast("long")).otherwise(0))
+    excess = F.transform("vector", lambda x: F.when(fits(x), 0.0).otherwise(x.cast("double")))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite)
+    return rows.select("vec_id", vector.alias("vector"), F.when(~F.forall("vector", fits), excess).alias("excess"))
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            values = distances(_matrix(batch["vector"]), pivots).ravel()
+            values = distances(_without_large(_matrix(batch["vector"])), pivots).ravel()
             bounds = np.arange(0, len(values) + 1, len(pivots), dtype=np.int32)
             yield batch.append_column("distances", pa.ListArray.from_arrays(bounds, values))
 
-    return materialize(map_batches(rows, measure, "vec_id long, vector array<long>, row long, distances array<float>"))
+    columns = "vec_id long, vector array<long>, excess array<double>, row long, distances array<float>"
+    return materialize(map_batches(rows, measure, columns))
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    is_large = _is_large(_matrix(tile["vector"])) | np.asarray(tile["excess"].is_valid())
+    matches = _bounded_matches(tile.filter(~is_large), k) if not is_large.all() else []
+    if is_large.any():
+        matches += _large_matches(tile, is_large, k)
+    return pa.table(list(np.array(matches, np.int64).reshape(-1, len(_MATCH_COLUMNS)).T), _MATCH_COLUMNS)
+
+
+def _bounded_matches(tile: pa.Table, k: int) -> list[tuple]:
     is_query, rows, ids = (np.asarray(tile[name]) for name in ("is_query", "row", "vec_id"))
     vectors, to_pivots = _matrix(tile["vector"]), _matrix(tile["distances"])
     # Single precision is faster, and exact for integers up to 2^24.
     if _squared_norms(vectors).max() < 2**24:
         vectors = vectors.astype(np.float32)
     table, indexed_rows = PivotTable(ids[~is_query], vectors[~is_query], to_pivots[~is_query]), rows[~is_query]
-    matches = [
+    return [
         (rows[query], ids[query], *match)
         for query in np.flatnonzero(is_query)
         for match in zip(*table.best(vectors[query], to_pivots[query], k, indexed_rows != rows[query]))
     ]
-    return pa.table(list(np.array(matches, np.int64).reshape(-1, len(_MATCH_COLUMNS)).T), _MATCH_COLUMNS)
+
+
+def _large_matches(tile: pa.Table, is_large: np.ndarray, k: int) -> list[tuple]:
+    """Each query's ``k`` best among the pairs in which either vector is large, and whose score fits a long."""
+    is_query, rows, ids = (np.asarray(tile[name]) for name in ("is_query", "row", "vec_id"))
+    vectors, matches = _matrix(tile["vector"]).astype(object), []
+    for vector, excess in zip(vectors, tile["excess"].to_pylist()):
+        for place, value in enumerate(excess or ()):
+            vector[place] += int(value)
+    for query in np.flatnonzero(is_query):
+        others = ~is_query & (rows != rows[query]) & (is_large | is_large[query])
+        scored = zip(vectors[others] @ vectors[query], ids[others])
+        best = heapq.nsmallest(k, ((-score, vec_id) for score, vec_id in scored if -(2**63) <= score < 2**63))
+        matches += [(rows[query], ids[query], vec_id, -loss) for loss, vec_id in best]
+    return matches
+
+
+def _is_large(vectors: np.ndarray) -> np.ndarray:
+    return _squared_norms(vectors.astype(float)) >= MAX_SQUARED_NORM
+
+
+def _without_large(vectors: np.ndarray) -> np.ndarray:
+    """Put the origin in place of the large vectors, whose distances would overflow and are never used."""
+    return np.where(_is_large(vectors)[:, None], 0, vectors)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

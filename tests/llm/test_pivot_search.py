@@ -51,12 +51,28 @@ def test_ties_and_repeated_rows_come_out_right_across_blocks(spark):
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
-    usable = [(1, [0.5, -0.001]), (2, [1.0]), (3, []), (4, [0.0] * 5000)]
-    unusable = [(None, [1.0]), *((9, each) for each in (None, [None], [math.nan], [-math.inf], [3e38], [1e9]))]
+    usable = [(1, [0.5, -0.001]), (2, [1.0]), (3, []), (4, [0.0] * 5000), (5, [1e9]), (6, [3e38])]
+    unusable = [(None, [1.0]), *((9, each) for each in (None, [None], [math.nan], [-math.inf]))]
     embeddings = table(spark, usable + unusable, "vec_id long, embedding array<float>")
     index = PivotIndex.build(embeddings.withColumn("vector", quantize("embedding", 256)))
     queries = table(spark, [(1, [2, 3]), (8, None)], "query_id long, vector array<long>")
-    assert_rows(index.search(queries, 9), [(1, 1, 2, 512), (1, 2, 1, 253), (1, 3, 3, 0), (1, 4, 4, 0)])
+    expected = [(1, 1, 5, 512 * 10**9), (1, 2, 2, 512), (1, 3, 1, 253), (1, 4, 3, 0), (1, 5, 4, 0)]
+    assert_rows(index.search(queries, 9), expected)
+
+
+@pytest.mark.parametrize(("kind", "largest"), [("long", 2**63 - 1), ("double", 2**63), ("double", 2**130)])
+def test_large_vectors_lose_only_the_pairs_whose_score_does_not_fit_a_long(spark, kind, largest):
+    vectors = [[1], [0, 3], [-1, 2], [], [2**30, 1], [2**40, 2**40], [2**40, -(2**40)], [-(2**63)], [largest, 7]]
+    rows, expected = list(enumerate(vectors)), []
+    for vec_id, vector in rows:
+        others = [row for row in rows if row[0] != vec_id and -(2**63) <= plain_best(vector, [row], 1)[0][2] < 2**63]
+        expected += [(vec_id, *match) for match in plain_best(vector, others, 7)]
+    if kind == "long":
+        given = table(spark, rows, VECTORS)
+    else:
+        embeddings = table(spark, [(n, [x / 256 for x in row]) for n, row in rows], "vec_id long, vector array<float>")
+        given = embeddings.withColumn("vector", quantize("vector", 256))
+    assert_rows(PivotIndex.build(given).neighbours(F.lit(True), 7, Blocks(rows=3, queries=2)), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])]])
