@@ -9,6 +9,7 @@ written in no known form, which may then vouch for other patterns.
 The graph has each pair of pattern and value once, so copies add nothing to it, and its joins salt hot keys.
 """
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,12 +44,13 @@ _CANDIDATE, _MIN_CANDIDATE_LENGTH, _CONTEXT_CHARS = "candidate", 6, 60
 class Bootstrap:
     """A pattern is trusted from ``min_reliability`` on, and passes on ``damping`` of that to its values.
 
-    Each pass reaches one step further from the seeds, and so risks drifting to another subject.
+    Each pass reaches one step further from the seeds, and these two keep it from drifting to another subject.
+    Passes go on until one finds no new value, unless the caller limits their number with ``passes``.
     """
 
     min_reliability: float = 0.5
     damping: float = 0.95
-    passes: int = 4
+    passes: int | None = None
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def find_personal_data(
     A null or empty text has no spans. Null doc_ids and repeated rows are kept, and a tie between kinds goes to the
     later name. Other columns are ignored, and an empty table gives no rows.
     """
-    if bootstrap.passes < 1:
+    if bootstrap.passes is not None and bootstrap.passes < 1:
         raise ValueError("Bootstrapping takes one pass at least")
     corpus = Corpus.of(documents)
     mentions = materialize(_mentions(corpus.scan("text")))
@@ -195,8 +197,8 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tu
     """All known values as (value, kind, confidence), and the trusted patterns, once a pass finds no new value."""
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     open_edges = join_parent(edges, seeds, "value", "left_anti")
-    known, discovered = seeds, 0
-    for _ in range(settings.passes):
+    known, seen, discovered = seeds, seeds.select("value").limit(0), 0
+    for _ in itertools.islice(itertools.count(), settings.passes):
         patterns = materialize(_score_patterns(edges, known).where(F.col("reliability") >= settings.min_reliability))
         if patterns.isEmpty():
             break
@@ -205,7 +207,9 @@ def _bootstrap(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tu
         votes = votes.agg(F.round(settings.damping * any_is_right, 6).alias("confidence"))
         best = votes.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         found = materialize(best.select("value", "best.kind", "best.confidence"))
-        known, before, discovered = seeds.unionByName(found), discovered, found.count()
+        # A value can drop out again when others change their kind. Those ever seen only grow, so the loop ends.
+        seen = materialize(seen.union(found.select("value")).distinct())
+        known, before, discovered = seeds.unionByName(found), discovered, seen.count()
         if discovered == before:
             break
     return known, patterns

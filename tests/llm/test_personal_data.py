@@ -60,6 +60,16 @@ def test_patterns_find_new_values_which_vouch_for_further_patterns(spark, any_sc
     assert discovered(spark, texts, bootstrap=Bootstrap(passes=1)) == {("phone", number) for number in local}
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    # Made-up member numbers. Each context holds all thirty of one step and five of the next.
+    steps, texts = [[f"MBR-{step}{number:04d}" for number in range(30)] for step in range(7)], []
+    for name, known, following in zip("abcdef", steps, steps[1:]):
+        for part, word in enumerate(name + letter for letter in "klmnop"):
+            texts += [f"{word} {word} {value} {word}" for value in known + following[part::6]]
+    seeds = table(spark, [("member", value) for value in steps[0]], "kind string, value string")
+    assert discovered(spark, texts, seeds=seeds) == {("member", value) for step in steps for value in step}
+
+
 def test_given_seeds_teach_a_kind_but_copies_of_one_mention_teach_nothing(spark):
     numbers = [f"MBR-{number:05d}" for number in range(21)]
     texts = [*(f"member number {number}" for number in numbers), *["the host 10.0.0.1"] * 99, "the host 123456"]
