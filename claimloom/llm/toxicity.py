@@ -151,12 +151,7 @@ def _learn_lexicons(examples: DataFrame, classes: Mapping[str, Symbol]) -> list[
 
     seed = F.map_from_entries(constant_array(SEED_INSULTS.items(), "word string, chance double"))[F.col("term")]
     prior = F.coalesce(F.when(~F.col("is_stem"), F.log(seed / (1 - seed))), F.lit(_PRIOR))
-    # Many sightings of a stem in very few texts show only what those texts are about. Few texts are counted well
-    # enough by the bits that they set, which unlike their ids combine on the map side.
-    texts = F.expr("bit_count(bit_or(shiftleft(1L, int(example & 63))))")
-    sightings = F.least(F.count("*"), F.when(texts < _FEW_TEXTS, texts * (texts + 1)))
-    log_odds = (prior + sightings * F.max("pro")).alias("log_odds")
-    sighted = terms.where("clean_texts = 0").groupBy(*key, "is_stem").agg(log_odds)
+    sighted = _weigh_sightings(terms.where("clean_texts = 0"), [*key, "is_stem"], prior)
     # Only terms that the toxic texts speak for are looked up in the clean ones. The examples bound their number.
     promising = materialize(sighted.where("log_odds >= 0"))
     doubts = terms.where("clean_texts > 0").join(F.broadcast(promising), [*key, "is_stem"], "left_semi")
@@ -180,6 +175,23 @@ def _learn_lexicons(examples: DataFrame, classes: Mapping[str, Symbol]) -> list[
     return [Lexicon(*lexicon, classes) for lexicon in lexicons]
 
 
+def _weigh_sightings(seen: DataFrame, key: list[str], prior: Column) -> DataFrame:
+    """The ``key`` and ``log_odds`` of each term that has enough sightings to outweigh its prior.
+
+    Many sightings of a stem in very few texts show only what those texts are about, so n texts count for at most
+    n (n + 1). The bits that the texts set combine on the map side, unlike their ids, and are a lower bound on n.
+    The ids are counted wherever that bound leaves it open whether all sightings count.
+    """
+    bits = F.expr("bit_count(bit_or(shiftleft(1L, int(example & 63))))").alias("texts")
+    sightings, cap = F.col("sightings"), F.col("texts") * (F.col("texts") + 1)
+    totals = seen.groupBy(*key).agg(F.count("*").alias("sightings"), bits, F.max("pro").alias("pro"))
+    totals = materialize(totals.where(prior + sightings * F.col("pro") >= 0))
+    unsettled = seen.join(F.broadcast(totals.where(sightings > cap).select(*key)), key, "left_semi")
+    counted = materialize(unsettled.groupBy(*key).agg(F.count_distinct("example").alias("counted")))
+    settled = totals.join(F.broadcast(counted), key, "left").withColumn("texts", F.coalesce("counted", "texts"))
+    return settled.select(*key, (prior + F.least(sightings, cap) * F.col("pro")).alias("log_odds"))
+
+
 def _worth_of_evidence(examples: DataFrame) -> Iterator[tuple[int, bool, float, float]]:
     """For each lexicon and each part of its examples, the log-odds that a sighting and a clean text are worth."""
     sizes = examples.groupBy("for_curve", "toxic").sum("size").collect()

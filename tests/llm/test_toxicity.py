@@ -90,6 +90,15 @@ def test_unseen_forms_of_a_learned_stem_are_caught_and_held_out_labels_teach_not
     assert_rows(scores.selectExpr("doc_id", "score >= 0.3"), [(0, True), (1, False), (2, False)])
 
 
+def test_two_texts_teach_a_stem_even_if_their_hashes_end_alike(spark):
+    # Made-up insults. Of 65 texts, two must agree in the last six bits of their hashes.
+    texts = table(spark, [(n, f"zorfa{n} zorfb{n} zorfc{n}") for n in range(65)])
+    alike = texts.selectExpr("text", "xxhash64(text) & 63 AS bits").groupBy("bits").agg({"text": "collect_list"})
+    first, second, *_ = min(sorted(group) for _, group in alike.collect() if len(group) > 1)
+    documents = table(spark, enumerate([first, second, prose(120, 0)]))
+    assert "zorf" in ToxicityModel.fit(documents, table(spark, enumerate([1, 1, 0]), LABELS)).lexicon.stems
+
+
 def test_held_out_documents_of_the_sample_are_told_apart(spark):
     labels = dict(sample_rows("labels", "doc_id", "toxic", scale="sf0.1"))
     scores = jobs.toxicity_scores(spark, sample_folder("sf0.1")).collect()
