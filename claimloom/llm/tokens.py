@@ -20,8 +20,9 @@ from claimloom.llm.tasks import Batches, flatten, slices, unflatten
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
-_MEMO_BYTES = 32 * 2**20
+# Encoding a slice of text takes over ten times its size, and the memo is held twice while words are added to it.
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
+_MEMO_BYTES = 16 * 2**20
 _WORDS_AT_ONCE = 512
 
 # The signs that a byte-level model spells bytes with: the printable ones of Latin-1, and from U+0100 for the rest.

@@ -1,6 +1,7 @@
 """Encoding word by word gives exactly the ids of the whole texts."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -31,6 +32,16 @@ def test_any_text_gets_the_ids_that_the_tokenizer_gives_it_whole(monkeypatch, fi
     assert encoded(vocabulary, texts) == expected
 
 
+def test_a_large_batch_is_encoded_in_a_few_times_its_size():
+    vocabulary, batch = standard_vocabulary(), pa.record_batch({"text": ["the cat sat on the mat. " * 100] * 2500})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in vocabulary.encode(iter([batch]))) == batch.num_rows
+        assert tracemalloc.get_traced_memory()[1] < 3 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_texts_that_are_all_null_get_the_end_id():
     assert encoded(standard_vocabulary(), [None, None]) == [[2], [2]]
 

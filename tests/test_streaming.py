@@ -139,3 +139,18 @@ def test_a_streamed_load_quarantines_what_a_batch_load_rejects(spark, odd_folder
     rejects = DeliveryLoad(Folder(spark, str(tmp_path)), PHARMACY_CLAIMS).rejects().drop("file_name")
     expected = f"SELECT * EXCLUDE (target_table) FROM ({sql_definition('load_rejects')}) WHERE target_table LIKE 'ph%'"
     assert assert_matches_sql(rejects, odd_folder, expected) > 0
+
+
+@pytest.mark.parametrize(("every", "unloads"), [(None, "true"), ("1 second", "false")])
+def test_state_stays_loaded_only_while_a_job_keeps_running(spark, odd_folder, folder, every, unloads):
+    seen = []
+
+    class Watched(MonthlyMedicalCost):
+        def changed_rows(self, batch):
+            seen.append(batch.sparkSession.conf.get("spark.sql.streaming.stateStore.unloadOnCommit"))
+            return super().changed_rows(batch)
+
+    query = Watched(folder).start(base.table_feed(spark, odd_folder, "medical_claims"), every)
+    query.processAllAvailable()
+    query.stop()
+    assert seen == [unloads]
