@@ -9,6 +9,7 @@ from claimloom.benefits.schedule import STANDARD_MEDICAL, STANDARD_PHARMACY, Med
 from claimloom.functions.claims import known
 from claimloom.functions.money import cents, dollars, total
 from claimloom.operators.skew import colocate
+from claimloom.sources.storage import materialize
 from claimloom.sources.tables import PlanTables
 
 
@@ -90,7 +91,10 @@ def apply_family_maximum(
     their own id. A family's ``day_share`` is what its members still owe that day under their own maximums.
     """
     owed = apply_yearly_maximum(shares, schedule.out_of_pocket_maximum).join(families, "member_id", "left")
-    by_family = owed.groupBy(F.coalesce("family_id", "member_id").alias("family_id"), "share_date")
+    family_id = F.coalesce("family_id", "member_id").alias("family_id")
+    # Stored, so that sizing the shuffle by family does not run the members' accumulators a second time.
+    owed = materialize(owed.select(family_id, "share_date", "member_pays"))
+    by_family = colocate(owed, "family_id", "share_date").groupBy("family_id", "share_date")
     family_shares = by_family.agg(total("member_pays").alias("day_share"))
     return apply_yearly_maximum(family_shares, schedule.family_out_of_pocket_maximum, payer="family_id")
 
