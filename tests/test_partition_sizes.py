@@ -80,3 +80,7 @@ def test_family_days_are_spread_by_their_number(spark, capsys):
     paid = apply_family_maximum(shares, members)
     assert planned_partitions(paid, "family_id", capsys) == PARTITIONS
     assert paid.groupBy("member_pays", "plan_absorbs").agg(F.count("*")).collect() == [(8000, 1000, ROWS // 3)]
+
+
+def test_daily_cost_shares_are_spread_by_their_number(spark, even_folder):
+    assert_spread_and_right(spark, even_folder, "out_of_pocket_accumulator")
