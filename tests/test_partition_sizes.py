@@ -84,3 +84,7 @@ def test_family_days_are_spread_by_their_number(spark, capsys):
 
 def test_daily_cost_shares_are_spread_by_their_number(spark, even_folder):
     assert_spread_and_right(spark, even_folder, "out_of_pocket_accumulator")
+
+
+def test_the_charges_of_a_statement_are_spread_by_their_number(spark, even_folder):
+    assert_spread_and_right(spark, even_folder, "benefit_year_statement")
