@@ -88,3 +88,7 @@ def test_daily_cost_shares_are_spread_by_their_number(spark, even_folder):
 
 def test_the_charges_of_a_statement_are_spread_by_their_number(spark, even_folder):
     assert_spread_and_right(spark, even_folder, "benefit_year_statement")
+
+
+def test_the_fills_of_episodes_are_spread_by_their_number(spark, even_folder):
+    assert_spread_and_right(spark, even_folder, "medication_episodes")
