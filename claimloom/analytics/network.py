@@ -61,14 +61,14 @@ def provider_flow_rank(providers: DataFrame, claims: DataFrame) -> DataFrame:
         .where(known("next_date"))
         .withColumn("crowded", F.least(F.size("senders"), F.size("receivers")) == 0)
     )
-    edges = (
+    flows = (
         steps.select(F.explode("senders").alias("source"), "receivers")
         .select("source", F.explode("receivers").alias("target"))
         .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("units"))
     )
-    crowded = steps.where("crowded")
+    edges = colocate(flows, "source", "target").groupBy("source", "target").agg(F.count("*").alias("units"))
+    # Stored apart, a few crowded days are known to be few, and the claims are not shuffled to meet them.
+    crowded = materialize(steps.where("crowded"))
     crowds = None if crowded.isEmpty() else _crowds(crowded, seen, listed)
     return pagerank(listed.toDF("node"), edges, crowds).withColumnRenamed("node", "provider_id")
 

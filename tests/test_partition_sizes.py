@@ -92,3 +92,10 @@ def test_the_charges_of_a_statement_are_spread_by_their_number(spark, even_folde
 
 def test_the_fills_of_episodes_are_spread_by_their_number(spark, even_folder):
     assert_spread_and_right(spark, even_folder, "medication_episodes")
+
+
+def test_the_visits_of_patient_flows_are_spread_by_their_number(spark, even_folder):
+    with runs_a_stage_of(spark, PARTITIONS):
+        ranks = JOBS["provider_flow_rank"](spark, even_folder).collect()
+    assert (len(ranks), sum(row.inflow for row in ranks)) == (100, 200)
+    assert sum(row.score for row in ranks) == pytest.approx(1)
