@@ -1,5 +1,7 @@
 """Jobs that run over a whole model: its business terms, the values of its dimensions, and its keys."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from claimloom.functions.claims import known
 from claimloom.metrics.query import Metrics
 from claimloom.operators.frames import union_all
 from claimloom.operators.ranking import top_per_group
+from claimloom.operators.skew import HotKeys, is_small, partitions_for, spread
 
 
 def resolve_terms(metrics: Metrics, measure_terms: DataFrame) -> DataFrame:
@@ -50,15 +53,11 @@ def metric_by_synonym(metrics: Metrics, measure_terms: DataFrame) -> DataFrame:
 
 def dimension_values(metrics: Metrics, k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of every dimension, as text, and its number of distinct values."""
-    values = union_all(
-        metrics.tables[table.name]
-        .select(*(F.expr(dimension.expr).cast("string").alias(dimension.name) for dimension in table.dimensions))
-        .unpivot([], None, "dimension", "sample_value")
+    counts = _value_counts(
+        metrics.tables[table.name].select(*(F.expr(each.expr).cast("string").alias(each.name) for each in dimensions))
         for table in metrics.model.tables
-        if table.dimensions
+        if (dimensions := table.dimensions)
     )
-    by_value = values.where(known("sample_value")).groupBy("dimension", "sample_value")
-    counts = by_value.agg(F.count("*").alias("row_count"))
     top = top_per_group(counts, ["dimension"], [F.desc("row_count"), "sample_value"], k)
     # Reading row_count here too keeps both uses of the counts identical, so they share one shuffle.
     cardinality = counts.groupBy("dimension").agg(F.count_if(F.col("row_count") > 0).alias("distinct_values"))
@@ -83,6 +82,40 @@ def key_audit(metrics: Metrics) -> DataFrame:
     return union_all(findings)
 
 
+def _value_counts(tables: Iterable[DataFrame]) -> DataFrame:
+    """The ``row_count`` of each non-null ``sample_value`` of each column, or ``dimension``, of the tables.
+
+    Values that repeat much are combined on the map side. That gains little for a column of ids, of which a task
+    would hold all that it reads, so those are first spread over as many partitions as they need.
+    """
+    key, repeating, spread_out = ("dimension", "sample_value"), [], []
+
+    def values_of(rows: DataFrame, columns: list[str]) -> DataFrame:
+        return rows.unpivot([], columns, *key).where(known("sample_value"))
+
+    for rows in tables:
+        row_count, varied = _varied_columns(rows)
+        if others := [column for column in rows.columns if column not in varied]:
+            repeating.append(values_of(rows, others))
+        if varied:
+            values = values_of(rows, varied)
+            if hot := HotKeys.find(values, "sample_value"):
+                frequent, values = hot.split(values)
+                repeating.append(frequent)
+            spread_out.append(spread(values, row_count * len(varied), *key))
+    parts = [union_all(repeating), *spread_out] if repeating else spread_out
+    return union_all(part.groupBy(*key).agg(F.count("*").alias("row_count")) for part in parts)
+
+
+def _varied_columns(rows: DataFrame) -> tuple[int, list[str]]:
+    """The number of rows, and the columns with more different values than one partition takes. Small input has none."""
+    if is_small(rows):
+        return 0, []
+    row_count, *values = rows.agg(F.count("*"), *(F.approx_count_distinct(name, 0.2) for name in rows.columns)).first()
+    varied = [name for name, count in zip(rows.columns, values) if partitions_for(rows.sparkSession, count) > 1]
+    return row_count, varied
+
+
 def _summarize(counts: DataFrame, is_bad: Column, table: str, column: str, kind: str) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))

@@ -99,3 +99,14 @@ def test_the_visits_of_patient_flows_are_spread_by_their_number(spark, even_fold
         ranks = JOBS["provider_flow_rank"](spark, even_folder).collect()
     assert (len(ranks), sum(row.inflow for row in ranks)) == (100, 200)
     assert sum(row.score for row in ranks) == pytest.approx(1)
+
+
+def test_ids_are_spread_by_their_number_before_they_are_counted(spark, even_folder, capsys):
+    values = JOBS["dimension_values"](spark, even_folder)
+    assert planned_partitions(values, "sample_value", capsys) >= PARTITIONS
+    assert_matches_sql(values, even_folder, sql_definition("dimension_values"))
+
+
+def test_one_frequent_value_among_ids_is_counted_in_full(spark, tmp_path):
+    folder = write_folder(tmp_path, medical_claims=[{"claim_id": f"C{min(n, 200)}"} for n in range(300)])
+    assert assert_matches_sql(JOBS["dimension_values"](spark, folder), folder, sql_definition("dimension_values"))
