@@ -110,3 +110,8 @@ def test_ids_are_spread_by_their_number_before_they_are_counted(spark, even_fold
 def test_one_frequent_value_among_ids_is_counted_in_full(spark, tmp_path):
     folder = write_folder(tmp_path, medical_claims=[{"claim_id": f"C{min(n, 200)}"} for n in range(300)])
     assert assert_matches_sql(JOBS["dimension_values"](spark, folder), folder, sql_definition("dimension_values"))
+
+
+def test_the_history_before_contacts_is_spread_by_its_length(spark, even_folder):
+    with runs_a_stage_of(spark, PARTITIONS):
+        assert JOBS["outreach_response_score"](spark, even_folder).count() == ROWS // 40
