@@ -11,12 +11,16 @@ from claimloom.functions.dates import days_in_year, year_end, year_start
 from claimloom.operators.skew import colocate, join_parent
 
 
-def supplied_fills(fills: DataFrame, drugs: DataFrame, until: date) -> DataFrame:
-    """The distinct fills of the listed ``drugs`` that give supply and are dated by a day, with the drug's columns."""
+def supplied_fills(fills: DataFrame, drugs: DataFrame, until: date, repeats: int = 1) -> DataFrame:
+    """The distinct fills of the listed ``drugs`` that give supply and are dated by a day, with the drug's columns.
+
+    They are partitioned by member, with room for the caller to make so many ``repeats`` of each.
+    """
     dispensed = fills.where(known("member_id") & (F.col("days_supply") > 0) & (F.col("fill_date") <= until))
     dispensed = dispensed.select("rx_id", "member_id", "drug_name", "fill_date", "days_supply")
     listed = join_parent(dispensed, drugs.select("drug_name"), "drug_name", "left_semi")
-    return join_parent(colocate(listed, "member_id", "fill_date").distinct(), drugs, "drug_name", keys_of=dispensed)
+    by_member = colocate(listed, "member_id", "fill_date", repeats=repeats)
+    return join_parent(by_member.distinct(), drugs, "drug_name", keys_of=dispensed)
 
 
 def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFrame:

@@ -17,7 +17,7 @@ from claimloom.functions.claims import known
 from claimloom.functions.dates import in_year, year_end
 from claimloom.functions.labs import is_hba1c, latest_result
 from claimloom.operators.code_sets import CodeSets
-from claimloom.operators.skew import join_parent
+from claimloom.operators.skew import colocate, join_parent
 from claimloom.quality.adherence import supplied_fills, supply_coverage
 from claimloom.sources.tables import PlanTables
 
@@ -85,6 +85,9 @@ class MemberHistory:
             doctors = doctors.select("provider_id", F.lit(True).alias("by_eye_doctor")).distinct()
             is_exam = F.col("eye_exam") & F.col("by_eye_doctor") & in_year("service_date", self.year)
             flagged = join_parent(flagged, doctors, "provider_id", "left").withColumn(SPECIALIST_EYE_EXAM, is_exam)
+        if len(self.as_of) > 1:
+            # Otherwise every map task would hold nearly all members, once for each snapshot.
+            flagged = colocate(flagged, "member_id", keys_of=self.tables.medical_claims)
         latest = (F.max(F.when(F.col(fact), F.col("service_date"))).alias(fact) for fact in facts)
         return self.snapshots(flagged, "service_date").groupBy(KEY).agg(*latest)
 
@@ -111,7 +114,7 @@ class MemberHistory:
         if facts == [STATIN_FILL]:
             fills = self.snapshots(relevant.where(in_year("fill_date", self.year)), "fill_date")
             return fills.groupBy(KEY).agg(F.max("fill_date").alias(STATIN_FILL))
-        fills = self.snapshots(supplied_fills(relevant, drugs, year_end(self.year)), "fill_date")
+        fills = self.snapshots(supplied_fills(relevant, drugs, year_end(self.year), len(self.as_of)), "fill_date")
 
         def summary(name: str) -> Column:
             if name == STATIN_FILL:

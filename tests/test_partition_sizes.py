@@ -115,3 +115,10 @@ def test_one_frequent_value_among_ids_is_counted_in_full(spark, tmp_path):
 def test_the_history_before_contacts_is_spread_by_its_length(spark, even_folder):
     with runs_a_stage_of(spark, PARTITIONS):
         assert JOBS["outreach_response_score"](spark, even_folder).count() == ROWS // 40
+
+
+def test_fills_are_spread_with_room_for_every_snapshot(spark, even_folder, capsys):
+    gaps = JOBS["rolling_care_gaps"](spark, even_folder)
+    assert planned_partitions(gaps, "member_id", capsys) == 4 * PARTITIONS
+    # In each quarter, every member lacks a colorectal screening and enough days of diabetes drugs.
+    assert gaps.select("eligible_members", "open_gaps").collect() == [(ROWS // 4, ROWS // 4)] * 8
