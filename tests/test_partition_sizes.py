@@ -122,3 +122,7 @@ def test_fills_are_spread_with_room_for_every_snapshot(spark, even_folder, capsy
     assert planned_partitions(gaps, "member_id", capsys) == 4 * PARTITIONS
     # In each quarter, every member lacks a colorectal screening and enough days of diabetes drugs.
     assert gaps.select("eligible_members", "open_gaps").collect() == [(ROWS // 4, ROWS // 4)] * 8
+
+
+def test_the_fills_of_days_covered_are_spread_by_their_number(spark, even_folder):
+    assert_spread_and_right(spark, even_folder, "days_covered")
