@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.literals import sql_list
 from claimloom.functions.text import word_runs
-from claimloom.operators.skew import join_parent
+from claimloom.operators.skew import join_parent, spread
 from claimloom.schemas import POLICY_DOCS
 from claimloom.search.passages import split_passages
 from claimloom.session import run_together
@@ -21,6 +21,9 @@ PASSAGE = ["doc_id", "chunk_id"]
 # Up to this many searched terms are written into the query. More are joined.
 MAX_INLINE_TERMS = 1_000
 
+# A word and the blank after it, for sizing a shuffle before the texts are tokenized.
+_CHARACTERS_PER_WORD = 6
+
 _TABLES = {
     "passages": "doc_id long, chunk_id int, category string, title string, text string",
     "term_frequencies": "term string, doc_id long, chunk_id int, category string, chunk_length long, tf long",
@@ -147,7 +150,8 @@ class IndexStore:
                 return self._read_table(name, folder.path)
 
             counts = store("term_frequencies", count_terms(store("passages", passages)))
-            summaries = {"document_frequencies": term_statistics(counts), "lengths": passage_lengths(counts)}
+            by_document = spread(counts, counts.count(), "term", "doc_id")
+            summaries = {"document_frequencies": term_statistics(by_document), "lengths": passage_lengths(counts)}
             run_together(self.spark, lambda summary: store(*summary), summaries.items())
 
     def _read_table(self, name: str, *parts: str) -> DataFrame:
@@ -159,6 +163,12 @@ def open_index(spark: SparkSession, tables: PlanTables, stored: str | None = Non
     return IndexStore(Folder(spark, stored)).read() if stored else SearchIndex.of(tables.policy_docs)
 
 
+def spread_by_words(rows: DataFrame, text: Column, *keys: str) -> DataFrame:
+    """Shuffle stored rows into enough partitions for each word of their ``text`` to become a row."""
+    characters = rows.agg(F.sum(F.length(text))).first()[0] or 0
+    return spread(rows, characters / _CHARACTERS_PER_WORD, *keys)
+
+
 def count_terms(passages: DataFrame) -> DataFrame:
     """The term frequencies of passages, over title and text.
 
@@ -166,7 +176,7 @@ def count_terms(passages: DataFrame) -> DataFrame:
     counted where they are.
     """
     return (
-        passages.repartition(*PASSAGE)
+        spread_by_words(passages, _titled_text(), *PASSAGE)
         .select(*PASSAGE, "category", _words().alias("words"))
         .withColumn("chunk_length", F.size("words").cast("long"))
         .withColumn("word", F.explode("words"))
@@ -187,8 +197,12 @@ def passage_lengths(term_frequencies: DataFrame) -> DataFrame:
     return term_frequencies.select(*PASSAGE, "chunk_length").distinct()
 
 
+def _titled_text() -> Column:
+    return F.concat_ws("\n", "title", "text")
+
+
 def _words() -> Column:
-    return word_runs(F.concat_ws("\n", "title", "text"))
+    return word_runs(_titled_text())
 
 
 def _passages_of(documents: DataFrame) -> DataFrame:

@@ -126,3 +126,9 @@ def test_fills_are_spread_with_room_for_every_snapshot(spark, even_folder, capsy
 
 def test_the_fills_of_days_covered_are_spread_by_their_number(spark, even_folder):
     assert_spread_and_right(spark, even_folder, "days_covered")
+
+
+def test_passages_are_spread_by_their_words(spark, even_folder, tmp_path):
+    entries = JOBS["build_policy_index"](spark, even_folder, str(tmp_path))
+    assert assert_matches_sql(entries, even_folder, sql_definition("build_policy_index")) == ROWS
+    assert len(list(tmp_path.rglob("term_frequencies/*.parquet"))) > PARTITIONS * 0.8
