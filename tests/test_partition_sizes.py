@@ -132,3 +132,9 @@ def test_passages_are_spread_by_their_words(spark, even_folder, tmp_path):
     entries = JOBS["build_policy_index"](spark, even_folder, str(tmp_path))
     assert assert_matches_sql(entries, even_folder, sql_definition("build_policy_index")) == ROWS
     assert len(list(tmp_path.rglob("term_frequencies/*.parquet"))) > PARTITIONS * 0.8
+
+
+def test_arriving_passages_are_spread_by_their_words(spark, even_folder, tmp_path):
+    terms = JOBS["stream_policy_index"](spark, even_folder, str(tmp_path))
+    assert assert_matches_sql(terms, even_folder, sql_definition("stream_policy_index"))
+    assert len(list(tmp_path.rglob("term_frequencies/*.parquet"))) > PARTITIONS * 0.8
