@@ -138,3 +138,7 @@ def test_arriving_passages_are_spread_by_their_words(spark, even_folder, tmp_pat
     terms = JOBS["stream_policy_index"](spark, even_folder, str(tmp_path))
     assert assert_matches_sql(terms, even_folder, sql_definition("stream_policy_index"))
     assert len(list(tmp_path.rglob("term_frequencies/*.parquet"))) > PARTITIONS * 0.8
+
+
+def test_billed_services_are_spread_by_their_number(spark, even_folder):
+    assert_spread_and_right(spark, even_folder, "duplicate_billing")
