@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.text import word_runs
 from claimloom.operators.ranking import top_per_group
 from claimloom.operators.skew import join_parent
-from claimloom.search.index import PASSAGE, SearchIndex
+from claimloom.search.index import PASSAGE, SearchIndex, spread_by_words
 from claimloom.search.keyword import in_scope, question_terms, weigh_terms
 from claimloom.sources.storage import materialize
 
@@ -37,7 +37,7 @@ def best_sentences(index: SearchIndex, questions: DataFrame, k: int) -> DataFram
     sentence = [*place, "digest", "length"]
     runs = F.concat(word_runs("answer"), word_runs(F.coalesce("title", F.lit(""))))
     terms = (
-        sentences.repartition(*place)
+        spread_by_words(sentences, F.concat_ws(" ", "answer", "title"), *place)
         .withColumns({"digest": F.xxhash64("answer"), "length": F.length("answer"), "own": F.size(word_runs("answer"))})
         .select(*sentence, "category", "own", F.posexplode(runs).alias("number", "run"))
         .groupBy(*sentence, "category", term)

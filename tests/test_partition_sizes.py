@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from claimloom.benefits.accumulator import apply_family_maximum
 from claimloom.plans import JOBS, sql_definition
+from claimloom.search.index import SearchIndex
+from claimloom.search.quotes import best_sentences
 from tests.support import assert_matches_sql, settings, write_folder
 
 ROWS, ROWS_PER_PARTITION = 1200, 40
@@ -142,3 +144,10 @@ def test_arriving_passages_are_spread_by_their_words(spark, even_folder, tmp_pat
 
 def test_billed_services_are_spread_by_their_number(spark, even_folder):
     assert_spread_and_right(spark, even_folder, "duplicate_billing")
+
+
+def test_sentences_are_spread_by_their_words(spark, even_folder, capsys):
+    questions = spark.sql("SELECT 1L AS question_id, 'visit 00007' AS text, string(NULL) AS category")
+    quotes = best_sentences(SearchIndex.of(spark.read.parquet(f"{even_folder}/policy_docs.parquet")), questions, 1)
+    assert planned_partitions(quotes, "position", capsys) == PARTITIONS
+    assert [quote.answer for quote in quotes.collect()] == ["Rules cover visit 00007 under plans."]
