@@ -15,7 +15,7 @@ from claimloom.sources.stage import Stage
 from claimloom.sources.storage import output_folder
 from claimloom.sources.tables import PlanTables
 from claimloom.streaming import claims, files, labs
-from claimloom.streaming.base import FILES_PER_BATCH, table_feed
+from claimloom.streaming.base import FILES_PER_BATCH, rows_arrived, table_feed
 
 
 def stream_pharmacy_file_load(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_pharmacy_file_load(spark: SparkSession, data_dir: str, destination: s
 def stream_claim_dedup(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Pass the claims feed on without its re-sent rows."""
     job = claims.DistinctClaims(output_folder(spark, destination, "distinct-claims"))
-    return job.catch_up(table_feed(spark, data_dir, "medical_claims"))
+    return job.catch_up(table_feed(spark, data_dir, "medical_claims"), rows_arrived(spark, data_dir, "medical_claims"))
 
 
 def stream_monthly_medical_cost(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

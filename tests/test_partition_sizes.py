@@ -151,3 +151,10 @@ def test_sentences_are_spread_by_their_words(spark, even_folder, capsys):
     quotes = best_sentences(SearchIndex.of(spark.read.parquet(f"{even_folder}/policy_docs.parquet")), questions, 1)
     assert planned_partitions(quotes, "position", capsys) == PARTITIONS
     assert [quote.answer for quote in quotes.collect()] == ["Rules cover visit 00007 under plans."]
+
+
+def test_the_state_of_distinct_claims_is_sized_by_the_backlog(spark, even_folder, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert JOBS["stream_claim_dedup"](spark, even_folder, str(tmp_path)).count() == ROWS
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == PARTITIONS // 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
