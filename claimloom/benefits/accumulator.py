@@ -8,7 +8,7 @@ from claimloom.benefits.pharmacy import rx_cost_share
 from claimloom.benefits.schedule import STANDARD_MEDICAL, STANDARD_PHARMACY, MedicalSchedule, PharmacySchedule
 from claimloom.functions.claims import known
 from claimloom.functions.money import cents, dollars, total
-from claimloom.operators.skew import colocate
+from claimloom.operators.skew import colocate, condense
 from claimloom.sources.storage import materialize
 from claimloom.sources.tables import PlanTables
 
@@ -120,10 +120,12 @@ def _daily_cents(tables: PlanTables, medical: MedicalSchedule, pharmacy: Pharmac
         emergency_copays = F.sum(F.when(network & (benefit == "emergency"), F.col("cents")).otherwise(0))
         return charged - F.when(F.bool_or(benefit == "admission"), emergency_copays).otherwise(0)
 
-    return (
-        colocate(charges, *day, keys_of=all_days.where(known(*day)))
-        .groupBy(*day, "benefit", "item", "in_network")
-        .agg(F.max("cents").alias("cents"))
-        .groupBy(*day)
-        .agg(owed(F.col("in_network")).alias("inside"), owed(~F.col("in_network")).alias("outside"))
-    )
+    def per_day(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*day, "benefit", "item", "in_network")
+            .agg(F.max("cents").alias("cents"))
+            .groupBy(*day)
+            .agg(owed(F.col("in_network")).alias("inside"), owed(~F.col("in_network")).alias("outside"))
+        )
+
+    return condense(charges, per_day, *day, keys_of=all_days.where(known(*day)))

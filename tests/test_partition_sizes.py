@@ -51,6 +51,29 @@ def even_folder(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module", params=[1, 25], ids=["on one day", "on many days"])
+def hot_member_folder(request, tmp_path_factory) -> str:
+    """A plan that is made up for these tests, in which one member has a hundred claims and fills and all others two."""
+    events = [(n, f"M{n // 2}", "2025-01-10") for n in range(ROWS)]
+    events += [(ROWS + n // 2, "UNKNOWN", f"2025-02-{1 + n // 2 % request.param:02d}") for n in range(100)]
+    visit = {"provider_id": "P1", "procedure_code": "X1", "claim_status": "Approved", "service_type": "ER"}
+    fill = {"drug_name": "Metformin", "days_supply": 30, "paid_amt": "9.00"}
+    contact = {"channel": "phone", "contact_date": "2026-01-01"}
+    return write_folder(
+        tmp_path_factory.mktemp("hot"),
+        providers=[{"provider_id": "P1", "network_status": "In-Network"}],
+        medical_claims=[
+            {"claim_id": f"C{n}", "member_id": member, "service_date": day, "paid_amt": "90.00", **visit}
+            for n, member, day in events
+        ],
+        pharmacy_claims=[
+            {"rx_id": f"R{n}", "member_id": member, "fill_date": day, **fill} for n, member, day in events
+        ],
+        formulary=[{"drug_name": "Metformin", "therapy_class": "metformin", "tier": 1, "maintenance": True}],
+        outreach_contacts=[{"contact_id": n, "member_id": member, **contact} for n, member, _ in events[::100]],
+    )
+
+
 @contextmanager
 def runs_a_stage_of(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Assert that the block runs a stage with at least so many tasks."""
@@ -76,6 +99,12 @@ def assert_spread_and_right(spark: SparkSession, folder: str, name: str) -> None
         assert assert_matches_sql(JOBS[name](spark, folder), folder, sql_definition(name))
 
 
+def assert_ends_spread_and_right(spark: SparkSession, folder: str, name: str) -> None:
+    result = JOBS[name](spark, folder)
+    assert len({row[-1] for row in result.select("*", F.spark_partition_id()).collect()}) >= PARTITIONS
+    assert assert_matches_sql(result, folder, sql_definition(name))
+
+
 def test_family_days_are_spread_by_their_number(spark, capsys):
     members = spark.range(ROWS).selectExpr("string(id) AS member_id", "string(id div 3) AS family_id")
     shares = members.selectExpr("member_id", "DATE '2025-01-10' AS share_date", "3000::DECIMAL(20, 2) AS day_share")
@@ -158,3 +187,7 @@ def test_the_state_of_distinct_claims_is_sized_by_the_backlog(spark, even_folder
     assert JOBS["stream_claim_dedup"](spark, even_folder, str(tmp_path)).count() == ROWS
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == PARTITIONS // 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_hot_member_leaves_the_yearly_accumulators_spread(spark, hot_member_folder):
+    assert_ends_spread_and_right(spark, hot_member_folder, "out_of_pocket_accumulator")
