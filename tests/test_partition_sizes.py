@@ -191,3 +191,7 @@ def test_the_state_of_distinct_claims_is_sized_by_the_backlog(spark, even_folder
 
 def test_a_hot_member_leaves_the_yearly_accumulators_spread(spark, hot_member_folder):
     assert_ends_spread_and_right(spark, hot_member_folder, "out_of_pocket_accumulator")
+
+
+def test_a_hot_member_leaves_the_yearly_statements_spread(spark, hot_member_folder):
+    assert_ends_spread_and_right(spark, hot_member_folder, "benefit_year_statement")
