@@ -17,7 +17,7 @@ from claimloom.functions.labs import is_hba1c, latest_result
 from claimloom.functions.money import total
 from claimloom.operators.enrollment import coverage_spans, spans_cover
 from claimloom.operators.skew import join_parent
-from claimloom.quality.adherence import supplied_fills
+from claimloom.quality.adherence import daily_supply
 from claimloom.sources.storage import materialize
 
 
@@ -59,7 +59,7 @@ def glp1_continuation_check(
     ``continued_on``. The ``outcome`` is 'improved', 'not_improved', or 'not_tested' if either result is missing.
     """
     first, continued, tested = F.col("first_fill_date"), F.col("continued_on"), F.col("result_date")
-    supplied = supplied_fills(fills, formulary.where(in_class("glp1")).select("drug_name"), date.max)
+    supplied = daily_supply(fills, formulary.where(in_class("glp1")).select("drug_name"), date.max)
     continuing = materialize(
         fill_days(supplied, ["member_id"], schedule.glp1_max_gap_days)
         .withColumn("first_fill_date", F.min("fill_date").over(Window.partitionBy("member_id", "course_no")))

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.benefits.schedule import STANDARD_PHARMACY, PharmacySchedule
-from claimloom.quality.adherence import supplied_fills
+from claimloom.quality.adherence import daily_supply
 
 
-def fill_days(fills: DataFrame, group: Sequence[str], grace_days: int = 0) -> DataFrame:
-    """One row per ``group`` and fill date, with the number of its ``fills`` and their ``supply``.
+def fill_days(days: DataFrame, group: Sequence[str], grace_days: int = 0) -> DataFrame:
+    """Chain a ``daily_supply``, which has one row per ``group`` and fill date, into courses.
 
     ``runs_out`` is the first day, counted from 1970, without supply from this or an earlier fill, and ``gap_days``
     the uncovered days just before the fill. ``course_no`` goes up at each gap of more than ``grace_days``.
@@ -23,8 +23,7 @@ def fill_days(fills: DataFrame, group: Sequence[str], grace_days: int = 0) -> Da
     day, supply, supplied = F.unix_date("fill_date"), F.col("supply"), F.col("supplied")
     in_order = Window.partitionBy(*group).orderBy("fill_date")
     return (
-        fills.groupBy(*group, "fill_date")
-        .agg(F.count("*").alias("fills"), F.sum("days_supply").alias("supply"))
+        days.select(*group, "fill_date", "fills", "supply")
         .withColumn("supplied", F.sum(supply).over(in_order))
         # Supply runs out after all days supplied so far, delayed by the days on which there was none.
         .withColumn("runs_out", supplied + F.max(day - (supplied - supply)).over(in_order))
@@ -44,7 +43,7 @@ def medication_episodes(
     Repeated rows count once. Fills without a member, a positive supply or a formulary drug are left out.
     """
     group, supply_days = ["member_id", "therapy_class"], F.col("supply_days")
-    supplied = supplied_fills(fills, formulary.select("drug_name", "therapy_class"), as_of)
+    supplied = daily_supply(fills, formulary.select("drug_name", "therapy_class"), as_of)
     last_day = F.max("runs_out") - 1
     has_ended = last_day <= F.unix_date(F.lit(as_of))
     is_opioid = F.col("therapy_class") == "opioid"

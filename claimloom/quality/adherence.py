@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
 from claimloom.functions.dates import days_in_year, year_end, year_start
-from claimloom.operators.skew import colocate, join_parent
+from claimloom.operators.skew import colocate, condense, join_parent
 
 
 def supplied_fills(fills: DataFrame, drugs: DataFrame, until: date, repeats: int = 1) -> DataFrame:
@@ -23,6 +23,28 @@ def supplied_fills(fills: DataFrame, drugs: DataFrame, until: date, repeats: int
     return join_parent(by_member.distinct(), drugs, "drug_name", keys_of=dispensed)
 
 
+def daily_supply(fills: DataFrame, drugs: DataFrame, until: date, repeats: int = 1) -> DataFrame:
+    """The distinct fills of the listed ``drugs`` that give supply and are dated by a day, merged per date.
+
+    There is one row for each member, fill date and value of the drugs' columns other than the name, with the number
+    of its ``fills``, their ``supply`` and the ``longest`` of them. The rows are partitioned by member, with room for
+    the caller to make so many ``repeats`` of each.
+    """
+    dispensed = fills.where(known("member_id") & (F.col("days_supply") > 0) & (F.col("fill_date") <= until))
+    dispensed = dispensed.select("rx_id", "member_id", "drug_name", "fill_date", "days_supply")
+    listed = join_parent(dispensed, drugs.select("drug_name"), "drug_name", "left_semi")
+    supplies = F.sum("days_supply").alias("supply"), F.max("days_supply").alias("longest")
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return (
+            join_parent(rows.distinct(), drugs, "drug_name", keys_of=dispensed)
+            .groupBy("member_id", *drugs.drop("drug_name").columns, "fill_date")
+            .agg(F.count("*").alias("fills"), *supplies)
+        )
+
+    return condense(listed, per_day, "member_id", "fill_date", repeats=repeats)
+
+
 def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFrame:
     """Covered days of the year for each ``group`` of fills that has a fill in it.
 

@@ -195,3 +195,7 @@ def test_a_hot_member_leaves_the_yearly_accumulators_spread(spark, hot_member_fo
 
 def test_a_hot_member_leaves_the_yearly_statements_spread(spark, hot_member_folder):
     assert_ends_spread_and_right(spark, hot_member_folder, "benefit_year_statement")
+
+
+def test_a_hot_member_leaves_the_episodes_spread(spark, hot_member_folder):
+    assert_ends_spread_and_right(spark, hot_member_folder, "medication_episodes")
