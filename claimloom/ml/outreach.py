@@ -9,7 +9,7 @@ from claimloom.functions.claims import is_service, known
 from claimloom.ml.features import decades_past_fifty, log_amount, member_traits
 from claimloom.ml.logistic import fit_logistic
 from claimloom.operators.frames import union_all
-from claimloom.operators.skew import colocate, join_parent
+from claimloom.operators.skew import condense, join_parent
 from claimloom.sources.storage import materialize
 
 CHANNELS = ("letter", "phone", "physician", "portal", "text message")
@@ -73,18 +73,18 @@ def _history_before_contacts(contacts: DataFrame, claims: DataFrame) -> DataFram
         claims.select("member_id", F.col("service_date").alias("day"), preventive.alias("preventive")),
         contacts.select("member_id", F.col("contact_date").alias("day"), "responded", F.lit(True).alias("contacted")),
     ]
-    days = (
-        colocate(union_all(events).where(known("member_id", "day")), "member_id")
-        .groupBy("member_id", "day")
-        .agg(
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("member_id", "day").agg(
             F.count("preventive").alias("claims"),
             F.count_if("preventive").alias("preventive"),
             F.count_if("responded").alias("answered"),
             F.count_if(~F.col("responded")).alias("ignored"),
             F.bool_or("contacted").alias("contacted"),
         )
-        .withColumn("day_no", F.unix_date("day"))
-    )
+
+    dated = union_all(events).where(known("member_id", "day"))
+    days = condense(dated, per_day, "member_id", "day").withColumn("day_no", F.unix_date("day"))
     timeline = Window.partitionBy("member_id").orderBy("day_no")
     last_year, ever = timeline.rangeBetween(-365, -1), timeline.rangeBetween(Window.unboundedPreceding, -1)
     counts = {

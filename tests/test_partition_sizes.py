@@ -199,3 +199,8 @@ def test_a_hot_member_leaves_the_yearly_statements_spread(spark, hot_member_fold
 
 def test_a_hot_member_leaves_the_episodes_spread(spark, hot_member_folder):
     assert_ends_spread_and_right(spark, hot_member_folder, "medication_episodes")
+
+
+def test_a_hot_member_leaves_the_history_before_contacts_spread(spark, hot_member_folder):
+    with runs_a_stage_of(spark, PARTITIONS):
+        assert JOBS["outreach_response_score"](spark, hot_member_folder).count() == ROWS // 100 + 1
