@@ -8,19 +8,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import known
 from claimloom.functions.dates import days_in_year, year_end, year_start
-from claimloom.operators.skew import colocate, condense, join_parent
-
-
-def supplied_fills(fills: DataFrame, drugs: DataFrame, until: date, repeats: int = 1) -> DataFrame:
-    """The distinct fills of the listed ``drugs`` that give supply and are dated by a day, with the drug's columns.
-
-    They are partitioned by member, with room for the caller to make so many ``repeats`` of each.
-    """
-    dispensed = fills.where(known("member_id") & (F.col("days_supply") > 0) & (F.col("fill_date") <= until))
-    dispensed = dispensed.select("rx_id", "member_id", "drug_name", "fill_date", "days_supply")
-    listed = join_parent(dispensed, drugs.select("drug_name"), "drug_name", "left_semi")
-    by_member = colocate(listed, "member_id", "fill_date", repeats=repeats)
-    return join_parent(by_member.distinct(), drugs, "drug_name", keys_of=dispensed)
+from claimloom.operators.skew import condense, join_parent
 
 
 def daily_supply(fills: DataFrame, drugs: DataFrame, until: date, repeats: int = 1) -> DataFrame:
@@ -45,8 +33,8 @@ def daily_supply(fills: DataFrame, drugs: DataFrame, until: date, repeats: int =
     return condense(listed, per_day, "member_id", "fill_date", repeats=repeats)
 
 
-def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFrame:
-    """Covered days of the year for each ``group`` of fills that has a fill in it.
+def supply_coverage(days: DataFrame, group: Sequence[str], year: int) -> DataFrame:
+    """Covered days of the year for each ``group`` of a ``daily_supply`` that has a fill in it.
 
     ``covered_days`` starts an early refill once the supply before it has run out, while
     ``covered_days_no_carry`` starts it on its own date and counts overlapping days once. Fills of
@@ -54,11 +42,7 @@ def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFr
     first, so the calendar bounds the window however many fills a member has.
     """
     day, supply = F.col("day"), F.col("supply")
-    fill_days = (
-        fills.groupBy(*group, "fill_date")
-        .agg(F.count("*").alias("fills"), F.sum("days_supply").alias("supply"), F.max("days_supply").alias("longest"))
-        .withColumn("day", F.datediff("fill_date", F.lit(year_start(year))).cast("long"))
-    )
+    fill_days = days.withColumn("day", F.datediff("fill_date", F.lit(year_start(year))).cast("long"))
     in_order = Window.partitionBy(*group).orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +71,7 @@ def supply_coverage(fills: DataFrame, group: Sequence[str], year: int) -> DataFr
 
 def days_covered(fills: DataFrame, formulary: DataFrame, year: int) -> DataFrame:
     """PDC of every member and therapy class with a fill in the year, with and without carrying refills."""
-    supplied = supplied_fills(fills, formulary.select("drug_name", "therapy_class"), year_end(year))
+    supplied = daily_supply(fills, formulary.select("drug_name", "therapy_class"), year_end(year))
     return (
         supply_coverage(supplied, ["member_id", "therapy_class"], year)
         .drop("first_fill_day", "last_fill_date")

@@ -18,7 +18,7 @@ from claimloom.functions.dates import in_year, year_end
 from claimloom.functions.labs import is_hba1c, latest_result
 from claimloom.operators.code_sets import CodeSets
 from claimloom.operators.skew import colocate, join_parent
-from claimloom.quality.adherence import supplied_fills, supply_coverage
+from claimloom.quality.adherence import daily_supply, supply_coverage
 from claimloom.sources.tables import PlanTables
 
 KEY = ["member_id", "as_of"]
@@ -114,7 +114,7 @@ class MemberHistory:
         if facts == [STATIN_FILL]:
             fills = self.snapshots(relevant.where(in_year("fill_date", self.year)), "fill_date")
             return fills.groupBy(KEY).agg(F.max("fill_date").alias(STATIN_FILL))
-        fills = self.snapshots(supplied_fills(relevant, drugs, year_end(self.year), len(self.as_of)), "fill_date")
+        fills = self.snapshots(daily_supply(relevant, drugs, year_end(self.year), len(self.as_of)), "fill_date")
 
         def summary(name: str) -> Column:
             if name == STATIN_FILL:

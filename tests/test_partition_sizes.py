@@ -204,3 +204,7 @@ def test_a_hot_member_leaves_the_episodes_spread(spark, hot_member_folder):
 def test_a_hot_member_leaves_the_history_before_contacts_spread(spark, hot_member_folder):
     with runs_a_stage_of(spark, PARTITIONS):
         assert JOBS["outreach_response_score"](spark, hot_member_folder).count() == ROWS // 100 + 1
+
+
+def test_a_hot_member_leaves_the_days_covered_spread(spark, hot_member_folder):
+    assert_ends_spread_and_right(spark, hot_member_folder, "days_covered")
