@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.claims import CLAIM_STATUSES, SERVICE_TYPES, is_approved, is_denied, known
 from claimloom.functions.money import cents, dollars, total
 from claimloom.operators.enrollment import coverage_spans, spans_cover
-from claimloom.operators.skew import colocate, join_parent
+from claimloom.operators.skew import condense, join_parent
 
 
 def value_rules() -> dict[str, Column]:
@@ -62,15 +62,18 @@ def duplicate_billing(claims: DataFrame) -> DataFrame:
     """
     service = ("member_id", "provider_id", "service_date", "procedure_code")
     approved = claims.where(is_approved() & known(*service)).select(*service, "claim_id", "paid_amt")
-    return (
-        colocate(approved, "member_id", "service_date")
-        .groupBy(*service, "claim_id")
-        .agg(F.coalesce(cents(F.max("paid_amt")), F.lit(0)).alias("cents"))
-        .groupBy(*service)
-        .agg(
-            F.count("*").alias("claim_count"),
-            F.min("claim_id").alias("first_claim_id"),
-            dollars(F.sum("cents") - F.min_by("cents", "claim_id")).alias("excess_paid"),
+
+    def repeated_services(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*service, "claim_id")
+            .agg(F.coalesce(cents(F.max("paid_amt")), F.lit(0)).alias("cents"))
+            .groupBy(*service)
+            .agg(
+                F.count("*").alias("claim_count"),
+                F.min("claim_id").alias("first_claim_id"),
+                dollars(F.sum("cents") - F.min_by("cents", "claim_id")).alias("excess_paid"),
+            )
+            .where(F.col("claim_count") > 1)
         )
-        .where(F.col("claim_count") > 1)
-    )
+
+    return condense(approved, repeated_services, "member_id", "service_date")

@@ -208,3 +208,7 @@ def test_a_hot_member_leaves_the_history_before_contacts_spread(spark, hot_membe
 
 def test_a_hot_member_leaves_the_days_covered_spread(spark, hot_member_folder):
     assert_ends_spread_and_right(spark, hot_member_folder, "days_covered")
+
+
+def test_a_hot_member_leaves_the_billed_services_spread(spark, hot_member_folder):
+    assert_ends_spread_and_right(spark, hot_member_folder, "duplicate_billing")
