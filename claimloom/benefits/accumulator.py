@@ -101,7 +101,8 @@ def apply_family_maximum(
 
 def _daily_cents(tables: PlanTables, medical: MedicalSchedule, pharmacy: PharmacySchedule, wanted: Column) -> DataFrame:
     """What each member owes on each day ``inside`` and ``outside`` the network, for fills and ``wanted`` visits."""
-    claims, fills = tables.medical_claims, tables.pharmacy_claims.where(known("rx_id", "member_id", "fill_date"))
+    claims = tables.in_small_splits("medical_claims")
+    fills = tables.in_small_splits("pharmacy_claims").where(known("rx_id", "member_id", "fill_date"))
     visits = claim_copays(claims, tables.providers, tables.code_sets, medical).where(wanted & (F.col("copay") > 0))
     admissions = emergency_events(claims, medical).where(known("admission_date"))
     priced_fills = rx_cost_share(fills, tables.formulary, pharmacy)

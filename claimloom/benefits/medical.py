@@ -29,7 +29,8 @@ def with_provider_facts(claims: DataFrame, providers: DataFrame, schedule: Medic
         F.bool_or(is_in_network()).alias("in_network"),
         F.bool_or(~F.col("specialty").isin(*schedule.primary_care_specialties)).alias("is_specialist"),
     )
-    return join_parent(claims, facts, "provider_id", "left").fillna(False, ["in_network", "is_specialist"])
+    joined = join_parent(claims, facts, "provider_id", "left", by_rows=True)
+    return joined.fillna(False, ["in_network", "is_specialist"])
 
 
 def claim_copays(

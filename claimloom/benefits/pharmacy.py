@@ -43,7 +43,7 @@ def member_share(schedule: PharmacySchedule = STANDARD_PHARMACY) -> Column:
 
 def rx_cost_share(fills: DataFrame, formulary: DataFrame, schedule: PharmacySchedule = STANDARD_PHARMACY) -> DataFrame:
     """Every pharmacy row with its formulary tier and ``member_share``."""
-    priced = join_parent(fills, formulary, "drug_name", "left")
+    priced = join_parent(fills, formulary, "drug_name", "left", by_rows=True)
     return priced.select(*FILL, "days_supply", "tier", member_share(schedule).alias("member_share"))
 
 

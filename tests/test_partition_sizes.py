@@ -4,16 +4,20 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom import PlanTables
 from claimloom.benefits.accumulator import apply_family_maximum
+from claimloom.benefits.medical import claim_copays
 from claimloom.plans import JOBS, sql_definition
 from claimloom.search.index import SearchIndex
 from claimloom.search.quotes import best_sentences
-from tests.support import assert_matches_sql, settings, write_folder
+from tests.support import assert_matches_sql, assert_rows, settings, tuples, write_folder
 
 ROWS, ROWS_PER_PARTITION = 1200, 40
 PARTITIONS = ROWS // ROWS_PER_PARTITION
@@ -74,6 +78,19 @@ def hot_member_folder(request, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture
+def divisible_folder(spark, even_folder, tmp_path) -> Iterator[str]:
+    """``even_folder`` in files of twenty rows, and a session that reads each of its tables in one task."""
+    for table in Path(even_folder).iterdir():
+        rows, target = ds.dataset(table), tmp_path / table.name
+        if rows.count_rows() < ROWS:
+            target.write_bytes(table.read_bytes())
+        else:
+            ds.write_dataset(rows, target, format="parquet", max_rows_per_file=20, max_rows_per_group=20)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}):
+        yield str(tmp_path)
+
+
 @contextmanager
 def runs_a_stage_of(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Assert that the block runs a stage with at least so many tasks."""
@@ -212,3 +229,43 @@ def test_a_hot_member_leaves_the_days_covered_spread(spark, hot_member_folder):
 
 def test_a_hot_member_leaves_the_billed_services_spread(spark, hot_member_folder):
     assert_ends_spread_and_right(spark, hot_member_folder, "duplicate_billing")
+
+
+@pytest.mark.parametrize("name", ["benefit_year_statement", "out_of_pocket_accumulator"])
+def test_charges_are_read_by_more_tasks_for_more_rows(spark, even_folder, divisible_folder, name):
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with settings(spark, {"spark.claimloom.rowsPerPartition": "10", "spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert assert_matches_sql(JOBS[name](spark, divisible_folder), even_folder, sql_definition(name))
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds]
+    # One stage reads visits, admissions and fills, in 30 tasks each or more. The stage after it has 240.
+    assert any(90 <= stage.numTasks < 240 for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_small_splits_hold_every_row_and_leave_the_session_alone(spark, divisible_folder, in_catalog):
+    tables = PlanTables.from_folder(spark, divisible_folder)
+    if in_catalog:
+        spark.sql("CREATE DATABASE test_splits")
+        spark.catalog.createTable("test_splits.pharmacy_claims", f"{divisible_folder}/pharmacy_claims.parquet")
+        tables = PlanTables.from_catalog(spark, "test_splits")
+    before = spark.conf.getAll
+    fills = tables.in_small_splits("pharmacy_claims")
+    assert max(count for _, count in fills.groupBy(F.spark_partition_id()).count().collect()) <= 4 * ROWS_PER_PARTITION
+    assert_rows(fills, tuples(tables.pharmacy_claims))
+    assert fills.sparkSession is spark and spark.conf.getAll == before
+    assert tables.pharmacy_claims.select(F.spark_partition_id()).distinct().count() == 1
+
+
+@pytest.mark.parametrize("rows_per_task", ["32", "5000"], ids=["hot drug", "no hot key"])
+def test_charges_stay_spread_where_providers_and_drugs_are_not_broadcast(spark, even_folder, rows_per_task, capsys):
+    tables = PlanTables.from_folder(spark, even_folder)
+    with settings(spark, {"spark.claimloom.rowsPerTask": rows_per_task}):
+        visits = claim_copays(tables.medical_claims, tables.providers, tables.code_sets)
+        fills = JOBS["rx_cost_share"](spark, even_folder)
+    assert planned_partitions(visits, "provider_id", capsys) == PARTITIONS
+    assert planned_partitions(fills, "drug_name", capsys) == PARTITIONS
+    with runs_a_stage_of(spark, PARTITIONS):
+        assert [visit.copay for visit in visits.collect()] == [250] * ROWS
+    with runs_a_stage_of(spark, PARTITIONS):
+        assert [fill.member_share for fill in fills.collect()] == [10] * ROWS
