stream_hba1c_control: stop calling Python once per member

Symptom: Taking in 302,909 lab results cost 82.1 CPU seconds, 75.7 of them in Python.
Evidence: The applyInPandasWithState stage took 83 of 85 task seconds; it built pandas frames and serialized state for each of 41,413 members.
Fix: A batch stores each member's two latest results using a window and an aggregate, and the keyed table combines a member's rows when it is read or compacted, so no state store is needed. A destination written with the old state store is refused; start the feed in a new one.
Effect: at 1 GB of input CPU 1329 -> 198 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 102 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6364 -> 294 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 531 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1250 -> 202 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 102 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,6 +1,6 @@
 """A stored table that takes updates by key without being rewritten."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,24 @@ class KeyedTable:
     costs as much as the changes and not as the table. It can be repeated, reordered or cut short and run
     again without altering the outcome, which is what makes retried loads and replayed batches safe.
     One job writes at a time.
+
+    Where a key's row draws on several of its changes, ``combine`` makes that row in place of the choice by
+    version. It must be as indifferent to repeats and order, and accept its own rows as changes.
     """
 
-    def __init__(self, root: Folder, schema: StructType, key: Sequence[str], version: Sequence[str]):
+    def __init__(
+        self,
+        root: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        version: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.versions = Versions(root)
         self.schema = schema
         self.key = list(key)
         self.version = list(version)
+        self._combine = combine or self._highest_version
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -49,17 +60,20 @@ class KeyedTable:
     def _current_parts(self) -> tuple[DataFrame | None, DataFrame]:
         folder = self.versions.current()
         changes = folder.spark.read.schema(self.schema).parquet((folder / "changes").path)
+        latest = self._combine(changes)
+        if not folder.find("base"):
+            return None, latest
+        base = folder.spark.read.schema(self.schema).parquet((folder / "base").path)
+        return join_parent(base, changes.select(self.key).distinct(), self.key, "left_anti"), latest
+
+    def _highest_version(self, changes: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in self.key]
-        latest = (
+        return (
             changes.groupBy(self.key)
             .agg(F.max_by(F.struct(*others), F.struct(*self.version)).alias("_latest"))
             .select(*self.key, "_latest.*")
             .select(*self.schema.names)
         )
-        if not folder.find("base"):
-            return None, latest
-        base = folder.spark.read.schema(self.schema).parquet((folder / "base").path)
-        return join_parent(base, changes.select(self.key).distinct(), self.key, "left_anti"), latest
 
     def _publish(self, base: DataFrame | None, changes: DataFrame | None) -> None:
         with self.versions.publish() as folder:

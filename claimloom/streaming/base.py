@@ -5,7 +5,7 @@ in RocksDB, off the heap, and each job keeps the state of a key small.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -129,11 +129,12 @@ class UpdatingJob(StreamJob):
     columns: str
     key: tuple[str, ...]
     version: tuple[str, ...] = ("batch_id",)
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         schema = StructType.fromDDL(f"{self.columns}, batch_id long")
-        self.table = KeyedTable(folder / "table", schema, self.key, self.version)
+        self.table = KeyedTable(folder / "table", schema, self.key, self.version, self.combine)
 
     @abstractmethod
     def updates(self, feed: DataFrame) -> DataFrame:

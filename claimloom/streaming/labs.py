@@ -3,30 +3,40 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimloom.functions.labs import is_hba1c
 from claimloom.quality.measures import HBA1C_POOR_CONTROL_ABOVE
+from claimloom.sources.storage import Folder
 from claimloom.streaming.base import UpdatingJob
 
+# The columns of a member's latest result and of the one before it, in the order by which results are compared.
+_RESULT = ("result_date", "result_id", "result_value")
+_PREVIOUS = ("previous_date", "previous_id", "previous_value")
+
 
 class Hba1cControl(UpdatingJob):
     """Each member's latest HbA1c result, the value before it, and whether control is poor.
 
-    A member's state is their two latest results, so a late or repeated one falls into place and a batch never
-    reads the stored table. Results that cannot be among those are dropped before the shuffle.
+    A batch stores one row with its two latest results of a member, and the table combines a member's rows into the
+    two latest of all. So a late or repeated result falls into place, and a batch needs neither state nor the
+    stored table. Results that cannot be among those two are dropped before the shuffle.
     """
 
     key = ("member_id",)
     columns = (
         "member_id string, result_id long, result_date date, result_value decimal(4,1), "
-        "previous_value decimal(4,1), poor_control boolean"
+        "previous_date date, previous_id long, previous_value decimal(4,1), poor_control boolean"
     )
 
+    def __init__(self, folder: Folder):
+        # Such a table lacks the dates of its previous results, so its rows cannot be combined.
+        if folder.find("checkpoint/state"):
+            raise ValueError(f"{folder.path} keeps previous results in a state store; start in a new destination")
+        super().__init__(folder)
+
     def updates(self, feed: DataFrame) -> DataFrame:
         def latest_two_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -36,33 +46,28 @@ class Hba1cControl(UpdatingJob):
                 is_among_two[2:] = members[2:] != members[:-2]
                 yield from ordered.filter(is_among_two).to_batches()
 
-        def update(key: tuple, lots: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            latest = before = [tuple(result) for result in state.get[0]] if state.exists else []
-            for lot in lots:
-                arrived = map(tuple, lot[["day", "result_id", "tenths"]].to_numpy().tolist())
-                latest = sorted({*latest, *arrived}, reverse=True)[:2]
-            if latest != before:
-                state.update((list(map(list, latest)),))
-                yield pd.DataFrame({"member_id": key, "latest": [list(map(list, latest))]})
+        results = feed.where(is_hba1c()).select("member_id", *_RESULT)
+        return results.mapInArrow(latest_two_of_batch, results.schema)
 
-        def value(result: Column) -> Column:
-            return (result[2].cast("decimal(5,0)") / 10).cast("decimal(4,1)")
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        # Adaptive execution would merge the partitions by their compressed bytes, and so enlarge each task's sort.
+        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.combine(batch.repartition(partitions, "member_id").to(self.table.schema))
 
-        results = feed.where(is_hba1c()).selectExpr(
-            "member_id", "bigint(unix_date(result_date)) AS day", "result_id", "bigint(result_value * 10) AS tenths"
-        )
-        state = "latest array<array<long>>"
-        last = F.col("latest")[0]
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Each member's status, from rows that have a result and, if it is known, the one before it."""
+        previous = F.struct(*(F.col(column).alias(name) for column, name in zip(_PREVIOUS, _RESULT)))
+        is_latest = F.col("result") == F.max("result").over(Window.partitionBy("member_id"))
         return (
-            results.mapInArrow(latest_two_of_batch, results.schema)
+            rows.select("member_id", F.struct(*_RESULT).alias("result"), previous.alias("previous"))
+            .withColumn("earlier", F.when(is_latest, F.col("previous")).otherwise(F.col("result")))
             .groupBy("member_id")
-            .applyInPandasWithState(update, f"member_id string, {state}", state, "update", GroupStateTimeout.NoTimeout)
-            .select(
-                "member_id",
-                last[1].alias("result_id"),
-                F.date_from_unix_date(last[0].cast("int")).alias("result_date"),
-                value(last).alias("result_value"),
-                value(F.get("latest", 1)).alias("previous_value"),
-                (value(last) > HBA1C_POOR_CONTROL_ABOVE).alias("poor_control"),
-            )
+            .agg(F.max("result").alias("result"), F.max("earlier").alias("previous"))
+            .select("member_id", "result.*", "previous.*")
+            .toDF("member_id", *_RESULT, *_PREVIOUS)
+            .withColumn("poor_control", F.col("result_value") > HBA1C_POOR_CONTROL_ABOVE)
+            .to(self.table.schema)
         )
+
+    def result(self) -> DataFrame:
+        return super().result().drop("previous_date", "previous_id")

@@ -29,6 +29,8 @@ FEEDS = {
     "stream_policy_index": "policy_docs",
 }
 
+LAB_COLUMNS = "result_id member_id test_name result_date result_value"
+
 
 def arrivals(data: Path, rows: dict[str, list[dict]], feed: str, lots: int = 3):
     """Write the static tables, then add a shuffled lot of the feed's rows each time this is advanced."""
@@ -76,6 +78,67 @@ def test_a_batch_does_not_read_what_earlier_ones_stored(spark, odd_rows, odd_fol
     assert stored and assert_matches_sql(job(folder).result(), odd_folder, sql_definition(name))
 
 
+def test_hba1c_control_calls_no_python_per_member_and_shuffles_little_of_a_hot_one(spark, tmp_path, folder):
+    results = [(number, "hot", "HbA1c", "2025-03-01", "7.0") for number in [*range(3000), *[2999] * 3000]]
+    data, shuffled = write_folder(tmp_path / "data", lab_results=rows_of(LAB_COLUMNS, *results)), []
+
+    class Watched(Hba1cControl):
+        def changed_rows(self, batch):
+            shuffled.append(batch.count())
+            return super().changed_rows(batch)
+
+    query = Watched(folder).start(base.table_feed(spark, data, "lab_results"))
+    query.awaitTermination()
+    assert "FlatMapGroups" not in query._jsq.explainInternal(False)
+    assert shuffled == [2]
+
+
+@pytest.mark.parametrize("batches_per_compaction", [1, 100])
+def test_the_stored_hba1c_status_is_current_after_every_batch(
+    spark, tmp_path, folder, monkeypatch, batches_per_compaction
+):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", batches_per_compaction)
+    job, feed = Hba1cControl(folder), tmp_path / "lab_results.parquet"
+    feed.mkdir()
+    # What arrives, and then the latest id, the previous value and the flag.
+    steps = [
+        ([(5, "2025-05-01", "9.5"), (5, "2025-05-01", "9.5")], (5, None, True)),
+        ([(6, "2025-01-01", "6.0")], (5, 6, True)),
+        ([(9, "2025-09-01", "9.0"), (7, "2025-07-01", "7.0")], (9, 7, False)),
+        ([(10, "2025-06-01", "10.0"), (9, "2025-09-01", "9.0")], (9, 7, False)),
+        ([(8, "2025-09-01", "11.0")], (9, 11, False)),
+    ]
+    for lot, (results, status) in enumerate(steps):
+        rows = rows_of(LAB_COLUMNS, *((number, "M", "HbA1c", day, value) for number, day, value in results))
+        pq.write_table(arrow_table("lab_results", rows), feed / f"{lot}.parquet")
+        job.catch_up(base.table_feed(spark, str(tmp_path), "lab_results"))
+        assert_rows(job.table.read().select("result_id", "previous_value", "poor_control"), [status])
+
+
+def test_hba1c_control_passes_over_incomplete_results_and_orders_a_repeated_id_by_value(spark, tmp_path):
+    day, large = date(2025, 3, 1), 2**63 - 1
+    results = rows_of(
+        LAB_COLUMNS,
+        (1, None, "HbA1c", day, "7.0"),
+        (2, "incomplete", "HbA1c", None, "7.0"),
+        (3, "incomplete", "HbA1c", day, None),
+        (4, "incomplete", None, day, "7.0"),
+        (5, "incomplete", "hba1c", day, "7.0"),
+        (6, "repeated", "HbA1c", day, "8.0"),
+        (6, "repeated", "HbA1c", day, "9.5"),
+        (large, "", "HbA1c", day, "-1.5"),
+        (large - 1, "", "HbA1c", day, "999.5"),
+    )
+    status = JOBS["stream_hba1c_control"](spark, write_folder(tmp_path, lab_results=results))
+    assert_rows(status, [("repeated", 6, day, 9.5, 8, True), ("", large, day, -1.5, 999.5, False)])
+
+
+def test_hba1c_control_refuses_a_destination_that_depends_on_a_state_store(folder):
+    (folder / "checkpoint/state").create()
+    with pytest.raises(ValueError, match="new destination"):
+        Hba1cControl(folder)
+
+
 def test_the_stored_table_shows_a_gap_that_opened_as_time_passed(spark, tmp_path, folder):
     visit = {"claim_id": "C1", "member_id": "M", "service_type": "Preventive", "service_date": "2025-01-05"}
     data = write_folder(tmp_path / "data", members=[{"member_id": "M"}], medical_claims=[visit])
