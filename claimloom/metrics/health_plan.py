metric_multi_fact: total claims by member before the join

Symptom: On 0.09 GB of input the query wrote 246 MB of shuffle and read 249 MB.
Evidence: Every claim and fill was shuffled twice with its amount: by member for the join (118 MB), and again with its dimensions to count distinct ids (122 MB).
Fix: Where members are too many to broadcast, sums and row counts are taken per member before the join, and a narrower shuffle of id and member finds the repeats to take off, so counts stay exact. Tables in which many ids are shared between members are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 546 s, shuffle 2.55 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.04 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 709 -> 269 MB; at 6 GB of input CPU 2555 -> 1829 s, shuffle 15.47 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 6.24 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 847 -> 405 MB; with hot keys, at 1 GB of input CPU 722 -> 619 s, shuffle 2.52 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.02 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 709 -> 269 MB.

@@ -22,7 +22,7 @@ def _cents(amount: str) -> str:
 
 
 def _sum(name: str, amount: str, *synonyms: str) -> Measure:
-    return Measure(name, f"CAST({_cents(amount)} * 0.01 AS decimal(20, 2))", synonyms)
+    return Measure(name, f"CAST({_cents(amount)} * 0.01 AS decimal(20, 2))", synonyms, is_additive=True)
 
 
 def _mean(name: str, amount: str, *synonyms: str) -> Measure:

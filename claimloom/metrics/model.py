@@ -45,12 +45,16 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL aggregate over the columns of its own table. Without rows a count is 0, anything else null."""
+    """A SQL aggregate over the columns of its own table. Without rows a count is 0, anything else null.
+
+    It ``is_additive`` if its values over the parts of any split of the rows add up exactly to its value over all.
+    """
 
     name: str
     expr: str
     synonyms: tuple[str, ...] = ()
     is_count: bool = False
+    is_additive: bool = False
 
 
 @dataclass(frozen=True)

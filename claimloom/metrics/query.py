@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from claimloom.metrics.health_plan import HEALTH_PLAN
 from claimloom.metrics.model import FanOutError, Link, Measure, Model, ModelError
+from claimloom.metrics.subtotals import has_few_shared_ids, measure_by_subtotals, suit_subtotals
 from claimloom.operators.frames import union_all
-from claimloom.operators.skew import join_children, join_parent
+from claimloom.operators.skew import is_small, join_children, join_parent
 from claimloom.sources.storage import materialize
 from claimloom.sources.tables import PlanTables
 
@@ -126,10 +127,7 @@ class Metrics:
         homes: dict[str, list[Measure]] = {}
         for measure in wanted:
             homes.setdefault(self.model.table_of(measure), []).append(measure)
-        parts = [
-            request.related_rows(table).groupBy(*request.names).agg(*(F.expr(m.expr).alias(m.name) for m in own))
-            for table, own in homes.items()
-        ]
+        parts = [request.measured(table, own) for table, own in homes.items()]
         if (listing := request.sole_dimension_table) and (listing not in homes or request.tables != {listing}):
             parts.append(request.own_rows(listing).select(*request.names).distinct())
         result = parts[0] if len(parts) == 1 else _side_by_side(parts, request.names, wanted)
@@ -200,11 +198,20 @@ class _Request:
         own = [each.value.alias(_working_name(each)) for each in self.selected if each.table == table]
         return rows.select("*", *own)
 
+    def measured(self, table: str, measures: Sequence[Measure]) -> DataFrame:
+        """Measures of one table, for each combination of values that its rows are related to."""
+        link, id_column = self._grouping_parent(table), self._model.table(table).key
+        if link and suit_subtotals(measures, id_column) and not is_small(values := self._values(table, link)):
+            rows = _keyed(self.own_rows(table), link)
+            if has_few_shared_ids(rows, id_column):
+                return measure_by_subtotals(rows, id_column, values, self.names, measures)
+        return self.related_rows(table).groupBy(*self.names).agg(*(F.expr(m.expr).alias(m.name) for m in measures))
+
     def related_rows(self, table: str, came_from: str | None = None) -> DataFrame:
         """Each row of a table once for every distinct combination of values that it is related to."""
         rows = self.own_rows(table)
         for link in self._onward_links(table, came_from):
-            values = self._carried(self.related_rows(link.other, table), link).distinct()
+            values = self._values(table, link)
             if link.to_parent:
                 rows = join_parent(_keyed(rows, link), values, "_key", keys_of=_keyed(self.own_rows(table), link))
             else:
@@ -239,6 +246,17 @@ class _Request:
         ahead = self.tables & self._model.reachable(table, avoiding=came_from) - {table}
         return list(dict.fromkeys(self._model.path(table, other)[0] for other in sorted(ahead)))
 
+    def _grouping_parent(self, table: str) -> Link | None:
+        """The link to the one parent that all dimensions come through, unless a filter beyond it drops rows."""
+        links, filtered = self._onward_links(table, None), {each.table for each, _ in self._conditions}
+        if (filtered | self._cohorts.keys()) - {table} or any(each.table == table for each in self.selected):
+            return None
+        return links[0] if len(links) == 1 and links[0].to_parent else None
+
+    def _values(self, table: str, link: Link) -> DataFrame:
+        """The distinct combinations of values that each key of a link leads to."""
+        return self._carried(self.related_rows(link.other, table), link).distinct()
+
     def _carried(self, rows: DataFrame, link: Link) -> DataFrame:
         gathered = [name for name in self.names if name in rows.columns]
         return rows.select(F.col(link.other_column).alias("_key"), *gathered)

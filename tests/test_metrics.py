@@ -1,6 +1,7 @@
 """The metrics model: grain, outer joins, names, refusals and model files."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -25,7 +26,7 @@ from claimloom.metrics import (
 from claimloom.metrics.model_file import model_from_dict
 from claimloom.plans import JOBS
 from claimloom.plans.periods import AS_OF
-from tests.support import assert_rows, plan_tables, rows_of, tuples
+from tests.support import assert_rows, plan_tables, rows_of, tuples, write_folder
 
 MODEL_FILE = {
     "tables": [
@@ -102,6 +103,75 @@ def test_claims_and_fills_do_not_multiply_and_members_without_any_stay(metrics):
     assert_rows(result, [("HMO", 150, 6, 3), (None, None, None, 0)])
 
 
+def test_an_id_counts_once_in_each_group_however_it_repeats(spark, tmp_path, any_scale, monkeypatch):
+    monkeypatch.setattr("claimloom.metrics.query.has_few_shared_ids", lambda *_: True)
+    members = rows_of(
+        "member_id plan_type",
+        *[("A", "HMO")] * 2,
+        ("B", "HMO"),
+        ("B", "PPO"),
+        ("C", "PPO"),
+        ("", None),
+        ("no ids", "EPO"),
+        ("no claims", "HDHP"),
+        (None, "HDHP"),
+    )
+    claims = rows_of(
+        "claim_id member_id paid_amt",
+        *[("resent", "A", "1")] * 3,
+        *[("shared", member, "10") for member in ("A", "A", "B", "C")],
+        *[("stray", member, "100") for member in (None, "C", "unknown")],
+        *[("hot", member, "1000") for member in ("A", "B", None)] * 10,
+        *[("", "", None)] * 2,
+        *[(None, "no ids", "-0.25")] * 30,
+    )
+    fills = rows_of("rx_id member_id paid_amt", *[(f"R{n}", member, "1") for n in range(30) for member in "AC"])
+    data = write_folder(tmp_path, members=members, medical_claims=claims, pharmacy_claims=fills)
+    expected = [
+        ("HMO", 2, 20033, 3, 30, 30),
+        ("PPO", 2, 10120, 3, 30, 30),
+        (None, 1, None, 1, None, 0),
+        ("EPO", 1, -7.5, 0, None, 0),
+        ("HDHP", 1, None, 0, None, 0),
+    ]
+    assert_rows(JOBS["metric_multi_fact"](spark, data).drop("chronic_condition"), expected)
+
+
+def test_members_keep_their_groups_when_there_are_no_claims_at_all(spark, tmp_path, any_scale):
+    data = write_folder(tmp_path, members=rows_of("member_id plan_type", ("A", "HMO")))
+    assert_rows(JOBS["metric_multi_fact"](spark, data), [("HMO", None, 1, None, 0, None, 0)])
+
+
+def test_claims_are_totalled_by_member_before_a_join_that_shuffles(spark, odd_folder, large_scale, capsys):
+    JOBS["metric_multi_fact"](spark, odd_folder).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(claim_id|rx_id|paid_amt)#", columns) for columns in shuffled)
+
+
+@pytest.mark.parametrize(("owners", "uses_subtotals"), [(1, True), (2, False)])
+def test_claims_whose_ids_are_mostly_shared_are_joined_whole(spark, large_scale, capsys, owners, uses_subtotals):
+    claims = spark.range(40_000).selectExpr("string(id DIV 2) AS claim_id", f"string(id % {owners}) AS member_id")
+    members = spark.range(2).selectExpr("string(id) AS member_id", "'HMO' AS plan_type")
+    result = Metrics({"members": members, "medical_claims": claims}).query(["claim_count"], ["plan_type"])
+    result.explain()
+    assert ("_shared_id" in capsys.readouterr().out) == uses_subtotals
+    assert_rows(result, [("HMO", 20_000)])
+
+
+@pytest.mark.parametrize(
+    ("measure", "by", "where", "expected"),
+    [
+        ("total_paid_amount", ["plan_type"], {"claim_status": "Pending"}, [("HMO", 1, 50), (None, 0, None)]),
+        ("total_paid_amount", ["plan_type"], {"member_name": "Ann"}, [("HMO", 3, 150)]),
+        ("total_paid_amount", ["specialty"], {}, [("Eyes", 4, 157)]),
+        ("total_paid_amount", ["plan_type", "service_type"], {}, [("HMO", None, 3, 150)]),
+        ("avg_paid_per_claim", ["specialty"], {}, [("Eyes", 4, 39.25)]),
+    ],
+)
+def test_claim_counts_of_large_tables_go_with_other_measures(metrics, large_scale, measure, by, where, expected):
+    assert_rows(metrics.query(["claim_count", measure], by, where), expected)
+
+
 def test_a_parent_measure_is_not_weighted_by_its_children(metrics):
     assert_rows(metrics.query(["avg_cost_benchmark"], by=["service_date:year"]), [(date(2025, 1, 1), 200.0)])
 
